@@ -1,0 +1,199 @@
+"""The trees below one cell of a trunk, grown inside that cell's task.
+
+``bins`` is a matrix with a row per feature and a column per pattern; ``counts`` has a row per
+class and the same columns.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+# Forest trees are grown together in batches of about this many pairs of tree and pattern.
+_BATCH_PAIRS = 50_000
+
+
+class Grove(NamedTuple):
+    """Several trees as arrays over their nodes. The first ``n_trees`` nodes are the roots.
+
+    Bins up to ``cut`` go to the child ``left`` and others to ``left + 1``; a leaf is its own
+    child. A pattern that ends in a node adds ``weight`` to its score for the class ``target``.
+    """
+
+    n_trees: int
+    depth: int
+    feature: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+    target: np.ndarray
+    weight: np.ndarray
+
+    def descend(self, bins: np.ndarray, max_depth: float = math.inf) -> np.ndarray:
+        """The node in which each pattern ends, with a row per tree."""
+        n = bins.shape[1]
+        node = np.repeat(np.arange(self.n_trees), n).reshape(self.n_trees, n)
+        offset, left = self.feature.astype(np.intp) * n, self.left.astype(np.intp)
+        for _ in range(min(self.depth, max_depth)):
+            node = left.take(node) + (bins.take(offset.take(node) + np.arange(n)) > self.cut.take(node))
+        return node
+
+    def votes(self, nodes: np.ndarray, n_classes: int) -> np.ndarray:
+        """The summed weights of :meth:`descend`'s nodes, with a row per class."""
+        n = nodes.shape[1]
+        slot = (self.target.astype(np.intp) * n).take(nodes) + np.arange(n)
+        return np.bincount(slot.ravel(), self.weight.take(nodes).ravel(), n_classes * n).reshape(n_classes, n)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """A random forest: Gini splits, bootstrapped rows, sqrt(d) features per node, majority vote."""
+
+    size: int
+    max_depth: int
+    seed: int
+
+    def groves(self, bins: np.ndarray, counts: np.ndarray, depth: int, cell: int) -> Iterator[Grove]:
+        rng = np.random.default_rng([self.seed, cell])
+        label, pattern = np.nonzero(counts)
+        batch = max(_BATCH_PAIRS // len(label), 1)
+        for first in range(0, self.size, batch):
+            n_trees = min(batch, self.size - first)
+            # A Poisson draw per count is the sum of the bootstrap draws of the rows counted.
+            drawn = rng.poisson(counts[label, pattern], (n_trees, len(label)))
+            drawn[~drawn.any(axis=1)] = counts[label, pattern]
+            tree, entry = np.nonzero(drawn)
+            criterion = _Gini(label[entry], drawn[tree, entry].astype(float), len(counts), rng.spawn(1)[0])
+            shape, sums, _ = _grow(bins, pattern[entry], tree, n_trees, criterion, depth)
+            yield Grove(*shape, sums.argmax(0).astype(np.int8), np.ones(sums.shape[1], np.float32))
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Gradient boosting of the softmax loss: ``size`` rounds of one Newton-step tree per class."""
+
+    size: int
+    max_depth: int
+    seed: int
+    learning_rate: float = 0.1
+    l2: float = 1.0
+    min_child_weight: float = 1.0
+
+    def groves(self, bins: np.ndarray, counts: np.ndarray, depth: int, cell: int) -> Iterator[Grove]:
+        rng = np.random.default_rng([self.seed, cell])
+        (n_classes, n), n_rows = counts.shape, counts.sum(0)
+        tree, pattern = np.divmod(np.arange(n_classes * n), n)
+        prior = np.log(counts.sum(1) + 0.5)
+        scores = np.repeat(prior[:, None], n, axis=1)
+        for round_no in range(self.size):
+            share = np.exp(scores - scores.max(0))
+            share /= share.sum(0)
+            residual, curvature = counts - n_rows * share, n_rows * share * (1 - share)
+            criterion = _Newton(residual.ravel(), curvature.ravel(), self, rng.random(len(bins)))
+            shape, (pull, stiffness), target = _grow(bins, pattern, tree, n_classes, criterion, depth)
+            step = self.learning_rate * pull / (stiffness + self.l2)
+            grove = Grove(*shape, target.astype(np.int8), step.astype(np.float32))
+            scores += grove.weight.take(grove.descend(bins))
+            yield grove if round_no else grove._replace(weight=(step + prior[target]).astype(np.float32))
+
+
+@dataclass
+class _Gini:
+    label: np.ndarray
+    weight: np.ndarray
+    n_classes: int
+    rng: np.random.Generator
+
+    def keep(self, entries: np.ndarray) -> None:
+        self.label, self.weight = self.label.take(entries), self.weight.take(entries)
+
+    def sums(self, slot: np.ndarray, size: int) -> np.ndarray:
+        return np.bincount(self.label * size + slot, self.weight, self.n_classes * size).reshape(-1, size)
+
+    def can_split(self, sums: np.ndarray) -> np.ndarray:
+        return sums.max(0) < sums.sum(0)
+
+    def gains(self, left: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """Purity after each split, for a random few of the features that can split the node."""
+        gain = sum(np.einsum("c...,c...->...", side, side) / side.sum(0) for side in (left, total - left))
+        priority = self.rng.random((len(gain), 1, gain.shape[2])) + np.isnan(gain).all(1, keepdims=True)
+        drawn = priority <= np.sort(priority, axis=0)[math.isqrt(len(gain)) - 1]
+        return np.where(drawn & ~np.isnan(gain), gain, 0)
+
+
+@dataclass
+class _Newton:
+    residual: np.ndarray
+    curvature: np.ndarray
+    settings: Boosting
+    tie_breaks: np.ndarray
+
+    def keep(self, entries: np.ndarray) -> None:
+        self.residual, self.curvature = self.residual.take(entries), self.curvature.take(entries)
+
+    def sums(self, slot: np.ndarray, size: int) -> np.ndarray:
+        return np.array([np.bincount(slot, self.residual, size), np.bincount(slot, self.curvature, size)])
+
+    def can_split(self, sums: np.ndarray) -> np.ndarray:
+        return sums[1] >= 2 * self.settings.min_child_weight
+
+    def gains(self, left: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """The fall in loss by each split that leaves enough weight on both sides."""
+        right = total - left
+        fall = [np.square(pull) / (stiffness + self.settings.l2) for pull, stiffness in (left, right, total)]
+        gain = (fall[0] + fall[1] - fall[2]) * (1 + 1e-9 * self.tie_breaks[:, None, None])
+        return np.where(np.minimum(left[1], right[1]) >= self.settings.min_child_weight, gain, 0)
+
+
+def _grow(
+    bins: np.ndarray, pattern: np.ndarray, node: np.ndarray, n_trees: int, criterion: _Gini | _Newton, depth: int
+) -> tuple[tuple, np.ndarray, np.ndarray]:
+    """Grow trees level by level from entries, each a ``pattern`` at the root ``node`` of a tree.
+
+    Returns the leading fields of a :class:`Grove`, and each node's sums and tree.
+    """
+    n_bins, n = max(int(bins.max()) + 1, 2), bins.shape[1]
+    tree, sums = np.arange(n_trees), criterion.sums(node, n_trees)
+    levels, n_nodes, parents = [], 0, np.empty(0, np.intp)
+    while len(tree):
+        width = len(tree)
+        feature, cut = np.zeros(width + 1, np.intp), np.full(width + 1, np.iinfo(np.int8).max, np.int8)
+        candidates = np.flatnonzero(criterion.can_split(sums) & (len(levels) < depth))
+
+        # Entries of finished nodes leave; `width` is where those of unsplit nodes were sent.
+        place = np.full(width + 1, -1)
+        place[candidates] = np.arange(len(candidates))
+        slot = place.take(node)
+        if (live := np.flatnonzero(slot >= 0)).size < len(slot):
+            pattern, node, slot = pattern.take(live), node.take(live), slot.take(live)
+            criterion.keep(live)
+
+        parents, child_sums = candidates, sums[:, :0]
+        if len(candidates):
+            offsets = bins.astype(np.intp) * len(candidates)
+            histograms = [criterion.sums(own.take(pattern) + slot, n_bins * len(candidates)) for own in offsets]
+            below = np.stack(histograms, axis=1).reshape(len(sums), len(bins), n_bins, -1)[:, :, :-1]
+            for step in range(1, n_bins - 1):
+                below[:, :, step] += below[:, :, step - 1]
+            with np.errstate(invalid="ignore"):
+                gains = criterion.gains(below, sums[:, None, None, candidates]).reshape(-1, len(candidates))
+            chosen = np.flatnonzero(gains.max(0) > 1e-9)
+            parents = candidates[chosen]
+            feature[parents], cut[parents] = np.divmod(gains.argmax(0)[chosen], n_bins - 1)
+            left_sums = below[:, feature[parents], cut[parents], chosen]
+            child_sums = np.stack([left_sums, sums[:, parents] - left_sums], axis=2).reshape(len(sums), -1)
+
+        first_child = np.full(width + 1, 2 * len(parents))
+        first_child[parents] = 2 * np.arange(len(parents))
+        left = n_nodes + np.arange(width)
+        left[parents] = n_nodes + width + first_child[parents]
+        levels.append((feature[:-1], cut[:-1], left, sums, tree))
+
+        node = first_child.take(node) + (bins.take((feature * n).take(node) + pattern) > cut.take(node))
+        tree, sums, n_nodes = np.repeat(tree[parents], 2), child_sums, n_nodes + width
+
+    feature, cut, left, sums, tree = (np.concatenate(part, axis=-1) for part in zip(*levels))
+    return (n_trees, len(levels) - 1, feature.astype(np.int8), cut, left.astype(np.int32)), sums, tree

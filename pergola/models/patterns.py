@@ -1,0 +1,134 @@
+"""Training rows reduced to class counts per pattern of feature bins.
+
+Trees cannot tell apart rows that share all their bins. Counting such rows together loses
+nothing, happens before the shuffle, and bounds the training set by the number of possible
+patterns: about two million for the wine features, whatever the size of the table.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Any
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pergola.functions.numeric import all_finite, double_sql, quoted
+from pergola.runtime import checkpoint, concurrently
+
+MAX_CLASSES = 100
+MAX_BINS = 32
+
+# A value that holds at least one of this many equal parts of the patterns can get its own bin.
+_CANDIDATE_STEPS = 256
+
+
+@dataclass(frozen=True)
+class PatternCoding:
+    """Packs the bins of a row's features into one bigint. A bin includes its upper cut."""
+
+    features: Sequence[str]
+    cuts: Sequence[Sequence[float]]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str]) -> PatternCoding:
+        """A bin per common value of a discrete feature; equally full bins for any other."""
+        most = min(MAX_BINS, int(2 ** (62 / len(features))))
+        if most < 2:
+            raise ValueError(f"At most 62 features fit into a pattern, not {len(features)}.")
+        steps = [step / _CANDIDATE_STEPS for step in range(1, _CANDIDATE_STEPS)]
+        cuts = []
+        for candidates in rows.approxQuantile(list(features), steps, 0.1 / _CANDIDATE_STEPS):
+            values = sorted(set(candidates))
+            stride = max(math.ceil(len(values) / most), 1)
+            cuts.append(values[stride - 1 : -1 : stride])
+        return cls(list(features), cuts)
+
+    @property
+    def n_bins(self) -> list[int]:
+        return [len(cuts) + 1 for cuts in self.cuts]
+
+    @property
+    def n_patterns(self) -> int:
+        """How many patterns there can be: a bound that holds for any data."""
+        return math.prod(self.n_bins)
+
+    @property
+    def _strides(self) -> list[int]:
+        return [math.prod(self.n_bins[:i]) for i in range(len(self.features))]
+
+    def pattern(self) -> Column:
+        """The row's pattern; null unless all its features are finite."""
+        terms = []
+        for name, cuts, stride in zip(self.features, self.cuts, self._strides):
+            steps = " + ".join(f"int({quoted(name)} > {double_sql(cut)})" for cut in cuts)
+            terms.append(f"{stride}L * ({steps or 0})")
+        return F.when(all_finite(self.features), F.expr(" + ".join(terms)))
+
+    def bin_sql(self, feature: int) -> str:
+        """SQL for one feature's bin within the column ``pattern``."""
+        return f"pattern div {self._strides[feature]} % {self.n_bins[feature]}"
+
+    def unpack(self, patterns: np.ndarray) -> np.ndarray:
+        """The bins of patterns as a matrix with one row per feature."""
+        strides, n_bins = np.array([self._strides, self.n_bins])[:, :, None]
+        return (patterns // strides % n_bins).astype(np.uint8)
+
+
+def tally(rows: DataFrame, features: Sequence[str], label: str, *parts: str) -> DataFrame:
+    """Count the labelled rows with finite features that agree in features, label and ``parts``."""
+    usable = rows.where(all_finite(features) & F.col(label).isNotNull())
+    return checkpoint(usable.groupBy(*features, label, *parts).agg(F.count("*").alias("n")))
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Per ``pattern``: class counts of the ``train`` and ``test`` rows, and ``n_test``.
+
+    Bins and classes come from the training rows alone. Test rows of a class that training never
+    saw count only in ``n_test``.
+    """
+
+    patterns: DataFrame
+    coding: PatternCoding
+    classes: Sequence[Any]
+    label_type: str
+
+    @classmethod
+    def from_rows(cls, rows: DataFrame, features: Sequence[str], label: str) -> TrainingSet:
+        """A training set of all usable rows, with nothing held out."""
+        return cls.from_tally(tally(rows, features, label), features, label, held_out=F.lit(False))
+
+    @classmethod
+    def from_tally(cls, counts: DataFrame, features: Sequence[str], label: str, held_out: Column) -> TrainingSet:
+        """A training set from :func:`tally`, whose ``held_out`` rows are the test rows."""
+        train = counts.where(~held_out)
+        coding, labels = concurrently(
+            counts.sparkSession,
+            lambda: PatternCoding.fit(train, features),
+            lambda: train.select(label).distinct().orderBy(label).take(MAX_CLASSES + 1),
+        )
+        if len(labels) > MAX_CLASSES:
+            raise ValueError(f"{label} has more than {MAX_CLASSES} classes.")
+        classes = [row[0] for row in labels]
+
+        label_type = counts.schema[label].dataType.simpleString()
+        class_no = F.array_position(F.lit(classes).cast(f"array<{label_type}>"), F.col(label))
+
+        def class_counts(side: str) -> Column:
+            sums = (f"sum(IF({side} AND class_no = {no + 1}, n, 0))" for no in range(len(classes)))
+            return F.expr(f"CAST(array({', '.join(sums)}) AS array<bigint>)")
+
+        patterns = (
+            counts.select(coding.pattern().alias("pattern"), class_no.alias("class_no"), held_out.alias("held"), "n")
+            .groupBy("pattern")
+            .agg(
+                class_counts("NOT held").alias("train"),
+                class_counts("held").alias("test"),
+                F.expr("sum(IF(held, n, 0)) AS n_test"),
+            )
+        )
+        return cls(checkpoint(patterns), coding, classes, label_type)

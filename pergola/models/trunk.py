@@ -1,0 +1,133 @@
+"""The first splits of an ensemble's trees, chosen from Spark aggregates over all patterns.
+
+All trees of an ensemble share this trunk. Below it, the rows of one cell never influence the
+trees of another, so each cell is finished by one task after a single shuffle. Growing every
+level of every tree with its own Spark job, as MLlib does, takes thousands of jobs for the
+depths used here. The division of work follows PLANET (Panda et al., VLDB 2009).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from pergola.models.patterns import PatternCoding, TrainingSet
+
+ROOT = 1
+
+# A split should leave at least this share of a cell's patterns on its smaller side.
+_MIN_BALANCE = 0.3
+
+
+@dataclass(frozen=True)
+class CellLimits:
+    """How many patterns a cell should hold.
+
+    For speed, the first third of a tree's levels divide the patterns into about ``parts``
+    cells of between ``small`` and ``large`` patterns. Further levels are spent only on cells
+    above ``most``, which is what one task can hold.
+    """
+
+    parts: int = 6
+    small: int = 1_000
+    large: int = 50_000
+    most: int = 1_000_000
+
+    def wants_split(self, cell: int, size: int, total: int, max_depth: int) -> bool:
+        if size > self.most:
+            return level_of(cell) < max_depth
+        return level_of(cell) < max_depth // 3 and size > min(max(total / self.parts, self.small), self.large)
+
+
+def level_of(cell: int) -> int:
+    """How many splits lie above a cell."""
+    return cell.bit_length() - 1
+
+
+@dataclass(frozen=True)
+class Trunk:
+    """Splits by node number. Node n sends bins up to the cut to node 2n and others to 2n + 1."""
+
+    splits: Mapping[int, tuple[int, int]]
+    sizes: Mapping[int, int] = field(default_factory=dict, compare=False)
+
+    @classmethod
+    def grow(cls, training: TrainingSet, max_depth: int, limits: CellLimits) -> Trunk:
+        """Split by Gini gain, one aggregate per level, until the cells are small enough."""
+        splits: dict[int, tuple[int, int]] = {}
+        sizes: dict[int, int] = {}
+        growing = [ROOT] if training.classes else []
+        while growing:
+            histograms = _histograms(training, cls(splits).cell(training.coding), growing)
+            growing = []
+            for cell, histogram in histograms.items():
+                sizes[cell] = int(histogram[0, :, 0].sum())
+                wanted = limits.wants_split(cell, sizes[cell], sizes[ROOT], max_depth)
+                if wanted and (split := _best_split(histogram)):
+                    splits[cell] = split
+                    n_left = int(histogram[split[0], : split[1] + 1, 0].sum())
+                    for child, size in ((2 * cell, n_left), (2 * cell + 1, sizes[cell] - n_left)):
+                        if limits.wants_split(child, size, sizes[ROOT], max_depth):
+                            growing.append(child)
+        return cls(splits, sizes)
+
+    def pruned(self, max_depth: int, limits: CellLimits) -> Trunk:
+        """The trunk that :meth:`grow` gives for a smaller depth."""
+        kept = {
+            node: split
+            for node, split in self.splits.items()
+            if limits.wants_split(node, self.sizes[node], self.sizes[ROOT], max_depth)
+        }
+        return Trunk(kept, self.sizes)
+
+    @property
+    def cells(self) -> list[int]:
+        children = {child for node in self.splits for child in (2 * node, 2 * node + 1)}
+        return sorted({ROOT, *children} - set(self.splits))
+
+    def cell(self, coding: PatternCoding) -> Column:
+        """The cell of the column ``pattern``."""
+
+        def below(node: int) -> str:
+            if node not in self.splits:
+                return f"{node}L"
+            feature, cut = self.splits[node]
+            return f"IF({coding.bin_sql(feature)} <= {cut}, {below(2 * node)}, {below(2 * node + 1)})"
+
+        return F.expr(below(ROOT))
+
+
+def _histograms(training: TrainingSet, cell: Column, cells: list[int]) -> dict[int, np.ndarray]:
+    """Per cell, an array by feature and bin of the number of patterns and the class counts."""
+    coding, n_classes = training.coding, len(training.classes)
+    bins = ", ".join(map(coding.bin_sql, range(len(coding.features))))
+    sums = ", ".join(f"sum(train[{no}])" for no in range(n_classes))
+    tallies = (
+        training.patterns.withColumn("cell", cell)
+        .where(f"array_max(train) > 0 AND cell IN ({', '.join(map(str, cells))})")
+        .selectExpr("cell", "train", f"posexplode(array({bins})) AS (feature, bin)")
+        .groupBy("cell", "feature", "bin")
+        .agg(F.expr(f"array(count(*), {sums}) AS sums"))
+    )
+    histograms = {no: np.zeros((len(coding.features), max(coding.n_bins), n_classes + 1)) for no in cells}
+    for row in tallies.collect():
+        histograms[row.cell][row.feature, row.bin] = row.sums
+    return histograms
+
+
+def _best_split(histogram: np.ndarray) -> tuple[int, int] | None:
+    """The purest of the balanced splits or, failing that, the most balanced one."""
+    left = histogram.cumsum(axis=1)
+    sides = np.stack([left, left[:, -1:] - left])
+    n_patterns, counts = sides[..., 0], sides[..., 1:]
+    balance = n_patterns.min(0) / n_patterns.sum(0)
+    if balance.max() == 0:
+        return None
+    purity = (np.square(counts).sum(-1) / np.maximum(counts.sum(-1), 1)).sum(0)
+    purity[balance < min(_MIN_BALANCE, balance.max())] = -1
+    feature, cut = np.unravel_index(purity.argmax(), purity.shape)
+    return int(feature), int(cut)
