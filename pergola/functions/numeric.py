@@ -22,6 +22,11 @@ def double_sql(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def doubles_sql(values: Iterable[float]) -> str:
+    """A SQL array literal of exactly these doubles."""
+    return f"array({', '.join(map(double_sql, values))})"
+
+
 def is_finite_sql(name: str) -> str:
     """SQL that is true unless the column is null, NaN or infinite; it reaches Parquet scans."""
     column = quoted(name)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -57,17 +58,16 @@ class Forest:
     seed: int
 
     def groves(self, bins: np.ndarray, counts: np.ndarray, depth: int, cell: int) -> Iterator[Grove]:
-        rng = np.random.default_rng([self.seed, cell])
         label, pattern = np.nonzero(counts)
-        batch = max(_BATCH_PAIRS // len(label), 1)
-        for first in range(0, self.size, batch):
-            n_trees = min(batch, self.size - first)
+        n_rows, batch = counts[label, pattern], max(_BATCH_PAIRS // len(label), 1)
+        for numbers in batched(range(self.size), batch):
+            rngs = [np.random.default_rng([self.seed, cell, number]) for number in numbers]
             # A Poisson draw per count is the sum of the bootstrap draws of the rows counted.
-            drawn = rng.poisson(counts[label, pattern], (n_trees, len(label)))
-            drawn[~drawn.any(axis=1)] = counts[label, pattern]
+            drawn = np.array([rng.poisson(n_rows) for rng in rngs], float)
+            drawn[~drawn.any(axis=1)] = n_rows
             tree, entry = np.nonzero(drawn)
-            criterion = _Gini(label[entry], drawn[tree, entry].astype(float), len(counts), rng.spawn(1)[0])
-            shape, sums, _ = _grow(bins, pattern[entry], tree, n_trees, criterion, depth)
+            criterion = _Gini(label[entry], drawn[tree, entry], len(counts), rngs)
+            shape, sums, _ = _grow(bins, pattern[entry], tree, len(numbers), criterion, depth)
             yield Grove(*shape, sums.argmax(0).astype(np.int8), np.ones(sums.shape[1], np.float32))
 
 
@@ -105,7 +105,7 @@ class _Gini:
     label: np.ndarray
     weight: np.ndarray
     n_classes: int
-    rng: np.random.Generator
+    rngs: list[np.random.Generator]
 
     def keep(self, entries: np.ndarray) -> None:
         self.label, self.weight = self.label.take(entries), self.weight.take(entries)
@@ -116,10 +116,11 @@ class _Gini:
     def can_split(self, sums: np.ndarray) -> np.ndarray:
         return sums.max(0) < sums.sum(0)
 
-    def gains(self, left: np.ndarray, total: np.ndarray) -> np.ndarray:
+    def gains(self, left: np.ndarray, total: np.ndarray, tree: np.ndarray) -> np.ndarray:
         """Purity after each split, for a random few of the features that can split the node."""
         gain = sum(np.einsum("c...,c...->...", side, side) / side.sum(0) for side in (left, total - left))
-        priority = self.rng.random((len(gain), 1, gain.shape[2])) + np.isnan(gain).all(1, keepdims=True)
+        lots = [rng.random((len(gain), 1, n_nodes)) for rng, n_nodes in zip(self.rngs, np.bincount(tree))]
+        priority = np.concatenate(lots, axis=2) + np.isnan(gain).all(1, keepdims=True)
         drawn = priority <= np.sort(priority, axis=0)[math.isqrt(len(gain)) - 1]
         return np.where(drawn & ~np.isnan(gain), gain, 0)
 
@@ -140,7 +141,7 @@ class _Newton:
     def can_split(self, sums: np.ndarray) -> np.ndarray:
         return sums[1] >= 2 * self.settings.min_child_weight
 
-    def gains(self, left: np.ndarray, total: np.ndarray) -> np.ndarray:
+    def gains(self, left: np.ndarray, total: np.ndarray, tree: np.ndarray) -> np.ndarray:
         """The fall in loss by each split that leaves enough weight on both sides."""
         right = total - left
         fall = [np.square(pull) / (stiffness + self.settings.l2) for pull, stiffness in (left, right, total)]
@@ -179,7 +180,8 @@ def _grow(
             for step in range(1, n_bins - 1):
                 below[:, :, step] += below[:, :, step - 1]
             with np.errstate(invalid="ignore"):
-                gains = criterion.gains(below, sums[:, None, None, candidates]).reshape(-1, len(candidates))
+                gains = criterion.gains(below, sums[:, None, None, candidates], tree[candidates])
+            gains = gains.reshape(-1, len(candidates))
             chosen = np.flatnonzero(gains.max(0) > 1e-9)
             parents = candidates[chosen]
             feature[parents], cut[parents] = np.divmod(gains.argmax(0)[chosen], n_bins - 1)

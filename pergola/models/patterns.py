@@ -17,13 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pergola.functions.numeric import all_finite, double_sql, quoted
+from pergola.operators.columns import distinct_values
+from pergola.operators.quantiles import exact_quantiles
 from pergola.runtime import checkpoint, concurrently
 
 MAX_CLASSES = 100
 MAX_BINS = 32
 
-# A value that holds at least one of this many equal parts of the patterns can get its own bin.
-_CANDIDATE_STEPS = 256
+# A rarer value shares its neighbour's bin, so a few stray codes do not multiply the patterns.
+_MIN_BIN_SHARE = 1 / 256
+_MAX_DISCRETE_VALUES = 128
 
 
 @dataclass(frozen=True)
@@ -39,10 +42,12 @@ class PatternCoding:
         most = min(MAX_BINS, int(2 ** (62 / len(features))))
         if most < 2:
             raise ValueError(f"At most 62 features fit into a pattern, not {len(features)}.")
-        steps = [step / _CANDIDATE_STEPS for step in range(1, _CANDIDATE_STEPS)]
+        common = _common_values(rows, features)
+        if common is None:
+            common = exact_quantiles(rows, features, [(step + 0.5) / MAX_BINS for step in range(MAX_BINS)])
         cuts = []
-        for candidates in rows.approxQuantile(list(features), steps, 0.1 / _CANDIDATE_STEPS):
-            values = sorted(set(candidates))
+        for name in features:
+            values = sorted(set(common.get(name, ())))
             stride = max(math.ceil(len(values) / most), 1)
             cuts.append(values[stride - 1 : -1 : stride])
         return cls(list(features), cuts)
@@ -78,6 +83,18 @@ class PatternCoding:
         return (patterns // strides % n_bins).astype(np.uint8)
 
 
+def _common_values(rows: DataFrame, features: Sequence[str]) -> dict[str, list[float]] | None:
+    """The values that deserve a bin, by feature; None if some feature is not discrete."""
+    counts = distinct_values(rows, features).take(_MAX_DISCRETE_VALUES * len(features) + 1)
+    common = {}
+    for name in features:
+        own = {row.value: row.weight for row in counts if row.measure == name}
+        if len(own) > _MAX_DISCRETE_VALUES:
+            return None
+        common[name] = [value for value, weight in own.items() if weight >= _MIN_BIN_SHARE * sum(own.values())]
+    return common
+
+
 def tally(rows: DataFrame, features: Sequence[str], label: str, *parts: str) -> DataFrame:
     """Count the labelled rows with finite features that agree in features, label and ``parts``."""
     usable = rows.where(all_finite(features) & F.col(label).isNotNull())

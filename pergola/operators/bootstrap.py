@@ -1,8 +1,8 @@
 """Bootstrap intervals of group means at the cost of an aggregate.
 
 Drawing n values with replacement is a multinomial draw over the distinct values. Spark first
-merges close values into strata, at most about a thousand per group whatever its size, so the
-resampling itself never touches rows.
+merges neighbouring values into strata, fewer than two thousand for a group of a trillion, so
+the resampling itself never touches rows.
 """
 
 from __future__ import annotations
@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pergola.operators.distributions import weighted_values
+from pergola.operators.columns import distinct_values
+from pergola.operators.numbering import running_totals
 
-# Near the mean a stratum is 1/32 of a standard deviation wide, and strata widen in proportion
-# further out. Replacing values by their stratum's mean loses under 0.1 % of the variance.
-_STRATA_PER_UNIT = 32
+# Strata follow the logit of a value's rank: the most extreme values on each side stand alone,
+# and further in a stratum holds 1/32 as many values as lie beyond it. Outliers of any size
+# therefore keep their effect on the interval, and so does the spread of the other values.
+_STRATA_PER_LOGIT = 32
 
 
 def mean_intervals(
@@ -32,10 +34,11 @@ def mean_intervals(
 ) -> DataFrame:
     """Per class and ``measure``: exact ``n`` and ``mean``, and ``ci_low`` and ``ci_high``."""
     group = [label, "measure"]
-    stratum = F.expr(f"rint({_STRATA_PER_UNIT} * asinh(try_divide(value - mean, std))) AS stratum")
+    stratum = F.expr(f"rint({_STRATA_PER_LOGIT} * ln((before + weight / 2) / (total - before - weight / 2)))")
+    values = distinct_values(rows.dropna(subset=[label]), columns, [label])
     strata = (
-        weighted_values(rows, columns, label)
-        .groupBy(*group, stratum)
+        running_totals(values, group, ["value"], "weight")
+        .groupBy(*group, stratum.alias("stratum"))
         .agg(
             F.sum("weight").alias("n"),
             F.expr("sum(weight * value) / sum(weight) AS mean"),

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from pergola.functions.numeric import finite, quoted
+from pergola.functions.numeric import all_finite, finite, quoted
 
 
 def require_columns(available: Sequence[str], wanted: Iterable[str]) -> None:
@@ -43,9 +44,32 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def finite_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per finite value of ``columns``: the ``by`` columns, ``measure`` and ``value``."""
-    return long_form(rows, columns, by).where("value IS NOT NULL")
+    values = rows.select(*by, *map(finite, columns)).unpivot(list(by), list(columns), "measure", "value")
+    return values.where("value IS NOT NULL")
 
 
-def long_form(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`finite_values`, but a value that is not finite stays, as null."""
-    return rows.select(*by, *map(finite, columns)).unpivot(list(by), list(columns), "measure", "value")
+def numbered_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per finite ``value``, with ``column_no``, the index of its column in ``columns``."""
+    values = f"CAST(array({', '.join(map(quoted, columns))}) AS array<double>)"
+    return rows.selectExpr(f"posexplode({values}) AS (column_no, value)").where(all_finite(["value"]))
+
+
+def distinct_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows of :func:`finite_values`, each with its number of copies as ``weight``."""
+    return finite_values(rows, columns, by).groupBy(*by, "measure", "value").agg(F.count("*").alias("weight"))
+
+
+def value_pairs(rows: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
+    """For each row and each ``pair`` of its columns, by index, the values ``a`` and ``b`` unless null.
+
+    The pairs are looked up in an array rather than spelled out, which keeps the generated code
+    small enough for the JVM to compile.
+    """
+    names = list(dict.fromkeys(name for pair in pairs for name in pair))
+    firsts, seconds = (", ".join(str(names.index(name)) for name in side) for side in zip(*pairs))
+    return (
+        rows.select(*by, F.array(*names).alias("values"))
+        .selectExpr("*", f"posexplode(array({firsts})) AS (pair, first)")
+        .select(*by, "pair", F.expr("get(values, first) AS a"), F.expr(f"get(values, array({seconds})[pair]) AS b"))
+        .where("a IS NOT NULL AND b IS NOT NULL")
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pergola.functions.numeric import double_sql, is_finite_sql, quoted
 from pergola.operators.cleaning import Fence
-from pergola.operators.columns import finite_values
+from pergola.operators.columns import distinct_values, finite_values
 from pergola.operators.joins import lookup
 from pergola.operators.quantiles import exact_quantiles
 from pergola.operators.statistics import QUARTILES, moments
@@ -90,28 +90,19 @@ def pair_grid(rows: DataFrame, columns: Sequence[str], label: str, n_cells: int
         cell = _bin_sql(quoted(name), double_sql(low), double_sql((high - low) / n_cells), str(n_cells))
         cells.append(f"IF({is_finite_sql(name)}, int({cell}), NULL) AS {quoted(name)}")
 
-    pairs = [(no, a, b) for no, (a, b) in enumerate(combinations(columns, 2))]
-    entries = ", ".join(f"{no}, {quoted(a)}, {quoted(b)}" for no, a, b in pairs)
+    pairs = list(combinations(columns, 2))
+    names = literal_table(
+        rows.sparkSession, [(no, *pair) for no, pair in enumerate(pairs)], "pair int, measure_a string, measure_b string"
+    )
     return (
-        spread(rows.dropna(subset=[label]).selectExpr(quoted(label), *cells))
-        .selectExpr(quoted(label), f"stack({len(pairs)}, {entries}) AS (pair, cell_a, cell_b)")
-        .dropna()
-        .groupBy("pair", label, "cell_a", "cell_b")
+        value_pairs(spread(rows.dropna(subset=[label]).selectExpr(quoted(label), *cells)), pairs, [label])
+        .groupBy("pair", label, F.col("a").alias("cell_a"), F.col("b").alias("cell_b"))
         .agg(F.count("*").alias("n"))
-        .join(literal_table(rows.sparkSession, pairs, "pair int, measure_a string, measure_b string"), "pair")
+        .join(names, "pair")
         .select("measure_a", "measure_b", label, "cell_a", "cell_b", "n")
     )
 
 
-def weighted_values(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """Each class's distinct finite values with their ``weight`` and their group's moments."""
-    labelled = rows.dropna(subset=[label])
-    group = [label, "measure"]
-    counts = finite_values(labelled, columns, [label]).groupBy(*group, "value")
-    values = checkpoint(counts.agg(F.count("*").alias("weight")))
-    return lookup(values, moments(labelled, columns, [label]), on=group, spread_by=["value"], how="inner")
-
-
 def density_curves(rows: DataFrame, columns: Sequence[str], label: str, n_points: int = 100) -> DataFrame:
     """Normal kernel density of each measure per class, with Scott's bandwidth, on a grid.
 
@@ -119,8 +110,10 @@ def density_curves(rows: DataFrame, columns: Sequence[str], label: str, n_points
     A class needs two different values of a measure to get its curve.
     """
     group, last = [label, "measure"], n_points - 1
+    labelled = rows.dropna(subset=[label])
+    distinct = checkpoint(distinct_values(labelled, columns, [label]))
     values = (
-        weighted_values(rows, columns, label)
+        lookup(distinct, moments(labelled, columns, [label]), on=group, spread_by=["value"], how="inner")
         .where("min_value < max_value AND std > 0")
         .withColumn("h", F.expr("std * pow(n, -0.2D)"))
         .withColumn("start", F.expr(f"min_value - {_CURVE_OVERHANG} * h"))

@@ -118,7 +118,7 @@ def classification_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFram
         for line, formula in summaries.items()
     ]
     totals = classes.groupBy(*by).agg(F.array(*lines).alias("lines")).select(*by, F.inline("lines"))
-    return classes.select(*totals.columns).unionByName(totals)
+    return classes.select(*totals.columns).unionByName(totals.where("support > 0"))
 
 
 def _axes(counts: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -13,13 +13,13 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections.abc import Sequence
-from itertools import accumulate, groupby
+from itertools import accumulate, batched, groupby
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pergola.functions.numeric import double_sql, finite, quoted
-from pergola.operators.columns import finite_values
+from pergola.functions.numeric import double_sql, doubles_sql, finite, quoted
+from pergola.operators.columns import distinct_values, numbered_values
 from pergola.operators.numbering import running_totals
 from pergola.runtime import checkpoint
 
@@ -28,6 +28,11 @@ Quantiles = dict[str, tuple[float, ...]]
 SKETCH_ERROR = 0.0005
 MAX_COLLECTED_RUNS = 50_000
 
+# A KLL sketch of this size misses a rank by under 0.04 % nearly always; brackets allow far more.
+_BRACKET_SKETCH_SIZE = 8192
+_BRACKET_MARGIN = 0.001
+_SKETCH_MERGERS = 256
+
 
 def column_quantiles(
     rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], exact: bool = True
@@ -56,9 +61,7 @@ def exact_quantiles(
     A sketch puts a narrow bracket around each quantile. The second pass counts the values in
     the brackets one by one and the stretches between them in bulk, which pins down the ranks.
     """
-    margin = 3 * SKETCH_ERROR
-    edges = [min(max(p + side, 0.0), 1.0) for p in sorted(probabilities) for side in (-margin, margin)]
-    brackets = approximate_quantiles(rows, columns, edges)
+    brackets = _brackets(rows, columns, probabilities)
     if not brackets:
         return {}
     names = list(brackets)
@@ -89,25 +92,40 @@ def grouped_quantiles(
     large group is ranked by several tasks.
     """
     group = [*by, "measure"]
-    counts = finite_values(rows, columns, by).groupBy(*group, "value").agg(F.count("*").alias("n"))
-    runs = counts.select(*group, F.col("value").alias("low"), F.col("value").alias("high"), "n")
+    runs = distinct_values(rows, columns, by).selectExpr(
+        *map(quoted, group), "value AS low", "value AS high", "weight AS n"
+    )
     return _interpolate(runs, group, probabilities)
 
 
+def _brackets(rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> Quantiles:
+    """Per column, a low and a high value around each quantile, ascending.
+
+    The tasks' sketches are merged in two steps, so that no single task receives them all.
+    """
+    edges = [min(max(p + side * _BRACKET_MARGIN, 0.0), 1.0) for p in sorted(probabilities) for side in (-1, 1)]
+    sketches = (
+        rows.groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
+        .agg(*(F.kll_sketch_agg_double(finite(name), _BRACKET_SKETCH_SIZE).alias(name) for name in columns))
+        .agg(*(F.kll_merge_agg_double(name).alias(name) for name in columns))
+    )
+    ranks = F.expr(doubles_sql(edges))
+    found = sketches.select(
+        *(F.when(F.kll_sketch_get_n_double(name) > 0, F.kll_sketch_get_quantile_double(name, ranks)) for name in columns)
+    )
+    return {name: tuple(values) for name, values in zip(columns, found.first()) if values}
+
+
 def _runs_around(rows: DataFrame, brackets: Quantiles) -> DataFrame:
     """Each column as runs ``(low, high, n)``: single values in the brackets, stretches outside."""
-    entries = []
-    for column_no, (name, edges) in enumerate(brackets.items()):
-        value = quoted(name)
-        cases = " ".join(
-            f"WHEN {value} < {double_sql(low)} THEN {i} WHEN {value} <= {double_sql(high)} THEN 0"
-            for i, (low, high) in enumerate(zip(edges[::2], edges[1::2]), start=1)
-        )
-        entries.append(f"{column_no}, CASE {cases} ELSE -1 END, {value}")
+    edges = [f"{doubles_sql(of_all_columns)}[column_no]" for of_all_columns in zip(*brackets.values())]
+    cases = " ".join(
+        f"WHEN value < {low} THEN {no} WHEN value <= {high} THEN 0"
+        for no, (low, high) in enumerate(batched(edges, 2), start=1)
+    )
     return (
-        rows.select(*map(finite, brackets))
-        .selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (column_no, stretch, value)")
-        .where("value IS NOT NULL")
+        numbered_values(rows, list(brackets))
+        .withColumn("stretch", F.expr(f"CASE {cases} ELSE -1 END"))
         .groupBy("column_no", "stretch", F.expr("IF(stretch = 0, value, 0)"))
         .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n"))
         .select("column_no", "low", "high", "n")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pergola.functions.numeric import finite, quoted, ratio
-from pergola.operators.columns import finite_values, long_form
+from pergola.operators.columns import value_pairs
 from pergola.operators.joins import join_groups
 from pergola.operators.quantiles import exact_quantiles, grouped_quantiles
 from pergola.sources.literal import literal_table
@@ -24,24 +24,27 @@ def moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
 
     One aggregate, so ``rows`` may be a stream. Measures without a finite value have no row.
     """
-    return (
-        finite_values(rows, columns, by)
-        .groupBy(*by, "measure")
-        .agg(
-            F.count("*").alias("n"),
-            F.avg("value").alias("mean"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            # Merging partial sums leaves rounding noise where all values are equal.
-            F.expr("IF(count(*) > 1 AND min(value) = max(value), 0, stddev_samp(value)) AS std"),
-        )
-    )
+    return _moments(rows, columns, by).where("n > 0")
 
 
 def column_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The :func:`moments` of whole columns, with a row of ``n`` = 0 for an empty one."""
-    names = literal_table(rows.sparkSession, [(name,) for name in columns], "measure string")
-    return names.join(F.broadcast(moments(rows, columns)), "measure", "left").fillna({"n": 0})
+    return _moments(rows, columns, by=())
+
+
+def _moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    # Merging partial sums leaves rounding noise in the spread of equal values, hence the test.
+    summary = """
+        struct(count({0}) AS n, avg({0}) AS mean, min({0}) AS min_value, max({0}) AS max_value,
+               IF(count({0}) > 1 AND min({0}) = max({0}), 0, stddev_samp({0})) AS std) AS {0}
+    """
+    return (
+        rows.select(*by, *map(finite, columns))
+        .groupBy(*by)
+        .agg(*(F.expr(summary.format(quoted(name))) for name in columns))
+        .unpivot(list(by), list(columns), "measure", "summary")
+        .select(*by, "measure", "summary.*")
+    )
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -75,32 +78,24 @@ def cumulative_moments(rows: DataFrame, columns: Sequence[str], period: str) ->
     update of Chan, Golub and LeVeque, which adds only non-negative terms and so stays accurate
     where the spread is tiny beside the mean.
     """
-    periods = (
-        long_form(rows, columns, [period])
-        .groupBy(period, "measure")
-        .agg(
-            F.count("value").alias("count"),
-            F.sum("value").alias("sum"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
-            F.expr("var_pop(value) * count(value) AS squares"),
-        )
-    )
     in_order = Window.partitionBy("measure").orderBy(period)
-    so_far = periods.select(
-        "*",
-        F.sum("count").over(in_order).alias("n"),
-        ratio(F.sum("sum").over(in_order), F.sum("count").over(in_order)).alias("mean"),
-        F.min("min").over(in_order).alias("min_value"),
-        F.max("max").over(in_order).alias("max_value"),
+    n = F.sum("n").over(in_order)
+    so_far = _moments(rows, columns, [period]).withColumns(
+        {
+            "own_n": F.col("n"),
+            "own_mean": F.col("mean"),
+            "n": n,
+            "mean": ratio(F.sum(F.col("n") * F.col("mean")).over(in_order), n),
+            "min_value": F.min("min_value").over(in_order),
+            "max_value": F.max("max_value").over(in_order),
+        }
     )
-    shift = ratio("sum", "count") - F.lag("mean").over(in_order)
-    between = F.coalesce(shift * shift * F.expr("try_divide(count, n) * (n - count)"), F.lit(0.0))
-    return (
-        so_far.withColumn("squares", F.col("squares") + between)
-        .withColumn("squares", F.sum("squares").over(in_order))
-        .withColumn("std", F.expr("CASE WHEN n > 1 THEN IF(min_value = max_value, 0, sqrt(squares / (n - 1))) END"))
-        .select(period, "measure", "n", "mean", "min_value", "max_value", "std")
+    shift = F.coalesce(F.col("own_mean") - F.lag("mean").over(in_order), F.lit(0.0))
+    within = F.expr("coalesce(std * std, 0) * (own_n - 1)")
+    between = shift * shift * F.expr("try_divide(own_n, n) * (n - own_n)")
+    std = F.expr("CASE WHEN n > 1 THEN IF(min_value = max_value, 0, sqrt(squares / (n - 1))) END")
+    return so_far.withColumn("squares", F.sum(within + between).over(in_order)).select(
+        period, "measure", "n", "mean", "min_value", "max_value", std.alias("std")
     )
 
 
@@ -111,12 +106,9 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     either column is constant on them.
     """
     pairs = list(combinations_with_replacement(columns, 2))
-    entries = ", ".join(f"{no}, {quoted(a)}, {quoted(b)}" for no, (a, b) in enumerate(pairs))
     coefficient = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
     measured = (
-        rows.select(*map(finite, columns))
-        .selectExpr(f"stack({len(pairs)}, {entries}) AS (pair, a, b)")
-        .dropna()
+        value_pairs(rows.select(*map(finite, columns)), pairs)
         .groupBy("pair")
         .agg(
             F.count("*").alias("n"),

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for each column expression triples the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs repeat the same few hundred generated classes; the default cache holds a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

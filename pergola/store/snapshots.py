@@ -77,15 +77,14 @@ class SnapshotCatalog:
 
     def write_all(self, views: Sequence[tuple[FeatureView, float]], seed: int = SPLIT_SEED) -> list[Snapshot]:
         """Freeze several views, each with its test share, and list them once all are complete."""
+        spark, now = self._folder.spark, datetime.now(UTC)
 
         def freeze(view: FeatureView, test_share: float) -> tuple[DataFrame, tuple]:
             split = view.split(test_share, seed)
             path = self._folder.write_rows(_DATA, split, partition_by=["split"])
             rows = self._folder.read_rows([path], split.schema)
-            sizes = rows.count(), self._folder.size(path)
-            return rows, (view.spec.name, view.spec.version, datetime.now(UTC), *sizes, path)
+            return rows, (view.spec.name, view.spec.version, now, rows.count(), self._folder.size(path), path)
 
-        spark = self._folder.spark
         frozen = concurrently(spark, *(partial(freeze, view, share) for view, share in views))
         first_id = max(1, *(table.next_number("snapshot_id") for table in (self._catalog, self._deleted)))
         entries = [(first_id + i, *entry) for i, (_, entry) in enumerate(frozen)]

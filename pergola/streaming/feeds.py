@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pergola.runtime import scratch_path
+from pergola.runtime import scratch_path, session_settings
 from pergola.sources.tables import read_table, table_path
 from pergola.store import FeatureStore, KeyedTable
 from pergola.store.tables import StreamBatch
@@ -24,6 +24,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -90,25 +92,10 @@ def run_stream(
         .foreachBatch(write_once)
     )
     partitions = {"spark.sql.shuffle.partitions": str(feed.state_partitions)} if feed.state_partitions else {}
-    with _settings(store.spark, {**_STATE_SETTINGS, **partitions}):
+    # A stream copies the session's settings when it starts, so they are needed only until then.
+    with _starting, session_settings(store.spark, {**_STATE_SETTINGS, **partitions}):
         query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they are needed only until then."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

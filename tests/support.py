@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+import shutil
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 from typing import Any
@@ -12,13 +14,23 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from pergola.sources.literal import literal_table
 from pergola.sources.tables import SCHEMAS
+from pergola.store import FeatureStore
 
 NAN, INF = math.nan, math.inf
 
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def runs(query: Query, *tables: str) -> pytest.MarkDecorator:
+    """Give a test the ``result`` of ``query``, and its ``data_dir``, for each named set of tables."""
+    return pytest.mark.parametrize(("query", "tables"), [(query, name) for name in tables], ids=tables)
+
 
 def tables_at(scale: str) -> str:
     """The folder of the input tables at a scale such as ``sf0.001``."""
@@ -42,7 +54,25 @@ def run_sql(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         for name, table in tables.items():
             connection.register(name, table)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*arguments: Any, **named: Any) -> None:
+    raise Stop
+
+
+def copy_of(store: FeatureStore, folder: Path) -> FeatureStore:
+    """A copy of the store in ``folder``, opened as a later run would open it."""
+    return FeatureStore(store.spark, str(shutil.copytree(store.root, folder / "copy")))
+
+
+def column_of(spark: SparkSession, values: Iterable[Any], kind: str = "double") -> DataFrame:
+    """A table of the single column ``v``."""
+    return literal_table(spark, [(value,) for value in values], f"v {kind}")
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -76,3 +106,23 @@ def _close(ours: Any, theirs: Any) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-12) or (ours != ours and theirs != theirs)
     return ours == theirs
+
+
+class Results:
+    """Query results, computed ahead on a few threads: on small tables Spark mostly waits."""
+
+    def __init__(self, spark: SparkSession, runs: Iterable[tuple[Query, str]]):
+        self._pool = ThreadPoolExecutor(4)
+        self._running = {
+            (query, data_dir): self._pool.submit(lambda q, d: q(spark, d).toArrow(), query, data_dir)
+            for query, data_dir in dict.fromkeys(runs)
+        }
+
+    def __enter__(self) -> Results:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._pool.shutdown(cancel_futures=True)
+
+    def of(self, query: Query, data_dir: str) -> pa.Table:
+        return self._running[query, data_dir].result()
