@@ -94,7 +94,10 @@ def build_parser() -> ArgumentParser:
 
     job("wine-score", _wine_score)
     job("wine-answer", _wine_answer, "requests", "output")
-    job("flower-score", _flower_score, "arrivals").add_argument("--model-version", type=int, default=1)
+    flower_score = job("flower-score", _flower_score)
+    flower_score.add_argument("--arrivals", metavar="PATH", help="default: the flowers stored since the backfill")
+    for command in (flower_score, job("flower-answer", _flower_answer, "requests", "output")):
+        command.add_argument("--model-version", type=int, default=1)
     job("wine-cycle", _wine_cycle, "history", "arrivals")
     job("flower-cycle", _flower_cycle, "history", "arrivals")
     job("monitor", _monitor).add_argument("subject", choices=["wine", "flower"])
@@ -189,7 +192,18 @@ def _wine_answer(store: FeatureStore, options: Namespace) -> None:
 
 def _flower_score(store: FeatureStore, options: Namespace) -> None:
     """Classify new flowers, extend their log and refresh the monitor."""
-    flower_model.score_arrivals(store, read_as(store.spark, options.arrivals, "flower_arrivals"), options.model_version)
+    if options.arrivals:
+        arrivals = read_as(store.spark, options.arrivals, "flower_arrivals")
+        flower_model.score_arrivals(store, arrivals, options.model_version)
+    else:
+        flower_model.score_stored(store, options.model_version)
+
+
+def _flower_answer(store: FeatureStore, options: Namespace) -> None:
+    """Predict the variety of complete flowers and write the answers to a new folder."""
+    requests = read_as(store.spark, options.requests, "flower_arrivals").dropDuplicates(["arrival_id"])
+    answers = store.models.load(FLOWER_MODEL, options.model_version).model.predict(requests)
+    answers.select("arrival_id", "prediction").write.parquet(options.output)
 
 
 def _wine_cycle(store: FeatureStore, options: Namespace) -> None:

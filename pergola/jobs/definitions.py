@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql.types import DataType
@@ -25,6 +26,7 @@ from pergola.store import TableSpec, ViewSpec
 # repeated job recognises what it has already added.
 HISTORY, ARRIVAL = "history", "arrival"
 _ORIGIN_COLUMNS = {"origin": STRING, "origin_id": BIGINT}
+ORIGIN = tuple(_ORIGIN_COLUMNS)
 
 # Who rated a wine.
 PANEL, MODEL = "panel", "model"
@@ -71,10 +73,10 @@ FLOWERS = TableSpec(
 FLOWER_RULES = tuple(rules_from_ranges(flowers.VALID_RANGES))
 
 
-def _prediction_log(name: str, subject: str, class_type: DataType) -> TableSpec:
+def _prediction_log(name: str, subject: Mapping[str, DataType], class_type: DataType) -> TableSpec:
     columns = {
         "entry_id": BIGINT,
-        subject: BIGINT,
+        **subject,
         "model_id": BIGINT,
         "prediction": class_type,
         "true_label": class_type,
@@ -84,8 +86,8 @@ def _prediction_log(name: str, subject: str, class_type: DataType) -> TableSpec:
     return TableSpec(name, 1, schema_of(columns), ("entry_id",), description="Predictions beside their labels")
 
 
-WINE_PREDICTIONS = _prediction_log("wine_predictions", wines.KEY, BIGINT)
-FLOWER_PREDICTIONS = _prediction_log("flower_predictions", "arrival_id", STRING)
+WINE_PREDICTIONS = _prediction_log("wine_predictions", {wines.KEY: BIGINT}, BIGINT)
+FLOWER_PREDICTIONS = _prediction_log("flower_predictions", _ORIGIN_COLUMNS, STRING)
 
 WINE_SAMPLES_VIEW = ViewSpec.over(WINE_SAMPLES, without=["row_id"], description="The unbinned measures")
 

@@ -9,9 +9,8 @@ from pergola.domain import flowers
 from pergola.functions.numeric import all_finite
 from pergola.jobs.definitions import ARRIVAL, FLOWER_RULES, FLOWERS, HISTORY
 from pergola.operators.expectations import check_batches
-from pergola.operators.joins import lookup
+from pergola.operators.joins import lookup_summary
 from pergola.operators.synthetic import draw_from_class_bounds
-from pergola.runtime import checkpoint
 from pergola.sources.csv import read_csv
 from pergola.sources.tables import SCHEMAS
 from pergola.store import FeatureStore, KeyedTable
@@ -48,8 +47,8 @@ def add_arrivals(store: FeatureStore, arrivals: DataFrame) -> DataFrame:
     store.publish(BATCH_REPORT, check_batches(arrivals.dropDuplicates(["arrival_id"]), table.rules, "batch_id"))
     decisions = store.report(BATCH_REPORT)
     accepted = decisions.where("accepted").select("batch_id")
-    rows = lookup(arrivals, accepted, on=["batch_id"], spread_by=["arrival_id"], how="inner")
-    table.upsert(checkpoint(as_stored(rows, ARRIVAL, "arrival_id")))
+    rows = lookup_summary(arrivals, accepted, on=["batch_id"], spread_by=["arrival_id"], how="inner")
+    table.upsert(as_stored(rows, ARRIVAL, "arrival_id"))
     return decisions
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pergola.domain import flowers
-from pergola.jobs.definitions import FLOWER_MODEL, FLOWER_NEIGHBOURS, FLOWERS_VIEW
+from pergola.jobs.definitions import ARRIVAL, FLOWER_MODEL, FLOWER_NEIGHBOURS, FLOWERS_VIEW, HISTORY
+from pergola.jobs.flower_features import as_stored
 from pergola.jobs.holdout import Evaluation, evaluate
 from pergola.jobs.monitoring import FLOWER_MONITOR
 from pergola.models.neighbours import NeighbourModel
@@ -49,9 +50,18 @@ def score_arrivals(
     store: FeatureStore, arrivals: DataFrame, version: int = 1, run_time: datetime | None = None
 ) -> DataFrame:
     """Classify the complete arrivals, log those not logged before, and refresh the monitor."""
+    return _score(store, as_stored(arrivals, ARRIVAL, "arrival_id").distinct(), version, run_time)
+
+
+def score_stored(store: FeatureStore, version: int = 1, run_time: datetime | None = None) -> DataFrame:
+    """Like :func:`score_arrivals`, for the flowers added to the table since the backfill."""
+    stored = store.get_or_create_view(FLOWERS_VIEW).read(also=["origin"])
+    return _score(store, stored.where(F.col("origin") != HISTORY), version, run_time)
+
+
+def _score(store: FeatureStore, rows: DataFrame, version: int, run_time: datetime | None) -> DataFrame:
     registered = load_or_build(store, version)
-    labelled = arrivals.select("arrival_id", *flowers.MEASURES, F.col(flowers.LABEL).alias("true_label"))
-    scored = registered.model.predict(labelled.distinct()).drop(*flowers.MEASURES)
+    scored = registered.model.predict(rows).drop(*flowers.MEASURES).withColumnRenamed(flowers.LABEL, "true_label")
     return FLOWER_MONITOR.record(store, scored, registered.model_id, run_time)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 from pergola.domain import wines
 from pergola.jobs.definitions import HISTORY, PANEL, WINE_FEATURES, WINE_SAMPLES
 from pergola.operators.binning import CutPoints, bin_of, code_of, fit_cut_points
-from pergola.operators.cleaning import first_complete_copies, fit_fences, is_outlier
+from pergola.operators.cleaning import Fence, first_complete_copies, fit_fences, is_outlier
 from pergola.operators.numbering import number_rows
 from pergola.runtime import checkpoint, concurrently
 from pergola.sources.csv import read_csv
 from pergola.sources.tables import SCHEMAS
 from pergola.store import FeatureStore, KeyedTable
 
-CUT_POINTS = "wine_cut_points"
+FENCES, CUT_POINTS = "wine_fences", "wine_cut_points"
 
 
 def run(store: FeatureStore, history: DataFrame, exact: bool = True) -> None:
@@ -25,7 +26,8 @@ def run(store: FeatureStore, history: DataFrame, exact: bool = True) -> None:
 
     With ``exact=False`` fences and cut points come from sketches, which saves two passes.
     """
-    samples = select_samples(history, exact)
+    distinct = checkpoint(distinct_wines(history).drop("n_copies"))
+    samples = distinct.where(~is_outlier(save_fences(store, distinct, exact)))
     keyed, cut_points, _ = concurrently(
         store.spark,
         lambda: assign_keys(samples),
@@ -53,10 +55,10 @@ def distinct_wines(history: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return first_complete_copies(history, wines.ASSAY_VALUES, "row_id", carry)
 
 
-def select_samples(history: DataFrame, exact: bool = True) -> DataFrame:
+def select_samples(history: DataFrame) -> DataFrame:
     """The samples: distinct, complete wines with every measure strictly inside its fences."""
     distinct = checkpoint(distinct_wines(history).drop("n_copies"))
-    return distinct.where(~is_outlier(fit_fences(distinct, wines.MEASURES, exact)))
+    return distinct.where(~is_outlier(fit_fences(distinct, wines.MEASURES)))
 
 
 def assign_keys(samples: DataFrame) -> DataFrame:
@@ -76,9 +78,21 @@ def save_statistics(store: FeatureStore, samples: DataFrame) -> None:
     store.save_statistics(WINE_SAMPLES.name, samples.select(*wines.MEASURES), WINE_SAMPLES.version)
 
 
+def save_fences(store: FeatureStore, distinct: DataFrame, exact: bool = True) -> list[Fence]:
+    """Fit and save the outlier fences.
+
+    Sketches vary a little from run to run, so they never replace saved values. A repeated
+    approximate backfill thus keeps the same wines under the same keys.
+    """
+    if exact or not store.has_value(FENCES):
+        store.save_value(FENCES, list(map(asdict, fit_fences(distinct, wines.MEASURES, exact))))
+    return [Fence(**fence) for fence in store.value(FENCES)]
+
+
 def save_cut_points(store: FeatureStore, samples: DataFrame, exact: bool = True) -> CutPoints:
-    """Fit and save the cut points, and return them as later jobs will load them."""
-    store.save_value(CUT_POINTS, fit_cut_points(samples, wines.BINNED_MEASURES, exact))
+    """Fit and save the cut points like the fences, and return them as later jobs will load them."""
+    if exact or not store.has_value(CUT_POINTS):
+        store.save_value(CUT_POINTS, fit_cut_points(samples, wines.BINNED_MEASURES, exact))
     return store.value(CUT_POINTS)
 
 

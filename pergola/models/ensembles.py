@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pergola.models.groves import Boosting, Forest, Grove
-from pergola.models.patterns import PatternCoding, TrainingSet
+from pergola.models.patterns import PatternCoding, TrainingSet, unpack_bins
 from pergola.models.trunk import CellLimits, Trunk, level_of
 from pergola.operators.cells import apply_by_cell
 from pergola.operators.joins import lookup
@@ -49,20 +49,20 @@ class TreeEnsemble:
     @classmethod
     def fit(cls, training: TrainingSet, learner: Learner, limits: CellLimits = CellLimits()) -> TreeEnsemble:
         """Fit on the training rows. The result depends on the data and the seed alone."""
-        trunk, coding = Trunk.grow(training, learner.max_depth, limits), training.coding
+        trunk, n_bins = Trunk.grow(training, learner.max_depth, limits), training.coding.n_bins
         schema = StructType.fromDDL(_GROVE_COLUMNS)
         arrow_schema = to_arrow_schema(schema)
 
         def finish(table: pa.Table) -> pa.Table:
             table = table.sort_by("pattern")
-            cell, bins = table["cell"][0].as_py(), coding.unpack(table["pattern"].to_numpy())
+            cell, bins = table["cell"][0].as_py(), unpack_bins(table["pattern"].to_numpy(), n_bins)
             groves = learner.groves(bins, class_matrix(table["train"]), learner.max_depth - level_of(cell), cell)
             rows = [{"cell": cell, "grove_no": no, **grove._asdict()} for no, grove in enumerate(groves)]
             return pa.Table.from_pylist(rows, arrow_schema)
 
         patterns = patterns_by_cell(training, trunk, learner.max_depth).where("array_max(train) > 0")
         groves = patterns.repartitionById(len(trunk.cells), "task").groupBy("task").applyInArrow(finish, schema)
-        return cls(checkpoint(groves), trunk, coding, list(training.classes), training.label_type)
+        return cls(checkpoint(groves), trunk, training.coding, list(training.classes), training.label_type)
 
     def to_saved(self) -> tuple[DataFrame, dict[str, Any]]:
         return self.groves, {
@@ -80,33 +80,40 @@ class TreeEnsemble:
         return cls(table, trunk, coding, settings["classes"], settings["label_type"])
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
-        """Add the predicted class; null if a feature is missing or nothing was trained on.
-
-        Each distinct pattern goes through the trees once, and the rows look up its class.
-        """
-        if not self.classes:
-            return rows.withColumn(name, F.lit(None).cast(self.label_type))
-        keyed = rows.withColumn("_pattern", self.coding.pattern())
-        classified = self.classify(keyed.selectExpr("_pattern AS pattern").dropna().distinct())
-        predictions = checkpoint(classified.withColumnsRenamed({"pattern": "_pattern", "class_no": "_class_no"}))
-        if self.coding.n_patterns <= MAX_BROADCAST_PATTERNS:
-            joined = keyed.join(F.broadcast(predictions), "_pattern", "left")
-        else:
-            joined = lookup(keyed, predictions, on=["_pattern"], spread_by=rows.columns)
-        predicted = F.get(F.lit(self.classes), "_class_no").cast(self.label_type)
-        return joined.withColumn(name, predicted).drop("_pattern", "_class_no")
+        """Add the predicted class; null if a feature is missing or nothing was trained on."""
+        return self.decide(rows).attach(rows, name)
 
-    def classify(self, patterns: DataFrame) -> DataFrame:
-        """For distinct ``pattern`` rows, ``class_no``: the index of the best-scoring class."""
-        coding, n_classes = self.coding, len(self.classes)
+    def decide(self, rows: DataFrame) -> Decisions:
+        """Send each distinct pattern of ``rows`` through the trees, once."""
+        n_bins, n_classes = self.coding.n_bins, len(self.classes)
 
-        def score(own: pa.Table, groves: pa.Table) -> pa.Table:
-            bins = coding.unpack(own["pattern"].to_numpy())
+        def classify(own: pa.Table, groves: pa.Table) -> pa.Table:
+            bins = unpack_bins(own["pattern"].to_numpy(), n_bins)
             scores = sum(grove.votes(grove.descend(bins), n_classes) for grove in _read_groves(groves))
-            return pa.table({"pattern": own["pattern"], "class_no": scores.argmax(0).astype(np.int32)})
+            return pa.table({"_pattern": own["pattern"], "_class_no": scores.argmax(0).astype(np.int32)})
+
+        patterns = rows.select(self.coding.pattern().alias("pattern")).dropna().distinct()
+        placed = patterns.where(F.lit(n_classes > 0)).withColumn("cell", self.trunk.cell(self.coding))
+        schema = StructType.fromDDL("_pattern bigint, _class_no int")
+        return Decisions(self, checkpoint(apply_by_cell(placed, self.groves, classify, schema)))
+
 
-        placed = patterns.withColumn("cell", self.trunk.cell(coding))
-        return apply_by_cell(placed, self.groves, score, StructType.fromDDL("pattern bigint, class_no int"))
+@dataclass(frozen=True)
+class Decisions:
+    """A model's class for each pattern of some rows."""
+
+    model: TreeEnsemble
+    by_pattern: DataFrame
+
+    def attach(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
+        """Let each of those rows look up its class."""
+        keyed = rows.withColumn("_pattern", self.model.coding.pattern())
+        if self.model.coding.n_patterns <= MAX_BROADCAST_PATTERNS:
+            joined = keyed.join(F.broadcast(self.by_pattern), "_pattern", "left")
+        else:
+            joined = lookup(keyed, self.by_pattern, on=["_pattern"], spread_by=rows.columns)
+        predicted = F.get(F.lit(self.model.classes), "_class_no").cast(self.model.label_type)
+        return joined.withColumn(name, predicted).drop("_pattern", "_class_no")
 
 
 def patterns_by_cell(training: TrainingSet, trunk: Trunk, max_depth: int) -> DataFrame:

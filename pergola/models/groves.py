@@ -15,7 +15,10 @@ from typing import NamedTuple
 import numpy as np
 
 # Forest trees are grown together in batches of about this many pairs of tree and pattern.
-_BATCH_PAIRS = 50_000
+_BATCH_PAIRS = 20_000
+
+_LEAF_CUT = np.iinfo(np.int8).max
+_MIN_GAIN = 1e-9
 
 
 class Grove(NamedTuple):
@@ -36,17 +39,17 @@ class Grove(NamedTuple):
     def descend(self, bins: np.ndarray, max_depth: float = math.inf) -> np.ndarray:
         """The node in which each pattern ends, with a row per tree."""
         n = bins.shape[1]
-        node = np.repeat(np.arange(self.n_trees), n).reshape(self.n_trees, n)
+        node, column = np.repeat(np.arange(self.n_trees), n).reshape(self.n_trees, n), np.arange(n)
         offset, left = self.feature.astype(np.intp) * n, self.left.astype(np.intp)
         for _ in range(min(self.depth, max_depth)):
-            node = left.take(node) + (bins.take(offset.take(node) + np.arange(n)) > self.cut.take(node))
+            node = left[node] + (bins.ravel()[offset[node] + column] > self.cut[node])
         return node
 
     def votes(self, nodes: np.ndarray, n_classes: int) -> np.ndarray:
         """The summed weights of :meth:`descend`'s nodes, with a row per class."""
         n = nodes.shape[1]
-        slot = (self.target.astype(np.intp) * n).take(nodes) + np.arange(n)
-        return np.bincount(slot.ravel(), self.weight.take(nodes).ravel(), n_classes * n).reshape(n_classes, n)
+        slot = (self.target.astype(np.intp) * n)[nodes] + np.arange(n)
+        return np.bincount(slot.ravel(), self.weight[nodes].ravel(), n_classes * n).reshape(n_classes, n)
 
 
 @dataclass(frozen=True)
@@ -58,22 +61,25 @@ class Forest:
     seed: int
 
     def groves(self, bins: np.ndarray, counts: np.ndarray, depth: int, cell: int) -> Iterator[Grove]:
-        label, pattern = np.nonzero(counts)
-        n_rows, batch = counts[label, pattern], max(_BATCH_PAIRS // len(label), 1)
-        for numbers in batched(range(self.size), batch):
+        grower, (label, pattern) = _Grower(bins), np.nonzero(counts)
+        n_rows = counts[label, pattern]
+        for numbers in batched(range(self.size), max(_BATCH_PAIRS // len(label), 1)):
             rngs = [np.random.default_rng([self.seed, cell, number]) for number in numbers]
             # A Poisson draw per count is the sum of the bootstrap draws of the rows counted.
             drawn = np.array([rng.poisson(n_rows) for rng in rngs], float)
             drawn[~drawn.any(axis=1)] = n_rows
             tree, entry = np.nonzero(drawn)
             criterion = _Gini(label[entry], drawn[tree, entry], len(counts), rngs)
-            shape, sums, _ = _grow(bins, pattern[entry], tree, len(numbers), criterion, depth)
+            shape, sums, _ = grower.grow(pattern[entry], tree, criterion, depth)
             yield Grove(*shape, sums.argmax(0).astype(np.int8), np.ones(sums.shape[1], np.float32))
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient boosting of the softmax loss: ``size`` rounds of one Newton-step tree per class."""
+    """Gradient boosting of the softmax loss: ``size`` stages of one Newton-step tree per class.
+
+    Nothing is sampled. The seed decides between equally good splits.
+    """
 
     size: int
     max_depth: int
@@ -83,32 +89,33 @@ class Boosting:
     min_child_weight: float = 1.0
 
     def groves(self, bins: np.ndarray, counts: np.ndarray, depth: int, cell: int) -> Iterator[Grove]:
-        rng = np.random.default_rng([self.seed, cell])
-        (n_classes, n), n_rows = counts.shape, counts.sum(0)
-        tree, pattern = np.divmod(np.arange(n_classes * n), n)
-        prior = np.log(counts.sum(1) + 0.5)
-        scores = np.repeat(prior[:, None], n, axis=1)
-        for round_no in range(self.size):
+        grower, rng = _Grower(bins), np.random.default_rng([self.seed, cell])
+        tree, pattern = np.indices(counts.shape).reshape(2, -1)
+        n_rows, prior = counts.sum(0), np.log(counts.sum(1) + 0.5)
+        scores = prior[tree].reshape(counts.shape)
+        for stage in range(self.size):
             share = np.exp(scores - scores.max(0))
             share /= share.sum(0)
             residual, curvature = counts - n_rows * share, n_rows * share * (1 - share)
             criterion = _Newton(residual.ravel(), curvature.ravel(), self, rng.random(len(bins)))
-            shape, (pull, stiffness), target = _grow(bins, pattern, tree, n_classes, criterion, depth)
-            step = self.learning_rate * pull / (stiffness + self.l2)
+            shape, (residual_sum, curvature_sum), target = grower.grow(pattern, tree, criterion, depth)
+            step = self.learning_rate * residual_sum / (curvature_sum + self.l2)
             grove = Grove(*shape, target.astype(np.int8), step.astype(np.float32))
-            scores += grove.weight.take(grove.descend(bins))
-            yield grove if round_no else grove._replace(weight=(step + prior[target]).astype(np.float32))
+            scores += grove.weight[grove.descend(bins)]
+            yield grove if stage else grove._replace(weight=(step + prior[target]).astype(np.float32))
 
 
 @dataclass
 class _Gini:
+    """Sums are class weights."""
+
     label: np.ndarray
     weight: np.ndarray
     n_classes: int
     rngs: list[np.random.Generator]
 
     def keep(self, entries: np.ndarray) -> None:
-        self.label, self.weight = self.label.take(entries), self.weight.take(entries)
+        self.label, self.weight = self.label[entries], self.weight[entries]
 
     def sums(self, slot: np.ndarray, size: int) -> np.ndarray:
         return np.bincount(self.label * size + slot, self.weight, self.n_classes * size).reshape(-1, size)
@@ -118,22 +125,25 @@ class _Gini:
 
     def gains(self, left: np.ndarray, total: np.ndarray, tree: np.ndarray) -> np.ndarray:
         """Purity after each split, for a random few of the features that can split the node."""
-        gain = sum(np.einsum("c...,c...->...", side, side) / side.sum(0) for side in (left, total - left))
+        with np.errstate(invalid="ignore"):
+            gain = sum(np.einsum("c...,c...->...", side, side) / side.sum(0) for side in (left, total - left))
         lots = [rng.random((len(gain), 1, n_nodes)) for rng, n_nodes in zip(self.rngs, np.bincount(tree))]
         priority = np.concatenate(lots, axis=2) + np.isnan(gain).all(1, keepdims=True)
         drawn = priority <= np.sort(priority, axis=0)[math.isqrt(len(gain)) - 1]
-        return np.where(drawn & ~np.isnan(gain), gain, 0)
+        return np.fmax(gain, 0) * drawn
 
 
 @dataclass
 class _Newton:
+    """Sums are the first and second derivative of the loss."""
+
     residual: np.ndarray
     curvature: np.ndarray
     settings: Boosting
     tie_breaks: np.ndarray
 
     def keep(self, entries: np.ndarray) -> None:
-        self.residual, self.curvature = self.residual.take(entries), self.curvature.take(entries)
+        self.residual, self.curvature = self.residual[entries], self.curvature[entries]
 
     def sums(self, slot: np.ndarray, size: int) -> np.ndarray:
         return np.array([np.bincount(slot, self.residual, size), np.bincount(slot, self.curvature, size)])
@@ -144,58 +154,91 @@ class _Newton:
     def gains(self, left: np.ndarray, total: np.ndarray, tree: np.ndarray) -> np.ndarray:
         """The fall in loss by each split that leaves enough weight on both sides."""
         right = total - left
-        fall = [np.square(pull) / (stiffness + self.settings.l2) for pull, stiffness in (left, right, total)]
+        fall = [np.square(residual) / (curvature + self.settings.l2) for residual, curvature in (left, right, total)]
         gain = (fall[0] + fall[1] - fall[2]) * (1 + 1e-9 * self.tie_breaks[:, None, None])
-        return np.where(np.minimum(left[1], right[1]) >= self.settings.min_child_weight, gain, 0)
-
-
-def _grow(
-    bins: np.ndarray, pattern: np.ndarray, node: np.ndarray, n_trees: int, criterion: _Gini | _Newton, depth: int
-) -> tuple[tuple, np.ndarray, np.ndarray]:
-    """Grow trees level by level from entries, each a ``pattern`` at the root ``node`` of a tree.
-
-    Returns the leading fields of a :class:`Grove`, and each node's sums and tree.
-    """
-    n_bins, n = max(int(bins.max()) + 1, 2), bins.shape[1]
-    tree, sums = np.arange(n_trees), criterion.sums(node, n_trees)
-    levels, n_nodes, parents = [], 0, np.empty(0, np.intp)
-    while len(tree):
-        width = len(tree)
-        feature, cut = np.zeros(width + 1, np.intp), np.full(width + 1, np.iinfo(np.int8).max, np.int8)
-        candidates = np.flatnonzero(criterion.can_split(sums) & (len(levels) < depth))
-
-        # Entries of finished nodes leave; `width` is where those of unsplit nodes were sent.
-        place = np.full(width + 1, -1)
-        place[candidates] = np.arange(len(candidates))
-        slot = place.take(node)
-        if (live := np.flatnonzero(slot >= 0)).size < len(slot):
-            pattern, node, slot = pattern.take(live), node.take(live), slot.take(live)
-            criterion.keep(live)
-
-        parents, child_sums = candidates, sums[:, :0]
-        if len(candidates):
-            offsets = bins.astype(np.intp) * len(candidates)
-            histograms = [criterion.sums(own.take(pattern) + slot, n_bins * len(candidates)) for own in offsets]
-            below = np.stack(histograms, axis=1).reshape(len(sums), len(bins), n_bins, -1)[:, :, :-1]
-            for step in range(1, n_bins - 1):
-                below[:, :, step] += below[:, :, step - 1]
-            with np.errstate(invalid="ignore"):
-                gains = criterion.gains(below, sums[:, None, None, candidates], tree[candidates])
-            gains = gains.reshape(-1, len(candidates))
-            chosen = np.flatnonzero(gains.max(0) > 1e-9)
-            parents = candidates[chosen]
-            feature[parents], cut[parents] = np.divmod(gains.argmax(0)[chosen], n_bins - 1)
-            left_sums = below[:, feature[parents], cut[parents], chosen]
-            child_sums = np.stack([left_sums, sums[:, parents] - left_sums], axis=2).reshape(len(sums), -1)
-
-        first_child = np.full(width + 1, 2 * len(parents))
-        first_child[parents] = 2 * np.arange(len(parents))
-        left = n_nodes + np.arange(width)
-        left[parents] = n_nodes + width + first_child[parents]
-        levels.append((feature[:-1], cut[:-1], left, sums, tree))
-
-        node = first_child.take(node) + (bins.take((feature * n).take(node) + pattern) > cut.take(node))
-        tree, sums, n_nodes = np.repeat(tree[parents], 2), child_sums, n_nodes + width
-
-    feature, cut, left, sums, tree = (np.concatenate(part, axis=-1) for part in zip(*levels))
-    return (n_trees, len(levels) - 1, feature.astype(np.int8), cut, left.astype(np.int32)), sums, tree
+        return gain * (np.minimum(left[1], right[1]) >= self.settings.min_child_weight)
+
+
+class _Histograms:
+    """Sums on the left of every possible split, counting ``width`` features jointly in each pass."""
+
+    def __init__(self, bins: np.ndarray, n_bins: int, width: int):
+        self.n_codes = n_bins**width
+        groups = list(batched(bins, width))
+        self.codes = [np.ravel_multi_index(group, [n_bins] * len(group), order="F") for group in groups]
+        bin_of_code = np.unravel_index(np.arange(self.n_codes), [n_bins] * width, order="F")
+        goes_left = np.array([own <= cut for own in bin_of_code for cut in range(n_bins - 1)], float)
+        self.goes_left = [goes_left[: len(group) * (n_bins - 1)] for group in groups]
+
+    def left_sums(self, criterion: _Gini | _Newton, pattern: np.ndarray, slot: np.ndarray, size: int) -> np.ndarray:
+        joint = (criterion.sums((code * size)[pattern] + slot, self.n_codes * size) for code in self.codes)
+        sides = [left @ sums.reshape(-1, self.n_codes, size) for left, sums in zip(self.goes_left, joint)]
+        return np.concatenate(sides, axis=1)
+
+
+class _Grower:
+    """Grows many trees at once, level by level."""
+
+    def __init__(self, bins: np.ndarray):
+        self.bins, self.n_cuts = bins, max(int(bins.max()), 1)
+        n_bins = self.n_cuts + 1
+        self.histograms = [_Histograms(bins, n_bins, width) for width in (4, 3, 2, 1) if n_bins**width <= 256]
+
+    def grow(
+        self, pattern: np.ndarray, node: np.ndarray, criterion: _Gini | _Newton, depth: int
+    ) -> tuple[tuple, np.ndarray, np.ndarray]:
+        """Start from entries, each a ``pattern`` at the root ``node`` of a tree.
+
+        Returns the leading fields of a :class:`Grove`, and each node's sums and tree.
+        """
+        n_trees = int(node.max()) + 1
+        tree, sums = np.arange(n_trees), criterion.sums(node, n_trees)
+        levels, first = [], 0
+        while width := len(tree):
+            candidates = np.flatnonzero(criterion.can_split(sums) & (len(levels) < depth))
+            slot = _spread_out(np.arange(len(candidates)), candidates, width, -1)[node]
+            if (live := np.flatnonzero(slot >= 0)).size < len(slot):
+                pattern, node, slot = pattern[live], node[live], slot[live]
+                criterion.keep(live)
+
+            parents, features, cuts, left_sums = self._best_splits(criterion, pattern, slot, candidates, sums, tree)
+            feature, cut = _spread_out(features, parents, width, 0), _spread_out(cuts, parents, width, _LEAF_CUT)
+            child = _spread_out(2 * np.arange(len(parents)), parents, width, -1)
+            left = first + np.where(child < 0, np.arange(width + 1), width + child)
+            levels.append((feature[:-1], cut[:-1], left[:-1], sums, tree))
+
+            node = child[node] + (self.bins.ravel()[(feature * self.bins.shape[1])[node] + pattern] > cut[node])
+            sums = np.stack([left_sums, sums[:, parents] - left_sums], axis=2).reshape(len(sums), -1)
+            tree, first = np.repeat(tree[parents], 2), first + width
+
+        feature, cut, left, sums, tree = (np.concatenate(part, axis=-1) for part in zip(*levels))
+        shape = n_trees, len(levels) - 1, feature.astype(np.int8), cut.astype(np.int8), left.astype(np.int32)
+        return shape, sums, tree
+
+    def _best_splits(
+        self,
+        criterion: _Gini | _Newton,
+        pattern: np.ndarray,
+        slot: np.ndarray,
+        nodes: np.ndarray,
+        sums: np.ndarray,
+        tree: np.ndarray,
+    ) -> tuple[np.ndarray, ...]:
+        """Those ``nodes`` that gain from a split, with its feature, cut and left-hand sums."""
+        if not len(nodes):
+            return nodes, nodes, nodes, sums[:, nodes]
+        # Joint histograms save passes over the entries, as long as they are small beside them.
+        fitting = (own for own in self.histograms if own.n_codes * len(sums) * len(nodes) < len(slot))
+        left = next(fitting, self.histograms[-1]).left_sums(criterion, pattern, slot, len(nodes))
+        by_feature = left.reshape(len(sums), -1, self.n_cuts, len(nodes))
+        gains = criterion.gains(by_feature, sums[:, None, None, nodes], tree[nodes]).reshape(-1, len(nodes))
+        chosen = np.flatnonzero(gains.max(0) > _MIN_GAIN)
+        best = gains.argmax(0)[chosen]
+        return nodes[chosen], *np.divmod(best, self.n_cuts), left[:, best, chosen]
+
+
+def _spread_out(values: np.ndarray, nodes: np.ndarray, width: int, default: int) -> np.ndarray:
+    """An array over a level's nodes. Its extra last place serves node -1: entries that are finished."""
+    by_node = np.full(width + 1, default)
+    by_node[nodes] = values
+    return by_node

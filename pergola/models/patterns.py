@@ -77,10 +77,10 @@ class PatternCoding:
         """SQL for one feature's bin within the column ``pattern``."""
         return f"pattern div {self._strides[feature]} % {self.n_bins[feature]}"
 
-    def unpack(self, patterns: np.ndarray) -> np.ndarray:
-        """The bins of patterns as a matrix with one row per feature."""
-        strides, n_bins = np.array([self._strides, self.n_bins])[:, :, None]
-        return (patterns // strides % n_bins).astype(np.uint8)
+
+def unpack_bins(patterns: np.ndarray, n_bins: Sequence[int]) -> np.ndarray:
+    """The bins of patterns as a matrix with one row per feature."""
+    return np.array(np.unravel_index(patterns, n_bins, order="F"), np.int8)
 
 
 def _common_values(rows: DataFrame, features: Sequence[str]) -> dict[str, list[float]] | None:

@@ -59,4 +59,6 @@ def mean_intervals(
         return pa.table({**{name: table[name][:1] for name in group}, **result})
 
     schema = strata.selectExpr(*group, "n", "mean", "low AS ci_low", "high AS ci_high").schema
-    return strata.groupBy(*group).applyInArrow(resample, schema.toNullable())
+    # The strata are few, so without a stated number Spark would put them all in one partition.
+    shared_out = strata.repartition(rows.sparkSession.sparkContext.defaultParallelism, *group)
+    return shared_out.groupBy(*group).applyInArrow(resample, schema.toNullable())

@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 
 from pergola.functions.numeric import double_sql, is_finite_sql, quoted
 from pergola.operators.cleaning import Fence
-from pergola.operators.columns import distinct_values, finite_values
-from pergola.operators.joins import lookup
+from pergola.operators.columns import distinct_values, finite_values, value_pairs
+from pergola.operators.joins import lookup_summary
 from pergola.operators.quantiles import exact_quantiles
 from pergola.operators.statistics import QUARTILES, moments
-from pergola.runtime import checkpoint, concurrently, spread
+from pergola.runtime import concurrently, spread
 from pergola.sources.literal import literal_table
 
 # A density curve extends this many bandwidths beyond the extreme values.
 _CURVE_OVERHANG = 2
 # Beyond this many bandwidths a normal kernel is below 3e-18 of its peak.
 _KERNEL_REACH = 9
+# Bin numbers are bigints. Only an absurd outlier asks for more.
+_MOST_BINS = 2**62
 
 
 def box_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -54,7 +56,7 @@ def automatic_bin_count(n: int, extent: float, iqr: float) -> int:
     if extent == 0:
         return 1
     sturges = math.ceil(math.log2(n) + 1)
-    return max(sturges, math.ceil(extent / (2 * iqr / n ** (1 / 3)))) if iqr else sturges
+    return max(sturges, math.ceil(min(extent / (2 * iqr / n ** (1 / 3)), _MOST_BINS))) if iqr else sturges
 
 
 def histograms(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -111,9 +113,9 @@ def density_curves(rows: DataFrame, columns: Sequence[str], label: str, n_points
     """
     group, last = [label, "measure"], n_points - 1
     labelled = rows.dropna(subset=[label])
-    distinct = checkpoint(distinct_values(labelled, columns, [label]))
+    distinct = distinct_values(labelled, columns, [label])
     values = (
-        lookup(distinct, moments(labelled, columns, [label]), on=group, spread_by=["value"], how="inner")
+        lookup_summary(distinct, moments(labelled, columns, [label]), on=group, spread_by=["value"], how="inner")
         .where("min_value < max_value AND std > 0")
         .withColumn("h", F.expr("std * pow(n, -0.2D)"))
         .withColumn("start", F.expr(f"min_value - {_CURVE_OVERHANG} * h"))

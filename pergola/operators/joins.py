@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pergola.functions.numeric import quoted
+from pergola.runtime import checkpoint
 
 HOT_KEY_ROWS = 50_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 # Keys beyond this many hot ones each hold less than 1/10,000 of the rows and join unsalted.
 _MAX_SALTED_KEYS = 10_000
@@ -55,6 +57,20 @@ def lookup(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def lookup_summary(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """:func:`lookup` for a table that is usually small, such as one row per class or per file.
+
+    The summary is measured first. If it is small it is broadcast, and ``rows`` are not shuffled.
+    """
+    summary = checkpoint(summary)
+    n_bytes = summary.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(summary), list(on), how)
+    return lookup(rows, summary, on, spread_by, how)
+
+
 def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join two results (left or inner) on their grouping columns, where null is a group too."""
     group = F.struct(*by)

@@ -13,12 +13,12 @@ def latest_per_key(
 ) -> DataFrame:
     """Each key's whole row with the greatest ``order_by``; nulls order first.
 
-    This is an aggregate rather than a window, so each task sends on one row per key however
-    often a hot key was written.
+    Rows that tie are told apart by their values, not by chance. This is an aggregate rather than
+    a window, so each task sends on one row per key however often a hot key was written.
     """
     values = [name for name in rows.columns if name not in key]
-    winner = F.max_by(F.struct(*values), F.struct(*order_by))
-    return rows.groupBy(*key).agg(winner.alias("_winner")).select(*key, "_winner.*")
+    winner = F.max(F.struct(F.struct(*order_by).alias("_order"), *values))
+    return rows.groupBy(*key).agg(winner.alias("_winner")).select(*key, "_winner.*").drop("_order")
 
 
 def first_rows(rows: DataFrame, order_by: Sequence[str], n: int, descending: bool = False) -> DataFrame:

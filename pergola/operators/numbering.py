@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pergola.operators.joins import join_groups, lookup
+from pergola.operators.joins import join_groups, lookup_summary
 from pergola.runtime import checkpoint
 
 # monotonically_increasing_id() is the partition number followed by this many bits of row number.
@@ -42,7 +42,7 @@ def number_within_groups(
         F.min("position").alias("_first"), F.count("*").alias("group_size")
     )
     return (
-        lookup(numbered, groups, on=["_group"], spread_by=["position"], how="inner")
+        lookup_summary(numbered, groups, on=["_group"], spread_by=["position"], how="inner")
         .withColumn("position", F.expr("position - _first"))
         .drop("_group", "_first")
     )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pergola.functions.numeric import double_sql, doubles_sql, finite, quoted
 from pergola.operators.columns import distinct_values, numbered_values
+from pergola.operators.joins import lookup_summary
 from pergola.operators.numbering import running_totals
 from pergola.runtime import checkpoint
 
@@ -27,6 +28,7 @@ Quantiles = dict[str, tuple[float, ...]]
 
 SKETCH_ERROR = 0.0005
 MAX_COLLECTED_RUNS = 50_000
+SMALL_GROUP_ROWS = 20_000
 
 # A KLL sketch of this size misses a rank by under 0.04 % nearly always; brackets allow far more.
 _BRACKET_SKETCH_SIZE = 8192
@@ -78,19 +80,55 @@ def exact_quantiles(
     # Exactness does not rest on the sketch: a column whose bracket missed is ranked in full.
     missed = [name for name in names if None in found[name]]
     if missed:
-        results = grouped_quantiles(rows, missed, [], probabilities).collect()
+        results = _rank_across_tasks(rows, missed, [], probabilities).collect()
         found.update({result.measure: tuple(result.quantiles) for result in results})
     return {name: found[name] for name in names}
 
 
 def grouped_quantiles(
-    rows: DataFrame, columns: Sequence[str], by: Sequence[str], probabilities: Sequence[float]
+    rows: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str],
+    probabilities: Sequence[float],
+    small_group_rows: int = SMALL_GROUP_ROWS,
 ) -> DataFrame:
     """Per group and ``measure``, the count ``n`` and the array of exact ``quantiles``.
 
-    Groups may be many, or huge, or both: equal values are counted before the shuffle, and a
-    large group is ranked by several tasks.
+    Groups may be many, or huge, or both, so they are counted first. A small one is sorted in
+    memory. In a large one, equal values are counted before the shuffle and several tasks rank them.
     """
+    keyed = rows.select(*by, *map(finite, columns), F.struct(*by).alias("_group"))
+    sizes = keyed.groupBy("_group").agg(F.count("*").alias("_size"))
+    large = checkpoint(sizes.where(F.col("_size") > small_group_rows))
+    if large.isEmpty():
+        return _sort_in_memory(keyed, columns, by, probabilities)
+
+    marked = lookup_summary(keyed, large, on=["_group"], spread_by=columns)
+    return _sort_in_memory(marked.where("_size IS NULL"), columns, by, probabilities).unionByName(
+        _rank_across_tasks(marked.where("_size IS NOT NULL"), columns, by, probabilities)
+    )
+
+
+def _sort_in_memory(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str], probabilities: Sequence[float]
+) -> DataFrame:
+    quantiles = []
+    for p in probabilities:
+        position = f"{double_sql(p)} * (size(values) - 1)"
+        below, above = (f"get(values, int({side}({position})))" for side in ("floor", "ceil"))
+        quantiles.append(f"{below} + ({position} - floor({position})) * ({above} - {below})")
+    return (
+        rows.groupBy(*by)
+        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in columns))
+        .unpivot(list(by), list(columns), "measure", "values")
+        .where("size(values) > 0")
+        .select(*by, "measure", F.expr("bigint(size(values)) AS n"), F.expr(f"array({', '.join(quantiles)}) AS quantiles"))
+    )
+
+
+def _rank_across_tasks(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str], probabilities: Sequence[float]
+) -> DataFrame:
     group = [*by, "measure"]
     runs = distinct_values(rows, columns, by).selectExpr(
         *map(quoted, group), "value AS low", "value AS high", "weight AS n"

@@ -74,7 +74,7 @@ def redundant_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winery_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics and exact median of every measure for each winery, however large."""
-    summary = statistics.describe_groups(spread(_assays(spark, data_dir)), wines.MEASURES, ["winery_id"])
+    summary = statistics.describe_groups(_assays(spark, data_dir), wines.MEASURES, ["winery_id"])
     return summary.select("winery_id", "measure", "n", "mean", "min_value", "median", "max_value", "std")
 
 

@@ -13,7 +13,6 @@ from pergola.functions.times import utc_day
 from pergola.jobs.definitions import WINE_PREDICTIONS, WRITE_ORDER
 from pergola.jobs.monitoring import FLOWER_MONITOR, WINE_MONITOR, recent_entries, with_logged_time
 from pergola.operators import evaluation
-from pergola.operators.evaluation import OUTCOME
 from pergola.operators.joins import lookup
 from pergola.plans.inputs import current_wines
 from pergola.runtime import checkpoint, concurrently

@@ -11,7 +11,7 @@ from pergola.jobs.definitions import FLOWER_MODEL, WINE_NEIGHBOURS, WRITE_ORDER
 from pergola.jobs.holdout import CLASSIFICATION_REPORT
 from pergola.models.neighbours import NeighbourModel, vote
 from pergola.models.tuning import neighbour_sweep
-from pergola.operators.joins import lookup
+from pergola.operators.joins import lookup_summary
 from pergola.operators.splitting import assign_split, is_test
 from pergola.plans.inputs import FEATURES_AND_LABEL, current_wines, known_flowers, trainable_wines
 from pergola.runtime import checkpoint
@@ -64,7 +64,7 @@ def wine_knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("winner", vote(F.col("neighbours.label")))
         .selectExpr(*features, "winner.label AS prediction", "winner.votes", "neighbours.id AS neighbour_keys")
     )
-    answered = lookup(unrated, answers, on=features, spread_by=[wines.KEY], how="inner")
+    answered = lookup_summary(unrated, answers, on=features, spread_by=[wines.KEY], how="inner")
     return answered.select(wines.KEY, "prediction", "votes", "neighbour_keys")
 
 

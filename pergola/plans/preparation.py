@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,10 +59,7 @@ def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag each distinct wine by fences from sketched quartiles, which are saved as well."""
     distinct = checkpoint(drop_incomplete_duplicates(spark, data_dir).select("row_id", *wines.MEASURES))
-    fences = fit_fences(distinct, wines.MEASURES, exact=False)
-    FeatureStore.scratch(spark).save_value(
-        "wine_fences", [{**asdict(fence), "lower": fence.lower, "upper": fence.upper} for fence in fences]
-    )
+    fences = backfill.save_fences(FeatureStore.scratch(spark), distinct, exact=False)
     return distinct.select(
         "row_id", (~is_outlier(fences)).alias("kept"), outlier_columns(fences).alias("outlier_measures")
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +25,9 @@ from pergola.jobs.definitions import (
 from pergola.operators.columns import drop_columns
 from pergola.operators.expectations import breaks_any
 from pergola.operators.latest import head_and_tail
-from pergola.operators.splitting import TEST_SHARE, assign_split, is_test
+from pergola.operators.splitting import TEST_SHARE, assign_split, is_test, split_parts
 from pergola.plans.inputs import FEATURES_AND_LABEL, current_wines, samples, store_wine_writes
-from pergola.runtime import concurrently
+from pergola.runtime import checkpoint, concurrently
 from pergola.sources.tables import read_table
 from pergola.store import FeatureStore, TableSpec
 
@@ -133,12 +133,12 @@ def feature_view_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current wines, split repeatably 80/20.
-
-    ``splitting.split_parts`` takes this result apart into the features and labels of each side.
-    """
-    rows = assign_split(current_wines(spark, data_dir, *FEATURES_AND_LABEL), [wines.KEY])
-    return rows.select(wines.KEY, "split", *FEATURES_AND_LABEL)
+    """Split the current wines repeatably 80/20, and write each side's features and labels apart."""
+    split = assign_split(current_wines(spark, data_dir, *FEATURES_AND_LABEL), [wines.KEY])
+    rows = checkpoint(split.select(wines.KEY, "split", *FEATURES_AND_LABEL))
+    store, parts = FeatureStore.scratch(spark), split_parts(rows, [wines.KEY], wines.FEATURES, [wines.LABEL])
+    concurrently(spark, *(partial(store.publish, name, part) for name, part in parts._asdict().items()))
+    return rows
 
 
 def training_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,11 +52,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a part of a scan that precedes heavy per-row work.
 
-    A table with at least as many files as there are cores is returned as it is, so large
-    inputs are never shuffled for this.
+    A scan that has a partition per core is returned as it is, so large inputs are never
+    shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 0 < len(scan.inputFiles()) < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pergola.functions.numeric import quoted
-from pergola.operators.joins import lookup
+from pergola.operators.joins import lookup_summary
 from pergola.operators.numbering import number_rows
 
 OK, BAD_SHAPE, BAD_NUMBER = "ok", "bad_shape", "bad_number"
@@ -57,7 +57,7 @@ def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Lines that are neither empty nor their header, with ``fields`` null for a bad shape."""
     text = F.col("line_text")
     return (
-        lookup(lines, headers, on=["file_id"], spread_by=["line_id"], how="inner")
+        lookup_summary(lines, headers, on=["file_id"], spread_by=["line_id"], how="inner")
         .where((text != "") & (text != F.col("header")))
         .withColumn("fields", split_fields(text))
         .withColumn("fields", F.expr("IF(array_size(fields) = array_size(names), fields, NULL)"))

@@ -181,10 +181,7 @@ class KeyedTable:
             enforce(rows, self.rules)
 
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
-        """Within one write, rows that tie in order are told apart by value, not by chance."""
-        key = self.spec.primary_key
-        values = [name for name in rows.columns if name not in key]
-        return latest_per_key(rows, key, [*map(F.expr, self.spec.order_by), *values]) if values else rows.distinct()
+        return latest_per_key(rows, self.spec.primary_key, list(map(F.expr, self.spec.order_by)))
 
     def _all_versions(self, state: Record) -> DataFrame:
         return self._folder.read_rows(_folders(state), self.spec.schema)

@@ -53,9 +53,13 @@ class FeatureView:
         """Key, features and labels, and ``also`` other columns of the table."""
         return self.table.read().select(*self.spec.columns, *also)
 
-    def read_for_scoring(self, also: Sequence[str] = ()) -> DataFrame:
-        """Like :meth:`read`, without the labels."""
-        return self.read(also).drop(*self.spec.labels)
+    def read_for_scoring(self) -> DataFrame:
+        """Key and features."""
+        return self.without_labels(self.read())
+
+    def without_labels(self, rows: DataFrame) -> DataFrame:
+        """Key and features of rows that were read from the view."""
+        return rows.select(*self.spec.key, *self.spec.features)
 
     def is_trainable(self, rows: DataFrame) -> Column:
         """True for the view's rows that have all features and labels."""

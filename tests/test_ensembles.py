@@ -122,7 +122,7 @@ def test_one_training_row_is_enough_and_none_predicts_null(rows, learner):
 
 
 def test_a_boosted_stump_takes_the_best_split_and_a_newton_step():
-    bins = np.array([[0, 1, 0, 1], [0, 0, 1, 1]], np.uint8)
+    bins = np.array([[0, 1, 0, 1], [0, 0, 1, 1]], np.int8)
     counts = np.array([[10.0, 10, 0, 0], [0, 0, 10, 10]])
     (grove,) = Boosting(size=1, max_depth=1, seed=0).groves(bins, counts, depth=1, cell=1)
     step = 0.1 * (20 * 0.5) / (20 * 0.25 + 1)
@@ -132,7 +132,7 @@ def test_a_boosted_stump_takes_the_best_split_and_a_newton_step():
 
 def test_counting_rows_together_does_not_change_boosting():
     rng = np.random.default_rng(0)
-    bins, label = rng.integers(0, 3, (3, 500)).astype(np.uint8), rng.integers(0, 3, 500)
+    bins, label = rng.integers(0, 3, (3, 500)).astype(np.int8), rng.integers(0, 3, 500)
     patterns, pattern_of_row = np.unique(bins, axis=1, return_inverse=True)
     counts = np.zeros((3, patterns.shape[1]))
     np.add.at(counts, (label, pattern_of_row.ravel()), 1)

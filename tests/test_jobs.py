@@ -156,8 +156,9 @@ class TestFlowers:
     def test_the_matrix_needs_exactly_three_predicted_varieties(self, spark, store):
         sizes = []
         for varieties in ("ab", "abc", "abcd"):
-            rows = [(no, variety, variety) for no, variety in enumerate(varieties)]
-            FLOWER_MONITOR.record(store, literal_table(spark, rows, "arrival_id long, true_label string, prediction string"), 1)
+            rows = [("arrival", no, variety, variety) for no, variety in enumerate(varieties)]
+            scored = literal_table(spark, rows, "origin string, origin_id bigint, true_label string, prediction string")
+            FLOWER_MONITOR.record(store, scored, model_id=1)
             sizes.append(store.report("flower_confusion").count())
         assert sizes == [1, 9, 1]
 

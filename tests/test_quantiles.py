@@ -70,11 +70,13 @@ def test_a_wrong_sketch_does_not_make_the_result_wrong(spark, monkeypatch):
     assert exact_quantiles(column_of(spark, range(100)), ["v"], (0.5,)) == {"v": (49.5,)}
 
 
-def test_groups_agree_with_sorting_when_one_spans_many_tasks(spark, many_partitions):
+@pytest.mark.parametrize("small_group_rows", [0, 500, 10_000], ids=["all large", "mixed", "all small"])
+def test_groups_agree_with_sorting(spark, many_partitions, small_group_rows):
     rng = np.random.default_rng(2)
     groups = rng.choice([None] * 100 + [0] * 300 + list(range(200)), 6000).tolist()
     rows = list(zip(groups, rng.normal(size=6000).round(3).tolist()))
-    found = grouped_quantiles(literal_table(spark, rows, "g int, v double"), ["v"], ["g"], POINTS).collect()
+    table = literal_table(spark, rows, "g int, v double")
+    found = grouped_quantiles(table, ["v"], ["g"], POINTS, small_group_rows).collect()
     assert {row.g: (row.n, tuple(row.quantiles)) for row in found} == {
         group: (groups.count(group), by_sorting([v for g, v in rows if g == group])) for group in set(groups)
     }
