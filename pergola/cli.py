@@ -24,7 +24,17 @@ from pergola.jobs import (
 from pergola.jobs.definitions import FLOWER_MODEL, WINE_LABELLER, WINE_PREDICTOR
 from pergola.jobs.holdout import CLASSIFICATION_REPORT
 from pergola.operators.evaluation import confusion_table
-from pergola.plans import daily, exploration, monitoring, neighbours, preparation, storage, streams, training, validation
+from pergola.plans import (
+    daily,
+    exploration,
+    monitoring,
+    neighbours,
+    preparation,
+    storage,
+    streams,
+    training,
+    validation,
+)
 from pergola.session import build_session
 from pergola.sources.tables import SCHEMAS, read_as
 from pergola.store import FeatureStore
@@ -101,7 +111,7 @@ def build_parser() -> ArgumentParser:
     job("wine-cycle", _wine_cycle, "history", "arrivals")
     job("flower-cycle", _flower_cycle, "history", "arrivals")
     job("monitor", _monitor).add_argument("subject", choices=["wine", "flower"])
-    job("cleanup", _cleanup).add_argument("--keep", type=int, metavar="N", help="keep the N newest of all views instead")
+    job("cleanup", _cleanup).add_argument("--keep", type=int, metavar="N", help="instead, keep only the N newest")
     job("compact", _compact)
     job("inventory", _inventory)
 
@@ -186,7 +196,7 @@ def _wine_score(store: FeatureStore, options: Namespace) -> None:
 
 def _wine_answer(store: FeatureStore, options: Namespace) -> None:
     """Predict the quality of unbinned wines and write the answers to a new folder."""
-    requests = read_as(store.spark, options.requests, "wine_arrivals").dropDuplicates(["arrival_id"])
+    requests = read_as(store.spark, options.requests, "wine_arrivals")
     wine_inference.answer_requests(store, requests, keep=["arrival_id"]).write.parquet(options.output)
 
 

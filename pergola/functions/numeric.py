@@ -6,7 +6,7 @@ mean. Operators go through these helpers instead of comparing raw columns.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,9 +38,28 @@ def all_finite(names: Iterable[str]) -> Column:
     return F.expr(" AND ".join(map(is_finite_sql, names)) or "true")
 
 
+def if_finite_sql(name: str, result: str) -> str:
+    """SQL for ``result`` where the column is finite, and null elsewhere.
+
+    One comparison instead of three: wide projections must stay small enough for the JVM to
+    compile their generated code.
+    """
+    return f"IF(abs(double({quoted(name)})) < double('inf'), {result}, NULL)"
+
+
 def finite(name: str) -> Column:
     """The column as a double under its own name, with null in place of NaN and infinities."""
-    return F.expr(f"IF({is_finite_sql(name)}, double({quoted(name)}), NULL) AS {quoted(name)}")
+    return F.expr(if_finite_sql(name, f"double({quoted(name)})")).alias(name)
+
+
+def step_sql(name: str, cuts: Sequence[float], results: Sequence[int]) -> str:
+    """SQL for ``results[i]``, where i counts the ascending ``cuts`` below the value, by bisection."""
+    if not cuts:
+        return f"{results[0]}L"
+    middle = len(cuts) // 2
+    low = step_sql(name, cuts[:middle], results[: middle + 1])
+    high = step_sql(name, cuts[middle + 1 :], results[middle + 1 :])
+    return f"IF({quoted(name)} <= {double_sql(cuts[middle])}, {low}, {high})"
 
 
 def ratio(part: Column | str, whole: Column | str, if_empty: float | None = None) -> Column:

@@ -11,6 +11,7 @@ from pergola.jobs.definitions import ARRIVAL, FLOWER_RULES, FLOWERS, HISTORY
 from pergola.operators.expectations import check_batches
 from pergola.operators.joins import lookup_summary
 from pergola.operators.synthetic import draw_from_class_bounds
+from pergola.runtime import checkpoint
 from pergola.sources.csv import read_csv
 from pergola.sources.tables import SCHEMAS
 from pergola.store import FeatureStore, KeyedTable
@@ -60,7 +61,7 @@ def draw_flowers(spark: SparkSession, n: int, seed: int) -> DataFrame:
 
 def add_synthetic(store: FeatureStore, n: int, seed: int) -> DataFrame:
     """Draw ``n`` flowers, validate and upsert them, and return them."""
-    drawn = draw_flowers(store.spark, n, seed)
+    drawn = checkpoint(draw_flowers(store.spark, n, seed))
     create_table(store).upsert(as_stored(drawn, f"seed {seed}", "flower_no"))
     return drawn
 

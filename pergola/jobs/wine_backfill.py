@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pergola.domain import wines
+from pergola.functions.numeric import all_finite
 from pergola.jobs.definitions import HISTORY, PANEL, WINE_FEATURES, WINE_SAMPLES
 from pergola.operators.binning import CutPoints, bin_of, code_of, fit_cut_points
 from pergola.operators.cleaning import Fence, first_complete_copies, fit_fences, is_outlier
@@ -110,3 +111,8 @@ def encode(raw_wines: DataFrame, cut_points: CutPoints, keep: Sequence[str]) ->
         code_of(wines.TYPE, wines.TYPE_CODES, wines.OTHER_TYPE_CODE),
         *(bin_of(measure, cut_points) for measure in wines.BINNED_MEASURES),
     )
+
+
+def encode_complete(raw_wines: DataFrame, cut_points: CutPoints, keep: Sequence[str]) -> DataFrame:
+    """:func:`encode` for the wines that get all their features; without cut points none does."""
+    return encode(raw_wines.where(all_finite(wines.BINNED_MEASURES) & F.lit(bool(cut_points))), cut_points, keep)

@@ -20,6 +20,7 @@ from pergola.models.groves import Boosting, Forest, Grove
 from pergola.models.patterns import PatternCoding, TrainingSet, unpack_bins
 from pergola.models.trunk import CellLimits, Trunk, level_of
 from pergola.operators.cells import apply_by_cell
+from pergola.operators.cleaning import is_complete
 from pergola.operators.joins import lookup
 from pergola.runtime import checkpoint
 
@@ -92,8 +93,9 @@ class TreeEnsemble:
             scores = sum(grove.votes(grove.descend(bins), n_classes) for grove in _read_groves(groves))
             return pa.table({"_pattern": own["pattern"], "_class_no": scores.argmax(0).astype(np.int32)})
 
-        patterns = rows.select(self.coding.pattern().alias("pattern")).dropna().distinct()
-        placed = patterns.where(F.lit(n_classes > 0)).withColumn("cell", self.trunk.cell(self.coding))
+        decidable = rows.where(is_complete(rows, self.coding.features) & F.lit(n_classes > 0))
+        patterns = decidable.select(self.coding.pattern().alias("pattern")).distinct()
+        placed = patterns.withColumn("cell", self.trunk.cell(self.coding))
         schema = StructType.fromDDL("_pattern bigint, _class_no int")
         return Decisions(self, checkpoint(apply_by_cell(placed, self.groves, classify, schema)))
 
@@ -107,8 +109,9 @@ class Decisions:
 
     def attach(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Let each of those rows look up its class."""
-        keyed = rows.withColumn("_pattern", self.model.coding.pattern())
-        if self.model.coding.n_patterns <= MAX_BROADCAST_PATTERNS:
+        coding = self.model.coding
+        keyed = rows.withColumn("_pattern", F.when(is_complete(rows, coding.features), coding.pattern()))
+        if coding.n_patterns <= MAX_BROADCAST_PATTERNS:
             joined = keyed.join(F.broadcast(self.by_pattern), "_pattern", "left")
         else:
             joined = lookup(keyed, self.by_pattern, on=["_pattern"], spread_by=rows.columns)

@@ -16,7 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pergola.functions.numeric import all_finite, double_sql, quoted
+from pergola.functions.numeric import step_sql
+from pergola.operators.cleaning import is_complete
 from pergola.operators.columns import distinct_values
 from pergola.operators.quantiles import exact_quantiles
 from pergola.runtime import checkpoint, concurrently
@@ -66,12 +67,12 @@ class PatternCoding:
         return [math.prod(self.n_bins[:i]) for i in range(len(self.features))]
 
     def pattern(self) -> Column:
-        """The row's pattern; null unless all its features are finite."""
-        terms = []
-        for name, cuts, stride in zip(self.features, self.cuts, self._strides):
-            steps = " + ".join(f"int({quoted(name)} > {double_sql(cut)})" for cut in cuts)
-            terms.append(f"{stride}L * ({steps or 0})")
-        return F.when(all_finite(self.features), F.expr(" + ".join(terms)))
+        """The pattern of a row whose features are all finite."""
+        terms = (
+            step_sql(name, cuts, range(0, stride * (len(cuts) + 1), stride))
+            for name, cuts, stride in zip(self.features, self.cuts, self._strides)
+        )
+        return F.expr(" + ".join(terms))
 
     def bin_sql(self, feature: int) -> str:
         """SQL for one feature's bin within the column ``pattern``."""
@@ -97,7 +98,7 @@ def _common_values(rows: DataFrame, features: Sequence[str]) -> dict[str, list[f
 
 def tally(rows: DataFrame, features: Sequence[str], label: str, *parts: str) -> DataFrame:
     """Count the labelled rows with finite features that agree in features, label and ``parts``."""
-    usable = rows.where(all_finite(features) & F.col(label).isNotNull())
+    usable = rows.where(is_complete(rows, [*features, label]))
     return checkpoint(usable.groupBy(*features, label, *parts).agg(F.count("*").alias("n")))
 
 

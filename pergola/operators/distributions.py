@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pergola.functions.numeric import double_sql, is_finite_sql, quoted
+from pergola.functions.numeric import double_sql, if_finite_sql, quoted
 from pergola.operators.cleaning import Fence
 from pergola.operators.columns import distinct_values, finite_values, value_pairs
 from pergola.operators.joins import lookup_summary
@@ -90,14 +90,13 @@ def pair_grid(rows: DataFrame, columns: Sequence[str], label: str, n_cells: int
     for name in columns:
         _, low, high = extents.get(name, (0, 0.0, 0.0))
         cell = _bin_sql(quoted(name), double_sql(low), double_sql((high - low) / n_cells), str(n_cells))
-        cells.append(f"IF({is_finite_sql(name)}, int({cell}), NULL) AS {quoted(name)}")
+        cells.append(F.expr(if_finite_sql(name, f"int({cell})")).alias(name))
 
     pairs = list(combinations(columns, 2))
-    names = literal_table(
-        rows.sparkSession, [(no, *pair) for no, pair in enumerate(pairs)], "pair int, measure_a string, measure_b string"
-    )
+    numbered = [(no, *pair) for no, pair in enumerate(pairs)]
+    names = literal_table(rows.sparkSession, numbered, "pair int, measure_a string, measure_b string")
     return (
-        value_pairs(spread(rows.dropna(subset=[label]).selectExpr(quoted(label), *cells)), pairs, [label])
+        value_pairs(spread(rows.dropna(subset=[label]).select(label, *cells)), pairs, [label])
         .groupBy("pair", label, F.col("a").alias("cell_a"), F.col("b").alias("cell_b"))
         .agg(F.count("*").alias("n"))
         .join(names, "pair")

@@ -122,7 +122,8 @@ def _sort_in_memory(
         .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in columns))
         .unpivot(list(by), list(columns), "measure", "values")
         .where("size(values) > 0")
-        .select(*by, "measure", F.expr("bigint(size(values)) AS n"), F.expr(f"array({', '.join(quantiles)}) AS quantiles"))
+        .withColumns({"n": F.size("values").cast("bigint"), "quantiles": F.array(*map(F.expr, quantiles))})
+        .drop("values")
     )
 
 
@@ -148,10 +149,10 @@ def _brackets(rows: DataFrame, columns: Sequence[str], probabilities: Sequence[f
         .agg(*(F.kll_merge_agg_double(name).alias(name) for name in columns))
     )
     ranks = F.expr(doubles_sql(edges))
-    found = sketches.select(
-        *(F.when(F.kll_sketch_get_n_double(name) > 0, F.kll_sketch_get_quantile_double(name, ranks)) for name in columns)
-    )
-    return {name: tuple(values) for name, values in zip(columns, found.first()) if values}
+    estimates = [
+        F.when(F.kll_sketch_get_n_double(name) > 0, F.kll_sketch_get_quantile_double(name, ranks)) for name in columns
+    ]
+    return {name: tuple(values) for name, values in zip(columns, sketches.select(*estimates).first()) if values}
 
 
 def _runs_around(rows: DataFrame, brackets: Quantiles) -> DataFrame:

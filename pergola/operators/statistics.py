@@ -35,7 +35,7 @@ def column_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     # Merging partial sums leaves rounding noise in the spread of equal values, hence the test.
     summary = """
-        struct(count({0}) AS n, avg({0}) AS mean, min({0}) AS min_value, max({0}) AS max_value,
+        struct(count({0}) AS n, try_divide(sum({0}), count({0})) AS mean, min({0}) AS min_value, max({0}) AS max_value,
                IF(count({0}) > 1 AND min({0}) = max({0}), 0, stddev_samp({0})) AS std) AS {0}
     """
     return (

@@ -128,7 +128,8 @@ SELECT winery_id, measure, {MOMENTS}, {quantile(0.5)} AS median FROM {_MEASURE_V
 STATISTICS_PER_COMMIT = f"""
 WITH dated AS (SELECT *, {utc_day("created_at")} AS day FROM {DISTINCT_WINE_ARRIVALS} WHERE created_at IS NOT NULL)
 SELECT commit_day, measure, {MOMENTS}
-FROM (SELECT DISTINCT day AS commit_day FROM dated) JOIN {long_form("dated", wines.MEASURES, "day,")} ON day <= commit_day
+FROM (SELECT DISTINCT day AS commit_day FROM dated)
+JOIN {long_form("dated", wines.MEASURES, "day,")} ON day <= commit_day
 GROUP BY commit_day, measure
 """
 

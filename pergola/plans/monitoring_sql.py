@@ -1,6 +1,13 @@
 """The results of :mod:`pergola.plans.monitoring` in DuckDB's SQL."""
 
-from pergola.plans.inputs_sql import CURRENT_WINES, FLOWER_ENTRIES, HAS_FEATURES, HAS_OUTCOME, WINE_ENTRIES, report_lines
+from pergola.plans.inputs_sql import (
+    CURRENT_WINES,
+    FLOWER_ENTRIES,
+    HAS_FEATURES,
+    HAS_OUTCOME,
+    WINE_ENTRIES,
+    report_lines,
+)
 
 _OUTCOMES_BY_MODEL = f"(SELECT * FROM {WINE_ENTRIES} WHERE model_id IS NOT NULL AND {HAS_OUTCOME})"
 
@@ -10,7 +17,8 @@ def _square(outcomes: str, group: str) -> str:
     WITH outcomes AS {outcomes},
     classes AS (SELECT {group}, true_label AS class FROM outcomes UNION SELECT {group}, prediction FROM outcomes),
     gates AS (SELECT {group}, count(DISTINCT prediction) AS n_predicted_classes FROM outcomes GROUP BY ALL),
-    cells AS (SELECT {group}, a.class AS true_label, b.class AS prediction FROM classes a JOIN classes b USING ({group}))
+    cells AS (SELECT {group}, a.class AS true_label, b.class AS prediction
+              FROM classes a JOIN classes b USING ({group}))
     SELECT {group}, true_label, prediction, count(entry_id) AS n, n_predicted_classes
     FROM cells JOIN gates USING ({group}) LEFT JOIN outcomes USING ({group}, true_label, prediction) GROUP BY ALL
 )"""
@@ -94,9 +102,8 @@ WITH standing AS (
            [field.column_name FOR field IN input_schema] AS input_columns
     FROM model_entries
     QUALIFY row_number() OVER (PARTITION BY model_name, model_version ORDER BY created_at DESC, model_id DESC) = 1)
-SELECT *, accuracy IS NOT NULL AND
-          row_number() OVER (PARTITION BY model_name ORDER BY accuracy DESC NULLS LAST, model_version DESC) = 1 AS is_best
-FROM standing
+SELECT *, accuracy IS NOT NULL AND row_number() OVER ranking = 1 AS is_best
+FROM standing WINDOW ranking AS (PARTITION BY model_name ORDER BY accuracy DESC NULLS LAST, model_version DESC)
 """
 
 LIVE_VERSUS_REGISTERED_ACCURACY = f"""

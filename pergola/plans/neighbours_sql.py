@@ -34,7 +34,8 @@ def _flower_votes(asking: str, known: str) -> str:
     """Two voters agree or tie, so the first variety in code point order always wins."""
     return f"""(
     SELECT * FROM {asking}
-    LEFT JOIN (SELECT query, min(label) AS prediction FROM {_nearest(asking, known, flowers.MEASURES, 2)} GROUP BY query)
+    LEFT JOIN (SELECT query, min(label) AS prediction
+               FROM {_nearest(asking, known, flowers.MEASURES, 2)} GROUP BY query)
     USING (query)
 )"""
 
@@ -57,7 +58,8 @@ FROM {_nearest(_NEW_FLOWERS, _KNOWN_FLOWERS, flowers.MEASURES, 2)}
 WINE_KNN_CLASSIFY = f"""
 WITH rated AS (FROM {_WINES} WHERE quality IS NOT NULL), unrated AS (FROM {_WINES} WHERE quality IS NULL),
 voters AS (
-    SELECT *, count(*) OVER (PARTITION BY query, label) AS n_votes FROM {_nearest("unrated", "rated", wines.FEATURES, 4)})
+    SELECT *, count(*) OVER (PARTITION BY query, label) AS n_votes
+    FROM {_nearest("unrated", "rated", wines.FEATURES, 4)})
 SELECT query AS wine_key, first(label ORDER BY n_votes DESC, label) AS prediction, max(n_votes)::INTEGER AS votes,
        list(id ORDER BY place) AS neighbour_keys
 FROM voters GROUP BY query

@@ -44,7 +44,8 @@ SELECT 'wine_features', 1, ['wine_key'], count(DISTINCT wine_key) FROM wine_feat
 
 FLOWER_KEY_CONFLICTS = f"""
 SELECT {FLOWER_MEASURES}, count(*) AS n_rows, list_sort(list_distinct(list(own.variety))) AS varieties,
-       kept.variety AS kept_variety, count(own.variety) FILTER (own.variety IS DISTINCT FROM kept.variety) AS n_overruled
+       kept.variety AS kept_variety,
+       count(own.variety) FILTER (own.variety IS DISTINCT FROM kept.variety) AS n_overruled
 FROM flower_history own JOIN {STORED_FLOWERS} kept USING ({FLOWER_MEASURES})
 GROUP BY ALL HAVING count(DISTINCT own.variety) > 1
 """

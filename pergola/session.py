@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs repeat the same few hundred generated classes; the default cache holds a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # HotSpot interprets longer methods, which is far slower than doing without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

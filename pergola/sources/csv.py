@@ -54,13 +54,14 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Lines that are neither empty nor their header, with ``fields`` null for a bad shape."""
+    """Lines that are neither empty nor their header. Missing ``fields`` are null, as are all of a bad shape."""
     text = F.col("line_text")
+    filled = F.transform("fields", lambda field: F.when(~field.isin(*MISSING_TEXTS), field))
     return (
         lookup_summary(lines, headers, on=["file_id"], spread_by=["line_id"], how="inner")
         .where((text != "") & (text != F.col("header")))
         .withColumn("fields", split_fields(text))
-        .withColumn("fields", F.expr("IF(array_size(fields) = array_size(names), fields, NULL)"))
+        .withColumn("fields", F.when(F.array_size("fields") == F.array_size("names"), filled))
     )
 
 
@@ -73,15 +74,8 @@ def parse_lines(lines: DataFrame, header_names: Mapping[str, str], schema: Struc
     types = {name: schema[name].dataType.simpleString() for name in header_names.values()}
     places = [F.nullif(F.array_position("names", text), F.lit(0)) for text in header_names]
     headers = _headers(lines).withColumn("places", F.array(*places).cast("array<int>"))
-    texts = (
-        _records(lines, headers)
-        .selectExpr(
-            *lines.columns,
-            "fields IS NULL AS misshapen",
-            *(f"try_element_at(fields, places[{i}]) AS {quoted(name)}" for i, name in enumerate(types)),
-        )
-        .replace(list(MISSING_TEXTS), None, subset=list(types))
-    )
+    fields = [f"try_element_at(fields, places[{i}]) AS {quoted(name)}" for i, name in enumerate(types)]
+    texts = _records(lines, headers).selectExpr(*lines.columns, "fields IS NULL AS misshapen", *fields)
     wrong_numbers = [
         f"NOT {quoted(name)} RLIKE r'{NUMBER_SHAPES[kind]}'"
         for name, kind in types.items()
@@ -104,7 +98,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     headers = _headers(lines)
     field = F.col("field")
     width = (
-        F.when(field.isin(*MISSING_TEXTS), None)
+        F.when(field.isNull(), None)
         .when(field.rlike(NUMBER_SHAPES["bigint"]), 0)
         .when(field.rlike(NUMBER_SHAPES["double"]), 1)
         .otherwise(2)

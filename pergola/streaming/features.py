@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from pergola.domain import flowers, wines
 from pergola.jobs import flower_features
 from pergola.jobs.definitions import ARRIVAL, WINE_FEATURES
-from pergola.jobs.wine_backfill import encode, load_cut_points
+from pergola.jobs.wine_backfill import encode_complete, load_cut_points
 from pergola.operators.expectations import RangeRule
 from pergola.operators.numbering import number_rows
 from pergola.runtime import checkpoint
@@ -31,7 +31,7 @@ def add_wine_arrivals(store: FeatureStore, feed: Feed) -> KeyedTable:
     """Bin complete new wines with the saved cut points and store each once under a fresh key."""
     table = store.get_or_create_table(WINE_FEATURES)
     arrivals = feed.read(store.spark).withColumnRenamed("arrival_id", "origin_id")
-    new = encode(arrivals, load_cut_points(store), keep=["origin_id"]).dropna().dropDuplicates(["origin_id"])
+    new = encode_complete(arrivals, load_cut_points(store), keep=["origin_id"]).dropDuplicates(["origin_id"])
 
     def write(rows: DataFrame, batch: StreamBatch) -> None:
         keyed = number_rows(checkpoint(rows), ["origin_id"], wines.KEY, start=table.next_number(wines.KEY))

@@ -109,7 +109,8 @@ def odd_rows(seed: int = 5) -> dict[str, list[dict]]:
     lines = [(file_no - 2, text) for file_no, texts in enumerate(CSV_FILES) for text in texts]
     return {
         "wine_assays": [
-            {"row_id": row_id, "winery_id": or_odd(hot(7, wineries)), **rated[hot(0, range(250))]} for row_id in ids(600)
+            {"row_id": row_id, "winery_id": or_odd(hot(7, wineries)), **rated[hot(0, range(250))]}
+            for row_id in ids(600)
         ],
         "wine_csv_lines": [
             {"line_id": no * 2**31, "file_id": file_id, "line_text": text}
@@ -144,7 +145,10 @@ def odd_rows(seed: int = 5) -> dict[str, list[dict]]:
         ),
         "flower_history": [{"row_id": no, **flower()} for no in ids(150)],
         "flower_arrivals": with_copies(
-            [{"arrival_id": no, "batch_id": hot(1, keys[:30]), "created_at": created_at(), **flower()} for no in ids(90)]
+            [
+                {"arrival_id": no, "batch_id": hot(1, keys[:30]), "created_at": created_at(), **flower()}
+                for no in ids(90)
+            ]
         ),
         "flower_prediction_log": with_copies(
             [

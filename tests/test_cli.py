@@ -31,7 +31,8 @@ def as_csv(data_dir, table, headers, path):
 
 
 def test_wines_from_csv_give_the_same_features_as_from_parquet(run, store, small_tables, tmp_path):
-    run("wine-backfill", "--csv", "--history", as_csv(small_tables, "wine_assays", wines.CSV_HEADERS, tmp_path / "w.csv"))
+    history = as_csv(small_tables, "wine_assays", wines.CSV_HEADERS, tmp_path / "w.csv")
+    run("wine-backfill", "--csv", "--history", history)
     expected = run_sql(small_tables, preparation_sql.WINE_BACKFILL)
     assert_same_table(store.table("wine_features").read().select(*expected.column_names).toArrow(), expected)
 

@@ -42,7 +42,7 @@ def test_every_data_line_is_loaded_or_quarantined(result, data_dir):
         for line_id, fields in records.items():
             row = {"line_id": line_id, "file_id": file_id, "status": "bad_shape"}
             if fields:
-                texts = {wines.CSV_HEADERS[name]: fields[names.index(name)] for name in wines.CSV_HEADERS.keys() & names}
+                texts = {to: fields[names.index(name)] for name, to in wines.CSV_HEADERS.items() if name in names}
                 numbers = {name: text for name, text in texts.items() if text not in MISSING}
                 wine_type = numbers.pop("wine_type", None)
                 row["status"] = "bad_number"
@@ -74,7 +74,8 @@ def test_all_short_lines_of_quotes_and_commas_split_as_in_python(spark):
 
 
 def test_files_are_read_in_order_each_with_its_own_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("type,pH,quality\r\n" + "".join(f"red,{no},5\r\n" for no in range(300)), "utf-8-sig")
+    lines = ["type,pH,quality", *(f"red,{no},5" for no in range(300))]
+    (tmp_path / "a.csv").write_text("\r\n".join(lines), "utf-8-sig")
     (tmp_path / "b.csv").write_text('pH,remarks,type\n300,"cloudy, racked",white\nsour,,white\n')
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         history = wine_backfill.read_history_csv(spark, str(tmp_path))

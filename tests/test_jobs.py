@@ -110,7 +110,7 @@ class TestWines:
         assert store.report("wine_confusion").agg(F.sum("n")).first()[0] == log.count()
 
     def test_raw_requests_get_the_answers_that_the_daily_job_stored(self, store, given):
-        answers = wine_inference.answer_requests(store, given("wine_arrivals").distinct(), ["arrival_id"]).dropna()
+        answers = wine_inference.answer_requests(store, given("wine_arrivals"), ["arrival_id"]).dropna()
         stored = store.table("wine_features").read().where("origin = 'arrival'")
         assert rows_of(answers, "arrival_id", "prediction") == rows_of(stored, "origin_id", "quality")
 

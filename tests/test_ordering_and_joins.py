@@ -114,4 +114,5 @@ def test_split_parts_align_by_key(spark):
 
 def test_folds_cut_each_class_into_even_runs(spark):
     rows = spark.range(9).selectExpr("id", "IF(id < 7, 'common', 'rare') AS label")
-    assert [fold for _, fold in rows_of(assign_folds(rows, "label", ["id"]), "id", "fold")] == [1, 1, 1, 2, 2, 3, 3, 1, 2]
+    folds = rows_of(assign_folds(rows, "label", ["id"]), "id", "fold")
+    assert [fold for _, fold in folds] == [1, 1, 1, 2, 2, 3, 3, 1, 2]

@@ -62,7 +62,8 @@ def test_reading_a_table_with_few_changes_does_not_shuffle_it(spark, store, smal
 
 
 def test_a_summary_is_broadcast_only_while_it_is_small(spark, many_partitions, plan_of, monkeypatch):
-    rows, summary = spark.range(100).selectExpr("id", "id % 7 AS key"), spark.range(5).selectExpr("id AS key", "-id AS v")
+    rows = spark.range(100).selectExpr("id", "id % 7 AS key")
+    summary = spark.range(5).selectExpr("id AS key", "-id AS v")
     small = joins.lookup_summary(rows, summary, ["key"], ["id"])
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
     large = joins.lookup_summary(rows, summary, ["key"], ["id"])

@@ -44,9 +44,11 @@ def test_partners_tie_by_name_and_are_never_undefined(spark):
 def test_cumulative_spread_stays_accurate_beside_a_huge_mean(spark):
     values = 1e9 + np.random.default_rng(0).random(40)
     rows = [(0, None), *((1 + 2 * (no // 10), value) for no, value in enumerate(values)), (2, NAN)]
-    found = rows_of(cumulative_moments(literal_table(spark, rows, "day int, v double"), ["v"], "day"), "day", "n", "std")
+    table = literal_table(spark, rows, "day int, v double")
+    found = rows_of(cumulative_moments(table, ["v"], "day"), "day", "n", "std")
     assert [n for _, n, _ in found] == [0, 10, 10, 20, 30, 40] and found[0][2] is None
-    assert [std for _, _, std in found[1:]] == pytest.approx([values[:n].std(ddof=1) for _, n, _ in found[1:]], rel=1e-5)
+    for _, n, std in found[1:]:
+        assert std == pytest.approx(values[:n].std(ddof=1), rel=1e-5)
 
 
 def test_a_box_plot_counts_a_value_on_the_fence_as_inside(spark):
@@ -65,7 +67,8 @@ def test_long_tails_get_more_bins():
 
 
 def test_a_constant_measure_has_one_grid_cell(spark):
-    table = literal_table(spark, [(0, 5, "x"), (10, 5, "x"), (5, 5, None), (NAN, 5, "x")], "a double, b double, c string")
+    rows = [(0, 5, "x"), (10, 5, "x"), (5, 5, None), (NAN, 5, "x")]
+    table = literal_table(spark, rows, "a double, b double, c string")
     assert rows_of(pair_grid(table, ["a", "b"], "c"), "cell_a", "cell_b", "n") == [(1, 1, 1), (100, 1, 1)]
 
 

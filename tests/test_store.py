@@ -12,7 +12,8 @@ from pergola.store import ConcurrentWriteError, FeatureStore, NotFoundError, Tab
 from pergola.store.files import Folder, Journal
 from tests.support import copy_of, rows_of
 
-READINGS = TableSpec("readings", 1, schema_of({"key": BIGINT, "time": BIGINT, "v": DOUBLE}), ("key",), ("time",), "Test")
+COLUMNS = schema_of({"key": BIGINT, "time": BIGINT, "v": DOUBLE})
+READINGS = TableSpec("readings", 1, COLUMNS, primary_key=("key",), order_by=("time",), description="Test")
 VIEW = ViewSpec.over(READINGS, labels=["v"])
 
 
