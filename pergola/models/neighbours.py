@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any, ClassVar
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pergola.functions.numeric import all_finite
 from pergola.models.space import PointSet, SpaceTree, squared_distances
-from pergola.operators.cells import apply_by_cell
+from pergola.operators.cells import MAX_TASK_ROWS, apply_by_cell
 from pergola.runtime import checkpoint
 
 CELL_POINTS = 100_000
@@ -94,11 +94,13 @@ class NeighbourModel:
             return queries.drop("point").withColumn("neighbours", F.array().cast(shape.dataType))
 
         tree, cells = self._cells
-        k = self.k
+        search_cell = partial(_search_cell, k=self.k, slack=slack)
+        # Each task gets a copy of its cell, which must not outweigh the queries that it answers.
+        task_rows = max(MAX_TASK_ROWS, self._cell_size)
 
         def ask(probes: DataFrame) -> DataFrame:
             schema = probes.drop("cell").schema.toNullable().add(shape)
-            return apply_by_cell(probes, cells, lambda own, cell: _search_cell(own, cell, k, slack), schema)
+            return apply_by_cell(probes, cells, search_cell, schema, task_rows)
 
         # The checkpoint in apply_by_cell fixes these numbers before anything depends on them.
         queries = queries.withColumn("_query", F.monotonically_increasing_id())
@@ -115,7 +117,7 @@ class NeighbourModel:
             .agg(F.flatten(F.collect_list("neighbours")).alias("_more"))
         )
         merged = near_border.join(elsewhere, "_query").withColumn(
-            "neighbours", F.slice(F.sort_array(F.concat("neighbours", "_more")), 1, k)
+            "neighbours", F.slice(F.sort_array(F.concat("neighbours", "_more")), 1, self.k)
         )
         result = [*rows.columns, "neighbours"]
         return at_home.where("size(_near) = 0").select(*result).union(merged.select(*result))
@@ -124,16 +126,24 @@ class NeighbourModel:
     def _n_points(self) -> int:
         return self.points.count()
 
+    @property
+    def _sampled_per_cell(self) -> int:
+        return max(_SAMPLE_PER_CELL, 4 * self.k)
+
+    @property
+    def _cell_size(self) -> int:
+        """``cell_points``, unless so many cells would need too large a sample."""
+        return max(self.cell_points, self._n_points * self._sampled_per_cell // _MAX_SAMPLE)
+
     @cached_property
     def _cells(self) -> tuple[SpaceTree | None, DataFrame]:
         """The tree of cells, None for a single one, and the points with their ``cell``."""
         if self._n_points <= self.cell_points:
             return None, self.points.withColumn("cell", F.lit(0))
 
-        per_cell = max(_SAMPLE_PER_CELL, 4 * self.k)
-        share = min(per_cell / self.cell_points, _MAX_SAMPLE / self._n_points, 1.0)
+        share = min(self._sampled_per_cell / self._cell_size, 1.0)
         sample = self.points.select("point").sample(share, seed=0).toArrow()
-        tree = SpaceTree.split(_matrix(sample["point"]), per_cell, self.k)
+        tree = SpaceTree.split(_matrix(sample["point"]), self._sampled_per_cell, self.k)
 
         cells = checkpoint(self.points.withColumn("cell", _home_cell(tree)))
         axes = [F.col("point")[axis] for axis in range(len(self.features))]

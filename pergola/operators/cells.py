@@ -12,6 +12,7 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pergola.runtime import checkpoint
@@ -20,6 +21,9 @@ from pergola.sources.literal import literal_table
 MIN_TASK_ROWS = 2_000
 MAX_TASK_ROWS = 200_000
 
+# Beyond this many partitions per core, a partition works through several shares in turn.
+_PARTITIONS_PER_CORE = 16
+
 
 def apply_by_cell(
     rows: DataFrame,
@@ -34,12 +38,13 @@ def apply_by_cell(
     ``rows`` of a busy cell are shared out over several tasks, each with a copy of the cell.
     """
     spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     rows = checkpoint(rows)
     loads = sorted(rows.groupBy("cell").count().collect())
     if not loads:
         return literal_table(spark, [], schema)
 
-    fair_share = sum(load for _, load in loads) / spark.sparkContext.defaultParallelism
+    fair_share = sum(load for _, load in loads) / cores
     task_rows = min(max(fair_share, MIN_TASK_ROWS), max_task_rows)
     shares, n_tasks = [], 0
     for cell, load in loads:
@@ -49,12 +54,14 @@ def apply_by_cell(
 
     def by_task(side: DataFrame, task: Column) -> GroupedData:
         assigned = side.join(tasks, "cell").select(*side.columns, task.alias("task"))
-        return assigned.repartitionById(n_tasks, "task").groupBy("task")
+        return assigned.repartitionById(min(n_tasks, _PARTITIONS_PER_CORE * cores), "task").groupBy("task")
+
+    arrow_schema = to_arrow_schema(schema)
+
+    def run_task(own: pa.Table, cell: pa.Table) -> pa.Table:
+        # Timestamps arrive in the session's time zone, but Spark wants them back in UTC.
+        return function(own.drop_columns("task"), cell).cast(arrow_schema)
 
     one_task = F.col("_first") + F.pmod(F.xxhash64(*rows.columns), "_count").cast("int")
     every_task = F.explode(F.expr("sequence(_first, _first + _count - 1)"))
-    return (
-        by_task(rows, one_task)
-        .cogroup(by_task(model, every_task))
-        .applyInArrow(lambda own, cell: function(own.drop_columns("task"), cell), schema)
-    )
+    return by_task(rows, one_task).cogroup(by_task(model, every_task)).applyInArrow(run_task, schema)

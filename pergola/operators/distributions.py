@@ -40,7 +40,7 @@ def box_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     inside = F.expr("IF(value >= lower AND value <= upper, value, NULL)")
     return (
         finite_values(rows, columns)
-        .join(literal_table(rows.sparkSession, boxes, schema), "measure")
+        .join(F.broadcast(literal_table(rows.sparkSession, boxes, schema)), "measure")
         .groupBy("measure", "q1", "median", "q3")
         .agg(
             F.min(inside).alias("whisker_low"),
@@ -75,10 +75,10 @@ def histograms(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     return (
         finite_values(rows, columns)
-        .join(axis, "measure")
+        .join(F.broadcast(axis), "measure")
         .groupBy("measure", F.expr(f"{_bin_sql('value', 'low', 'width', 'n_bins')} AS bin"))
         .agg(F.count("*").alias("n"))
-        .join(axis, "measure")
+        .join(F.broadcast(axis), "measure")
         .selectExpr("measure", "bin", "n_bins", "low + (bin - 1) * width AS lower_edge", "n", "q1", "median", "q3")
     )
 
@@ -99,7 +99,7 @@ def pair_grid(rows: DataFrame, columns: Sequence[str], label: str, n_cells: int
         value_pairs(spread(rows.dropna(subset=[label]).select(label, *cells)), pairs, [label])
         .groupBy("pair", label, F.col("a").alias("cell_a"), F.col("b").alias("cell_b"))
         .agg(F.count("*").alias("n"))
-        .join(names, "pair")
+        .join(F.broadcast(names), "pair")
         .select("measure_a", "measure_b", label, "cell_a", "cell_b", "n")
     )
 

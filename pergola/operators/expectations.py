@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pergola.functions.numeric import double_sql, quoted
 from pergola.operators.cleaning import is_complete
+from pergola.operators.joins import lookup_summary
 from pergola.sources.literal import literal_table
 
 MAX_SUITE_RULES = 1000
@@ -141,7 +142,7 @@ def check_rule_table(rows: DataFrame, rule_table: DataFrame, columns: Sequence[s
     )
     broken = "value < nanvl(min_value, NULL) OR value > nanvl(max_value, NULL)"
     counts = (
-        values.join(rules, "measure")
+        lookup_summary(values, rules, on=["measure"], spread_by=["value"], how="inner")
         .groupBy("rule_id")
         .agg(F.sum("n").alias("n_checked"), F.expr(f"sum(IF({broken}, n, 0)) AS n_failed"))
     )

@@ -27,7 +27,7 @@ def lookup(
     how: str = "left",
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Join ``rows`` (left or inner) to a ``table`` of any size that has one row per key.
+    """Join ``rows`` (left or inner) to a ``table`` of any size that has few rows per key.
 
     Adaptive execution does not split a skewed partition when the other side comes straight
     from an aggregate, which is the usual case here. So a probe of the key columns finds the

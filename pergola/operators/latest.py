@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,15 @@ def latest_per_key(
     return rows.groupBy(*key).agg(winner.alias("_winner")).select(*key, "_winner.*").drop("_order")
 
 
+def extreme_values(rows: DataFrame, value: Column, n: int, descending: bool = False) -> list[Any]:
+    """The ``n`` smallest or greatest distinct values.
+
+    Filtering by them first spares a top-n query from deduplicating the whole table.
+    """
+    distinct = rows.select(value.alias("value")).dropna().distinct()
+    return [row.value for row in distinct.orderBy("value", ascending=not descending).take(n)]
+
+
 def first_rows(rows: DataFrame, order_by: Sequence[str], n: int, descending: bool = False) -> DataFrame:
     """The ``n`` first rows in the given order, with their ``place`` counted from 1."""
     chosen = rows.orderBy(*order_by, ascending=not descending).limit(n)
@@ -31,7 +41,7 @@ def first_rows(rows: DataFrame, order_by: Sequence[str], n: int, descending: boo
     )
 
 
-def head_and_tail(rows: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
+def head_and_tail(rows: DataFrame, order_by: Sequence[str], n: int) -> DataFrame:
     """The ``n`` first and ``n`` last rows, marked by ``side`` and numbered in ascending order."""
     last = rows.orderBy(*order_by, ascending=False).limit(n)
     head = first_rows(rows, order_by, n).select(F.lit("head").alias("side"), "*")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,22 +9,15 @@ from pergola.domain import wines
 from pergola.functions.numeric import finite, ratio
 from pergola.functions.times import utc_day
 from pergola.jobs.definitions import WINE_PREDICTIONS, WRITE_ORDER
-from pergola.jobs.monitoring import FLOWER_MONITOR, WINE_MONITOR, recent_entries, with_logged_time
+from pergola.jobs.monitoring import FLOWER_MONITOR, WINE_MONITOR, dated_outcomes, recent_entries, with_logged_time
 from pergola.operators import evaluation
 from pergola.operators.joins import lookup
 from pergola.plans.inputs import current_wines
-from pergola.runtime import checkpoint, concurrently
-from pergola.sources.tables import BIGINT, SCHEMAS, STRING, TIMESTAMP, read_once, read_table, schema_of
+from pergola.runtime import checkpoint
+from pergola.sources.tables import BIGINT, STRING, TIMESTAMP, read_once, read_table, schema_of
 from pergola.store import FeatureStore, TableSpec
 from pergola.store.registry import standing_saves
 
-UNREADABLE_ENTRIES = replace(
-    WINE_PREDICTIONS,
-    name="unreadable_wine_predictions",
-    schema=SCHEMAS["wine_prediction_log"],
-    description="Log entries whose time cannot be read",
-)
-
 FLOWER_LOG_BY_TIME = TableSpec(
     name="flower_predictions_by_time",
     version=1,
@@ -63,14 +54,14 @@ def wine_monitor_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flower_monitor_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flower monitor's matrix as it stood on each day when three varieties had been predicted."""
-    entries = _with_log_day(read_once(spark, data_dir, "flower_prediction_log"))
+    entries = dated_outcomes(read_table(spark, data_dir, "flower_prediction_log"))
     counts = checkpoint(evaluation.confusion_counts(entries, ["log_day"]))
     return evaluation.confusion_history(counts, "log_day").where(FLOWER_MONITOR.is_ready()).drop("n_predicted_classes")
 
 
 def daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wine predictions' accuracy on each day and up to each day."""
-    return evaluation.accuracy_over_time(_with_log_day(_wine_log(spark, data_dir)), "log_day")
+    return evaluation.accuracy_over_time(dated_outcomes(read_table(spark, data_dir, "wine_prediction_log")), "log_day")
 
 
 def predictions_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,18 +116,12 @@ def prediction_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wine log's earlier days, append its last day, and quarantine unreadable times."""
     log = checkpoint(with_logged_time(read_table(spark, data_dir, "wine_prediction_log")))
     day = F.unix_date(utc_day("logged_time"))
-    is_today = day == log.agg(F.max(day)).first()[0]
+    is_today = F.coalesce(day == log.agg(F.max(day)).first()[0], F.lit(False))
 
     store = FeatureStore.scratch(spark)
-    table = store.get_or_create_table(WINE_PREDICTIONS)
-    unreadable = log.where("logged_time IS NULL").drop("logged_time")
-    concurrently(
-        spark,
-        lambda: table.insert_new(log.where(~is_today)),
-        lambda: store.get_or_create_table(UNREADABLE_ENTRIES).insert_new(unreadable),
-    )
-    table.insert_new(log.where(is_today))
-    return table.read().drop("logged_at").withColumn("appended", is_today)
+    WINE_MONITOR.append_entries(store, log.where(~is_today))
+    WINE_MONITOR.append_entries(store, log.where(is_today))
+    return store.table(WINE_PREDICTIONS.name).read().drop("logged_at").withColumn("appended", is_today)
 
 
 def prediction_log_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +136,7 @@ def prediction_log_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four most recent entries of each log, the newest first."""
     wine_entries, flower_entries = (
-        recent_entries(with_logged_time(read_once(spark, data_dir, f"{name}_prediction_log"))).selectExpr(
+        recent_entries(with_logged_time(read_table(spark, data_dir, f"{name}_prediction_log"))).selectExpr(
             f"'{name}' AS log_name",
             "place",
             "entry_id",
@@ -194,10 +179,6 @@ def _wine_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_once(spark, data_dir, "wine_prediction_log")
 
 
-def _with_log_day(entries: DataFrame) -> DataFrame:
-    return with_logged_time(entries).withColumn("log_day", utc_day("logged_time")).dropna(subset=["log_day"])
-
-
 def _beside_current_rows(
     spark: SparkSession, data_dir: str, log_columns: list[str], wine_columns: list[str], how: str
 ) -> DataFrame:

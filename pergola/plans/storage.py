@@ -24,7 +24,7 @@ from pergola.jobs.definitions import (
 )
 from pergola.operators.columns import drop_columns
 from pergola.operators.expectations import breaks_any
-from pergola.operators.latest import head_and_tail
+from pergola.operators.latest import extreme_values, head_and_tail, latest_per_key
 from pergola.operators.splitting import TEST_SHARE, assign_split, is_test, split_parts
 from pergola.plans.inputs import FEATURES_AND_LABEL, current_wines, samples, store_wine_writes
 from pergola.runtime import checkpoint, concurrently
@@ -34,6 +34,8 @@ from pergola.store import FeatureStore, TableSpec
 # The samples are only ever read whole, so their snapshot holds back next to nothing.
 SAMPLES_TEST_SHARE = 0.0001
 
+PREVIEW_ROWS = 5
+
 
 def flower_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the flower backfill; return the stored table and whether each row meets its rules."""
@@ -113,7 +115,10 @@ def flower_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last five rows of the feature table by key."""
-    return head_and_tail(current_wines(spark, data_dir, *FEATURES_AND_LABEL).drop(*WRITE_ORDER), [wines.KEY])
+    writes, key = read_table(spark, data_dir, "wine_feature_writes"), F.col(wines.KEY)
+    smallest, greatest = (extreme_values(writes, key, PREVIEW_ROWS, descending) for descending in (False, True))
+    current = latest_per_key(writes.where(key.isin(smallest + greatest)), [wines.KEY], WRITE_ORDER)
+    return head_and_tail(current.select(wines.KEY, *FEATURES_AND_LABEL), [wines.KEY], PREVIEW_ROWS)
 
 
 def feature_view_read(spark: SparkSession, data_dir: str) -> DataFrame:

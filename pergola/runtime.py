@@ -25,8 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-            context.setCheckpointDir(configured or _single_machine_folder(context.master))
+            folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or _single_machine_folder(context.master)
+            context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
 

@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from pergola.functions.numeric import quoted
 from pergola.operators.joins import lookup_summary
-from pergola.operators.numbering import number_rows
+from pergola.operators.numbering import running_totals
+from pergola.runtime import checkpoint
 
 OK, BAD_SHAPE, BAD_NUMBER = "ok", "bad_shape", "bad_number"
 
@@ -125,15 +126,22 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text files at ``path`` as a table of lines, numbered in file name and line order."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line_text"),
+    """The text files at ``path`` as a table of lines, numbered in file name and line order.
+
+    Each block of a file numbers its own lines, so only the blocks' sizes are shuffled.
+    """
+    lines = checkpoint(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        )
     )
-    numbered = number_rows(lines, ["file_id", "block", "place"], "line_id")
-    return numbered.select("line_id", "file_id", "line_text")
+    block = ["file_id", "block"]
+    sizes = lines.groupBy(*block).agg(F.min("serial").alias("first"), F.count("*").alias("n"))
+    placed = lookup_summary(lines, running_totals(sizes, [], block, "n"), on=block, spread_by=["serial"])
+    return placed.selectExpr("before + serial - first AS line_id", "file_id", "line_text")
 
 
 def read_csv(

@@ -10,8 +10,7 @@ from functools import partial
 from pyspark.sql.types import DateType
 
 from pergola.domain import wines
-from pergola.functions.times import utc_day
-from pergola.jobs.monitoring import with_logged_time
+from pergola.jobs.monitoring import dated_outcomes
 from pergola.operators.evaluation import OUTCOME, confusion_counts
 from pergola.operators.statistics import moments
 from pergola.sources.tables import BIGINT, DOUBLE, STRING, schema_of
@@ -40,13 +39,7 @@ ARRIVAL_STATISTICS = TableSpec(
 def count_confusion(store: FeatureStore, feed: Feed) -> KeyedTable:
     """Count each wine log entry once, on the day that it names, however late it comes."""
     table = store.get_or_create_table(DAILY_CONFUSION)
-    entries = (
-        with_logged_time(feed.read(store.spark))
-        .select("entry_id", utc_day("logged_time").alias("log_day"), *OUTCOME)
-        .dropna()
-        .dropDuplicates(["entry_id"])
-    )
-    counts = confusion_counts(entries, ["log_day"])
+    counts = confusion_counts(dated_outcomes(feed.read(store.spark)), ["log_day"])
     run_stream(store, "wine_confusion", feed, counts, table, partial(table.upsert, distinct_keys=True), "update")
     return table
 

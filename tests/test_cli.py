@@ -11,7 +11,7 @@ import pergola
 from pergola.cli import main
 from pergola.domain import flowers, wines
 from pergola.plans import preparation_sql, storage_sql
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_sql, write_tables
 
 
 @pytest.fixture
@@ -31,9 +31,11 @@ def as_csv(data_dir, table, headers, path):
 
 
 def test_wines_from_csv_give_the_same_features_as_from_parquet(run, store, small_tables, tmp_path):
-    history = as_csv(small_tables, "wine_assays", wines.CSV_HEADERS, tmp_path / "w.csv")
-    run("wine-backfill", "--csv", "--history", history)
-    expected = run_sql(small_tables, preparation_sql.WINE_BACKFILL)
+    # CSV cannot tell an empty text from a missing one, so both copies get null for it.
+    assays = run_sql(small_tables, "SELECT * REPLACE (nullif(wine_type, '') AS wine_type) FROM wine_assays")
+    parquet = write_tables(tmp_path, wine_assays=assays.to_pylist())
+    run("wine-backfill", "--csv", "--history", as_csv(parquet, "wine_assays", wines.CSV_HEADERS, tmp_path / "w.csv"))
+    expected = run_sql(parquet, preparation_sql.WINE_BACKFILL)
     assert_same_table(store.table("wine_features").read().select(*expected.column_names).toArrow(), expected)
 
 
