@@ -20,8 +20,9 @@ from pergola.jobs import (
     wine_inference,
     wine_ingest,
     wine_training,
+    wine_tuning,
 )
-from pergola.jobs.definitions import FLOWER_MODEL, WINE_LABELLER, WINE_PREDICTOR
+from pergola.jobs.definitions import FLOWER_MODEL, WINE_FEATURES, WINE_LABELLER, WINE_PREDICTOR
 from pergola.jobs.holdout import CLASSIFICATION_REPORT
 from pergola.operators.evaluation import confusion_table
 from pergola.plans import (
@@ -87,13 +88,15 @@ def build_parser() -> ArgumentParser:
             command.add_argument(f"--{path}", required=True, metavar="PATH")
         return command
 
-    backfills = job("wine-backfill", _wine_backfill, "history"), job("flower-backfill", _flower_backfill, "history")
-    for command in backfills:
+    backfill = job("wine-backfill", _wine_backfill, "history")
+    backfill.add_argument("--approximate", action="store_true", help="take fences and cut points from sketches")
+    backfill.add_argument("--guard", action="store_true", help="refuse later writes outside the bins now stored")
+    for command in (backfill, job("flower-backfill", _flower_backfill, "history")):
         command.add_argument("--csv", action="store_true", help="the history is headed CSV files, not Parquet")
-    backfills[0].add_argument("--approximate", action="store_true", help="take fences and cut points from sketches")
 
     job("wine-ingest", _wine_ingest, "lines")
     job("wine-train", _wine_train)
+    job("wine-tune", _wine_tune).add_argument("subject", choices=["forest", "boosting", "neighbours", "choice"])
     job("flower-train", _flower_train)
 
     for command in (job("wine-daily", _wine_daily), job("flower-daily", _flower_daily)):
@@ -142,6 +145,9 @@ def _wine_backfill(store: FeatureStore, options: Namespace) -> None:
     else:
         history = read_as(store.spark, options.history, "wine_assays")
     wine_backfill.run(store, history, exact=not options.approximate)
+    if options.guard:
+        table = store.table(WINE_FEATURES.name, WINE_FEATURES.version)
+        wine_backfill.guard_bins(table, table.read())
 
 
 def _flower_backfill(store: FeatureStore, options: Namespace) -> None:
@@ -165,6 +171,18 @@ def _wine_train(store: FeatureStore, options: Namespace) -> None:
         _show(model.name, store.models.load(model.name, model.version).report(CLASSIFICATION_REPORT))
 
 
+def _wine_tune(store: FeatureStore, options: Namespace) -> None:
+    """Search one wine model's settings, or compare the three models."""
+    rows = wine_tuning.stored_wines(store)
+    searches = {
+        "forest": lambda: wine_tuning.search_settings(store, rows, WINE_LABELLER),
+        "boosting": lambda: wine_tuning.search_settings(store, rows, WINE_PREDICTOR),
+        "neighbours": lambda: wine_tuning.sweep_neighbours(rows),
+        "choice": lambda: wine_tuning.compare_models(rows),
+    }
+    _show(f"Accuracy: {options.subject}", searches[options.subject]())
+
+
 def _flower_train(store: FeatureStore, options: Namespace) -> None:
     """Train, evaluate and register the next version of the flower classifier."""
     flower_model.train(store)

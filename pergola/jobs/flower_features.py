@@ -15,6 +15,7 @@ from pergola.runtime import checkpoint
 from pergola.sources.csv import read_csv
 from pergola.sources.tables import SCHEMAS
 from pergola.store import FeatureStore, KeyedTable
+from pergola.store.tables import STRICT
 
 BATCH_REPORT = "flower_batches"
 
@@ -23,7 +24,7 @@ def create_table(store: FeatureStore) -> KeyedTable:
     """The flower table, guarded strictly by the range rules unless it has rules already."""
     table = store.get_or_create_table(FLOWERS)
     if not table.rules:
-        table.save_rules(FLOWER_RULES)
+        table.save_rules(FLOWER_RULES, STRICT)
     return table
 
 

@@ -13,11 +13,13 @@ from pergola.functions.numeric import all_finite
 from pergola.jobs.definitions import HISTORY, PANEL, WINE_FEATURES, WINE_SAMPLES
 from pergola.operators.binning import CutPoints, bin_of, code_of, fit_cut_points
 from pergola.operators.cleaning import Fence, first_complete_copies, fit_fences, is_outlier
+from pergola.operators.expectations import rules_from_data
 from pergola.operators.numbering import number_rows
 from pergola.runtime import checkpoint, concurrently
 from pergola.sources.csv import read_csv
 from pergola.sources.tables import SCHEMAS
 from pergola.store import FeatureStore, KeyedTable
+from pergola.store.tables import STRICT
 
 FENCES, CUT_POINTS = "wine_fences", "wine_cut_points"
 
@@ -46,6 +48,11 @@ def run(store: FeatureStore, history: DataFrame, exact: bool = True) -> None:
     )
 
 
+def guard_bins(feature_table: KeyedTable, first_load: DataFrame) -> None:
+    """Save strict rules with the feature table that admit the range of bins in its first load."""
+    feature_table.save_rules(rules_from_data(first_load, wines.BINNED_MEASURES), STRICT)
+
+
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headed wine CSV files as a history for :func:`run`."""
     return read_csv(spark, path, wines.CSV_HEADERS, SCHEMAS["wine_assays"])

@@ -32,11 +32,12 @@ MALFORMED_LINES = TableSpec(
 
 def run(store: FeatureStore, lines: DataFrame) -> None:
     """Send each data line to one of the two tables. A line that is there already is skipped."""
-    parsed = checkpoint(parse_lines(lines, wines.CSV_HEADERS, DELIVERED_WINES.schema))
     is_good = F.col("status") == OK
+    rows = parse_lines(lines, wines.CSV_HEADERS, DELIVERED_WINES.schema)
+    parsed = checkpoint(rows.withColumn("line_text", F.when(~is_good, F.col("line_text"))))
 
-    def load(spec: TableSpec, rows: DataFrame) -> None:
-        store.get_or_create_table(spec).insert_new(rows.select(*spec.schema.names))
+    def load(spec: TableSpec, own: DataFrame) -> None:
+        store.get_or_create_table(spec).insert_new(own.select(*spec.schema.names), distinct_keys=True)
 
     concurrently(
         store.spark,

@@ -1,7 +1,7 @@
-"""Judging predictions. Inputs have the columns ``true_label`` and ``prediction``.
+"""Evaluating predictions. Inputs have the columns ``true_label`` and ``prediction``.
 
 Everything here starts with one counting aggregate, so only a row per group and pair of
-classes is shuffled. Rows that lack a label or a prediction are not judged.
+classes is shuffled. Rows that lack a label or a prediction are left out.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ def is_correct() -> Column:
 
 
 def accuracy(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``n`` judged rows, ``n_correct`` and ``accuracy`` per group."""
+    """``n``, ``n_correct`` and ``accuracy`` per group."""
     return (
         rows.dropna(subset=list(OUTCOME))
         .groupBy(*by)

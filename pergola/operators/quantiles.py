@@ -5,7 +5,7 @@ position ``p * (n - 1)`` and f is that position's fraction. Rounded readings oft
 a quantile, so the formula is followed to the last bit.
 
 Spark's ``percentile`` is not used: it holds every distinct value of a group in one task, and
-it interpolates with a formula that rounds differently.
+its interpolation can differ from this formula in the last bit.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from itertools import accumulate, batched, groupby
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pergola.functions.numeric import double_sql, doubles_sql, finite, quoted
+from pergola.functions.numeric import double_sql, doubles_sql, finite, quoted, ratio
 from pergola.operators.columns import distinct_values, numbered_values
 from pergola.operators.joins import lookup_summary
 from pergola.operators.numbering import running_totals
@@ -28,13 +28,16 @@ Quantiles = dict[str, tuple[float, ...]]
 
 SKETCH_ERROR = 0.0005
 MAX_COLLECTED_RUNS = 50_000
-SMALL_GROUP_ROWS = 20_000
+SMALL_GROUP_ROWS = 5_000
 
 # A KLL sketch of this size misses a rank by under 0.04 % nearly always; brackets allow far more.
 _BRACKET_SKETCH_SIZE = 8192
 _BRACKET_MARGIN = 0.001
 _SKETCH_MERGERS = 256
 
+# With this share of the rows in large groups, the small ones are not worth a scan of their own.
+_NEARLY_ALL = 0.8
+
 
 def column_quantiles(
     rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], exact: bool = True
@@ -98,12 +101,15 @@ def grouped_quantiles(
     memory. In a large one, equal values are counted before the shuffle and several tasks rank them.
     """
     keyed = rows.select(*by, *map(finite, columns), F.struct(*by).alias("_group"))
-    sizes = keyed.groupBy("_group").agg(F.count("*").alias("_size"))
-    large = checkpoint(sizes.where(F.col("_size") > small_group_rows))
-    if large.isEmpty():
+    sizes = checkpoint(keyed.groupBy("_group").agg(F.count("*").alias("_size")))
+    is_large = F.col("_size") > small_group_rows
+    share_in_large = sizes.agg(ratio(F.sum(F.when(is_large, F.col("_size"))), F.sum("_size"))).first()[0]
+    if not share_in_large:
         return _sort_in_memory(keyed, columns, by, probabilities)
+    if share_in_large > _NEARLY_ALL:
+        return _rank_across_tasks(rows, columns, by, probabilities)
 
-    marked = lookup_summary(keyed, large, on=["_group"], spread_by=columns)
+    marked = lookup_summary(keyed, sizes.where(is_large), on=["_group"], spread_by=columns)
     return _sort_in_memory(marked.where("_size IS NULL"), columns, by, probabilities).unionByName(
         _rank_across_tasks(marked.where("_size IS NOT NULL"), columns, by, probabilities)
     )

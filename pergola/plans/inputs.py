@@ -10,6 +10,7 @@ from pergola.jobs.definitions import HISTORY, WINE_FEATURES, WRITE_ORDER
 from pergola.jobs.flower_features import as_stored
 from pergola.jobs.wine_backfill import select_samples
 from pergola.operators.latest import latest_per_key
+from pergola.operators.splitting import assign_split
 from pergola.sources.tables import read_table
 from pergola.store import FeatureStore, KeyedTable
 
@@ -32,6 +33,11 @@ def trainable_wines(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_wines(spark, data_dir, *FEATURES_AND_LABEL).drop(*WRITE_ORDER).dropna()
 
 
+def split_wines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`trainable_wines` with their ``split``."""
+    return assign_split(trainable_wines(spark, data_dir), [wines.KEY])
+
+
 def is_first_load(writes: DataFrame) -> Column:
     """True for the writes that share the earliest time: the table's first bulk insert."""
     time = F.unix_micros("written_at")

@@ -6,20 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pergola.domain import flowers, wines
-from pergola.jobs import flower_features, flower_model
+from pergola.jobs import flower_features, flower_model, wine_tuning
 from pergola.jobs.definitions import FLOWER_MODEL, WINE_NEIGHBOURS, WRITE_ORDER
 from pergola.jobs.holdout import CLASSIFICATION_REPORT
 from pergola.models.neighbours import NeighbourModel, vote
-from pergola.models.tuning import neighbour_sweep
 from pergola.operators.joins import lookup_summary
-from pergola.operators.splitting import assign_split, is_test
-from pergola.plans.inputs import FEATURES_AND_LABEL, current_wines, known_flowers, trainable_wines
+from pergola.plans.inputs import FEATURES_AND_LABEL, current_wines, known_flowers, split_wines
 from pergola.runtime import checkpoint
 from pergola.sources.tables import read_once, read_table
 from pergola.store import FeatureStore
 
-SWEPT_NEIGHBOUR_COUNTS = (2, 4, 6, 8, 10, 12)
-
 # An approximate neighbour is at most this many times as far away as the exact one.
 APPROXIMATION_SLACK = 1.1
 
@@ -70,9 +66,7 @@ def wine_knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wine_knn_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test accuracy of the neighbour classifier for each k from 2 to 12."""
-    rows = assign_split(trainable_wines(spark, data_dir), [wines.KEY])
-    sweep = neighbour_sweep(rows, wines.FEATURES, wines.LABEL, wines.KEY, is_test(), SWEPT_NEIGHBOUR_COUNTS)
-    return sweep.withColumn("accuracy_sum", F.expr("train_accuracy + test_accuracy"))
+    return wine_tuning.sweep_neighbours(split_wines(spark, data_dir))
 
 
 def _flower_neighbours(spark: SparkSession, data_dir: str, slack: float) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pergola.domain import wines
-from pergola.jobs import flower_features
+from pergola.jobs import flower_features, wine_backfill
 from pergola.jobs.definitions import FLOWER_RULES, WINE_FEATURES
 from pergola.operators import expectations
 from pergola.plans.inputs import is_first_load
@@ -33,12 +33,8 @@ def derived_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     writes = read_table(spark, data_dir, "wine_feature_writes")
     first = is_first_load(writes)
     table = FeatureStore.scratch(spark).get_or_create_table(WINE_FEATURES)
-    _, rules = concurrently(
-        spark,
-        lambda: table.upsert(writes.where(first)),
-        lambda: expectations.rules_from_data(writes.where(first), wines.BINNED_MEASURES),
-    )
-    table.save_rules(rules)
+    table.upsert(writes.where(first))
+    wine_backfill.guard_bins(table, writes.where(first))
     return expectations.check(writes.where(~first), table.rules, bound_type="bigint").drop("n_missing")
 
 

@@ -112,11 +112,11 @@ class KeyedTable:
         self.validate(rows)
         self._add(rows, batch, keys_are_new=True)
 
-    def insert_new(self, rows: DataFrame) -> None:
+    def insert_new(self, rows: DataFrame, distinct_keys: bool = False) -> None:
         """Add one row for each key that is not stored yet, and leave the stored rows alone."""
-        key = list(self.spec.primary_key)
-        distinct = self._one_per_key(conform(rows, self.spec.schema))
-        self.append(distinct.join(self._all_versions(self._journal.latest()).select(*key), key, "left_anti"))
+        rows, key = conform(rows, self.spec.schema), list(self.spec.primary_key)
+        stored = self._folder.read_rows(_folders(self._journal.latest()), self.spec.schema).select(*key)
+        self.append((rows if distinct_keys else self._one_per_key(rows)).join(stored, key, "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, whose keys are distinct, the table's whole content."""
@@ -183,9 +183,6 @@ class KeyedTable:
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.spec.primary_key, list(map(F.expr, self.spec.order_by)))
 
-    def _all_versions(self, state: Record) -> DataFrame:
-        return self._folder.read_rows(_folders(state), self.spec.schema)
-
     def _read(self, state: Record) -> DataFrame:
         settled = self._folder.read_rows(state["settled"], self.spec.schema)
         if not state["changes"]:

@@ -79,6 +79,8 @@ def run_stream(
     """
 
     def write_once(rows: DataFrame, batch_id: int) -> None:
+        if table.has_applied((name, batch_id + 1)):
+            raise RuntimeError(f"Table {table.spec.name!r} is ahead of the checkpoint of stream {name!r}.")
         if table.has_applied((name, batch_id)):
             # The batch must still be computed, since that is what advances the stream's state.
             rows.write.format("noop").mode("append").save()

@@ -18,7 +18,7 @@ from pergola.jobs import (
     wine_ingest,
 )
 from pergola.jobs.definitions import FLOWER_MODEL, FLOWER_RULES, WINE_LABELLER, WINE_PREDICTOR
-from pergola.jobs.monitoring import FLOWER_MONITOR
+from pergola.jobs.monitoring import FLOWER_MONITOR, WINE_MONITOR, with_logged_time
 from pergola.operators.expectations import ValidationError
 from pergola.sources.literal import literal_table
 from pergola.sources.tables import read_table
@@ -163,6 +163,23 @@ class TestFlowers:
         assert sizes == [1, 9, 1]
 
 
+def test_repeating_an_approximate_backfill_keeps_the_same_keys(store, given):
+    wine_backfill.run(store, given("wine_assays"), exact=False)
+    before, fences = content(store), store.value(wine_backfill.FENCES)
+    wine_backfill.run(store, given("wine_assays").repartition(7), exact=False)
+    assert content(store) == before and store.value(wine_backfill.FENCES) == fences
+
+
+def test_appending_entries_again_adds_nothing_and_unreadable_ones_are_kept_apart(spark, store, odd_tables):
+    log = with_logged_time(read_table(spark, odd_tables, "wine_prediction_log"))
+    for _ in range(2):
+        WINE_MONITOR.append_entries(store, log)
+        assert content(store) == {
+            "wine_predictions": rows_of(log.where("logged_time IS NOT NULL").distinct()),
+            "unreadable_wine_predictions": rows_of(log.where("logged_time IS NULL").distinct()),
+        }
+
+
 def test_ingesting_again_loads_no_line_twice(spark, store, odd_tables):
     lines = read_table(spark, odd_tables, "wine_csv_lines")
     wine_ingest.run(store, lines)

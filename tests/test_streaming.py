@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from pergola.domain import wines
 from pergola.jobs import flower_features, flower_model, wine_backfill, wine_training
-from pergola.jobs.definitions import WINE_PREDICTOR
+from pergola.jobs.definitions import WINE_FEATURES, WINE_PREDICTOR
 from pergola.plans import streams_sql
 from pergola.plans.inputs_sql import HAS_FEATURES, all_finite
 from pergola.sources.tables import read_table
@@ -91,3 +91,10 @@ def test_a_later_run_handles_only_new_files_and_still_knows_old_ids(spark, store
     assert_same_table(table.read().toArrow(), run_sql(odd_tables, streams_sql.STREAM_TABLE_STATISTICS))
     assert len(list(Path(store.stream_checkpoint("wine_statistics")).glob("commits/[0-9]*"))) == 2
     assert spark.conf.getAll == settings_before
+
+
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_rows(spark, store, odd_tables):
+    feed = Feed.replaying(spark, odd_tables, "wine_feature_writes")
+    store.get_or_create_table(WINE_FEATURES).upsert(spark.read.parquet(feed.path), batch=("wine_writes", 7))
+    with pytest.raises(StreamingQueryException, match="ahead of the checkpoint"):
+        features.apply_wine_writes(store, feed)
