@@ -27,6 +27,11 @@ def doubles_sql(values: Iterable[float]) -> str:
     return f"array({', '.join(map(double_sql, values))})"
 
 
+def bigints(values: Iterable[int]) -> Column:
+    """A constant, non-empty array. It travels as one text, so thousands of values stay cheap to plan."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
 def is_finite_sql(name: str) -> str:
     """SQL that is true unless the column is null, NaN or infinite; it reaches Parquet scans."""
     column = quoted(name)

@@ -30,7 +30,7 @@ Learner = Forest | Boosting
 MAX_BROADCAST_PATTERNS = 5_000_000
 
 _GROVE_COLUMNS = (
-    "cell bigint, grove_no int, n_trees int, depth int, feature array<tinyint>, cut array<tinyint>,"
+    "cell int, grove_no int, n_trees int, depth int, feature array<tinyint>, cut array<tinyint>,"
     " left array<int>, target array<tinyint>, weight array<float>"
 )
 
@@ -50,19 +50,20 @@ class TreeEnsemble:
     @classmethod
     def fit(cls, training: TrainingSet, learner: Learner, limits: CellLimits = CellLimits()) -> TreeEnsemble:
         """Fit on the training rows. The result depends on the data and the seed alone."""
-        trunk, n_bins = Trunk.grow(training, learner.max_depth, limits), training.coding.n_bins
-        schema = StructType.fromDDL(_GROVE_COLUMNS)
+        trunk = Trunk.grow(training, learner.max_depth, limits)
+        schema, ends, n_bins = StructType.fromDDL(_GROVE_COLUMNS), trunk.ends, training.coding.n_bins
         arrow_schema = to_arrow_schema(schema)
 
         def finish(table: pa.Table) -> pa.Table:
             table = table.sort_by("pattern")
             cell, bins = table["cell"][0].as_py(), unpack_bins(table["pattern"].to_numpy(), n_bins)
-            groves = learner.groves(bins, class_matrix(table["train"]), learner.max_depth - level_of(cell), cell)
+            depth = learner.max_depth - level_of(ends[cell])
+            groves = learner.groves(bins, class_matrix(table["train"]), depth, cell)
             rows = [{"cell": cell, "grove_no": no, **grove._asdict()} for no, grove in enumerate(groves)]
             return pa.Table.from_pylist(rows, arrow_schema)
 
         patterns = patterns_by_cell(training, trunk, learner.max_depth).where("array_max(train) > 0")
-        groves = patterns.repartitionById(len(trunk.cells), "task").groupBy("task").applyInArrow(finish, schema)
+        groves = patterns.repartitionById(len(ends), "cell").groupBy("cell").applyInArrow(finish, schema)
         return cls(checkpoint(groves), trunk, training.coding, list(training.classes), training.label_type)
 
     def to_saved(self) -> tuple[DataFrame, dict[str, Any]]:
@@ -120,13 +121,13 @@ class Decisions:
 
 
 def patterns_by_cell(training: TrainingSet, trunk: Trunk, max_depth: int) -> DataFrame:
-    """The patterns with their ``cell`` and ``task``, the cell's index in ``trunk.cells``.
+    """The patterns with their ``cell``.
 
     A cell whose trunk has used up the depth may be of any size. Its trees are single leaves
     that need only its class counts, so Spark merges its patterns into one.
     """
     placed = training.patterns.withColumn("cell", trunk.cell(training.coding))
-    if spent := [cell for cell in trunk.cells if level_of(cell) == max_depth]:
+    if spent := [cell for cell, node in enumerate(trunk.ends) if level_of(node) == max_depth]:
         sums = [
             F.array(*(F.sum(F.col(side)[no]) for no in range(len(training.classes)))).alias(side)
             for side in ("train", "test")
@@ -136,8 +137,7 @@ def patterns_by_cell(training: TrainingSet, trunk: Trunk, max_depth: int) -> Dat
             F.min("pattern").alias("pattern"), *sums, F.sum("n_test").alias("n_test")
         )
         placed = placed.where(~is_spent).unionByName(merged)
-    cells = ", ".join(f"{cell}L" for cell in trunk.cells)
-    return placed.withColumn("task", F.expr(f"int(array_position(array({cells}), cell)) - 1"))
+    return placed
 
 
 def class_matrix(counts: pa.ChunkedArray) -> np.ndarray:

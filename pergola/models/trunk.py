@@ -37,15 +37,15 @@ class CellLimits:
     large: int = 50_000
     most: int = 1_000_000
 
-    def wants_split(self, cell: int, size: int, total: int, max_depth: int) -> bool:
+    def wants_split(self, node: int, size: int, total: int, max_depth: int) -> bool:
         if size > self.most:
-            return level_of(cell) < max_depth
-        return level_of(cell) < max_depth // 3 and size > min(max(total / self.parts, self.small), self.large)
+            return level_of(node) < max_depth
+        return level_of(node) < max_depth // 3 and size > min(max(total / self.parts, self.small), self.large)
 
 
-def level_of(cell: int) -> int:
-    """How many splits lie above a cell."""
-    return cell.bit_length() - 1
+def level_of(node: int) -> int:
+    """How many splits lie above a node."""
+    return node.bit_length() - 1
 
 
 @dataclass(frozen=True)
@@ -62,17 +62,15 @@ class Trunk:
         sizes: dict[int, int] = {}
         growing = [ROOT] if training.classes else []
         while growing:
-            histograms = _histograms(training, cls(splits).cell(training.coding), growing)
-            growing = []
-            for cell, histogram in histograms.items():
-                sizes[cell] = int(histogram[0, :, 0].sum())
-                wanted = limits.wants_split(cell, sizes[cell], sizes[ROOT], max_depth)
+            histograms, growing = cls(splits)._histograms(training, growing), []
+            for node, histogram in histograms.items():
+                sizes[node] = int(histogram[0, :, 0].sum())
+                wanted = limits.wants_split(node, sizes[node], sizes[ROOT], max_depth)
                 if wanted and (split := _best_split(histogram)):
-                    splits[cell] = split
-                    n_left = int(histogram[split[0], : split[1] + 1, 0].sum())
-                    for child, size in ((2 * cell, n_left), (2 * cell + 1, sizes[cell] - n_left)):
-                        if limits.wants_split(child, size, sizes[ROOT], max_depth):
-                            growing.append(child)
+                    splits[node] = feature, cut = split
+                    n_left = int(histogram[feature, : cut + 1, 0].sum())
+                    children = {2 * node: n_left, 2 * node + 1: sizes[node] - n_left}
+                    growing += [no for no, n in children.items() if limits.wants_split(no, n, sizes[ROOT], max_depth)]
         return cls(splits, sizes)
 
     def pruned(self, max_depth: int, limits: CellLimits) -> Trunk:
@@ -85,38 +83,39 @@ class Trunk:
         return Trunk(kept, self.sizes)
 
     @property
-    def cells(self) -> list[int]:
+    def ends(self) -> list[int]:
+        """The nodes that are not split. Each holds one cell."""
         children = {child for node in self.splits for child in (2 * node, 2 * node + 1)}
         return sorted({ROOT, *children} - set(self.splits))
 
     def cell(self, coding: PatternCoding) -> Column:
-        """The cell of the column ``pattern``."""
+        """The cell of the column ``pattern``, as an index into :attr:`ends`."""
+        cell_of_end = {node: cell for cell, node in enumerate(self.ends)}
 
         def below(node: int) -> str:
-            if node not in self.splits:
-                return f"{node}L"
+            if node in cell_of_end:
+                return str(cell_of_end[node])
             feature, cut = self.splits[node]
             return f"IF({coding.bin_sql(feature)} <= {cut}, {below(2 * node)}, {below(2 * node + 1)})"
 
         return F.expr(below(ROOT))
 
-
-def _histograms(training: TrainingSet, cell: Column, cells: list[int]) -> dict[int, np.ndarray]:
-    """Per cell, an array by feature and bin of the number of patterns and the class counts."""
-    coding, n_classes = training.coding, len(training.classes)
-    bins = ", ".join(map(coding.bin_sql, range(len(coding.features))))
-    sums = ", ".join(f"sum(train[{no}])" for no in range(n_classes))
-    tallies = (
-        training.patterns.withColumn("cell", cell)
-        .where(f"array_max(train) > 0 AND cell IN ({', '.join(map(str, cells))})")
-        .selectExpr("cell", "train", f"posexplode(array({bins})) AS (feature, bin)")
-        .groupBy("cell", "feature", "bin")
-        .agg(F.expr(f"array(count(*), {sums}) AS sums"))
-    )
-    histograms = {no: np.zeros((len(coding.features), max(coding.n_bins), n_classes + 1)) for no in cells}
-    for row in tallies.collect():
-        histograms[row.cell][row.feature, row.bin] = row.sums
-    return histograms
+    def _histograms(self, training: TrainingSet, nodes: list[int]) -> dict[int, np.ndarray]:
+        """For some of the ends, an array by feature and bin of the number of patterns and the class counts."""
+        coding, n_classes, ends = training.coding, len(training.classes), self.ends
+        bins = ", ".join(map(coding.bin_sql, range(len(coding.features))))
+        sums = ", ".join(f"sum(train[{no}])" for no in range(n_classes))
+        tallies = (
+            training.patterns.withColumn("cell", self.cell(coding))
+            .where((F.array_max("train") > 0) & F.col("cell").isin(list(map(ends.index, nodes))))
+            .selectExpr("cell", "train", f"posexplode(array({bins})) AS (feature, bin)")
+            .groupBy("cell", "feature", "bin")
+            .agg(F.expr(f"array(count(*), {sums}) AS sums"))
+        )
+        histograms = {node: np.zeros((len(coding.features), max(coding.n_bins), n_classes + 1)) for node in nodes}
+        for row in tallies.collect():
+            histograms[ends[row.cell]][row.feature, row.bin] = row.sums
+        return histograms
 
 
 def _best_split(histogram: np.ndarray) -> tuple[int, int] | None:

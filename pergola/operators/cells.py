@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pergola.functions.numeric import bigints
 from pergola.runtime import checkpoint
 from pergola.sources.literal import literal_table
 
@@ -34,34 +36,30 @@ def apply_by_cell(
 ) -> DataFrame:
     """Call ``function(some rows of a cell, that cell's model rows)`` until all rows are done.
 
-    Both sides have a column ``cell``, and the model bounds the number of cells. The distinct
+    Both sides have a column ``cell``, a small number from 0 that the model bounds. The distinct
     ``rows`` of a busy cell are shared out over several tasks, each with a copy of the cell.
     """
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
     rows = checkpoint(rows)
-    loads = sorted(rows.groupBy("cell").count().collect())
+    loads = dict(rows.groupBy("cell").count().collect())
     if not loads:
         return literal_table(spark, [], schema)
 
-    fair_share = sum(load for _, load in loads) / cores
-    task_rows = min(max(fair_share, MIN_TASK_ROWS), max_task_rows)
-    shares, n_tasks = [], 0
-    for cell, load in loads:
-        shares.append((cell, n_tasks, math.ceil(load / task_rows)))
-        n_tasks += shares[-1][-1]
-    tasks = F.broadcast(literal_table(spark, shares, "cell bigint, _first int, _count int"))
+    cores = spark.sparkContext.defaultParallelism
+    task_rows = min(max(sum(loads.values()) / cores, MIN_TASK_ROWS), max_task_rows)
+    shares = (math.ceil(loads.get(cell, 0) / task_rows) for cell in range(max(loads) + 1))
+    bounds = list(accumulate(shares, initial=0))
+    first, beyond = (F.get(bigints(bounds), F.col("cell").cast("int") + step) for step in (0, 1))
+    n_partitions = min(bounds[-1], _PARTITIONS_PER_CORE * cores)
+    arrow_schema = to_arrow_schema(schema)
 
     def by_task(side: DataFrame, task: Column) -> GroupedData:
-        assigned = side.join(tasks, "cell").select(*side.columns, task.alias("task"))
-        return assigned.repartitionById(min(n_tasks, _PARTITIONS_PER_CORE * cores), "task").groupBy("task")
-
-    arrow_schema = to_arrow_schema(schema)
+        return side.withColumn("task", task).repartitionById(n_partitions, "task").groupBy("task")
 
     def run_task(own: pa.Table, cell: pa.Table) -> pa.Table:
         # Timestamps arrive in the session's time zone, but Spark wants them back in UTC.
         return function(own.drop_columns("task"), cell).cast(arrow_schema)
 
-    one_task = F.col("_first") + F.pmod(F.xxhash64(*rows.columns), "_count").cast("int")
-    every_task = F.explode(F.expr("sequence(_first, _first + _count - 1)"))
-    return by_task(rows, one_task).cogroup(by_task(model, every_task)).applyInArrow(run_task, schema)
+    shared_out = by_task(rows, (first + F.pmod(F.xxhash64(*rows.columns), beyond - first)).cast("int"))
+    copied = by_task(model.where(beyond > first), F.explode(F.sequence(first, beyond - 1).cast("array<int>")))
+    return shared_out.cogroup(copied).applyInArrow(run_task, schema)

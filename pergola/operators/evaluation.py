@@ -65,7 +65,10 @@ def gated_confusion_matrix(counts: DataFrame, ready: Column, by: Sequence[str] =
 
 
 def confusion_history(counts: DataFrame, day: str) -> DataFrame:
-    """From daily :func:`confusion_counts`, the :func:`confusion_matrix` up to each day."""
+    """From daily :func:`confusion_counts`, the :func:`confusion_matrix` up to each day.
+
+    The windows run over the counts, which are never more rows than the result.
+    """
     to_date = Window.orderBy(day)
     predicted = F.collect_set("prediction").over(to_date)
     axes = counts.select(

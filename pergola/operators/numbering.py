@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pergola.functions.numeric import bigints
 from pergola.operators.joins import join_groups, lookup_summary
 from pergola.runtime import checkpoint
 
@@ -26,11 +27,11 @@ def number_rows(
     """Add the column ``name``: gap-free numbers from ``start``, in an order without ties."""
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     sliced = checkpoint(ordered.withColumn("_serial", F.monotonically_increasing_id()))
-    slice_no = f"int(shiftright(_serial, {_ROW_BITS}))"
-    sizes = dict(sliced.groupBy(F.expr(slice_no)).count().collect())
-    firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
-    first = f"array({', '.join(f'{number}L' for number in firsts)})[{slice_no}]"
-    return sliced.withColumn(name, F.expr(f"{first} + _serial % {1 << _ROW_BITS}")).drop("_serial")
+    slice_no = F.shiftright("_serial", _ROW_BITS).cast("int")
+    sizes = dict(sliced.groupBy(slice_no).count().collect())
+    firsts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=start)
+    number = F.get(bigints(firsts), slice_no) + F.col("_serial") % (1 << _ROW_BITS)
+    return sliced.withColumn(name, number).drop("_serial")
 
 
 def number_within_groups(

@@ -46,12 +46,15 @@ def write_tables(folder: Path, **rows_by_table: Iterable[Mapping[str, Any]]) ->
 
 
 def run_sql(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
-    """Run DuckDB SQL with the input tables, and any further ``tables``, as views."""
+    """Run DuckDB SQL over the input tables and any further ``tables``.
+
+    The tables are loaded, not viewed: Parquet statistics omit NaN, which misleads DuckDB's optimizer.
+    """
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in filter(sql.__contains__, SCHEMAS):
             path = Path(data_dir) / f"{name}.parquet"
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+            connection.execute(f"CREATE TABLE {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         for name, table in tables.items():
             connection.register(name, table)
         return connection.sql(sql).to_arrow_table()
@@ -109,10 +112,10 @@ def _close(ours: Any, theirs: Any) -> bool:
 
 
 class Results:
-    """Query results, computed ahead on a few threads: on small tables Spark mostly waits."""
+    """Query results, computed ahead on several threads: on small tables Spark mostly waits."""
 
     def __init__(self, spark: SparkSession, runs: Iterable[tuple[Query, str]]):
-        self._pool = ThreadPoolExecutor(4)
+        self._pool = ThreadPoolExecutor(os.cpu_count())
         self._running = {
             (query, data_dir): self._pool.submit(lambda q, d: q(spark, d).toArrow(), query, data_dir)
             for query, data_dir in dict.fromkeys(runs)

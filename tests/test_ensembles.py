@@ -61,9 +61,9 @@ def held_out_accuracy(model, rows):
 def test_ensembles_learn_the_rule_within_their_depth(training, rows, learner):
     model = TreeEnsemble.fit(training, learner, SMALL_CELLS)
     groves = model.groves.groupBy("cell").agg(F.sum("n_trees"), F.max("depth")).collect()
-    assert len(groves) == len(model.trunk.cells) > 1
+    assert len(groves) == len(model.trunk.ends) > 1
     assert {n_trees for _, n_trees, _ in groves} == {learner.size * (3 if learner is BOOSTING else 1)}
-    assert max(level_of(cell) + depth for cell, _, depth in groves) == learner.max_depth
+    assert max(level_of(model.trunk.ends[cell]) + depth for cell, _, depth in groves) == learner.max_depth
     assert held_out_accuracy(model, rows) > 0.88
 
 
@@ -100,7 +100,7 @@ def test_no_cell_holds_more_than_a_task_can(training):
 @learners
 def test_a_trunk_that_uses_up_the_depth_still_predicts(training, rows, learner):
     model = TreeEnsemble.fit(training, replace(learner, max_depth=3), CellLimits(most=10))
-    assert len(model.trunk.cells) == 8 and held_out_accuracy(model, rows) > 0.6
+    assert len(model.trunk.ends) == 8 and held_out_accuracy(model, rows) > 0.6
 
 
 def test_predictions_are_the_same_without_a_broadcast(forest, rows, many_partitions, monkeypatch):

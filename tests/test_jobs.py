@@ -23,7 +23,7 @@ from pergola.operators.expectations import ValidationError
 from pergola.sources.literal import literal_table
 from pergola.sources.tables import read_table
 from pergola.store import FeatureStore, KeyedTable
-from tests.support import Stop, copy_of, rows_of, stop
+from tests.support import NAN, Stop, copy_of, rows_of, stop
 
 NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
 STARTERS = [replace(model, learner=model.starter) for model in (WINE_PREDICTOR, WINE_LABELLER)]
@@ -35,7 +35,8 @@ def given(spark, small_tables):
 
 
 def content(store):
-    return {table.spec.name: rows_of(table.read().fillna(-1.0)) for table in store.tables()}
+    """All tables' rows. NaN becomes null, since it would not equal itself."""
+    return {table.spec.name: rows_of(table.read().replace(NAN, None)) for table in store.tables()}
 
 
 class TestWines:

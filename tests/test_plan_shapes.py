@@ -8,7 +8,7 @@ import pytest
 from pergola.jobs.definitions import WINE_FEATURES
 from pergola.operators import joins
 from pergola.operators.numbering import number_rows
-from pergola.plans import exploration, monitoring, preparation, storage
+from pergola.plans import exploration, monitoring, neighbours, preparation, storage
 from pergola.runtime import checkpoint, shared_folder
 from pergola.sources.tables import read_table
 from tests.support import rows_of
@@ -48,6 +48,11 @@ def test_first_rows_need_no_global_sort(spark, small_tables, plan_of, query):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+def test_the_neighbour_search_pairs_no_tables(spark, small_tables, plan_of):
+    plan = plan_of(neighbours.flower_nearest_neighbours(spark, small_tables))
+    assert "FlatMapCoGroupsInArrow" in plan and not re.search("NestedLoop|Cartesian", plan)
+
+
 def test_numbering_needs_no_window_or_further_shuffle(spark, plan_of):
     assert not re.search("Window|Exchange", plan_of(number_rows(spark.range(100), ["id"], "no")))
 
