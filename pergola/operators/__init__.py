@@ -1,5 +1,5 @@
 """DataFrame operators that know nothing of wines or flowers.
 
-No result depends on row order or partitioning, and no operator gathers a whole group in one
-task: a single key may hold a third of a table.
+Apart from sketched estimates, no result depends on row order or partitioning. No operator gathers
+a group of unknown size in one task: a single key may hold a third of a table.
 """

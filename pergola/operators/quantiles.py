@@ -22,18 +22,18 @@ from pergola.functions.numeric import double_sql, doubles_sql, finite, quoted, r
 from pergola.operators.columns import distinct_values, numbered_values
 from pergola.operators.joins import lookup_summary
 from pergola.operators.numbering import running_totals
+from pergola.operators.sketches import merged_sketches
 from pergola.runtime import checkpoint
 
 Quantiles = dict[str, tuple[float, ...]]
 
-SKETCH_ERROR = 0.0005
 MAX_COLLECTED_RUNS = 50_000
 SMALL_GROUP_ROWS = 5_000
 
-# A KLL sketch of this size misses a rank by under 0.04 % nearly always; brackets allow far more.
-_BRACKET_SKETCH_SIZE = 8192
-_BRACKET_MARGIN = 0.001
-_SKETCH_MERGERS = 256
+# A KLL sketch of this size misses a rank by under 0.00036 * n in 99 of 100 cases. SKETCH_ERROR
+# lies seven standard deviations out.
+SKETCH_ERROR = 0.001
+_SKETCH_SIZE = 8192
 
 # With this share of the rows in large groups, the small ones are not worth a scan of their own.
 _NEARLY_ALL = 0.8
@@ -49,10 +49,18 @@ def column_quantiles(
 def approximate_quantiles(
     rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> Quantiles:
-    """Values whose ranks are within ``SKETCH_ERROR * n`` of the wanted ones, in one pass."""
-    values = rows.select(*map(finite, columns))
-    estimates = values.approxQuantile(list(columns), list(map(float, probabilities)), SKETCH_ERROR)
-    return {name: tuple(found) for name, found in zip(columns, estimates) if found}
+    """Values whose ranks are within ``SKETCH_ERROR * n`` of the wanted ones, from one pass.
+
+    The sketch is randomised, so the values vary a little from run to run.
+    """
+    sketches = merged_sketches(
+        rows, {name: F.kll_sketch_agg_double(finite(name), _SKETCH_SIZE) for name in columns}, F.kll_merge_agg_double
+    )
+    ranks = F.expr(doubles_sql(probabilities))
+    estimates = [
+        F.when(F.kll_sketch_get_n_double(name) > 0, F.kll_sketch_get_quantile_double(name, ranks)) for name in columns
+    ]
+    return {name: tuple(values) for name, values in zip(columns, sketches.select(*estimates).first()) if values}
 
 
 def exact_quantiles(
@@ -66,7 +74,8 @@ def exact_quantiles(
     A sketch puts a narrow bracket around each quantile. The second pass counts the values in
     the brackets one by one and the stretches between them in bulk, which pins down the ranks.
     """
-    brackets = _brackets(rows, columns, probabilities)
+    edges = [min(max(p + side * SKETCH_ERROR, 0.0), 1.0) for p in sorted(probabilities) for side in (-1, 1)]
+    brackets = approximate_quantiles(rows, columns, edges)
     if not brackets:
         return {}
     names = list(brackets)
@@ -143,24 +152,6 @@ def _rank_across_tasks(
     return _interpolate(runs, group, probabilities)
 
 
-def _brackets(rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> Quantiles:
-    """Per column, a low and a high value around each quantile, ascending.
-
-    The tasks' sketches are merged in two steps, so that no single task receives them all.
-    """
-    edges = [min(max(p + side * _BRACKET_MARGIN, 0.0), 1.0) for p in sorted(probabilities) for side in (-1, 1)]
-    sketches = (
-        rows.groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
-        .agg(*(F.kll_sketch_agg_double(finite(name), _BRACKET_SKETCH_SIZE).alias(name) for name in columns))
-        .agg(*(F.kll_merge_agg_double(name).alias(name) for name in columns))
-    )
-    ranks = F.expr(doubles_sql(edges))
-    estimates = [
-        F.when(F.kll_sketch_get_n_double(name) > 0, F.kll_sketch_get_quantile_double(name, ranks)) for name in columns
-    ]
-    return {name: tuple(values) for name, values in zip(columns, sketches.select(*estimates).first()) if values}
-
-
 def _runs_around(rows: DataFrame, brackets: Quantiles) -> DataFrame:
     """Each column as runs ``(low, high, n)``: single values in the brackets, stretches outside."""
     edges = [f"{doubles_sql(of_all_columns)}[column_no]" for of_all_columns in zip(*brackets.values())]

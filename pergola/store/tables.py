@@ -56,8 +56,8 @@ class KeyedTable:
         self._folder = folder
         self._data = f"{versioned_path('tables', name, version)}/data"
         self._journal = self.journal(folder, name, version)
-        self._greatest: dict[str, tuple[set[str], int | None]] = {}
         stored = self._journal.latest()
+        self._greatest: dict[str, Record] = stored["greatest"]
         self.spec = TableSpec(
             name,
             version,
@@ -79,7 +79,7 @@ class KeyedTable:
         if not journal.exists():
             require_columns(spec.schema.names, spec.primary_key)
             definition = {**vars(spec), "schema": spec.schema.jsonValue()}
-            empty = {"settled": [], "changes": [], "rules": [], "policy": LENIENT, "streams": {}}
+            empty = {"settled": [], "changes": [], "rules": [], "policy": LENIENT, "streams": {}, "greatest": {}}
             journal.append({**definition, **empty}, after=0)
         table = cls(folder, spec.name, spec.version)
         if (table.spec.schema, table.spec.primary_key) != (spec.schema, tuple(spec.primary_key)):
@@ -146,15 +146,17 @@ class KeyedTable:
         return batch_id <= self._journal.latest()["streams"].get(stream, -1)
 
     def next_number(self, column: str) -> int:
-        """One more than the greatest value stored in an integer column; 0 if there is none.
+        """One more than the greatest value seen in an integer column; 0 if there is none.
 
-        Folders never change, so each is scanned once however often a stream asks.
+        Folders never change, so each is scanned once. The next write records what was found.
         """
-        scanned, greatest = self._greatest.get(column, (set(), None))
-        if unseen := [path for path in _folders(self._journal.latest()) if path not in scanned]:
-            found = self._folder.read_rows(unseen, self.spec.schema).agg(F.max(column)).first()[0]
-            greatest = max((value for value in (greatest, found) if value is not None), default=None)
-            self._greatest[column] = scanned.union(unseen), greatest
+        folders = _folders(self._journal.latest())
+        known = self._greatest.get(column, {"folders": [], "value": None})
+        greatest = known["value"]
+        if unseen := [path for path in folders if path not in known["folders"]]:
+            rows = self._folder.read_rows(unseen, self.spec.schema)
+            greatest = rows.agg(F.greatest(F.max(column), F.lit(greatest))).first()[0]
+            self._greatest[column] = {"folders": folders, "value": greatest}
         return 0 if greatest is None else greatest + 1
 
     @property
@@ -209,6 +211,7 @@ class KeyedTable:
         state[part].append(self._write(rows))
         if len(state[part]) > MAX_FOLDERS:
             state = self._tidied(state, part)
+        state["greatest"].update(self._greatest)
         self._journal.append(state, after=number)
 
     def _write(self, rows: DataFrame) -> str:

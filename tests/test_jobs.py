@@ -39,16 +39,17 @@ def content(store):
     return {table.spec.name: rows_of(table.read().replace(NAN, None)) for table in store.tables()}
 
 
-class TestWines:
-    @pytest.fixture(scope="class")
-    def stopped_cycle(self, spark, given, tmp_path_factory):
-        """A store whose cycle stopped when scoring was about to begin."""
-        store = FeatureStore(spark, str(tmp_path_factory.mktemp("wines")))
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
-            patch.setattr(wine_inference, "run", stop)
-            cycles.run_wine_cycle(store, given("wine_assays"), given("wine_arrivals"), NOON, STARTERS)
-        return store
+@pytest.fixture(scope="module")
+def stopped_cycle(spark, given, tmp_path_factory):
+    """A store whose wine cycle stopped when scoring was about to begin."""
+    store = FeatureStore(spark, str(tmp_path_factory.mktemp("wines")))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(wine_inference, "run", stop)
+        cycles.run_wine_cycle(store, given("wine_assays"), given("wine_arrivals"), NOON, STARTERS)
+    return store
 
+
+class TestWines:
     @pytest.fixture
     def store(self, stopped_cycle, tmp_path):
         return copy_of(stopped_cycle, tmp_path)

@@ -65,8 +65,17 @@ def test_long_columns_agree_with_sorting(awkward_table, awkward_columns, many_pa
     assert found == {name: by_sorting(values) for name, values in awkward_columns.items()}
 
 
+def test_estimates_stay_within_their_rank_error(awkward_table, awkward_columns):
+    found = quantiles.approximate_quantiles(awkward_table, list(awkward_columns), POINTS)
+    for name, values in awkward_columns.items():
+        ordered = np.sort(values[np.isfinite(values)])
+        ranks, slack = np.array(POINTS) * len(ordered), quantiles.SKETCH_ERROR * len(ordered) + 1
+        assert (np.searchsorted(ordered, found[name], "left") <= ranks + slack).all()
+        assert (np.searchsorted(ordered, found[name], "right") >= ranks - slack).all()
+
+
 def test_a_wrong_sketch_does_not_make_the_result_wrong(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "_brackets", lambda rows, columns, probabilities: {"v": (90.0, 95.0)})
+    monkeypatch.setattr(quantiles, "approximate_quantiles", lambda rows, columns, edges: {"v": (90.0, 95.0)})
     assert exact_quantiles(column_of(spark, range(100)), ["v"], (0.5,)) == {"v": (49.5,)}
 
 

@@ -58,6 +58,19 @@ def test_many_small_writes_are_merged_without_changing_the_table(table, readings
     assert rows_of(table.read()) == sorted(expected.values())
 
 
+def test_a_later_run_finds_the_next_number_without_scanning_old_folders(store, table, readings, monkeypatch):
+    table.append(readings((-7, 1, 1.0)))
+    table.append(readings((table.next_number("key"), 1, 1.0)))
+    scanned, read_rows = [], Folder.read_rows
+
+    def read_and_note(folder, paths, schema):
+        scanned.extend(paths)
+        return read_rows(folder, paths, schema)
+
+    monkeypatch.setattr(Folder, "read_rows", read_and_note)
+    assert store.table("readings").next_number("key") == -5 and len(scanned) == 1
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(table, readings):
     table.upsert(readings((1, 1, 1.0)))
     with pytest.raises(Exception, match="lacks a value in its key"):
