@@ -25,6 +25,7 @@ from pergola.jobs import (
 from pergola.jobs.definitions import FLOWER_MODEL, WINE_FEATURES, WINE_LABELLER, WINE_PREDICTOR
 from pergola.jobs.holdout import CLASSIFICATION_REPORT
 from pergola.operators.evaluation import confusion_table
+from pergola.operators.expectations import ValidationError
 from pergola.plans import (
     daily,
     exploration,
@@ -38,7 +39,7 @@ from pergola.plans import (
 )
 from pergola.session import build_session
 from pergola.sources.tables import SCHEMAS, read_as
-from pergola.store import FeatureStore
+from pergola.store import ConcurrentWriteError, FeatureStore, NotFoundError
 from pergola.streaming import features, scoring, summaries
 from pergola.streaming.feeds import Feed
 
@@ -61,10 +62,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pergola").setLevel(logging.INFO)
     spark = build_session(f"pergola {options.command}")
-    if options.command == "query":
-        _run_query(spark, options)
-    else:
-        options.run(FeatureStore(spark, options.store), options)
+    try:
+        if options.command == "query":
+            _run_query(spark, options)
+        else:
+            options.run(FeatureStore(spark, options.store), options)
+    except (ConcurrentWriteError, NotFoundError, ValidationError) as refusal:
+        raise SystemExit(f"pergola {options.command}: {refusal}") from None
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -57,6 +57,11 @@ def test_a_flower_store_from_csv_to_the_monitor(run, store, small_tables, tmp_pa
     assert "/snapshots/" in run("compact") and "flower_classifier" in run("inventory")
 
 
+def test_a_job_that_lacks_its_input_says_so(run):
+    with pytest.raises(SystemExit, match="pergola wine-train: There is no table 'wine_features', version 1"):
+        run("wine-train")
+
+
 def test_a_query_is_written_to_a_new_folder_only(spark, small_tables, tmp_path):
     arguments = ["query", "flower_expectations", "--data", small_tables, "--output", str(tmp_path / "result")]
     main(arguments)
