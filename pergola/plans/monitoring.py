@@ -54,14 +54,15 @@ def wine_monitor_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flower_monitor_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flower monitor's matrix as it stood on each day when three varieties had been predicted."""
-    entries = dated_outcomes(read_table(spark, data_dir, "flower_prediction_log"))
+    entries = dated_outcomes(read_table(spark, data_dir, "flower_prediction_log")).distinct()
     counts = checkpoint(evaluation.confusion_counts(entries, ["log_day"]))
     return evaluation.confusion_history(counts, "log_day").where(FLOWER_MONITOR.is_ready()).drop("n_predicted_classes")
 
 
 def daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wine predictions' accuracy on each day and up to each day."""
-    return evaluation.accuracy_over_time(dated_outcomes(read_table(spark, data_dir, "wine_prediction_log")), "log_day")
+    entries = dated_outcomes(read_table(spark, data_dir, "wine_prediction_log")).distinct()
+    return evaluation.accuracy_over_time(entries, "log_day")
 
 
 def predictions_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,12 +118,18 @@ class FeatureStore:
         return self._folder.location(versioned_path("streams", name, 1))
 
     def unused_folders(self) -> DataFrame:
-        """The ``location`` of replaced table data and of deleted snapshots.
+        """The ``location`` of replaced table data, earlier reports and deleted snapshots.
 
         The library never deletes what an earlier run wrote. This list is for the storage's own
         expiry rules, and should be taken while no job is writing.
         """
         replaced = [(path,) for table in self.tables() for path in table.unused_folders()]
+        for name in self._folder.children("reports"):
+            for version in stored_versions(self._folder, "reports", name):
+                journal = self._journal("reports", name, version)
+                data = f"{versioned_path('reports', name, version)}/data"
+                current = [journal.latest()["path"]] if journal.exists() else []
+                replaced += [(path,) for path in self._folder.others(data, current)]
         paths = literal_table(self.spark, replaced, "path string").union(self.snapshots.released_folders())
         return paths.select(F.concat(F.lit(f"{self.root}/"), "path").alias("location"))
 

@@ -44,6 +44,10 @@ class Folder:
         listing = self._files.listStatus(self._path(path)) if self.exists(path) else []
         return sorted(status.getPath().getName() for status in listing)
 
+    def others(self, parent: str, known: Sequence[str]) -> list[str]:
+        """The paths directly below ``parent``, except the ``known`` ones."""
+        return [path for child in self.children(parent) if (path := f"{parent}/{child}") not in known]
+
     def size(self, path: str) -> int:
         return self._files.getContentSummary(self._path(path)).getLength()
 

@@ -136,9 +136,7 @@ class KeyedTable:
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table's current state does not name, whichever run wrote them."""
-        used = _folders(self._journal.latest())
-        paths = (f"{self._data}/{child}" for child in self._folder.children(self._data))
-        return [path for path in paths if path not in used]
+        return self._folder.others(self._data, known=_folders(self._journal.latest()))
 
     def has_applied(self, batch: StreamBatch) -> bool:
         """Whether this micro-batch is already part of the table."""

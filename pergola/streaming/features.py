@@ -16,7 +16,7 @@ from pergola.runtime import checkpoint
 from pergola.sources.tables import SCHEMAS, STRING
 from pergola.store import FeatureStore, KeyedTable, TableSpec
 from pergola.store.tables import StreamBatch
-from pergola.streaming.feeds import Feed, run_stream
+from pergola.streaming.feeds import Feed, first_deliveries, run_stream
 
 QUARANTINED_FLOWERS = TableSpec(
     name="quarantined_flowers",
@@ -31,7 +31,7 @@ def add_wine_arrivals(store: FeatureStore, feed: Feed) -> KeyedTable:
     """Bin complete new wines with the saved cut points and store each once under a fresh key."""
     table = store.get_or_create_table(WINE_FEATURES)
     arrivals = feed.read(store.spark).withColumnRenamed("arrival_id", "origin_id")
-    new = encode_complete(arrivals, load_cut_points(store), keep=["origin_id"]).dropDuplicates(["origin_id"])
+    new = first_deliveries(encode_complete(arrivals, load_cut_points(store), keep=["origin_id"]), "origin_id")
 
     def write(rows: DataFrame, batch: StreamBatch) -> None:
         keyed = number_rows(checkpoint(rows), ["origin_id"], wines.KEY, start=table.next_number(wines.KEY))

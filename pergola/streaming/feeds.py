@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -63,6 +65,20 @@ class Feed:
         return reader.parquet(self.path)
 
 
+def first_deliveries(stream: DataFrame, identifier: str) -> DataFrame:
+    """The rows of a stream whose integer id has not come before.
+
+    A stream's ``dropDuplicates`` shuffles every copy of an id to one task. Dropping the copies
+    within each Arrow batch first keeps a row that was redelivered millions of times off that task.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[identifier], return_index=True)[1])
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([identifier])
+
+
 def run_stream(
     store: FeatureStore,
     name: str,

@@ -15,7 +15,7 @@ from pergola.operators.evaluation import OUTCOME, confusion_counts
 from pergola.operators.statistics import moments
 from pergola.sources.tables import BIGINT, DOUBLE, STRING, schema_of
 from pergola.store import FeatureStore, KeyedTable, TableSpec
-from pergola.streaming.feeds import Feed, run_stream
+from pergola.streaming.feeds import Feed, first_deliveries, run_stream
 
 DAILY_CONFUSION = TableSpec(
     name="wine_daily_confusion",
@@ -39,7 +39,7 @@ ARRIVAL_STATISTICS = TableSpec(
 def count_confusion(store: FeatureStore, feed: Feed) -> KeyedTable:
     """Count each wine log entry once, on the day that it names, however late it comes."""
     table = store.get_or_create_table(DAILY_CONFUSION)
-    counts = confusion_counts(dated_outcomes(feed.read(store.spark)), ["log_day"])
+    counts = confusion_counts(first_deliveries(dated_outcomes(feed.read(store.spark)), "entry_id"), ["log_day"])
     run_stream(store, "wine_confusion", feed, counts, table, partial(table.upsert, distinct_keys=True), "update")
     return table
 
@@ -47,6 +47,7 @@ def count_confusion(store: FeatureStore, feed: Feed) -> KeyedTable:
 def track_statistics(store: FeatureStore, feed: Feed) -> KeyedTable:
     """Keep each measure's statistics over all wine arrivals, counting each arrival once."""
     table = store.get_or_create_table(ARRIVAL_STATISTICS)
-    summary = moments(feed.read(store.spark).dropDuplicates(["arrival_id"]), wines.MEASURES)
+    arrivals = feed.read(store.spark).select("arrival_id", *wines.MEASURES)
+    summary = moments(first_deliveries(arrivals, "arrival_id"), wines.MEASURES)
     run_stream(store, "wine_statistics", feed, summary, table, partial(table.upsert, distinct_keys=True), "update")
     return table

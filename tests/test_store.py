@@ -153,6 +153,14 @@ def test_a_copied_store_is_complete(store, table, readings, tmp_path):
     assert copy.value("cuts") == {"v": [6.3999999999999995, 5e-324]}
 
 
+def test_a_report_shows_its_last_content_and_earlier_ones_are_unused(store, readings):
+    for key in (1, 2):
+        store.publish("summary", readings((key, 1, 1.0)))
+    ((unused,),) = rows_of(store.unused_folders())
+    assert rows_of(store.report("summary"), "key") == [(2,)]
+    assert rows_of(store.spark.read.parquet(unused), "key") == [(1,)]
+
+
 class TestSnapshots:
     @pytest.fixture
     def view(self, store, table, readings):
