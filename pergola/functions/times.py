@@ -9,13 +9,10 @@ from pergola.functions.numeric import quoted
 
 # Log times are written as MM/dd/yyyy, HH:mm:ss. Month first, so the text does not sort by time.
 _LOG_TIME_SHAPE = r"\A\d\d/\d\d/(?!0000)\d{4}, \d\d:\d\d:[0-5]\d\z"
-_MICROS_PER_DAY = 86_400_000_000
 
 
 def _utc_day_sql(name: str) -> str:
-    micros = f"unix_micros({quoted(name)})"
-    midnight = f"{micros} - pmod({micros}, {_MICROS_PER_DAY})"
-    return f"date_from_unix_date(int(({midnight}) div {_MICROS_PER_DAY}))"
+    return f"date_from_unix_date(int(floor(unix_seconds({quoted(name)}) / 86400)))"
 
 
 def utc_day(name: str) -> Column:
@@ -26,9 +23,8 @@ def utc_day(name: str) -> Column:
 def parse_log_time(name: str) -> Column:
     """The UTC time that a log text names; null if it has another form or is impossible."""
     text = quoted(name)
-    year_to_second = ((7, 4), (1, 2), (4, 2), (13, 2), (16, 2), (19, 2))
-    fields = ", ".join(f"try_cast(substr({text}, {at}, {size}) AS int)" for at, size in year_to_second)
-    return F.when(F.col(name).rlike(_LOG_TIME_SHAPE), F.expr(f"try_make_timestamp({fields}, 'UTC')"))
+    iso = f"concat(substr({text}, 7, 4), '-', left({text}, 2), '-', substr({text}, 4, 2), substr({text}, 12), 'Z')"
+    return F.when(F.col(name).rlike(_LOG_TIME_SHAPE), F.expr(f"try_cast({iso} AS timestamp_ltz)"))
 
 
 def format_log_time(name: str) -> Column:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from pergola.functions.numeric import all_finite, finite, quoted
+from pergola.functions.numeric import all_finite, doubles_sql, quoted
 
 
 def require_columns(available: Sequence[str], wanted: Iterable[str]) -> None:
@@ -43,20 +43,28 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def finite_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per finite value of ``columns``: the ``by`` columns, ``measure`` and ``value``."""
-    values = rows.select(*by, *map(finite, columns)).unpivot(list(by), list(columns), "measure", "value")
-    return values.where("value IS NOT NULL")
+    """One row per finite ``value``, with the ``by`` columns and ``column_no``, its index in ``columns``.
+
+    Numbers group faster than names; :func:`measure_name` turns them back once rows are few.
+    """
+    values = F.array(*columns).cast("array<double>")
+    return rows.select(*by, F.posexplode(values).alias("column_no", "value")).where(all_finite(["value"]))
+
+
+def measure_name(columns: Sequence[str]) -> Column:
+    """``measure``: the name that a ``column_no`` stands for."""
+    return F.get(F.lit(list(columns)).cast("array<string>"), "column_no").alias("measure")
 
 
-def numbered_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per finite ``value``, with ``column_no``, the index of its column in ``columns``."""
-    values = f"CAST(array({', '.join(map(quoted, columns))}) AS array<double>)"
-    return rows.selectExpr(f"posexplode({values}) AS (column_no, value)").where(all_finite(["value"]))
+def per_column(constants: Iterable[float]) -> Column:
+    """Of one constant per column, that of the row's ``column_no``."""
+    return F.expr(f"get(CAST({doubles_sql(constants)} AS array<double>), column_no)")
 
 
 def distinct_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The distinct rows of :func:`finite_values`, each with its number of copies as ``weight``."""
-    return finite_values(rows, columns, by).groupBy(*by, "measure", "value").agg(F.count("*").alias("weight"))
+    """Per group and ``measure``, each finite ``value`` with its number of copies as ``weight``."""
+    counts = finite_values(rows, columns, by).groupBy(*by, "column_no", "value").agg(F.count("*").alias("weight"))
+    return counts.select(*by, measure_name(columns), "value", "weight")
 
 
 def value_pairs(rows: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:

@@ -9,15 +9,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from itertools import combinations
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pergola.functions.numeric import double_sql, if_finite_sql, quoted
 from pergola.operators.cleaning import Fence
-from pergola.operators.columns import distinct_values, finite_values, value_pairs
+from pergola.operators.columns import distinct_values, finite_values, measure_name, per_column, value_pairs
 from pergola.operators.joins import lookup_summary
-from pergola.operators.quantiles import exact_quantiles
+from pergola.operators.quantiles import Quantiles, exact_quantiles
 from pergola.operators.statistics import QUARTILES, moments
 from pergola.runtime import concurrently, spread
 from pergola.sources.literal import literal_table
@@ -32,22 +33,23 @@ _MOST_BINS = 2**62
 
 def box_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers and outlier counts per measure. Here a value on a fence is inside."""
-    boxes = []
-    for name, (q1, median, q3) in exact_quantiles(rows, columns, QUARTILES).items():
-        fence = Fence(name, q1, q3)
-        boxes.append((name, q1, median, q3, fence.lower, fence.upper))
-    schema = "measure string, q1 double, median double, q3 double, lower double, upper double"
-    inside = F.expr("IF(value >= lower AND value <= upper, value, NULL)")
+    quartiles = exact_quantiles(rows, columns, QUARTILES)
+    fences = [Fence(name, q1, q3) for name, (q1, _, q3) in quartiles.items()]
+    value = F.col("value")
+    below = value < per_column(fence.lower for fence in fences)
+    above = value > per_column(fence.upper for fence in fences)
+    inside = F.when(~below & ~above, value)
     return (
-        finite_values(rows, columns)
-        .join(F.broadcast(literal_table(rows.sparkSession, boxes, schema)), "measure")
-        .groupBy("measure", "q1", "median", "q3")
+        finite_values(rows, list(quartiles))
+        .groupBy("column_no")
         .agg(
             F.min(inside).alias("whisker_low"),
             F.max(inside).alias("whisker_high"),
-            F.expr("count_if(value < lower) AS n_below"),
-            F.expr("count_if(value > upper) AS n_above"),
+            F.count_if(below).alias("n_below"),
+            F.count_if(above).alias("n_above"),
         )
+        .select(measure_name(list(quartiles)), *_quartile_markers(quartiles), "*")
+        .drop("column_no")
     )
 
 
@@ -61,25 +63,23 @@ def automatic_bin_count(n: int, extent: float, iqr: float) -> int:
 
 def histograms(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The non-empty equal-width bins of each measure, with its quartiles as markers."""
-    spark = rows.sparkSession
     quartiles, extents = concurrently(
-        spark, lambda: exact_quantiles(rows, columns, QUARTILES), lambda: _extents(rows, columns)
-    )
-    axes = []
-    for name, (q1, median, q3) in quartiles.items():
-        n, low, high = extents[name]
-        n_bins = automatic_bin_count(n, high - low, q3 - q1)
-        axes.append((name, n_bins, low, (high - low) / n_bins, q1, median, q3))
-    axis = literal_table(
-        spark, axes, "measure string, n_bins bigint, low double, width double, q1 double, median double, q3 double"
+        rows.sparkSession, lambda: exact_quantiles(rows, columns, QUARTILES), lambda: _extents(rows, columns)
     )
+    names = list(quartiles)
+    n_bins = per_column(
+        automatic_bin_count(extents[name].n, extents[name].high - extents[name].low, q3 - q1)
+        for name, (q1, _, q3) in quartiles.items()
+    ).cast("bigint")
+    low = per_column(extents[name].low for name in names)
+    width = (per_column(extents[name].high for name in names) - low) / n_bins
     return (
-        finite_values(rows, columns)
-        .join(F.broadcast(axis), "measure")
-        .groupBy("measure", F.expr(f"{_bin_sql('value', 'low', 'width', 'n_bins')} AS bin"))
+        finite_values(rows, names)
+        .withColumns({"low": low, "width": width, "n_bins": n_bins})
+        .groupBy("column_no", F.expr(_bin_sql("value", "low", "width", "n_bins")).alias("bin"))
         .agg(F.count("*").alias("n"))
-        .join(F.broadcast(axis), "measure")
-        .selectExpr("measure", "bin", "n_bins", "low + (bin - 1) * width AS lower_edge", "n", "q1", "median", "q3")
+        .withColumns({"n_bins": n_bins, "lower_edge": low + (F.col("bin") - 1) * width})
+        .select(measure_name(names), "bin", "n_bins", "lower_edge", "n", *_quartile_markers(quartiles))
     )
 
 
@@ -138,9 +138,20 @@ def density_curves(rows: DataFrame, columns: Sequence[str], label: str, n_points
     )
 
 
-def _extents(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[int, float, float]]:
+class _Extent(NamedTuple):
+    n: int
+    low: float
+    high: float
+
+
+def _extents(rows: DataFrame, columns: Sequence[str]) -> dict[str, _Extent]:
     summary = moments(rows, columns).select("measure", "n", "min_value", "max_value")
-    return {name: (n, low, high) for name, n, low, high in summary.collect()}
+    return {name: _Extent(*extent) for name, *extent in summary.collect()}
+
+
+def _quartile_markers(quartiles: Quantiles) -> list[Column]:
+    names = ("q1", "median", "q3")
+    return [per_column(own[no] for own in quartiles.values()).alias(name) for no, name in enumerate(names)]
 
 
 def _bin_sql(value: str, low: str, width: str, n_bins: str) -> str:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pergola.functions.numeric import double_sql, doubles_sql, finite, quoted, ratio
-from pergola.operators.columns import distinct_values, numbered_values
+from pergola.operators.columns import distinct_values, finite_values, per_column
 from pergola.operators.joins import lookup_summary
 from pergola.operators.numbering import running_totals
 from pergola.operators.sketches import merged_sketches
@@ -154,14 +154,12 @@ def _rank_across_tasks(
 
 def _runs_around(rows: DataFrame, brackets: Quantiles) -> DataFrame:
     """Each column as runs ``(low, high, n)``: single values in the brackets, stretches outside."""
-    edges = [f"{doubles_sql(of_all_columns)}[column_no]" for of_all_columns in zip(*brackets.values())]
-    cases = " ".join(
-        f"WHEN value < {low} THEN {no} WHEN value <= {high} THEN 0"
-        for no, (low, high) in enumerate(batched(edges, 2), start=1)
-    )
+    value, stretch = F.col("value"), F.when(F.lit(False), 0)
+    for no, (lows, highs) in enumerate(batched(zip(*brackets.values()), 2), start=1):
+        stretch = stretch.when(value < per_column(lows), no).when(value <= per_column(highs), 0)
     return (
-        numbered_values(rows, list(brackets))
-        .withColumn("stretch", F.expr(f"CASE {cases} ELSE -1 END"))
+        finite_values(rows, list(brackets))
+        .withColumn("stretch", stretch.otherwise(-1))
         .groupBy("column_no", "stretch", F.expr("IF(stretch = 0, value, 0)"))
         .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n"))
         .select("column_no", "low", "high", "n")

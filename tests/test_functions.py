@@ -55,4 +55,5 @@ def test_log_times_are_utc_in_every_session_zone(spark, zone):
 
 def test_impossible_or_differently_written_times_are_unreadable(spark):
     texts = ["02/29/2025, 00:00:00", "13/01/2025, 00:00:00", "01/01/0000, 00:00:00", "01/01/2025 00:00:00", "", None]
+    texts += ["01/00/2025, 00:00:00", "04/31/2025, 00:00:00", "01/01/2025, 24:00:00", "01/01/2025, 00:60:00"]
     assert column_of(spark, texts, "string").select(parse_log_time("v")).dropna().isEmpty()
