@@ -58,6 +58,7 @@ _STREAMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. A refusal by the store or by a rule ends it with a message."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pergola").setLevel(logging.INFO)

@@ -67,6 +67,7 @@ class TreeEnsemble:
         return cls(checkpoint(groves), trunk, training.coding, list(training.classes), training.label_type)
 
     def to_saved(self) -> tuple[DataFrame, dict[str, Any]]:
+        """The table and the JSON settings that the registry stores."""
         return self.groves, {
             "trunk": [[node, *split] for node, split in self.trunk.splits.items()],
             "features": list(self.coding.features),
@@ -77,6 +78,7 @@ class TreeEnsemble:
 
     @classmethod
     def from_saved(cls, table: DataFrame, settings: dict[str, Any]) -> TreeEnsemble:
+        """The inverse of :meth:`to_saved`."""
         trunk = Trunk({node: (feature, cut) for node, feature, cut in settings["trunk"]})
         coding = PatternCoding(settings["features"], settings["cuts"])
         return cls(table, trunk, coding, settings["classes"], settings["label_type"])

@@ -61,6 +61,7 @@ class Forest:
     seed: int
 
     def groves(self, bins: np.ndarray, counts: np.ndarray, depth: int, cell: int) -> Iterator[Grove]:
+        """The cell's trees, ``depth`` levels deep at most, a few per grove."""
         grower, (label, pattern) = _Grower(bins), np.nonzero(counts)
         n_rows = counts[label, pattern]
         for numbers in batched(range(self.size), max(_BATCH_PAIRS // len(label), 1)):
@@ -89,6 +90,7 @@ class Boosting:
     min_child_weight: float = 1.0
 
     def groves(self, bins: np.ndarray, counts: np.ndarray, depth: int, cell: int) -> Iterator[Grove]:
+        """The cell's trees, ``depth`` levels deep at most, a stage per grove. The first holds the prior too."""
         grower, rng = _Grower(bins), np.random.default_rng([self.seed, cell])
         tree, pattern = np.indices(counts.shape).reshape(2, -1)
         n_rows, prior = counts.sum(0), np.log(counts.sum(1) + 0.5)

@@ -27,7 +27,7 @@ CELL_POINTS = 100_000
 
 # The cells' borders are chosen on a sample of the points. It decides balance, never results.
 _SAMPLE_PER_CELL = 32
-_MAX_SAMPLE = 8_000_000
+_MAX_SAMPLE = 4_000_000
 _QUERIES_AT_ONCE = 10_000
 
 
@@ -70,10 +70,12 @@ class NeighbourModel:
         return cls(checkpoint(points), features, k, cell_points)
 
     def to_saved(self) -> tuple[DataFrame, dict[str, Any]]:
+        """The table and the JSON settings that the registry stores."""
         return self.points, {"features": list(self.features), "k": self.k, "cell_points": self.cell_points}
 
     @classmethod
     def from_saved(cls, table: DataFrame, settings: dict[str, Any]) -> NeighbourModel:
+        """The inverse of :meth:`to_saved`."""
         return cls(table, **settings)
 
     def predict(self, rows: DataFrame) -> DataFrame:

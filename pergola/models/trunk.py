@@ -38,6 +38,7 @@ class CellLimits:
     most: int = 1_000_000
 
     def wants_split(self, node: int, size: int, total: int, max_depth: int) -> bool:
+        """Whether a node with ``size`` of the ``total`` patterns belongs to the trunk."""
         if size > self.most:
             return level_of(node) < max_depth
         return level_of(node) < max_depth // 3 and size > min(max(total / self.parts, self.small), self.large)

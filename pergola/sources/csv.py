@@ -152,4 +152,5 @@ def read_csv(
     Malformed lines become rows of nulls, which the cleaning steps then count as incomplete.
     """
     rows = parse_lines(read_lines(spark, path), header_names, schema)
-    return rows.select(F.col("line_id").alias("row_id"), *header_names.values())
+    # Without the checkpoint, each condition of a later filter would be pushed down and parse the line again.
+    return checkpoint(rows.select(F.col("line_id").alias("row_id"), *header_names.values()))

@@ -45,6 +45,7 @@ class FeatureStore:
         return SnapshotCatalog(self._folder)
 
     def get_or_create_table(self, spec: TableSpec) -> KeyedTable:
+        """Open a table, creating it empty if it is absent."""
         return KeyedTable.get_or_create(self._folder, spec)
 
     def table(self, name: str, version: int = 1) -> KeyedTable:
@@ -52,6 +53,7 @@ class FeatureStore:
         return KeyedTable(self._folder, name, version)
 
     def tables(self) -> list[KeyedTable]:
+        """All tables, by name and version."""
         return [
             self.table(name, version)
             for name in self._folder.children("tables")
@@ -94,6 +96,7 @@ class FeatureStore:
         return self._journal("values", name, version).exists()
 
     def value(self, name: str, version: int = 1) -> Any:
+        """What :meth:`save_value` last kept under this name."""
         return self._journal("values", name, version).latest()["value"]
 
     def publish(self, name: str, rows: DataFrame, version: int = 1) -> None:
@@ -102,6 +105,7 @@ class FeatureStore:
         self._journal("reports", name, version).append({"path": path, "schema": rows.schema.jsonValue()})
 
     def report(self, name: str, version: int = 1) -> DataFrame:
+        """What :meth:`publish` last wrote under this name."""
         published = self._journal("reports", name, version).latest()
         return self._folder.read_rows([published["path"]], StructType.fromJson(published["schema"]))
 

@@ -52,6 +52,7 @@ class ModelRegistry:
         return self._journal(name, version).exists()
 
     def versions(self, name: str) -> list[int]:
+        """The registered versions of a name, ascending."""
         return [version for version in stored_versions(self._folder, "models", name) if self.has(name, version)]
 
     def register(

@@ -65,6 +65,7 @@ class SnapshotCatalog:
         self._deleted = KeyedTable.get_or_create(folder, DELETED)
 
     def entries(self) -> DataFrame:
+        """The catalog: one row per snapshot."""
         return self._catalog.read()
 
     def adopt(self, entries: DataFrame) -> None:
@@ -92,6 +93,7 @@ class SnapshotCatalog:
         return [Snapshot(first_id + i, rows) for i, (rows, _) in enumerate(frozen)]
 
     def open(self, snapshot_id: int) -> Snapshot:
+        """A listed snapshot's rows; ``NotFoundError`` if it has none here."""
         entry = self.entries().where(F.col("snapshot_id") == snapshot_id).select("path").first()
         if entry is None or entry.path is None:
             raise NotFoundError(f"There are no rows of snapshot {snapshot_id} in {self._folder.root}.")
@@ -130,8 +132,8 @@ class SnapshotCatalog:
             self._folder.remove_own(_DATA, keep=[entry.path for entry in listed])
 
     def released_folders(self) -> DataFrame:
-        """The ``path`` of every deleted snapshot that had rows in this store."""
-        return self._deleted.read().select("path").dropna()
+        """The ``path`` of every snapshot that had rows in this store and has left the catalog."""
+        return self._deleted.read().dropna().join(self.entries(), "snapshot_id", "left_anti").select("path")
 
 
 def is_of_views(views: Sequence[tuple[str, int]]) -> Column:

@@ -1,7 +1,8 @@
 """Keyed, versioned tables with upserts on plain Parquet.
 
 An upsert writes only its own rows, however large the table is. A read merges those changes into
-the settled rows, and shuffles only the keys that changed.
+the settled rows. While they are few, it shuffles only the keys that changed; beyond that it
+shuffles the table once, until :meth:`KeyedTable.compact` has folded them in.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pergola.store.files import Folder, Journal, Record, versioned_path
 STRICT, LENIENT = "strict", "lenient"
 
 MAX_FOLDERS = 16
+MAX_BROADCAST_KEYS = 2_000_000
 
 # A stream's name and the number of its micro-batch.
 StreamBatch = tuple[str, int]
@@ -189,8 +191,10 @@ class KeyedTable:
             return settled
         key = list(self.spec.primary_key)
         changed = self._folder.read_rows(state["changes"], self.spec.schema).select(*key)
-        merged = self._merge(settled.join(changed, key, "left_semi"), state["changes"])
-        return merged.unionByName(settled.join(changed, key, "left_anti"))
+        if changed.count() > MAX_BROADCAST_KEYS:
+            return self._merge(settled, state["changes"])
+        touched, untouched = (settled.join(F.broadcast(changed), key, how) for how in ("left_semi", "left_anti"))
+        return self._merge(touched, state["changes"]).unionByName(untouched)
 
     def _merge(self, earlier: DataFrame, later_paths: Sequence[str]) -> DataFrame:
         writes = [earlier, *(self._folder.read_rows([path], self.spec.schema) for path in later_paths)]

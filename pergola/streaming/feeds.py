@@ -59,6 +59,7 @@ class Feed:
         return cls(path, rows.schema, per_batch, state_partitions=max(2 * per_batch, 4))
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The files as a streaming DataFrame."""
         reader = spark.readStream.schema(self.schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)

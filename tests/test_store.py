@@ -10,7 +10,7 @@ from pergola.sources.literal import literal_table
 from pergola.sources.tables import BIGINT, DOUBLE, schema_of
 from pergola.store import ConcurrentWriteError, FeatureStore, NotFoundError, TableSpec, ViewSpec, tables
 from pergola.store.files import Folder, Journal
-from tests.support import copy_of, rows_of
+from tests.support import Stop, copy_of, rows_of, stop
 
 COLUMNS = schema_of({"key": BIGINT, "time": BIGINT, "v": DOUBLE})
 READINGS = TableSpec("readings", 1, COLUMNS, primary_key=("key",), order_by=("time",), description="Test")
@@ -27,7 +27,9 @@ def readings(spark):
     return lambda *rows: literal_table(spark, rows, READINGS.schema).coalesce(1)
 
 
-def test_the_latest_write_stands_even_if_it_came_first(table, readings):
+@pytest.mark.parametrize("max_broadcast_keys", [100, 0], ids=["few changes", "many changes"])
+def test_the_latest_write_stands_even_if_it_came_first(table, readings, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", max_broadcast_keys)
     table.upsert(readings((1, 1, 1.0), (2, 5, 2.0), (3, 1, 3.0), (3, 2, 3.5)))
     changes = readings((1, 2, None), (2, 4, 9.0), (3, 2, 0.5), (4, 1, 4.0))
     for _ in range(2):
@@ -204,6 +206,13 @@ class TestSnapshots:
         assert later_run.snapshots.entries().isEmpty()
         assert (str(folder),) in rows_of(later_run.unused_folders())
 
+    def test_a_stopped_deletion_releases_nothing(self, store, view, monkeypatch):
+        store.snapshots.write(view)
+        monkeypatch.setattr(tables.KeyedTable, "replace", stop)
+        with pytest.raises(Stop):
+            store.snapshots.delete_views([("readings", 1)])
+        assert store.snapshots.released_folders().isEmpty() and store.snapshots.open(1).rows.count() == 50
+
     def test_a_path_in_the_catalog_is_never_deleted(self, spark, store, view):
         store.snapshots.adopt(spark.range(1).select(F.col("id").alias("snapshot_id"), F.lit("tables").alias("path")))
         store.snapshots.delete_where(F.lit(True))
