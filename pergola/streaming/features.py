@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from pergola.domain import flowers, wines
 from pergola.jobs import flower_features
-from pergola.jobs.definitions import ARRIVAL, WINE_FEATURES
+from pergola.jobs.definitions import ARRIVAL, MODEL, WINE_FEATURES
 from pergola.jobs.wine_backfill import encode_complete, load_cut_points
 from pergola.operators.expectations import RangeRule
 from pergola.operators.numbering import number_rows
@@ -33,8 +33,13 @@ def add_wine_arrivals(store: FeatureStore, feed: Feed) -> KeyedTable:
     arrivals = feed.read(store.spark).withColumnRenamed("arrival_id", "origin_id")
     new = first_deliveries(encode_complete(arrivals, load_cut_points(store), keep=["origin_id"]), "origin_id")
 
+    # The stream's state knows only its own wines, not those that the daily job has stored.
+    by_daily_job = (F.col("origin") == ARRIVAL) & (F.col("label_source") == MODEL)
+    stored = checkpoint(table.read().where(by_daily_job).select("origin_id"))
+
     def write(rows: DataFrame, batch: StreamBatch) -> None:
-        keyed = number_rows(checkpoint(rows), ["origin_id"], wines.KEY, start=table.next_number(wines.KEY))
+        unseen = checkpoint(rows).join(stored, "origin_id", "left_anti")
+        keyed = number_rows(unseen, ["origin_id"], wines.KEY, start=table.next_number(wines.KEY))
         table.append(keyed.withColumns({"origin": F.lit(ARRIVAL), "written_at": F.current_timestamp()}), batch)
 
     run_stream(store, "wine_arrivals", feed, new, table, write)

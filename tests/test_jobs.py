@@ -23,6 +23,8 @@ from pergola.operators.expectations import ValidationError
 from pergola.sources.literal import literal_table
 from pergola.sources.tables import read_table
 from pergola.store import FeatureStore, KeyedTable
+from pergola.streaming.features import add_wine_arrivals
+from pergola.streaming.feeds import Feed
 from tests.support import NAN, Stop, copy_of, rows_of, stop
 
 NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
@@ -84,6 +86,10 @@ class TestWines:
         set_aside = store.table("incomplete_wine_arrivals").read().select("arrival_id")
         assert rows_of(added.union(set_aside)) == rows_of(more.select("arrival_id").distinct())
 
+    def test_the_stream_skips_what_the_daily_job_has_stored(self, spark, store, small_tables):
+        before = rows_of(store.table("wine_features").read())
+        assert rows_of(add_wine_arrivals(store, Feed.replaying(spark, small_tables, "wine_arrivals")).read()) == before
+
     def test_a_seed_adds_its_random_wines_once(self, store):
         before = store.table("wine_features").read().count()
         for seed in (1, 1, 2):
