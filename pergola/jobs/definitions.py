@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql.types import DataType
 
 from pergola.domain import flowers, wines
+from pergola.models.boosting import Boosting
 from pergola.models.ensembles import Learner
-from pergola.models.groves import Boosting, Forest
+from pergola.models.forest import Forest
 from pergola.operators.expectations import rules_from_ranges
 from pergola.sources.tables import (
     BIGINT,
@@ -98,16 +99,17 @@ WINE_FEATURES_VIEW = ViewSpec.over(
     description="Input of the wine models",
 )
 
-# The flower table's key is its measures, so the view names rows by their id in the source.
+# The flower table's key is its measures, so the view names rows by their source and their id there.
 FLOWERS_VIEW = ViewSpec(
     name=FLOWERS.name,
     version=1,
     table_name=FLOWERS.name,
     table_version=FLOWERS.version,
-    key=("origin_id",),
+    key=ORIGIN,
     features=flowers.MEASURES,
     labels=(flowers.LABEL,),
     description="Input of the flower model",
+    split_by=("origin_id",),
 )
 
 

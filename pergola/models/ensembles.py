@@ -1,11 +1,8 @@
-"""Fitting and applying forests and boosted trees on Spark.
-
-Spark reduces the rows to patterns (:mod:`patterns`), grows the trunk from aggregates
-(:mod:`trunk`) and shuffles each cell to a task, which finishes its trees (:mod:`groves`).
-"""
+"""Fitted forests and boosted models: a table of trees, and how rows are sent through it."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
@@ -13,144 +10,120 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pergola.models.groves import Boosting, Forest, Grove
-from pergola.models.patterns import PatternCoding, TrainingSet, unpack_bins
-from pergola.models.trunk import CellLimits, Trunk, level_of
+from pergola.models.boosting import Boosting
+from pergola.models.forest import Forest
+from pergola.models.training import Classes, TrainingSet, feature_vector
 from pergola.operators.cells import apply_by_cell
 from pergola.operators.cleaning import is_complete
-from pergola.operators.joins import lookup
+from pergola.operators.joins import MAX_BROADCAST_BYTES, lookup
 from pergola.runtime import checkpoint
+from pergola.sources.literal import literal_table
 
 Learner = Forest | Boosting
 
-# Predictions per pattern are broadcast only if the coding allows no more patterns than this.
-MAX_BROADCAST_PATTERNS = 5_000_000
-
-_GROVE_COLUMNS = (
-    "cell int, grove_no int, n_trees int, depth int, feature array<tinyint>, cut array<tinyint>,"
-    " left array<int>, target array<tinyint>, weight array<float>"
+# A tree belongs to the training set `cell`, to all sizes from `stage` on and to the listed `depths`. Values up
+# to a node's threshold go left; a leaf has the feature -1. Each node scores the classes from `first_class` on.
+_TREE_COLUMNS = (
+    "cell int, stage int, depths array<int>, first_class int, feature array<int>, threshold array<double>,"
+    " left array<int>, right array<int>, scores array<float>"
 )
 
 
+def grow_trees(learner: Learner, trainings: Sequence[TrainingSet], depths: Sequence[int]) -> DataFrame:
+    """The table of trees for several training sets and depths. An empty training set gets none."""
+    schema = StructType.fromDDL(_TREE_COLUMNS)
+    cells = [cell for cell, training in enumerate(trainings) if len(training.values[0])]
+    if not cells:
+        return literal_table(trainings[0].counts.sparkSession, [], schema)
+    trees = learner.grow([trainings[cell] for cell in cells], depths)
+    trees = trees.withColumn("cell", F.get(F.lit(cells), F.col("cell").cast("int")))
+    return checkpoint(trees.select(*(F.col(field.name).cast(field.dataType) for field in schema)))
+
+
+def staged_scores(trees: pa.Table, vectors: pa.ChunkedArray, depth: int, n_classes: int) -> Iterator[np.ndarray]:
+    """The scores of the vectors by class after each stage, by the trees of a depth, cut off there."""
+    matrix = vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+    totals, done = np.zeros((len(matrix), n_classes)), 1
+    for tree in trees.sort_by("stage").to_struct_array():
+        if depth not in tree["depths"].as_py():
+            continue
+        if tree["stage"].as_py() > done:
+            yield totals
+            done += 1
+        feature, threshold, left, right, scores = (
+            tree[name].values.to_numpy() for name in ("feature", "threshold", "left", "right", "scores")
+        )
+        at, moving = np.zeros(len(matrix), np.int32), np.arange(len(matrix))
+        for _ in range(depth):
+            if not len(moving := moving[feature[at[moving]] >= 0]):
+                break
+            here = at[moving]
+            at[moving] = np.where(matrix[moving, feature[here]] <= threshold[here], left[here], right[here])
+        first, scores = tree["first_class"].as_py(), scores.reshape(len(feature), -1)
+        totals[:, first : first + scores.shape[1]] += scores[at]
+    yield totals
+
+
 @dataclass
 class TreeEnsemble:
-    """A fitted forest or boosted model: a trunk, and a table of the ``groves`` in its cells."""
+    """A fitted forest or boosted model."""
 
     kind: ClassVar[str] = "trees"
 
-    groves: DataFrame
-    trunk: Trunk
-    coding: PatternCoding
-    classes: list[Any]
-    label_type: str
+    trees: DataFrame
+    features: Sequence[str]
+    classes: Classes
+    max_depth: int
 
     @classmethod
-    def fit(cls, training: TrainingSet, learner: Learner, limits: CellLimits = CellLimits()) -> TreeEnsemble:
-        """Fit on the training rows. The result depends on the data and the seed alone."""
-        trunk = Trunk.grow(training, learner.max_depth, limits)
-        schema, ends, n_bins = StructType.fromDDL(_GROVE_COLUMNS), trunk.ends, training.coding.n_bins
-        arrow_schema = to_arrow_schema(schema)
-
-        def finish(table: pa.Table) -> pa.Table:
-            table = table.sort_by("pattern")
-            cell, bins = table["cell"][0].as_py(), unpack_bins(table["pattern"].to_numpy(), n_bins)
-            depth = learner.max_depth - level_of(ends[cell])
-            groves = learner.groves(bins, class_matrix(table["train"]), depth, cell)
-            rows = [{"cell": cell, "grove_no": no, **grove._asdict()} for no, grove in enumerate(groves)]
-            return pa.Table.from_pylist(rows, arrow_schema)
-
-        patterns = patterns_by_cell(training, trunk, learner.max_depth).where("array_max(train) > 0")
-        groves = patterns.repartitionById(len(ends), "cell").groupBy("cell").applyInArrow(finish, schema)
-        return cls(checkpoint(groves), trunk, training.coding, list(training.classes), training.label_type)
+    def fit(cls, training: TrainingSet, learner: Learner) -> TreeEnsemble:
+        """Fit on the training rows. The result depends on the data and the learner's settings alone."""
+        trees = grow_trees(learner, [training], [learner.max_depth])
+        return cls(trees, training.features, training.classes, learner.max_depth)
 
     def to_saved(self) -> tuple[DataFrame, dict[str, Any]]:
         """The table and the JSON settings that the registry stores."""
-        return self.groves, {
-            "trunk": [[node, *split] for node, split in self.trunk.splits.items()],
-            "features": list(self.coding.features),
-            "cuts": self.coding.cuts,
-            "classes": self.classes,
-            "label_type": self.label_type,
-        }
+        return self.trees, {"features": list(self.features), "classes": vars(self.classes), "max_depth": self.max_depth}
 
     @classmethod
     def from_saved(cls, table: DataFrame, settings: dict[str, Any]) -> TreeEnsemble:
         """The inverse of :meth:`to_saved`."""
-        trunk = Trunk({node: (feature, cut) for node, feature, cut in settings["trunk"]})
-        coding = PatternCoding(settings["features"], settings["cuts"])
-        return cls(table, trunk, coding, settings["classes"], settings["label_type"])
+        return cls(table, settings["features"], Classes(**settings["classes"]), settings["max_depth"])
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the predicted class; null if a feature is missing or nothing was trained on."""
         return self.decide(rows).attach(rows, name)
 
     def decide(self, rows: DataFrame) -> Decisions:
-        """Send each distinct pattern of ``rows`` through the trees, once."""
-        n_bins, n_classes = self.coding.n_bins, len(self.classes)
+        """Send each distinct feature vector of ``rows`` through the trees, once."""
+        depth, n_classes = self.max_depth, len(self.classes.labels)
 
-        def classify(own: pa.Table, groves: pa.Table) -> pa.Table:
-            bins = unpack_bins(own["pattern"].to_numpy(), n_bins)
-            scores = sum(grove.votes(grove.descend(bins), n_classes) for grove in _read_groves(groves))
-            return pa.table({"_pattern": own["pattern"], "_class_no": scores.argmax(0).astype(np.int32)})
+        def classify(own: pa.Table, trees: pa.Table) -> pa.Table:
+            *_, scores = staged_scores(trees, own["vector"], depth, n_classes)
+            return pa.table({"_vector": own["vector"], "_class_no": scores.argmax(axis=1)})
 
-        decidable = rows.where(is_complete(rows, self.coding.features) & F.lit(n_classes > 0))
-        patterns = decidable.select(self.coding.pattern().alias("pattern")).distinct()
-        placed = patterns.withColumn("cell", self.trunk.cell(self.coding))
-        schema = StructType.fromDDL("_pattern bigint, _class_no int")
-        return Decisions(self, checkpoint(apply_by_cell(placed, self.groves, classify, schema)))
+        decidable = rows.where(is_complete(rows, self.features) & F.lit(n_classes > 0))
+        vectors = decidable.select(feature_vector(self.features)).distinct().withColumn("cell", F.lit(0))
+        schema = StructType.fromDDL("_vector array<double>, _class_no int")
+        by_vector = checkpoint(apply_by_cell(vectors, self.trees, classify, schema))
+        return Decisions(self, by_vector, by_vector.count() * 8 * (len(self.features) + 6))
 
 
 @dataclass(frozen=True)
 class Decisions:
-    """A model's class for each pattern of some rows."""
+    """A model's class for each feature vector of some rows, and the size of that table."""
 
     model: TreeEnsemble
-    by_pattern: DataFrame
+    by_vector: DataFrame
+    n_bytes: int
 
     def attach(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Let each of those rows look up its class."""
-        coding = self.model.coding
-        keyed = rows.withColumn("_pattern", F.when(is_complete(rows, coding.features), coding.pattern()))
-        if coding.n_patterns <= MAX_BROADCAST_PATTERNS:
-            joined = keyed.join(F.broadcast(self.by_pattern), "_pattern", "left")
+        keyed = rows.withColumn("_vector", feature_vector(self.model.features))
+        if self.n_bytes <= MAX_BROADCAST_BYTES:
+            joined = keyed.join(F.broadcast(self.by_vector), "_vector", "left")
         else:
-            joined = lookup(keyed, self.by_pattern, on=["_pattern"], spread_by=rows.columns)
-        predicted = F.get(F.lit(self.model.classes), "_class_no").cast(self.model.label_type)
-        return joined.withColumn(name, predicted).drop("_pattern", "_class_no")
-
-
-def patterns_by_cell(training: TrainingSet, trunk: Trunk, max_depth: int) -> DataFrame:
-    """The patterns with their ``cell``.
-
-    A cell whose trunk has used up the depth may be of any size. Its trees are single leaves
-    that need only its class counts, so Spark merges its patterns into one.
-    """
-    placed = training.patterns.withColumn("cell", trunk.cell(training.coding))
-    if spent := [cell for cell, node in enumerate(trunk.ends) if level_of(node) == max_depth]:
-        sums = [
-            F.array(*(F.sum(F.col(side)[no]) for no in range(len(training.classes)))).alias(side)
-            for side in ("train", "test")
-        ]
-        is_spent = F.col("cell").isin(spent)
-        merged = placed.where(is_spent).groupBy("cell").agg(
-            F.min("pattern").alias("pattern"), *sums, F.sum("n_test").alias("n_test")
-        )
-        placed = placed.where(~is_spent).unionByName(merged)
-    return placed
-
-
-def class_matrix(counts: pa.ChunkedArray) -> np.ndarray:
-    """A column of class count arrays as a matrix with a row per class."""
-    flat = counts.combine_chunks().flatten().to_numpy()
-    return np.ascontiguousarray(flat.reshape(len(counts), -1).T, dtype=float)
-
-
-def _read_groves(table: pa.Table) -> list[Grove]:
-    columns = table.sort_by("grove_no").select(Grove._fields).columns
-    return [
-        Grove(n_trees.as_py(), depth.as_py(), *(nodes.values.to_numpy() for nodes in arrays))
-        for n_trees, depth, *arrays in zip(*columns)
-    ]
+            joined = lookup(keyed, self.by_vector, on=["_vector"], spread_by=rows.columns)
+        return joined.withColumn(name, self.model.classes.label_of("_class_no")).drop("_vector", "_class_no")

@@ -15,6 +15,7 @@ from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +37,7 @@ class NeighbourModel:
     """Known ``points`` (``id``, ``label``, ``point``), of which the ``k`` nearest vote.
 
     Neighbours rank by squared Euclidean distance rounded to nine decimals, then by smaller id.
+    An id may be a struct.
     """
 
     kind: ClassVar[str] = "neighbours"
@@ -198,7 +200,8 @@ def _cells_within(tree: SpaceTree, reach: Column) -> Column:
 
 def _search_cell(queries: pa.Table, cell: pa.Table, k: int, slack: float) -> pa.Table:
     """``queries`` with their ``neighbours`` among the points of one cell."""
-    cell = cell.sort_by([("id", "ascending"), ("label", "ascending")])
+    order = cell.select(["id", "label"]).flatten()
+    cell = cell.take(pc.sort_indices(order, [(place, "ascending") for place in range(order.num_columns)]))
     points, asked = _matrix(cell["point"]), _matrix(queries["point"])
     answers = []
     with np.errstate(over="ignore", invalid="ignore"):

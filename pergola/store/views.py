@@ -15,7 +15,10 @@ from pergola.store.tables import KeyedTable, TableSpec
 
 @dataclass(frozen=True)
 class ViewSpec:
-    """What a view is. ``key`` names the rows and decides their split; it is never a feature."""
+    """What a view is. ``key`` names each row and is never a feature.
+
+    The key also decides a row's split, unless ``split_by`` names only some of its columns for that.
+    """
 
     name: str
     version: int
@@ -25,6 +28,7 @@ class ViewSpec:
     features: Sequence[str]
     labels: Sequence[str] = ()
     description: str = ""
+    split_by: Sequence[str] = ()
 
     @classmethod
     def over(
@@ -67,7 +71,7 @@ class FeatureView:
 
     def split(self, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
         """All rows, each with its ``split``."""
-        return assign_split(self.read(), self.spec.key, test_share, seed)
+        return assign_split(self.read(), self.spec.split_by or self.spec.key, test_share, seed)
 
     def train_test_split(self, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> SplitParts:
         """Features and labels of both sides of :meth:`split`, as four tables aligned by key."""

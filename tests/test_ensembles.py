@@ -6,13 +6,16 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from pergola.models import ensembles
+from pergola.domain import wines
+from pergola.jobs.definitions import WINE_LABELLER
+from pergola.models import boosting, ensembles
+from pergola.models.boosting import Boosting
 from pergola.models.ensembles import TreeEnsemble
-from pergola.models.groves import Boosting, Forest
+from pergola.models.forest import GROVE_TREES, Forest, labelled_vectors
 from pergola.models.neighbours import NeighbourModel
-from pergola.models.patterns import TrainingSet, tally
-from pergola.models.trunk import CellLimits, Trunk, level_of
+from pergola.models.training import TrainingSet, tally
 from pergola.models.tuning import learning_curves
+from pergola.plans.inputs import trainable_wines
 from pergola.sources.literal import literal_table
 from pergola.store import NotFoundError
 from tests.support import NAN, rows_of
@@ -20,7 +23,6 @@ from tests.support import NAN, rows_of
 FEATURES = ["a", "b", "c", "d", "smooth"]
 SCHEMA = "id int, held boolean, a int, b int, c int, d int, smooth double, label string"
 FOREST, BOOSTING = Forest(size=30, max_depth=8, seed=1), Boosting(size=20, max_depth=6, seed=1)
-SMALL_CELLS = CellLimits(small=50)
 
 learners = pytest.mark.parametrize("learner", [FOREST, BOOSTING], ids=["forest", "boosting"])
 
@@ -36,7 +38,7 @@ def rows(spark):
 
 
 def training_set(rows):
-    return TrainingSet.from_tally(tally(rows, FEATURES, "label", "held"), FEATURES, "label", F.col("held"))
+    return TrainingSet.from_rows(rows.where("NOT held"), FEATURES, "label")
 
 
 @pytest.fixture(scope="module")
@@ -46,24 +48,27 @@ def training(rows):
 
 @pytest.fixture(scope="module")
 def forest(training):
-    return TreeEnsemble.fit(training, FOREST, SMALL_CELLS)
+    return TreeEnsemble.fit(training, FOREST)
 
 
 def predictions(model, rows):
     return rows_of(model.predict(rows), "id", "prediction")
 
 
+def depth_of(tree, node=0):
+    return 0 if tree.feature[node] < 0 else 1 + max(depth_of(tree, side[node]) for side in (tree.left, tree.right))
+
+
 def held_out_accuracy(model, rows):
     return model.predict(rows.where("held")).agg(F.expr("avg(int(prediction = label))")).first()[0]
 
 
 @learners
 def test_ensembles_learn_the_rule_within_their_depth(training, rows, learner):
-    model = TreeEnsemble.fit(training, learner, SMALL_CELLS)
-    groves = model.groves.groupBy("cell").agg(F.sum("n_trees"), F.max("depth")).collect()
-    assert len(groves) == len(model.trunk.ends) > 1
-    assert {n_trees for _, n_trees, _ in groves} == {learner.size * (3 if learner is BOOSTING else 1)}
-    assert max(level_of(model.trunk.ends[cell]) + depth for cell, _, depth in groves) == learner.max_depth
+    model = TreeEnsemble.fit(training, learner)
+    trees = model.trees.collect()
+    assert len(trees) == learner.size * (3 if learner is BOOSTING else 1)
+    assert max(map(depth_of, trees)) == learner.max_depth
     assert held_out_accuracy(model, rows) > 0.88
 
 
@@ -77,35 +82,63 @@ def test_the_forest_is_as_accurate_as_that_of_mllib(forest, rows):
 
 def test_the_model_depends_neither_on_partitioning_nor_on_test_labels(forest, rows, many_partitions):
     relabelled = rows.withColumn("label", F.expr("IF(held, 'other', label)")).repartition(7)
-    again = TreeEnsemble.fit(training_set(relabelled), FOREST, SMALL_CELLS)
+    again = TreeEnsemble.fit(training_set(relabelled), FOREST)
     assert predictions(again, rows) == predictions(forest, rows)
 
 
 @learners
 def test_shared_fits_give_the_figures_of_separate_ones(training, rows, learner):
-    curves = learning_curves(training, learner, sizes=[3, 17], depths=[2, 7, 40, 50], limits=SMALL_CELLS)
+    counts = tally(rows, FEATURES, "label", "held")
+    curves = learning_curves(counts, FEATURES, "label", [F.col("held")], learner, sizes=[3, 17], depths=[2, 7, 40, 50])
     accuracy = {(row.size, row.max_depth): row.test_accuracy for row in curves.collect()}
     assert len(accuracy) == 8
     for size, depth in ((17, 2), (3, 7), (17, 40)):
-        alone = TreeEnsemble.fit(training, replace(learner, size=size, max_depth=depth), SMALL_CELLS)
+        alone = TreeEnsemble.fit(training, replace(learner, size=size, max_depth=depth))
         assert accuracy[size, depth] == pytest.approx(held_out_accuracy(alone, rows), abs=1e-12)
 
 
-def test_no_cell_holds_more_than_a_task_can(training):
-    trunk = Trunk.grow(training, max_depth=8, limits=CellLimits(most=400))
-    own = training.patterns.where("array_max(train) > 0")
-    assert own.groupBy(trunk.cell(training.coding)).count().agg(F.max("count")).first()[0] <= 400
+def test_a_stored_tree_predicts_as_the_mllib_tree_did(training, rows):
+    grove = replace(FOREST, size=1)
+    theirs = grove.classifier(training, grove.max_depth, first_tree=0).fit(labelled_vectors(training)).trees[0]
+    scored = theirs.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows))
+    expected = [(number, "xyz"[int(class_no)]) for number, class_no in rows_of(scored, "id", "prediction")]
+    assert predictions(TreeEnsemble.fit(training, grove), rows) == expected
+
+
+def test_the_trees_of_the_wine_forest_start_with_different_splits(spark, medium_tables):
+    training = TrainingSet.from_rows(trainable_wines(spark, medium_tables), wines.FEATURES, wines.LABEL)
+    trees = TreeEnsemble.fit(training, replace(WINE_LABELLER.learner, size=GROVE_TREES)).trees
+    assert trees.selectExpr("feature[0]").distinct().count() >= 4
+
+
+@learners
+def test_a_rare_value_that_alone_decides_the_label_is_learnt(spark, learner):
+    noise = [f"id div {4**place} % 4 AS n{place}" for place in range(6)]
+    table = spark.range(8192).selectExpr("IF(id % 271 = 0, 2, 1 + 2 * (id % 3 % 2)) AS code", *noise)
+    features, table = table.columns, table.withColumn("label", F.expr("code = 2"))
+    assert table.where("label").count() < table.distinct().count() / 200
+    model = TreeEnsemble.fit(TrainingSet.from_rows(table, features, "label"), replace(learner, max_depth=13))
+    assert model.predict(table).where("prediction <> label").isEmpty()
 
 
 @learners
-def test_a_trunk_that_uses_up_the_depth_still_predicts(training, rows, learner):
-    model = TreeEnsemble.fit(training, replace(learner, max_depth=3), CellLimits(most=10))
-    assert len(model.trunk.ends) == 8 and held_out_accuracy(model, rows) > 0.6
+def test_many_features_and_classes_are_accepted(spark, learner):
+    table = spark.range(1010).selectExpr("id % 101 AS label", *(f"id % 101 * {no + 1} % 101 AS f{no}" for no in range(63)))
+    model = TreeEnsemble.fit(TrainingSet.from_rows(table, table.columns[1:], "label"), replace(learner, size=5, max_depth=30))
+    assert model.predict(table).agg(F.expr("avg(int(prediction = label))")).first()[0] > 0.5
+
+
+def test_the_bound_on_training_rows_keeps_the_proportions(rows):
+    def class_sizes(max_rows):
+        counts = TrainingSet.from_rows(rows, FEATURES, "label", max_rows).counts
+        return np.array(rows_of(counts.groupBy("class_no").sum("n")))[:, 1]
+
+    assert class_sizes(6000).sum() == 6000 and class_sizes(2000) == pytest.approx(class_sizes(6000) / 3, rel=0.1)
 
 
 def test_predictions_are_the_same_without_a_broadcast(forest, rows, many_partitions, monkeypatch):
     expected = predictions(forest, rows)
-    monkeypatch.setattr(ensembles, "MAX_BROADCAST_PATTERNS", 0)
+    monkeypatch.setattr(ensembles, "MAX_BROADCAST_BYTES", 0)
     assert predictions(forest, rows) == expected
 
 
@@ -122,27 +155,20 @@ def test_one_training_row_is_enough_and_none_predicts_null(rows, learner):
         assert rows_of(model.predict(rows).select("prediction").distinct()) == [(expected,)]
 
 
-def test_a_boosted_stump_takes_the_best_split_and_a_newton_step():
-    bins = np.array([[0, 1, 0, 1], [0, 0, 1, 1]], np.int8)
-    counts = np.array([[10.0, 10, 0, 0], [0, 0, 10, 10]])
-    (grove,) = Boosting(size=1, max_depth=1, seed=0).groves(bins, counts, depth=1, cell=1)
+def test_a_boosted_stump_takes_the_best_split_and_a_newton_step(spark):
+    table = spark.range(40).selectExpr("id % 2 AS noise", "id div 20 AS signal", "id div 20 AS label")
+    training = TrainingSet.from_rows(table, ["noise", "signal"], "label")
+    tree = TreeEnsemble.fit(training, Boosting(size=1, max_depth=1, seed=0)).trees.where("first_class = 0").first()
     step = 0.1 * (20 * 0.5) / (20 * 0.25 + 1)
-    assert list(grove.feature[:2]) == [1, 1]
-    assert grove.votes(grove.descend(bins), 2)[0] == pytest.approx(np.log(20.5) + np.array([step, step, -step, -step]))
-
-
-def test_counting_rows_together_does_not_change_boosting():
-    rng = np.random.default_rng(0)
-    bins, label = rng.integers(0, 3, (3, 500)).astype(np.int8), rng.integers(0, 3, 500)
-    patterns, pattern_of_row = np.unique(bins, axis=1, return_inverse=True)
-    counts = np.zeros((3, patterns.shape[1]))
-    np.add.at(counts, (label, pattern_of_row.ravel()), 1)
+    assert (tree.feature, tree.threshold[0]) == ([1, -1, -1], 0)
+    assert tree.scores[1:] == pytest.approx(np.log(20.5) + np.array([step, -step]))
 
-    def scores(train_bins, train_counts):
-        groves = BOOSTING.groves(train_bins, train_counts, depth=2, cell=1)
-        return sum(grove.votes(grove.descend(bins), 3) for grove in groves)
 
-    assert scores(patterns, counts) == pytest.approx(scores(bins, np.eye(3)[label].T), abs=1e-5)
+def test_boosted_trees_are_the_same_from_one_block_and_from_many(training, monkeypatch):
+    learner = replace(BOOSTING, size=4)
+    expected = rows_of(TreeEnsemble.fit(training, learner).trees)
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 600)
+    assert rows_of(TreeEnsemble.fit(training, learner).trees) == expected
 
 
 def test_registered_models_come_back_as_they_were(store, forest, rows):
