@@ -10,6 +10,13 @@ from pergola.functions.numeric import quoted
 # Log times are written as MM/dd/yyyy, HH:mm:ss. Month first, so the text does not sort by time.
 _LOG_TIME_SHAPE = r"\A\d\d/\d\d/(?!0000)\d{4}, \d\d:\d\d:[0-5]\d\z"
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def timestamp_at(micros: int | None) -> Column:
+    """A constant timestamp. Unlike a function of a column, a comparison with it reaches the Parquet scan."""
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
 
 def _utc_day_sql(name: str) -> str:
     return f"date_from_unix_date(int(floor(unix_seconds({quoted(name)}) / 86400)))"

@@ -35,31 +35,36 @@ def train(store: FeatureStore) -> DataFrame:
 
 
 def fit(known: DataFrame) -> NeighbourModel:
-    """The classifier over flowers in the layout of the stored table."""
-    return NeighbourModel.fit(known, flowers.MEASURES, flowers.LABEL, "origin_id", FLOWER_NEIGHBOURS)
+    """The classifier over flowers in the layout of the stored table.
+
+    Of equally near flowers those of the history come first, then those with a smaller id.
+    """
+    flower = F.struct((F.col("origin") != HISTORY).alias("is_added"), "origin_id", "origin")
+    named = known.withColumn("flower", flower)
+    return NeighbourModel.fit(named, flowers.MEASURES, flowers.LABEL, "flower", FLOWER_NEIGHBOURS)
 
 
-def load_or_build(store: FeatureStore, version: int = 1) -> RegisteredModel:
-    """The registered model; if there is none, one is built from all stored flowers first."""
-    if not store.models.has(FLOWER_MODEL, version):
+def load_or_build(store: FeatureStore, version: int | None = None) -> RegisteredModel:
+    """A registered version, by default the highest. A store without any builds one from all its flowers first."""
+    if not store.models.versions(FLOWER_MODEL):
         _register(store, fit(store.get_or_create_view(FLOWERS_VIEW).read()), Evaluation(None, {}), version)
     return store.models.load(FLOWER_MODEL, version)
 
 
 def score_arrivals(
-    store: FeatureStore, arrivals: DataFrame, version: int = 1, run_time: datetime | None = None
+    store: FeatureStore, arrivals: DataFrame, version: int | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Classify the complete arrivals, log those not logged before, and refresh the monitor."""
     return _score(store, as_stored(arrivals, ARRIVAL, "arrival_id").distinct(), version, run_time)
 
 
-def score_stored(store: FeatureStore, version: int = 1, run_time: datetime | None = None) -> DataFrame:
+def score_stored(store: FeatureStore, version: int | None = None, run_time: datetime | None = None) -> DataFrame:
     """Like :func:`score_arrivals`, for the flowers added to the table since the backfill."""
-    stored = store.get_or_create_view(FLOWERS_VIEW).read(also=["origin"])
+    stored = store.get_or_create_view(FLOWERS_VIEW).read()
     return _score(store, stored.where(F.col("origin") != HISTORY), version, run_time)
 
 
-def _score(store: FeatureStore, rows: DataFrame, version: int, run_time: datetime | None) -> DataFrame:
+def _score(store: FeatureStore, rows: DataFrame, version: int | None, run_time: datetime | None) -> DataFrame:
     registered = load_or_build(store, version)
     scored = registered.model.predict(rows).drop(*flowers.MEASURES).withColumnRenamed(flowers.LABEL, "true_label")
     return FLOWER_MONITOR.record(store, scored, registered.model_id, run_time)

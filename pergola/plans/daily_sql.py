@@ -1,18 +1,9 @@
 """The results of :mod:`pergola.plans.daily` that SQL can state, in DuckDB's dialect."""
 
-from pergola.domain import flowers
-from pergola.plans.inputs_sql import FLOWER_FAILS, FLOWER_MEASURES, all_finite
+from pergola.plans.inputs_sql import GROWN_FLOWERS
 from pergola.plans.neighbours_sql import CLASSIFIED_ARRIVALS
 
-FLOWER_DAILY_FEATURES = f"""
-SELECT * FROM (
-    SELECT {FLOWER_MEASURES}, variety, 'history' AS origin, row_id AS origin_id FROM flower_history
-    UNION ALL
-    SELECT {FLOWER_MEASURES}, variety, 'arrival', arrival_id FROM flower_arrivals
-    WHERE batch_id NOT IN (SELECT batch_id FROM flower_arrivals WHERE {FLOWER_FAILS}))
-WHERE {all_finite(flowers.MEASURES)}
-QUALIFY row_number() OVER (PARTITION BY {FLOWER_MEASURES} ORDER BY origin = 'arrival' DESC, origin_id DESC) = 1
-"""
+FLOWER_DAILY_FEATURES = GROWN_FLOWERS
 
 FLOWER_BATCH_INFERENCE = f"""
 SELECT arrival_id, variety AS true_label, prediction, arrival_id = max(arrival_id) OVER () AS is_newest

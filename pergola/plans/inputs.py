@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pergola.domain import flowers, wines
+from pergola.functions.times import MICROS_PER_DAY, timestamp_at
 from pergola.jobs.definitions import HISTORY, WINE_FEATURES, WRITE_ORDER
 from pergola.jobs.flower_features import as_stored
 from pergola.jobs.wine_backfill import select_samples
@@ -40,14 +41,20 @@ def split_wines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def is_first_load(writes: DataFrame) -> Column:
     """True for the writes that share the earliest time: the table's first bulk insert."""
-    time = F.unix_micros("written_at")
-    return time == writes.agg(F.min(time)).first()[0]
+    first = writes.agg(F.min(F.unix_micros("written_at"))).first()[0]
+    return F.col("written_at") <= timestamp_at(first)
+
+
+def is_last_day(writes: DataFrame) -> Column:
+    """True for the writes of the UTC day of the latest one."""
+    last = writes.agg(F.max(F.unix_micros("written_at"))).first()[0]
+    return F.col("written_at") >= timestamp_at(last and last - last % MICROS_PER_DAY)
 
 
 def known_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest history row for each combination of the four measures."""
     history = as_stored(read_table(spark, data_dir, "flower_history"), HISTORY, "row_id")
-    return latest_per_key(history.drop("origin"), flowers.MEASURES, ["origin_id"])
+    return latest_per_key(history, flowers.MEASURES, ["origin_id"])
 
 
 def store_wine_writes(store: FeatureStore, data_dir: str) -> KeyedTable:

@@ -142,3 +142,14 @@ def report_lines(outcomes: str) -> str:
     UNION ALL SELECT model_id, 'accuracy', {each("sum(correct) / sum(support)", "prf")},
                      sum(support)::BIGINT FROM scores GROUP BY 1
 )"""
+
+# The flower table after the backfill and the daily job.
+GROWN_FLOWERS = f"""
+SELECT * FROM (
+    SELECT {FLOWER_MEASURES}, variety, 'history' AS origin, row_id AS origin_id FROM flower_history
+    UNION ALL
+    SELECT {FLOWER_MEASURES}, variety, 'arrival', arrival_id FROM flower_arrivals
+    WHERE batch_id NOT IN (SELECT batch_id FROM flower_arrivals WHERE {FLOWER_FAILS}))
+WHERE {all_finite(flowers.MEASURES)}
+QUALIFY row_number() OVER (PARTITION BY {FLOWER_MEASURES} ORDER BY origin = 'arrival' DESC, origin_id DESC) = 1
+"""

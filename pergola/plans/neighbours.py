@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pergola.domain import flowers, wines
 from pergola.jobs import flower_features, flower_model, wine_tuning
-from pergola.jobs.definitions import FLOWER_MODEL, WINE_NEIGHBOURS, WRITE_ORDER
+from pergola.jobs.definitions import FLOWER_MODEL, ORIGIN, WINE_NEIGHBOURS, WRITE_ORDER
 from pergola.jobs.holdout import CLASSIFICATION_REPORT
 from pergola.models.neighbours import NeighbourModel, vote
 from pergola.operators.joins import lookup_summary
@@ -35,6 +35,18 @@ def flower_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.models.load(FLOWER_MODEL).report(CLASSIFICATION_REPORT)
 
 
+def flower_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the history, add the arrivals and train again; both versions predict the second test set."""
+    store = FeatureStore.scratch(spark)
+    flower_features.backfill(store, read_table(spark, data_dir, "flower_history"))
+    flower_model.train(store)
+    flower_features.add_arrivals(store, read_table(spark, data_dir, "flower_arrivals"))
+    held_out = flower_model.train(store).drop("prediction")
+    for version, name in ((1, "old_prediction"), (2, "new_prediction")):
+        held_out = store.models.load(FLOWER_MODEL, version).model.predict(held_out).withColumnRenamed("prediction", name)
+    return held_out.select(*ORIGIN, flowers.LABEL, "old_prediction", "new_prediction")
+
+
 def flower_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two known flowers nearest to each new flower, which explain its prediction."""
     return _flower_neighbours(spark, data_dir, slack=1.0)
@@ -73,5 +85,9 @@ def _flower_neighbours(spark: SparkSession, data_dir: str, slack: float) -> Data
     arrivals = read_once(spark, data_dir, "flower_arrivals").select("arrival_id", *flowers.MEASURES)
     found = flower_model.fit(known_flowers(spark, data_dir)).search(arrivals, slack)
     return found.select("arrival_id", F.posexplode("neighbours").alias("index", "neighbour")).selectExpr(
-        "arrival_id", "index + 1 AS place", "neighbour.id AS row_id", "neighbour.label AS variety", "neighbour.distance"
+        "arrival_id",
+        "index + 1 AS place",
+        "neighbour.id.origin_id AS row_id",
+        "neighbour.label AS variety",
+        "neighbour.distance",
     )

@@ -3,6 +3,7 @@
 from pergola.domain import flowers, wines
 from pergola.plans.inputs_sql import (
     CURRENT_WINES,
+    GROWN_FLOWERS,
     HAS_FEATURES,
     STORED_FLOWERS,
     all_finite,
@@ -50,6 +51,19 @@ _HELD_OUT_OUTCOMES = (
 
 FLOWER_HOLDOUT_REPORT = f"SELECT * EXCLUDE (model_id) FROM {report_lines(_HELD_OUT_OUTCOMES)}"
 
+_GROWN_FLOWERS = f"""(
+    SELECT *, {{'is_added': origin = 'arrival', 'origin_id': origin_id}} AS id, id AS query, variety AS label
+    FROM ({GROWN_FLOWERS}) WHERE variety IS NOT NULL
+)"""
+_RETEST_FLOWERS = f"(FROM {_GROWN_FLOWERS} WHERE {is_test('origin_id')})"
+_RETRAIN_FLOWERS = f"(FROM {_GROWN_FLOWERS} WHERE NOT {is_test('origin_id')})"
+
+FLOWER_RETRAINING = f"""
+SELECT v1.origin, v1.origin_id, v1.variety, v1.prediction AS old_prediction, v2.prediction AS new_prediction
+FROM {_flower_votes(_RETEST_FLOWERS, _TRAIN_FLOWERS)} v1
+JOIN {_flower_votes(_RETEST_FLOWERS, _RETRAIN_FLOWERS)} v2 USING (query)
+"""
+
 FLOWER_NEAREST_NEIGHBOURS = f"""
 SELECT query AS arrival_id, place, id AS row_id, label AS variety, distance
 FROM {_nearest(_NEW_FLOWERS, _KNOWN_FLOWERS, flowers.MEASURES, 2)}
