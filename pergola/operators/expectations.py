@@ -14,8 +14,6 @@ from pergola.operators.cleaning import is_complete
 from pergola.operators.joins import lookup_summary
 from pergola.sources.literal import literal_table
 
-MAX_SUITE_RULES = 1000
-
 
 class ValidationError(ValueError):
     """Rows broke a rule that they had to meet."""
@@ -31,7 +29,6 @@ class RangeRule:
     column: str
     min_value: float | None = None
     max_value: float | None = None
-    rule_id: int | None = None
 
     @property
     def checked_sql(self) -> str:
@@ -59,29 +56,31 @@ def rules_from_data(rows: DataFrame, columns: Sequence[str]) -> list[RangeRule]:
     return rules_from_ranges(dict(zip(columns, extremes)))
 
 
-def rules_from_table(rule_table: DataFrame, suite: str, columns: Sequence[str]) -> list[RangeRule]:
-    """The rules of a stored suite that name one of ``columns``, in ``rule_id`` order."""
-    found = (
-        rule_table.where((F.col("suite_name") == suite) & F.trim("column_name").isin(*columns))
-        .select(F.trim("column_name"), "min_value", "max_value", "rule_id")
-        .orderBy("rule_id")
-        .take(MAX_SUITE_RULES + 1)
-    )
-    if len(found) > MAX_SUITE_RULES:
-        raise ValueError(f"Suite {suite!r} has more than {MAX_SUITE_RULES} rules.")
-    return [RangeRule(*rule) for rule in found]
-
-
 def breaks_any(rules: Sequence[RangeRule]) -> Column:
     """True for rows that break at least one rule; never null."""
     return F.expr(" OR ".join(rule.broken_sql for rule in rules) or "false")
 
 
-def quarantine(rows: DataFrame, rules: Sequence[RangeRule]) -> tuple[DataFrame, DataFrame]:
-    """The rows that meet all rules, and the others with the ids of their ``broken_rules``."""
-    ids = [F.when(F.expr(rule.broken_sql), rule.rule_id) for rule in rules]
-    broken = F.array_compact(F.array(*ids).cast("array<bigint>"))
-    return rows.where(~breaks_any(rules)), rows.where(breaks_any(rules)).withColumn("broken_rules", broken)
+def quarantine(rows: DataFrame, rule_table: DataFrame, columns: Sequence[str], key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that meet all rules of a table on ``columns``, and the others with the ids of their ``broken_rules``.
+
+    There may be any number of rules. The tightest bounds per column sort the rows, and only the failing ones,
+    told apart by their unique ``key``, are joined to the rules.
+    """
+    rules = rule_table.selectExpr(
+        "rule_id", "trim(column_name) AS measure", "nanvl(min_value, NULL) AS low", "nanvl(max_value, NULL) AS high"
+    ).where(F.col("measure").isin(*columns))
+    tightest = rules.groupBy("measure").agg(F.max("low"), F.min("high")).collect()
+    fails = breaks_any([RangeRule(*bounds) for bounds in tightest])
+
+    values = rows.where(fails).unpivot([key], list(columns), "measure", "value").dropna(subset=["value"])
+    broken = (
+        lookup_summary(values, rules, on=["measure"], spread_by=[key], how="inner")
+        .where("value < low OR value > high")
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list("rule_id")).alias("broken_rules"))
+    )
+    return rows.where(~fails), rows.where(fails).join(broken, key)
 
 
 def check(rows: DataFrame, rules: Sequence[RangeRule], bound_type: str = "double") -> DataFrame:

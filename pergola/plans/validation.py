@@ -48,8 +48,8 @@ def strict_batch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw wines that meet the intake suite apart from those that don't, with the reasons."""
     assays = read_table(spark, data_dir, "wine_assays")
-    rules = expectations.rules_from_table(read_table(spark, data_dir, "range_rules"), INTAKE_SUITE, wines.MEASURES)
-    good, bad = expectations.quarantine(assays, rules)
+    suite = read_table(spark, data_dir, "range_rules").where(F.col("suite_name") == INTAKE_SUITE)
+    good, bad = expectations.quarantine(assays, suite, wines.MEASURES, "row_id")
 
     store = FeatureStore.scratch(spark)
     concurrently(spark, lambda: store.publish("accepted_wines", good), lambda: store.publish("quarantined_wines", bad))

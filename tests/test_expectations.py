@@ -33,8 +33,19 @@ def test_one_bad_row_rejects_only_its_own_batch(spark):
     assert rows_of(decisions) == [(1, 2, 1, ["a", "b"], False), (2, 1, 0, [], True)]
 
 
+def rule_table(spark, rules):
+    return literal_table(spark, rules, "rule_id bigint, column_name string, min_value double, max_value double")
+
+
 def test_quarantine_sends_each_row_one_way(spark):
-    rules = [RangeRule("v", 0, 1, rule_id=1), RangeRule("v", None, 5, rule_id=2)]
-    good, bad = expectations.quarantine(column_of(spark, [None, 1, 2, 9]), rules)
-    assert (rows_of(good), rows_of(bad)) == ([(None,), (1,)], [(2, [1]), (9, [1, 2])])
-    assert expectations.quarantine(column_of(spark, [9]), [])[1].isEmpty()
+    rows = literal_table(spark, list(enumerate([None, 1, 2, 9])), "id int, v double")
+    rules = rule_table(spark, [(1, "v", 0, 1), (2, " v ", None, 5), (3, "unknown", 7, 7), (4, "v", NAN, NAN)])
+    good, bad = expectations.quarantine(rows, rules, ["v"], "id")
+    assert (rows_of(good, "v"), rows_of(bad, "v", "broken_rules")) == ([(None,), (1,)], [(2, [1]), (9, [1, 2])])
+    assert expectations.quarantine(rows, rule_table(spark, []), ["v"], "id")[1].isEmpty()
+
+
+def test_quarantine_takes_more_than_a_thousand_rules(spark):
+    rows = literal_table(spark, [(1, -1), (2, 2.5), (3, 5000)], "id int, v double")
+    _, bad = expectations.quarantine(rows, rule_table(spark, [(no, "v", None, no) for no in range(1001)]), ["v"], "id")
+    assert rows_of(bad, "id", "broken_rules") == [(2, [0, 1, 2]), (3, list(range(1001)))]
