@@ -67,15 +67,14 @@ def gated_confusion_matrix(counts: DataFrame, ready: Column, by: Sequence[str] =
 def confusion_history(counts: DataFrame, day: str) -> DataFrame:
     """From daily :func:`confusion_counts`, the :func:`confusion_matrix` up to each day.
 
-    The windows run over the counts, which are never more rows than the result.
+    Each class is listed for the days from its first one on. The one window without partitions sees a row per day.
     """
-    to_date = Window.orderBy(day)
-    predicted = F.collect_set("prediction").over(to_date)
-    axes = counts.select(
-        day,
-        F.array_union(F.collect_set("true_label").over(to_date), predicted).alias("classes"),
-        F.size(predicted).cast("bigint").alias("n_predicted_classes"),
-    ).dropDuplicates([day])
+    every_day = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    days = counts.select(day).distinct().withColumn("_days", F.collect_list(day).over(every_day))
+    days = days.withColumn("_days", F.filter("_days", lambda other: other >= F.col(day)))
+    as_label, as_prediction = (counts.groupBy(role).agg(F.min(day).alias(day)) for role in OUTCOME)
+    first_seen = as_label.unionByName(as_prediction, allowMissingColumns=True)
+    axes = _axes(first_seen.join(days, day).withColumn(day, F.explode("_days")), [day])
     so_far = F.sum("n").over(Window.partitionBy(*OUTCOME).orderBy(day))
     return _fill_square(axes, counts, [day]).withColumn("n", so_far)
 
@@ -133,6 +132,7 @@ def _axes(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _fill_square(axes: DataFrame, counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    cells = axes.withColumn("true_label", F.explode("classes")).withColumn("prediction", F.explode("classes"))
+    lines = axes.withColumn("true_label", F.explode("classes")).repartition(*by, "true_label")
+    cells = lines.withColumn("prediction", F.explode("classes"))
     filled = join_groups(cells.drop("classes"), counts, [*by, *OUTCOME], "left").fillna({"n": 0})
     return filled.select(*by, *OUTCOME, "n", "n_predicted_classes")

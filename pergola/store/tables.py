@@ -159,6 +159,11 @@ class KeyedTable:
             self._greatest[column] = {"folders": folders, "value": greatest}
         return 0 if greatest is None else greatest + 1
 
+    @property
+    def revision(self) -> int:
+        """A number that grows with every change to the table."""
+        return self._journal.head()[0]
+
     @property
     def rules(self) -> list[RangeRule]:
         return [RangeRule(**rule) for rule in self._journal.latest()["rules"]]
@@ -191,7 +196,7 @@ class KeyedTable:
             return settled
         key = list(self.spec.primary_key)
         changed = self._folder.read_rows(state["changes"], self.spec.schema).select(*key)
-        if changed.count() > MAX_BROADCAST_KEYS:
+        if (state.get("n_changed") or changed.count()) > MAX_BROADCAST_KEYS:
             return self._merge(settled, state["changes"])
         touched, untouched = (settled.join(F.broadcast(changed), key, how) for how in ("left_semi", "left_anti"))
         return self._merge(touched, state["changes"]).unionByName(untouched)
@@ -211,6 +216,8 @@ class KeyedTable:
             state["streams"].update([batch])
         part = "settled" if keys_are_new or not state["settled"] else "changes"
         state[part].append(self._write(rows))
+        if part == "changes":
+            state["n_changed"] = self._folder.read_rows(state["changes"], self.spec.schema).count()
         if len(state[part]) > MAX_FOLDERS:
             state = self._tidied(state, part)
         state["greatest"].update(self._greatest)

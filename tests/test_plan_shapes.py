@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from pergola.jobs.definitions import WINE_FEATURES
+from pergola.jobs.monitoring import WINE_MONITOR, latest_entries
 from pergola.operators import joins
 from pergola.operators.numbering import number_rows
-from pergola.plans import exploration, monitoring, neighbours, preparation, storage
+from pergola.plans import exploration, inputs, monitoring, neighbours, preparation, storage
 from pergola.runtime import checkpoint, shared_folder
 from pergola.sources.tables import read_table
 from tests.support import rows_of
@@ -48,6 +49,18 @@ def test_first_rows_need_no_global_sort(spark, small_tables, plan_of, query):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+@pytest.mark.parametrize("condition", [inputs.is_first_load, inputs.is_last_day])
+def test_bounds_on_the_time_of_writing_reach_the_scan(spark, small_tables, plan_of, condition):
+    writes = read_table(spark, small_tables, "wine_feature_writes")
+    assert re.search(r"PushedFilters: \[.*ThanOrEqual\(written_at,", plan_of(writes.where(condition(writes))))
+
+
+def test_the_latest_entries_of_a_stored_log_are_taken_straight_from_the_scan(spark, store, small_tables, plan_of):
+    WINE_MONITOR.import_history(store, read_table(spark, small_tables, "wine_prediction_log"))
+    tree = plan_of(latest_entries(store.table("wine_predictions").read())).split("\n\n")[0]
+    assert not re.search("Aggregate|Exchange", tree.split("TakeOrderedAndProject")[1])
+
+
 def test_the_neighbour_search_pairs_no_tables(spark, small_tables, plan_of):
     plan = plan_of(neighbours.flower_nearest_neighbours(spark, small_tables))
     assert "FlatMapCoGroupsInArrow" in plan and not re.search("NestedLoop|Cartesian", plan)
