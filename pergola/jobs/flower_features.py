@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from pergola.domain import flowers
 from pergola.functions.numeric import all_finite
+from pergola.jobs.csv_history import load_csv
 from pergola.jobs.definitions import ARRIVAL, FLOWER_RULES, FLOWERS, HISTORY
 from pergola.operators.expectations import check_batches
 from pergola.operators.joins import lookup_summary
 from pergola.operators.synthetic import draw_from_class_bounds
 from pergola.runtime import checkpoint
-from pergola.sources.csv import read_csv
 from pergola.sources.tables import SCHEMAS
 from pergola.store import FeatureStore, KeyedTable
 from pergola.store.tables import STRICT
@@ -35,9 +35,9 @@ def backfill(store: FeatureStore, history: DataFrame) -> KeyedTable:
     return table
 
 
-def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headed flower CSV files as a history for :func:`backfill`."""
-    return read_csv(spark, path, flowers.CSV_HEADERS, SCHEMAS["flower_history"])
+def read_history_csv(store: FeatureStore, path: str) -> DataFrame:
+    """Headed flower CSV files as a history for :func:`backfill`; malformed records go to quarantine."""
+    return load_csv(store, path, "malformed_flower_records", flowers.CSV_HEADERS, SCHEMAS["flower_history"])
 
 
 def add_arrivals(store: FeatureStore, arrivals: DataFrame) -> DataFrame:

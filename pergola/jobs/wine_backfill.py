@@ -5,38 +5,51 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pergola.domain import wines
 from pergola.functions.numeric import all_finite
+from pergola.jobs.csv_history import load_csv
 from pergola.jobs.definitions import HISTORY, PANEL, WINE_FEATURES, WINE_SAMPLES
 from pergola.operators.binning import CutPoints, bin_of, code_of, fit_cut_points
 from pergola.operators.cleaning import Fence, first_complete_copies, fit_fences, is_outlier
 from pergola.operators.expectations import rules_from_data
 from pergola.operators.numbering import number_rows
+from pergola.operators.profile import content_digest
 from pergola.runtime import checkpoint, concurrently
-from pergola.sources.csv import read_csv
 from pergola.sources.tables import SCHEMAS
 from pergola.store import FeatureStore, KeyedTable
 from pergola.store.tables import STRICT
 
-FENCES, CUT_POINTS = "wine_fences", "wine_cut_points"
+FENCES, CUT_POINTS, BACKFILLED = "wine_fences", "wine_cut_points", "wine_backfilled"
+
+
+class ChangedHistoryError(ValueError):
+    """The store's wines came from another history, whose keys this one would give to other wines."""
 
 
 def run(store: FeatureStore, history: DataFrame, exact: bool = True) -> None:
     """Clean and key the history; store the samples, their statistics, cut points and features.
 
-    With ``exact=False`` fences and cut points come from sketches, which saves two passes.
+    With ``exact=False`` fences and cut points come from sketches, which saves two passes. Sketches vary a
+    little, so a repeat of the same backfill keeps its saved values, and with them its wines and keys.
+    Any other backfill is refused once the tables hold wines, because models and logs refer to their keys.
     """
     distinct = checkpoint(distinct_wines(history).drop("n_copies"))
-    samples = distinct.where(~is_outlier(save_fences(store, distinct, exact)))
+    this_backfill = {"history": content_digest(distinct), "exact": exact}
+    is_new = not store.has_value(BACKFILLED) or store.value(BACKFILLED) != this_backfill
+    if is_new:
+        _start_afresh(store)
+
+    samples = distinct.where(~is_outlier(save_fences(store, distinct, exact) if is_new else load_fences(store)))
     keyed, cut_points, _ = concurrently(
         store.spark,
         lambda: assign_keys(samples),
-        lambda: save_cut_points(store, samples, exact),
+        lambda: save_cut_points(store, samples, exact) if is_new else load_cut_points(store),
         lambda: save_statistics(store, samples),
     )
+    store.save_value(BACKFILLED, this_backfill)
     features = encode(keyed, cut_points, keep=[wines.KEY, wines.LABEL, "row_id"]).withColumns(
         {"label_source": F.lit(PANEL), "origin": F.lit(HISTORY)}
     )
@@ -53,9 +66,9 @@ def guard_bins(feature_table: KeyedTable, first_load: DataFrame) -> None:
     feature_table.save_rules(rules_from_data(first_load, wines.BINNED_MEASURES), STRICT)
 
 
-def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headed wine CSV files as a history for :func:`run`."""
-    return read_csv(spark, path, wines.CSV_HEADERS, SCHEMAS["wine_assays"])
+def read_history_csv(store: FeatureStore, path: str) -> DataFrame:
+    """Headed wine CSV files as a history for :func:`run`; malformed records go to quarantine."""
+    return load_csv(store, path, "malformed_wine_records", wines.CSV_HEADERS, SCHEMAS["wine_assays"])
 
 
 def distinct_wines(history: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -87,20 +100,18 @@ def save_statistics(store: FeatureStore, samples: DataFrame) -> None:
 
 
 def save_fences(store: FeatureStore, distinct: DataFrame, exact: bool = True) -> list[Fence]:
-    """Fit and save the outlier fences.
+    """Fit and save the outlier fences."""
+    store.save_value(FENCES, list(map(asdict, fit_fences(distinct, wines.MEASURES, exact))))
+    return load_fences(store)
 
-    Sketches vary a little from run to run, so they never replace saved values. A repeated
-    approximate backfill thus keeps the same wines under the same keys.
-    """
-    if exact or not store.has_value(FENCES):
-        store.save_value(FENCES, list(map(asdict, fit_fences(distinct, wines.MEASURES, exact))))
+
+def load_fences(store: FeatureStore) -> list[Fence]:
     return [Fence(**fence) for fence in store.value(FENCES)]
 
 
 def save_cut_points(store: FeatureStore, samples: DataFrame, exact: bool = True) -> CutPoints:
-    """Fit and save the cut points like the fences, and return them as later jobs will load them."""
-    if exact or not store.has_value(CUT_POINTS):
-        store.save_value(CUT_POINTS, fit_cut_points(samples, wines.BINNED_MEASURES, exact))
+    """Fit and save the cut points, and return them as later jobs will load them."""
+    store.save_value(CUT_POINTS, fit_cut_points(samples, wines.BINNED_MEASURES, exact))
     return store.value(CUT_POINTS)
 
 
@@ -123,3 +134,12 @@ def encode(raw_wines: DataFrame, cut_points: CutPoints, keep: Sequence[str]) ->
 def encode_complete(raw_wines: DataFrame, cut_points: CutPoints, keep: Sequence[str]) -> DataFrame:
     """:func:`encode` for the wines that get all their features; without cut points none does."""
     return encode(raw_wines.where(all_finite(wines.BINNED_MEASURES) & F.lit(bool(cut_points))), cut_points, keep)
+
+
+def _start_afresh(store: FeatureStore) -> None:
+    """Forget a backfill that stopped before it stored a wine, or refuse if wines are stored."""
+    if not all(store.get_or_create_table(spec).read().isEmpty() for spec in (WINE_SAMPLES, WINE_FEATURES)):
+        raise ChangedHistoryError(
+            f"{store.root} holds wines of another history or precision. Backfill this one into a new store."
+        )
+    store.save_value(BACKFILLED, None)

@@ -3,7 +3,8 @@
 Spark's CSV reader assigns fields by position and takes one header for all files. Deliveries
 differ in column order and in the columns they have, so lines are matched to their own header
 here. The unit of input is a table of lines: ``line_id`` (ascending within a file, the smallest
-being the header), ``file_id`` and ``line_text``. A field cannot span lines.
+being the header), ``file_id`` and ``line_text``. :mod:`pergola.sources.csv_files` makes such a
+table from files, with one row for a record that spans lines.
 """
 
 from __future__ import annotations
@@ -36,11 +37,13 @@ _FIELD = rf'"{_INSIDE_QUOTES}"[^,]*+|(?!")[^,]*+'
 
 def split_fields(line: Column) -> Column:
     """The fields of a line without their quoting, or null if a quote stays open."""
-    closed = F.concat(line, F.lit(","))
-    fields = F.regexp_extract_all(closed, F.lit(rf"\G({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        closed.rlike(rf"\A(?:(?:{_FIELD}),)++\z"), F.transform(fields, _unquote)
-    )
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(~leaves_quote_open(line), F.transform(fields, _unquote))
+
+
+def leaves_quote_open(text: Column) -> Column:
+    """Whether a text that starts with a field ends inside a quoted one."""
+    return text.contains('"') & ~F.concat(text, F.lit(",")).rlike(rf"\A(?:(?:{_FIELD}),)++\z")
 
 
 def _unquote(field: Column) -> Column:
@@ -54,29 +57,53 @@ def _headers(lines: DataFrame) -> DataFrame:
     return first_lines.withColumn("names", split_fields(F.col("header")))
 
 
-def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Lines that are neither empty nor their header. Missing ``fields`` are null, as are all of a bad shape."""
-    text = F.col("line_text")
-    filled = F.transform("fields", lambda field: F.when(~field.isin(*MISSING_TEXTS), field))
+def with_fields(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Lines that are neither empty nor their header, with its ``names`` and their ``field_values``.
+
+    The values are null for a line of a bad shape: one with an open quote or another number of fields.
+    """
+    text, fields = F.col("line_text"), F.col("field_values")
+    headers = _headers(lines) if headers is None else headers
     return (
         lookup_summary(lines, headers, on=["file_id"], spread_by=["line_id"], how="inner")
         .where((text != "") & (text != F.col("header")))
-        .withColumn("fields", split_fields(text))
-        .withColumn("fields", F.when(F.array_size("fields") == F.array_size("names"), filled))
+        .withColumn("field_values", split_fields(text))
+        .withColumn("field_values", F.when(F.array_size(fields) == F.array_size("names"), fields))
+        .drop("header")
     )
 
 
+def _unless_missing(field: Column) -> Column:
+    return F.when(~field.isin(*MISSING_TEXTS), field)
+
+
+def _places(header_names: Mapping[str, str]) -> Column:
+    """Where each of the header texts stands among the ``names``, from 1."""
+    return F.array(*(F.nullif(F.array_position("names", text), F.lit(0)) for text in header_names)).cast("array<int>")
+
+
 def parse_lines(lines: DataFrame, header_names: Mapping[str, str], schema: StructType) -> DataFrame:
-    """Typed rows for all data lines: the line's three columns, ``status`` and the values.
+    """Typed rows for all data lines: the line's three columns, ``status`` and the :func:`typed_values`."""
+    headers = _headers(lines).withColumn("places", _places(header_names))
+    return typed_values(with_fields(lines, headers), header_names, schema)
+
+
+def typed_values(records: DataFrame, header_names: Mapping[str, str], schema: StructType) -> DataFrame:
+    """Replace the ``names`` and ``field_values`` of :func:`with_fields` by a ``status`` and typed columns.
 
     ``header_names`` maps header texts to columns of ``schema``. Other fields are ignored and
     absent ones are null. A line whose status is not ``ok`` has only null values.
     """
     types = {name: schema[name].dataType.simpleString() for name in header_names.values()}
-    places = [F.nullif(F.array_position("names", text), F.lit(0)) for text in header_names]
-    headers = _headers(lines).withColumn("places", F.array(*places).cast("array<int>"))
-    fields = [f"try_element_at(fields, places[{i}]) AS {quoted(name)}" for i, name in enumerate(types)]
-    texts = _records(lines, headers).selectExpr(*lines.columns, "fields IS NULL AS misshapen", *fields)
+    if "places" not in records.columns:
+        records = records.withColumn("places", _places(header_names))
+    kept = records.drop("names", "field_values", "places", "status").columns
+    fields = (F.expr(f"try_element_at(field_values, places[{i}])") for i in range(len(types)))
+    texts = records.select(
+        *kept,
+        F.isnull("field_values").alias("misshapen"),
+        *(_unless_missing(field).alias(name) for field, name in zip(fields, types)),
+    )
     wrong_numbers = [
         f"NOT {quoted(name)} RLIKE r'{NUMBER_SHAPES[kind]}'"
         for name, kind in types.items()
@@ -91,13 +118,13 @@ def parse_lines(lines: DataFrame, header_names: Mapping[str, str], schema: Struc
         f"IF(status = '{OK}', try_cast({quoted(name)} AS {kind}), NULL) AS {quoted(name)}"
         for name, kind in types.items()
     ]
-    return texts.withColumn("status", status).selectExpr(*lines.columns, "status", *values)
+    return texts.withColumn("status", status).selectExpr(*kept, "status", *values)
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest type that holds its values, and their counts."""
     headers = _headers(lines)
-    field = F.col("field")
+    field = _unless_missing(F.col("field"))
     width = (
         F.when(field.isNull(), None)
         .when(field.rlike(NUMBER_SHAPES["bigint"]), 0)
@@ -105,8 +132,8 @@ def infer_types(lines: DataFrame) -> DataFrame:
         .otherwise(2)
     )
     seen = (
-        _records(lines, headers)
-        .select("file_id", F.posexplode_outer("fields").alias("place", "field"))
+        with_fields(lines, headers)
+        .select("file_id", F.posexplode_outer("field_values").alias("place", "field"))
         .select("file_id", "place", width.alias("width"))
         .groupBy("file_id", "place")
         .agg(F.max("width").alias("width"), F.count("width").alias("filled"), F.count("*").alias("n"))
@@ -123,34 +150,3 @@ def infer_types(lines: DataFrame) -> DataFrame:
             "coalesce(n - filled, 0) AS n_missing",
         )
     )
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text files at ``path`` as a table of lines, numbered in file name and line order.
-
-    Each block of a file numbers its own lines, so only the blocks' sizes are shuffled.
-    """
-    lines = checkpoint(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    block = ["file_id", "block"]
-    sizes = lines.groupBy(*block).agg(F.min("serial").alias("first"), F.count("*").alias("n"))
-    placed = lookup_summary(lines, running_totals(sizes, [], block, "n"), on=block, spread_by=["serial"])
-    return placed.selectExpr("before + serial - first AS line_id", "file_id", "line_text")
-
-
-def read_csv(
-    spark: SparkSession, path: str, header_names: Mapping[str, str], schema: StructType
-) -> DataFrame:
-    """Headed CSV files as typed, renamed columns plus ``row_id``, their order in the source.
-
-    Malformed lines become rows of nulls, which the cleaning steps then count as incomplete.
-    """
-    rows = parse_lines(read_lines(spark, path), header_names, schema)
-    # Without the checkpoint, each condition of a later filter would be pushed down and parse the line again.
-    return checkpoint(rows.select(F.col("line_id").alias("row_id"), *header_names.values()))

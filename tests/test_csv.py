@@ -1,10 +1,13 @@
 """The Spark CSV parsing agrees with Python's own reader, line by line."""
 
 import csv
+import io
+import random
 import re
 from itertools import groupby
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from pergola.domain import wines
@@ -12,6 +15,7 @@ from pergola.jobs import wine_backfill
 from pergola.plans import preparation
 from pergola.runtime import session_settings
 from pergola.sources.csv import split_fields
+from pergola.sources.csv_files import number_records, read_records
 from tests.support import assert_same_table, column_of, rows_of, run_sql, runs
 
 INTEGER = re.compile(r"[+-]?\d{1,18}", re.ASCII)
@@ -73,15 +77,40 @@ def test_all_short_lines_of_quotes_and_commas_split_as_in_python(spark):
     assert dict(found) == {line: python_fields(line) for line in lines}
 
 
-def test_files_are_read_in_order_each_with_its_own_header(spark, tmp_path):
+def test_files_are_read_in_order_each_with_its_own_header(spark, store, tmp_path):
     lines = ["type,pH,quality", *(f"red,{no},5" for no in range(300))]
     (tmp_path / "a.csv").write_text("\r\n".join(lines), "utf-8-sig")
-    (tmp_path / "b.csv").write_text('pH,remarks,type\n300,"cloudy, racked",white\nsour,,white\n')
+    (tmp_path / "b.csv").write_text('pH,remarks,type\n300,"cloudy,\nracked",white\nsour,,white\n1,white\n')
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        history = wine_backfill.read_history_csv(spark, str(tmp_path))
+        history = wine_backfill.read_history_csv(store, f"{tmp_path}/*.csv")
     assert history.columns == ["row_id", *wines.ASSAY_VALUES]
     assert [row[1:] for row in rows_of(history, "row_id", "wine_type", "ph", "quality")] == [
         *(("red", no, 5) for no in range(300)),
         ("white", 300, None),
-        (None, None, None),
     ]
+    assert rows_of(store.report("malformed_wine_records"), "record_no", "status", "line_text") == [
+        (2, "bad_number", "sour,,white"),
+        (3, "bad_shape", "1,white"),
+    ]
+
+
+def python_records(text):
+    """The data records of a file, None for a misshapen one. An open quote swallows the added last line."""
+    *records, last = filter(None, csv.reader(io.StringIO(text + "\nlast line", newline="")))
+    header, *data = [*records, *[None] * (last != ["last line"])] or [None]
+    return [own if own and len(own) == len(header) else None for own in data if own != header]
+
+
+@pytest.mark.parametrize("block_bytes", [40, 10**6])
+def test_records_that_span_lines_and_blocks_are_found_as_in_python(spark, tmp_path, block_bytes):
+    # Made-up files of random separators and quotes.
+    draw = random.Random(0)
+    parts = ["a", "a", "é", ",", ',"', '"', '""', "\n", "\n", "\r", "\r\n", '\n"x",y\n']
+    texts = ["\nx,y\n" + "".join(draw.choices(parts, k=draw.randint(0, 150))) for _ in range(14)]
+    texts += ["", 'x,"y\n1,2\n', 'x,y\n1,"' + "long\n" * 50 + '"\n3,4']
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number:02}.csv").write_bytes(text.encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+        found = number_records(read_records(spark, str(tmp_path)))
+    expected = [(number, *own) for number, text in enumerate(texts) for own in enumerate(python_records(text), start=1)]
+    assert rows_of(found.selectExpr("int(substr(file_id, -6, 2)) AS file", "record_no", "field_values")) == expected
