@@ -7,6 +7,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,7 @@ from pergola.jobs import (
 )
 from pergola.jobs.definitions import FLOWER_MODEL, WINE_FEATURES, WINE_LABELLER, WINE_PREDICTOR
 from pergola.jobs.holdout import CLASSIFICATION_REPORT
+from pergola.models.training import MAX_TRAINING_ROWS
 from pergola.operators.evaluation import confusion_table
 from pergola.operators.expectations import ValidationError
 from pergola.plans import (
@@ -68,7 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             _run_query(spark, options)
         else:
             options.run(FeatureStore(spark, options.store), options)
-    except (ConcurrentWriteError, NotFoundError, ValidationError) as refusal:
+    except (ConcurrentWriteError, NotFoundError, ValidationError, wine_backfill.ChangedHistoryError) as refusal:
         raise SystemExit(f"pergola {options.command}: {refusal}") from None
 
 
@@ -100,7 +102,9 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--csv", action="store_true", help="the history is headed CSV files, not Parquet")
 
     job("wine-ingest", _wine_ingest, "lines")
-    job("wine-train", _wine_train)
+    train = job("wine-train", _wine_train)
+    train.add_argument("--tuned", action="store_true", help="use the best settings that wine-tune has saved")
+    train.add_argument("--max-rows", type=int, default=MAX_TRAINING_ROWS, metavar="N", help="fit on at most N rows")
     job("wine-tune", _wine_tune).add_argument("subject", choices=["forest", "boosting", "neighbours", "choice"])
     job("flower-train", _flower_train)
 
@@ -115,7 +119,7 @@ def build_parser() -> ArgumentParser:
     flower_score = job("flower-score", _flower_score)
     flower_score.add_argument("--arrivals", metavar="PATH", help="default: the flowers stored since the backfill")
     for command in (flower_score, job("flower-answer", _flower_answer, "requests", "output")):
-        command.add_argument("--model-version", type=int, default=1)
+        command.add_argument("--model-version", type=int, help="default: the highest")
     job("wine-cycle", _wine_cycle, "history", "arrivals")
     job("flower-cycle", _flower_cycle, "history", "arrivals")
     job("monitor", _monitor).add_argument("subject", choices=["wine", "flower"])
@@ -127,6 +131,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--files-per-batch", type=int, metavar="N")
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, for example every "1 minute"')
+    stream.add_argument("--model-version", type=int, help="for flower-scores; default: the highest")
 
     query = commands.add_parser("query", help="Run a ready-made query over a folder of input tables.")
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
@@ -146,7 +151,7 @@ def _run_query(spark: SparkSession, options: Namespace) -> None:
 def _wine_backfill(store: FeatureStore, options: Namespace) -> None:
     """Build the wine samples and feature tables from the raw history."""
     if options.csv:
-        history = wine_backfill.read_history_csv(store.spark, options.history)
+        history = wine_backfill.read_history_csv(store, options.history)
     else:
         history = read_as(store.spark, options.history, "wine_assays")
     wine_backfill.run(store, history, exact=not options.approximate)
@@ -158,7 +163,7 @@ def _wine_backfill(store: FeatureStore, options: Namespace) -> None:
 def _flower_backfill(store: FeatureStore, options: Namespace) -> None:
     """Build the flower table from the history and attach its range rules."""
     if options.csv:
-        history = flower_features.read_history_csv(store.spark, options.history)
+        history = flower_features.read_history_csv(store, options.history)
     else:
         history = read_as(store.spark, options.history, "flower_history")
     flower_features.backfill(store, history)
@@ -171,9 +176,13 @@ def _wine_ingest(store: FeatureStore, options: Namespace) -> None:
 
 def _wine_train(store: FeatureStore, options: Namespace) -> None:
     """Train, evaluate and register the wine predictor and labeller."""
-    wine_training.run(store)
-    for model in (WINE_PREDICTOR, WINE_LABELLER):
-        _show(model.name, store.models.load(model.name, model.version).report(CLASSIFICATION_REPORT))
+    models = [WINE_PREDICTOR, WINE_LABELLER]
+    if options.tuned:
+        models = [wine_tuning.with_best_setting(store, model) for model in models]
+    wine_training.run(store, models, options.max_rows)
+    for model in models:
+        title = f"{model.name}: {model.learner}"
+        _show(title, store.models.load(model.name, model.version).report(CLASSIFICATION_REPORT))
 
 
 def _wine_tune(store: FeatureStore, options: Namespace) -> None:
@@ -263,11 +272,15 @@ def _monitor(store: FeatureStore, options: Namespace) -> None:
 
 
 def _cleanup(store: FeatureStore, options: Namespace) -> None:
-    """Delete the training snapshots of the wine and flower views."""
+    """Take the wine and flower views' snapshots out of the catalog, and list the files that remain."""
     if options.keep is None:
         _show("Snapshots", cleanup.clear_views(store))
     else:
         _show("Snapshots", cleanup.keep_within_limit(store, options.keep).groupBy("kept").count())
+    for place, (location, n_bytes) in enumerate(store.snapshots.leftovers()):
+        if not place:
+            print("Deleted snapshots have left the catalog, but files that earlier runs wrote remain. Expire these:")
+        print(f"{n_bytes:>15,} bytes  {location}")
 
 
 def _compact(store: FeatureStore, options: Namespace) -> None:
@@ -287,6 +300,8 @@ def _inventory(store: FeatureStore, options: Namespace) -> None:
 def _stream(store: FeatureStore, options: Namespace) -> None:
     """Run a streaming job over a folder of Parquet files."""
     job, table = _STREAMS[options.name]
+    if options.name == "flower-scores":
+        job = partial(job, version=options.model_version)
     job(store, Feed(options.input, SCHEMAS[table], options.files_per_batch, options.every))
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from pergola.domain import flowers, wines
 from pergola.functions.numeric import all_finite
-from pergola.functions.times import utc_day
 from pergola.jobs import cleanup, flower_features, wine_backfill
 from pergola.jobs.definitions import (
     ARRIVAL,
@@ -26,10 +25,11 @@ from pergola.operators.columns import drop_columns
 from pergola.operators.expectations import breaks_any
 from pergola.operators.latest import extreme_values, head_and_tail, latest_per_key
 from pergola.operators.splitting import TEST_SHARE, assign_split, is_test, split_parts
-from pergola.plans.inputs import FEATURES_AND_LABEL, current_wines, samples, store_wine_writes
+from pergola.plans.inputs import FEATURES_AND_LABEL, current_wines, is_last_day, samples, store_wine_writes
 from pergola.runtime import checkpoint, concurrently
+from pergola.sources.literal import literal_table
 from pergola.sources.tables import read_table
-from pergola.store import FeatureStore, TableSpec
+from pergola.store import FeatureStore, TableSpec, ViewSpec
 
 # The samples are only ever read whole, so their snapshot holds back next to nothing.
 SAMPLES_TEST_SHARE = 0.0001
@@ -58,15 +58,15 @@ def feature_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_upsert_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the last day's writes into the table of the earlier days, with each key's ``outcome``."""
     writes = read_table(spark, data_dir, "wine_feature_writes")
-    day = F.unix_date(utc_day("written_at"))
-    is_today = day == writes.agg(F.max(day)).first()[0]
+    is_today = is_last_day(writes)
+    today = checkpoint(writes.where(is_today))
 
     table = FeatureStore.scratch(spark).get_or_create_table(WINE_FEATURES)
     table.upsert(writes.where(~is_today))
     earlier_keys = table.read().select(wines.KEY, F.lit("updated").alias("outcome"))
-    table.upsert(writes.where(is_today))
+    table.upsert(today)
 
-    updated = earlier_keys.join(writes.where(is_today).select(wines.KEY).distinct(), wines.KEY, "left_semi")
+    updated = earlier_keys.join(today.select(wines.KEY).distinct(), wines.KEY, "left_semi")
     outcome = F.coalesce("outcome", F.when(is_today, "inserted").otherwise("kept"))
     merged = table.read().join(updated, wines.KEY, "left")
     return merged.select(wines.KEY, "write_id", *FEATURES_AND_LABEL, outcome.alias("outcome"))
@@ -148,13 +148,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a train/test snapshot of each of the three views and count what was written."""
-    store = FeatureStore.scratch(spark)
-    concurrently(
-        spark,
-        lambda: wine_backfill.store_samples(store, wine_backfill.assign_keys(samples(spark, data_dir))),
-        lambda: store_wine_writes(store, data_dir),
-        lambda: flower_features.backfill(store, read_table(spark, data_dir, "flower_history")),
-    )
+    store = _store_with_tables(spark, data_dir)
     shares = ((WINE_SAMPLES_VIEW, SAMPLES_TEST_SHARE), (WINE_FEATURES_VIEW, TEST_SHARE), (FLOWERS_VIEW, TEST_SHARE))
     snapshots = store.snapshots.write_all([(store.get_or_create_view(spec), share) for spec, share in shares])
     sizes = (
@@ -181,6 +175,46 @@ def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome.select("snapshot_id", "view_name", "view_version", "kept")
 
 
+def snapshot_storage_reclaim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot four views twice and run the daily cleanup; per view, the rows and bytes in storage before and after.
+
+    The second version of the flower view is not among those cleaned, and keeps its snapshots.
+    """
+    store = _store_with_tables(spark, data_dir)
+    specs = (WINE_SAMPLES_VIEW, WINE_FEATURES_VIEW, FLOWERS_VIEW, replace(FLOWERS_VIEW, version=2))
+    views = [store.get_or_create_view(spec) for spec in specs]
+    store.snapshots.write_all([(view, TEST_SHARE) for view in views] * 2)
+    written = store.snapshots.entries().select("view_name", "view_version", "path").collect()
+
+    def in_storage(spec: ViewSpec) -> tuple[int, ...]:
+        paths = [path for name, version, path in written if (name, version) == (spec.name, spec.version)]
+        return tuple(map(sum, zip(*map(store.snapshots.measure, paths))))
+
+    before = concurrently(spark, *(partial(in_storage, spec) for spec in specs))
+    store.reopened().snapshots.delete_views(cleanup.CLEANED_VIEWS)
+    after = concurrently(spark, *(partial(in_storage, spec) for spec in specs))
+    return literal_table(
+        spark,
+        [
+            (view.spec.name, view.spec.version, view.read().count(), rows, rows_left, n_bytes, bytes_left)
+            for view, (rows, n_bytes), (rows_left, bytes_left) in zip(views, before, after)
+        ],
+        "view_name string, view_version bigint, view_rows bigint,"
+        " rows_before bigint, rows_left bigint, bytes_before bigint, bytes_left bigint",
+    )
+
+
+def _store_with_tables(spark: SparkSession, data_dir: str) -> FeatureStore:
+    store = FeatureStore.scratch(spark)
+    concurrently(
+        spark,
+        lambda: wine_backfill.store_samples(store, wine_backfill.assign_keys(samples(spark, data_dir))),
+        lambda: store_wine_writes(store, data_dir),
+        lambda: flower_features.backfill(store, read_table(spark, data_dir, "flower_history")),
+    )
+    return store
+
+
 def _store_with_catalog(spark: SparkSession, data_dir: str) -> FeatureStore:
     store = FeatureStore.scratch(spark)
     store.snapshots.adopt(read_table(spark, data_dir, "training_snapshots"))

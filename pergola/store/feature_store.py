@@ -26,9 +26,9 @@ _TABLE_LIST = "table_name string, table_version int, primary_key array<string>,
 class FeatureStore:
     """Tables, views, snapshots, models, fitted values and reports under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | Folder):
         self.spark = spark
-        self._folder = Folder(spark, root)
+        self._folder = root if isinstance(root, Folder) else Folder(spark, root)
         self.models = ModelRegistry(self._folder)
 
     @classmethod
@@ -36,6 +36,10 @@ class FeatureStore:
         """A new, empty store in the application's shared folder."""
         return cls(spark, scratch_path(spark, "store"))
 
+    def reopened(self) -> FeatureStore:
+        """The store read anew from storage, as the next job of the same run opens it."""
+        return FeatureStore(self.spark, self._folder.reopened())
+
     @property
     def root(self) -> str:
         return self._folder.root

@@ -34,6 +34,12 @@ class Folder:
         self._files = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._written_here: set[str] = set()
 
+    def reopened(self) -> Folder:
+        """The same folder for a later job of the same run, which may remove what this run has written."""
+        folder = Folder(self.spark, self.root)
+        folder._written_here = self._written_here
+        return folder
+
     def location(self, path: str) -> str:
         return f"{self.root}/{path}"
 
@@ -64,7 +70,7 @@ class Folder:
         return self.spark.read.schema(schema).parquet(*map(self.location, paths))
 
     def written_here(self, parent: str) -> list[str]:
-        """The folders below ``parent`` that this object has written and not yet removed."""
+        """The folders below ``parent`` that this run has written and not yet removed."""
         return sorted(path for path in self._written_here if path.startswith(f"{parent}/"))
 
     def remove_own(self, parent: str, keep: Sequence[str]) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -118,22 +118,34 @@ class SnapshotCatalog:
 
         The catalog changes in one step, before any file goes, so a stop never costs a snapshot
         that should stay. Files that this run wrote are then removed. Those of earlier runs are
-        left in place and named by :meth:`released_folders`.
+        left in place and named by :meth:`leftovers`.
         """
         entries = self.entries()
         doomed = F.coalesce(condition, F.lit(False))
-        if entries.where(doomed).isEmpty():
-            return
-        self._deleted.insert_new(entries.where(doomed).select(*DELETED.schema.names))
-        self._catalog.replace(entries.where(~doomed))
-        self._catalog.remove_replaced_data()
+        if not entries.where(doomed).isEmpty():
+            self._deleted.insert_new(entries.where(doomed).select(*DELETED.schema.names))
+            self._catalog.replace(entries.where(~doomed))
+            self._catalog.remove_replaced_data()
         if own := self._folder.written_here(_DATA):
-            listed = self.entries().where(F.col("path").isin(own)).select("path").distinct().collect()
-            self._folder.remove_own(_DATA, keep=[entry.path for entry in listed])
+            released = {entry.path for entry in self.released_folders().where(F.col("path").isin(own)).collect()}
+            self._folder.remove_own(_DATA, keep=[path for path in own if path not in released])
+
+    def measure(self, path: str) -> tuple[int, int]:
+        """The rows and bytes that a snapshot's folder holds in storage, whatever the catalog says."""
+        if not self._folder.exists(path):
+            return 0, 0
+        return self._folder.read_rows([path], schema_of({"split": STRING})).count(), self._folder.size(path)
 
     def released_folders(self) -> DataFrame:
         """The ``path`` of every snapshot that had rows in this store and has left the catalog."""
-        return self._deleted.read().dropna().join(self.entries(), "snapshot_id", "left_anti").select("path")
+        listed = self.entries().select("path").dropna()
+        return self._deleted.read().select("path").dropna().distinct().join(listed, "path", "left_anti")
+
+    def leftovers(self) -> Iterator[tuple[str, int]]:
+        """The location and bytes of each deleted snapshot whose files an earlier run wrote, and so remain."""
+        for (path,) in self.released_folders().toLocalIterator():
+            if path.startswith(f"{_DATA}/") and self._folder.exists(path):
+                yield self._folder.location(path), self._folder.size(path)
 
 
 def is_of_views(views: Sequence[tuple[str, int]]) -> Column:

@@ -52,7 +52,7 @@ def test_a_flower_store_from_csv_to_the_monitor(run, store, small_tables, tmp_pa
         assert shown in run("monitor", "flower")
     assert store.table("flower_predictions").read().count() == 51
 
-    run("cleanup")
+    assert "earlier runs wrote remain" in run("cleanup")
     assert store.snapshots.entries().isEmpty()
     assert "/snapshots/" in run("compact") and "flower_classifier" in run("inventory")
 

@@ -16,15 +16,19 @@ from pergola.jobs import (
     wine_daily,
     wine_inference,
     wine_ingest,
+    wine_training,
+    wine_tuning,
 )
-from pergola.jobs.definitions import FLOWER_MODEL, FLOWER_RULES, WINE_LABELLER, WINE_PREDICTOR
+from pergola.jobs.definitions import FLOWER_MODEL, FLOWER_RULES, FLOWERS_VIEW, WINE_LABELLER, WINE_PREDICTOR
 from pergola.jobs.monitoring import FLOWER_MONITOR, WINE_MONITOR, with_logged_time
 from pergola.operators.expectations import ValidationError
+from pergola.plans.storage import snapshot_storage_reclaim
 from pergola.sources.literal import literal_table
 from pergola.sources.tables import read_table
 from pergola.store import FeatureStore, KeyedTable
 from pergola.streaming.features import add_wine_arrivals
 from pergola.streaming.feeds import Feed
+from pergola.streaming.scoring import score_flower_arrivals
 from tests.support import NAN, Stop, copy_of, rows_of, stop
 
 NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
@@ -74,6 +78,39 @@ class TestWines:
         assert content(store) == before
         assert rows_of(store.statistics("wine_samples"), "n") == [(len(before["wine_samples"]),)] * len(wines.MEASURES)
 
+    def test_a_grown_history_is_refused_and_changes_nothing(self, store, given):
+        history, before, fences = given("wine_assays"), content(store), store.value(wine_backfill.FENCES)
+        more = history.withColumns({"row_id": -1 - F.col("row_id"), "alcohol": F.col("alcohol") + 0.01})
+        with pytest.raises(wine_backfill.ChangedHistoryError):
+            wine_backfill.run(store, history.union(more))
+        assert content(store) == before and store.value(wine_backfill.FENCES) == fences
+
+    def test_a_second_delivery_on_the_same_day_is_added_and_scored(self, store, given):
+        first = given("wine_arrivals")
+        cycles.run_wine_cycle(store, given("wine_assays"), first, NOON, STARTERS)
+        n_first = store.table("wine_predictions").read().count()
+        second = first.withColumn("arrival_id", -1 - F.col("arrival_id"))
+        assert len(cycles.run_wine_cycle(store, given("wine_assays"), second, NOON, STARTERS)) == 3
+        assert store.table("wine_predictions").read().count() == 2 * n_first > 0
+
+    def test_the_daily_job_labels_streamed_wines_under_their_keys(self, store, given, tmp_path):
+        arrivals = given("wine_arrivals").withColumn("arrival_id", -1 - F.col("arrival_id"))
+        arrivals.write.parquet(folder := str(tmp_path / "feed"))
+        table = add_wine_arrivals(store, Feed(folder, arrivals.schema))
+        keys = rows_of(table.read(), "wine_key", "origin", "origin_id")
+        assert not table.read().where("quality IS NULL").isEmpty()
+
+        wine_daily.run(store, arrivals, NOON)
+        assert rows_of(table.read().dropna(subset=["quality", "label_source"]), "wine_key", "origin", "origin_id") == keys
+
+    def test_a_later_training_takes_and_records_the_saved_best_setting(self, store):
+        store.save_value("wine_labeller_best", {"size": 25, "max_depth": 3})
+        assert wine_tuning.with_best_setting(store, WINE_PREDICTOR) == WINE_PREDICTOR
+        wine_training.run(store, [wine_tuning.with_best_setting(store, WINE_LABELLER)])
+        registered = store.models.load(WINE_LABELLER.name)
+        assert registered.extras["learner"] == {"size": 25, "max_depth": 3, "seed": 38}
+        assert registered.model.trees.count() == 25
+
     def test_each_arrival_is_added_or_set_aside_and_later_ones_get_later_keys(self, store, given):
         arrivals, features = given("wine_arrivals"), store.table("wine_features")
         earlier = rows_of(features.read())
@@ -152,6 +189,43 @@ class TestFlowers:
         assert store.models.versions(FLOWER_MODEL) == [1, 2] and store.models.load(FLOWER_MODEL).accuracy > 0.8
         assert store.snapshots.entries().count() == 2
 
+    def test_the_view_pairs_features_and_labels_one_to_one_across_sources(self, store, given):
+        table = flower_features.backfill(store, given("flower_history"))
+        flower_features.add_arrivals(store, given("flower_arrivals"))
+        for seed in (1, 2):
+            flower_features.add_synthetic(store, 200, seed)
+        view, key = store.get_or_create_view(FLOWERS_VIEW), list(FLOWERS_VIEW.key)
+        parts = view.train_test_split()
+        assert view.read().select(*key).distinct().count() == table.read().count()
+        assert parts.train_features.join(parts.train_labels, key).count() == parts.train_features.count()
+
+    def test_batch_and_stream_score_with_the_same_version(self, spark, store, given, small_tables):
+        table = flower_features.backfill(store, given("flower_history"))
+        flower_model.train(store)
+        table.upsert(table.read().withColumn("variety", F.lit("renamed")), validate=False)
+        flower_model.train(store)
+        in_batch = flower_model.score_arrivals(store, given("flower_arrivals"))
+        streamed = score_flower_arrivals(store, Feed.replaying(spark, small_tables, "flower_arrivals")).read()
+        assert {*rows_of(in_batch, "prediction")} == {*rows_of(streamed, "prediction")} == {("renamed",)}
+
+    def test_reports_built_run_by_run_equal_those_of_the_whole_log(self, spark, store, given):
+        def record(first_id, hours):
+            scored = spark.range(first_id, first_id + 3).selectExpr(
+                "'arrival' AS origin", "id AS origin_id", "'Setosa' AS true_label", "'Setosa' AS prediction"
+            )
+            FLOWER_MONITOR.record(store, scored, 1, NOON + timedelta(hours=hours))
+
+        def reports():
+            return [rows_of(store.report(f"flower_{name}")) for name in ("recent", "counts", "confusion")]
+
+        record(0, hours=0)
+        FLOWER_MONITOR.import_history(store, given("flower_prediction_log"))
+        record(2, hours=2)
+        record(4, hours=1)
+        built_up = reports()
+        FLOWER_MONITOR.refresh(store)
+        assert built_up == reports()
+
     def test_scoring_again_logs_nothing_twice(self, store, given):
         flower_features.backfill(store, given("flower_history"))
         FLOWER_MONITOR.import_history(store, given("flower_prediction_log"))
@@ -178,6 +252,23 @@ def test_repeating_an_approximate_backfill_keeps_the_same_keys(store, given):
     assert content(store) == before and store.value(wine_backfill.FENCES) == fences
 
 
+def test_an_approximate_backfill_of_a_changed_history_fits_its_own_values(store, given, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(KeyedTable, "upsert", stop)
+        wine_backfill.run(store, given("wine_assays"), exact=False)
+    wine_backfill.run(store, given("wine_assays").withColumn("alcohol", F.col("alcohol") + 100), exact=False)
+    assert min(store.value(wine_backfill.CUT_POINTS)["alcohol"]) > 100
+    assert rows_of(store.table("wine_features").read().select("alcohol").distinct()) == [(1,), (2,), (3,), (4,)]
+
+
+def test_the_cleanup_frees_the_storage_of_the_listed_views_only(spark, small_tables):
+    views = {(row.view_name, row.view_version): row for row in snapshot_storage_reclaim(spark, small_tables).collect()}
+    assert all(row.rows_before == 2 * row.view_rows > 0 and row.bytes_before > 0 for row in views.values())
+    spared = views.pop(("flowers", 2))
+    assert (spared.rows_left, spared.bytes_left) == (spared.rows_before, spared.bytes_before)
+    assert [(row.rows_left, row.bytes_left) for row in views.values()] == [(0, 0)] * 3
+
+
 def test_appending_entries_again_adds_nothing_and_unreadable_ones_are_kept_apart(spark, store, odd_tables):
     log = with_logged_time(read_table(spark, odd_tables, "wine_prediction_log"))
     for _ in range(2):

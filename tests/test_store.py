@@ -205,6 +205,16 @@ class TestSnapshots:
         (folder,) = self.folders(store)
         assert later_run.snapshots.entries().isEmpty()
         assert (str(folder),) in rows_of(later_run.unused_folders())
+        assert [location for location, _ in later_run.snapshots.leftovers()] == [str(folder)]
+
+    def test_a_deletion_that_stopped_before_the_files_is_finished_in_the_same_run(self, store, view, monkeypatch):
+        store.snapshots.write(view)
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            patch.setattr(tables.KeyedTable, "remove_replaced_data", stop)
+            store.snapshots.delete_views([("readings", 1)])
+        assert self.folders(store)
+        store.reopened().snapshots.delete_views([("readings", 1)])
+        assert not self.folders(store) and not list(store.snapshots.leftovers())
 
     def test_a_stopped_deletion_releases_nothing(self, store, view, monkeypatch):
         store.snapshots.write(view)
