@@ -5,20 +5,23 @@ from pergola.llm import toxicity
 from pergola.llm.queries import CATEGORIES
 from pergola.llm.toxicity import ClassifierChain, Link, train_chain
 from tests.llm.corpora import assert_rows, documents_of, odd_rows, prose
+from tests.support import tables_at
 
 LABELS = "doc_id long, rude int, hostile int"
 
 
-def test_held_out_documents_are_judged_well(spark, medium_tables):
-    documents = spark.read.parquet(f"{medium_tables}/documents.parquet")
-    labels = spark.read.parquet(f"{medium_tables}/labels.parquet").join(documents, "doc_id")
+def test_held_out_documents_are_judged_well(spark):
+    # The smaller tables label only two or three toxic documents in some languages.
+    tables = tables_at("sf0.1")
+    documents = spark.read.parquet(f"{tables}/documents.parquet")
+    labels = spark.read.parquet(f"{tables}/labels.parquet").join(documents, "doc_id")
     held_out = F.pmod(F.crc32("text"), F.lit(4)) == 0
     chain = train_chain(documents, labels.where(~held_out), CATEGORIES)
     assert ClassifierChain.from_json(chain.to_json()) == chain
 
     judged = chain.score(documents).join(labels.where(held_out).selectExpr("doc_id", "toxic AS truth"), "doc_id")
     flagged = dict(judged.groupBy("truth").agg(F.avg(F.col("toxic").cast("int"))).collect())
-    assert flagged[1] >= 0.7 and flagged[0] <= 0.03
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.01
 
 
 def test_a_later_link_reads_the_probability_of_an_earlier_one(spark):
