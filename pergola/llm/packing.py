@@ -48,8 +48,8 @@ def cut_pieces(
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Pieces with ``ids_crc32`` in place of ``ids``: packing these plans the sequences without moving any tokens."""
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    """Add ``ids_crc32``, by which a piece can be verified without its ids."""
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def pack_pieces(
@@ -59,12 +59,12 @@ def pack_pieces(
 
     Sequences count from 0 and are filled without gaps. Only the histogram of lengths is collected. The plan
     made from it (see :func:`plan_packing`) is broadcast, and each piece finds its place there by its rank.
-    Pieces of equal length are ranked by their other columns.
+    Pieces of equal length are ranked by a hash of their other columns, which move only once, in the last join.
     """
     columns = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
     # The serial number spreads even identical pieces over the ranges in which they are ranked.
     rows = pieces.select("length", F.struct(*columns).alias("piece"), F.monotonically_increasing_id().alias("serial"))
-    rows = materialize(rows, "pieces")
+    rows = materialize(rows.withColumn("tie", F.xxhash64("piece")), "pieces")
     checked = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(rows.groupBy(checked).count().collect())
     if None in counts:
@@ -78,9 +78,10 @@ def pack_pieces(
         found = [run.first_sequence + sequence, run.first_offset + neighbours * lengths.to_numpy()]
         return pa.StructArray.from_arrays(found, ["sequence_id", "offset"])
 
-    ranked = number_rows(rows, [F.desc("length"), F.xxhash64("piece"), "serial"], "rank")
+    ranked = number_rows(rows.drop("piece"), [F.desc("length"), "tie", "serial"], "rank")
     placed = F.arrow_udf(place, "sequence_id long, offset long")("rank", "length")
-    return ranked.withColumn("placed", placed).select("piece.*", "placed.*")
+    places = ranked.select("serial", placed.alias("placed"))
+    return rows.join(places.hint("merge"), "serial").select("piece.*", "placed.*")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per piece of a document: the CRC-32 of its ids and its place in a sequence of 2048 tokens."""
     pieces = packing.cut_pieces(read_documents(spark, data_dir), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
-    return packing.pack_pieces(packing.with_checksums(pieces))
+    return packing.pack_pieces(packing.with_checksums(pieces).drop("ids"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from pergola.llm import queries, queries_sql
+from pergola.llm.__main__ import main
 from pergola.llm.bpe import BpeModel
 from pergola.llm.chunks import tokenizer_file
 from pergola.llm.corpus import materialize
@@ -78,6 +79,11 @@ def test_every_document_gets_one_row(spark, small_tables, query):
     assert_rows(query(spark, small_tables).dropna(), "doc_id", [(doc_id,) for doc_id, _ in given_rows()])
 
 
+def test_the_command_line_writes_a_result(spark, small_tables, tmp_path):
+    main(["exact_duplicates", "--data", small_tables, "--output", str(tmp_path / "result")])
+    assert pq.read_table(tmp_path / "result").num_rows == len(given_rows())
+
+
 @pytest.mark.parametrize("corpus", [[*odd_rows(), *crowded_rows()], []], ids=["odd", "empty"])
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus):
     clean, near_copy = (1000, prose(50, 3000)), (1001, prose(50, 3000).replace("a", "A", 1))
@@ -98,7 +104,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus):
     assert_rows(docs, "doc_id text", [row for row in remains if row[1]])
 
     placed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
-    assert_rows(placed, "doc_id piece start length", [piece[:4] for piece in expected_pieces(cut, 2048)])
+    assert_rows(placed, "doc_id piece start length ids", expected_pieces(cut, 2048))
 
 
 def test_the_pipeline_packs_most_of_the_given_documents(spark, small_tables):
