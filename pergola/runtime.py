@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_setup_lock = threading.Lock()
+_setup_lock, _settings_lock = threading.Lock(), threading.Lock()
+
+# Per session and setting: its own value under None, then the value of each block that is changing it.
+_held_settings: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,15 +71,26 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of a ``with`` block."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Change settings of the session for the length of a ``with`` block.
+
+    Blocks of several threads may overlap in any order; the session's own value returns when the last one ends.
+    """
+    block = object()
+    with _settings_lock:
         for name, value in settings.items():
+            _held_settings.setdefault((spark, name), {None: spark.conf.get(name, None)})[block] = value
             spark.conf.set(name, value)
+    try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _settings_lock:
+            for name in settings:
+                holders = _held_settings[spark, name]
+                del holders[block]
+                *others, value = holders.values()
+                if not others:
+                    del _held_settings[spark, name]
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -31,4 +32,8 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if master and master.startswith("local") and os.name == "posix":
+        # Over TCP each Python task waits about 40 ms for a delayed acknowledgement. A cluster can set this
+        # too, together with a spark.python.unix.domain.socket.dir whose path is short.
+        builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

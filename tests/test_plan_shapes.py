@@ -10,7 +10,7 @@ from pergola.jobs.monitoring import WINE_MONITOR, latest_entries
 from pergola.operators import joins
 from pergola.operators.numbering import number_rows
 from pergola.plans import exploration, inputs, monitoring, neighbours, preparation, storage
-from pergola.runtime import checkpoint, shared_folder
+from pergola.runtime import checkpoint, session_settings, shared_folder
 from pergola.sources.tables import read_table
 from tests.support import rows_of
 
@@ -98,3 +98,12 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_overlapping_changes_of_a_setting_leave_no_trace(spark):
+    first, second = (session_settings(spark, {"made.up.setting": value}) for value in "ab")
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("made.up.setting") == "b"
+    assert spark.conf.get("made.up.setting", None) is None
