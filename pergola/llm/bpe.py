@@ -110,7 +110,7 @@ def encode_documents(documents: DataFrame, model: BpeModel, with_decoded: bool =
 
 
 def decode_documents(encoded: DataFrame, model: BpeModel) -> DataFrame:
-    """``doc_id`` and the bytes ``decoded`` from its ``ids``: null if the list or an id is. An unknown id is an error."""
+    """``doc_id`` and the bytes ``decoded`` from ``ids``: null if the list or an id is. Unknown ids are an error."""
     proto = encoded.sparkSession.sparkContext.broadcast(model.proto)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -149,7 +149,8 @@ def _parse_prefixes(
     place, lengths = np.argsort(suffix_array), (ends - starts)[suffix_array]
     spelled = sliding_window_view(np.concatenate([data, np.zeros(depth, np.uint8)]), depth)[starts[suffix_array]]
     differs = spelled[1:] != spelled[:-1]
-    lcp = np.minimum(np.where(differs.any(axis=1), differs.argmax(axis=1), depth), np.minimum(lengths[1:], lengths[:-1]))
+    first_difference = np.where(differs.any(axis=1), differs.argmax(axis=1), depth)
+    lcp = np.minimum(first_difference, np.minimum(lengths[1:], lengths[:-1]))
 
     minima = [lcp]
     for level in range(len(lcp).bit_length() - 1):

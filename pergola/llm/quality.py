@@ -141,7 +141,8 @@ def _judged(rows: DataFrame) -> DataFrame:
     # Declared non-deterministic only so that a later filter is not given its own copy of the call.
     measured = F.arrow_udf(measure, schema).asNondeterministic()("text")
     bits = " | ".join(f"IF({rule.fails}, {1 << place}L, 0L)" for place, rule in enumerate(RULES))
-    return rows.withColumn("measured", measured).select(*rows.columns, "measured.*").withColumn("failure_bits", F.expr(bits))
+    entries = rows.withColumn("measured", measured).select(*rows.columns, "measured.*")
+    return entries.withColumn("failure_bits", F.expr(bits))
 
 
 def _measure(texts: pa.Array) -> pa.StructArray:

@@ -121,7 +121,9 @@ def train_chain(
     return ClassifierChain(tuple(links))
 
 
-def _examples(documents: DataFrame, labels: DataFrame, categories: Sequence[str], n_folds: int, limit: int) -> DataFrame:
+def _examples(
+    documents: DataFrame, labels: DataFrame, categories: Sequence[str], n_folds: int, limit: int
+) -> DataFrame:
     """The sample: ``text``, ``fold``, the ``labels`` by category and the ``earlier`` probabilities, none so far."""
     merged = F.array(*(F.max((F.col(name).cast("int") != 0).cast("int")) for name in categories)).alias("labels")
     labelled = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(merged)
@@ -163,8 +165,8 @@ def _fit_link(
 
     share = n_positive / n_examples
     by_term = usable(term_counts).groupBy("term").agg(F.expr("sum(count * label) AS hits"), F.sum("count").alias("n"))
-    hits, n = F.col("hits"), F.col("n")
-    evidence = 2 * (hits * F.log(hits / n / share) + (n - hits) * F.log(F.greatest(n - hits, F.lit(1)) / n / (1 - share)))
+    hits, misses, n = F.col("hits"), F.expr("n - hits"), F.col("n")
+    evidence = 2 * (hits * F.log(hits / n / share) + misses * F.log(F.greatest(misses, F.lit(1)) / n / (1 - share)))
     telling = by_term.where(hits > share * n).where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "term")
     terms = [row.term for row in telling.limit(max_terms).collect()]
     if not terms and not place:
@@ -173,7 +175,7 @@ def _fit_link(
     def vectorise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             features = _Bag(block["text"]).features(terms, _earlier_of(block))
-            yield pa.record_batch({"label": block["label"], "features": _vectors(features, len(block), len(terms) + place)})
+            yield block.select(["label"]).append_column("features", _vectors(features, len(block), len(terms) + place))
 
     vectors = usable(examples).mapInArrow(vectorise, StructType().add("label", "integer").add("features", VectorUDT()))
     learner = LogisticRegression(regParam=_RIDGE / n_examples, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4)

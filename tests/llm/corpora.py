@@ -92,7 +92,8 @@ def documents_of(spark: SparkSession, rows: Rows) -> DataFrame:
 def assert_rows(result: DataFrame, columns: str, expected: Iterable[tuple]) -> None:
     """The result has exactly the expected rows in these columns, in any order."""
     places = [result.columns.index(name) for name in columns.split()]
-    assert Counter(_frozen([row[place] for place in places]) for row in result.collect()) == Counter(map(_frozen, expected))
+    found = ([row[place] for place in places] for row in result.collect())
+    assert Counter(map(_frozen, found)) == Counter(map(_frozen, expected))
 
 
 def _frozen(value: object) -> object:

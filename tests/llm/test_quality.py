@@ -56,8 +56,8 @@ def test_ablations_equal_applying_each_changed_policy(spark, rows):
         return sum(not own & quality.mask_of(names) for own in bits)
 
     expected = [
-        (policy.version, rule.name, n_kept(policy.rules), abs(n_kept({*policy.rules} ^ {rule.name}) - n_kept(policy.rules)))
-        for policy in quality.POLICIES
+        (version, rule.name, n_kept(rules), abs(n_kept(rules ^ {rule.name}) - n_kept(rules)))
+        for version, rules in ((policy.version, set(policy.rules)) for policy in quality.POLICIES)
         for rule in quality.RULES
     ]
     assert_rows(quality.ablations(ledger), "policy_version rule n_kept n_decided", expected if rows else [])

@@ -14,11 +14,12 @@ from pergola.llm.__main__ import main
 from pergola.llm.bpe import BpeModel
 from pergola.llm.chunks import tokenizer_file
 from pergola.llm.corpus import materialize
-from tests.llm import test_exact_dedup, test_suffix_dedup
 from tests.llm.corpora import assert_rows, crowded_rows, documents_of, given_rows, odd_rows, prose
+from tests.llm.test_exact_dedup import brute_force as exact_groups
 from tests.llm.test_packing import count_sequences, expected_pieces
 from tests.llm.test_quality import measured
 from tests.llm.test_simhash import simhash
+from tests.llm.test_suffix_dedup import brute_force as without_repeats
 from tests.support import assert_same_table
 
 
@@ -70,8 +71,9 @@ def test_fingerprints_are_sixteen_hex_digits(spark, small_tables):
 
 
 def test_digests_of_the_bytes_that_do_not_repeat(spark, small_tables):
-    expected = [(*own, len(spans), sha256(kept)) for *own, spans, kept in test_suffix_dedup.brute_force(given_rows(), 200)]
-    assert_rows(queries.suffix_array_dedup(spark, small_tables), "doc_id n_bytes n_removed n_spans kept_sha256", expected)
+    expected = [(*own, len(spans), sha256(kept)) for *own, spans, kept in without_repeats(given_rows(), 200)]
+    cleaned = queries.suffix_array_dedup(spark, small_tables)
+    assert_rows(cleaned, "doc_id n_bytes n_removed n_spans kept_sha256", expected)
 
 
 @pytest.mark.parametrize("query", [queries.toxicity_scores, queries.document_shards])
@@ -87,7 +89,9 @@ def test_the_command_line_writes_a_result(spark, small_tables, tmp_path):
 @pytest.mark.parametrize("corpus", [[*odd_rows(), *crowded_rows()], []], ids=["odd", "empty"])
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus):
     clean, near_copy = (1000, prose(50, 3000)), (1001, prose(50, 3000).replace("a", "A", 1))
-    docs = documents_of(spark, [*corpus, clean, near_copy] if corpus else []).toDF(*documents_of(spark, []).columns[:-1], "x")
+    docs = documents_of(spark, [*corpus, clean, near_copy] if corpus else [])
+    # Parquet cannot hold both text and Text.
+    docs = docs.toDF(*docs.columns[:-1], "measured")
     kept = []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = materialize(stage(spark, docs, ""), name)
@@ -97,10 +101,10 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus):
 
     passing, distinct, unlike, cut = kept
     assert all(measured(text)[0] >= 50 for _, text in passing)
-    assert len(distinct) == sum(is_kept for *_, is_kept, _ in test_exact_dedup.brute_force(passing))
+    assert len(distinct) == sum(is_kept for *_, is_kept, _ in exact_groups(passing))
     assert set(unlike) <= set(distinct) <= set(passing)
     assert not corpus or (near_copy in distinct and near_copy not in unlike and clean in cut)
-    remains = [(doc_id, rest.decode(errors="ignore")) for doc_id, *_, rest in test_suffix_dedup.brute_force(unlike, 200)]
+    remains = [(doc_id, rest.decode(errors="ignore")) for doc_id, *_, rest in without_repeats(unlike, 200)]
     assert_rows(docs, "doc_id text", [row for row in remains if row[1]])
 
     placed = corpus_pipeline.STAGES[-1][1](spark, docs, "")

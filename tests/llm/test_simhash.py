@@ -79,7 +79,8 @@ def test_links_from_many_shards_give_the_same_components(spark, many_partitions)
     points = clustered_points()
     signed = dict(zip(points.tolist(), points.view(np.int64).tolist()))
     roots = roots_by_flooding(signed.values(), [(signed[one], signed[other]) for one, other in all_pairs(points, 2)])
-    links = link_fingerprints(spark.createDataFrame(pa.table({"fingerprint": points.view(np.int64)})), 2, shard_points=400)
+    distinct = spark.createDataFrame(pa.table({"fingerprint": points.view(np.int64)}))
+    links = link_fingerprints(distinct, 2, shard_points=400)
     assert_rows(connected_components(links), "node root", [pair for pair in roots.items() if pair[0] != pair[1]])
 
 

@@ -34,12 +34,14 @@ def test_removed_words_equal_brute_force(spark, rows):
 def test_many_levels_on_a_tiny_vocabulary(spark, many_partitions, window, first_length):
     draw = random.Random(window)
     rows = [(n, " ".join(draw.choices(["a", "b", str(n)], [9, 9, 1], k=draw.randint(0, 90)))) for n in range(60)]
-    assert_rows(remove_repeated_passages(documents_of(spark, rows), window, first_length), COLUMNS, brute_force(rows, window))
+    cleaned = remove_repeated_passages(documents_of(spark, rows), window, first_length)
+    assert_rows(cleaned, COLUMNS, brute_force(rows, window))
 
 
 def test_forty_nine_shared_words_stay_and_fifty_go(spark):
     rows = [(1, f"x {prose(1, 50)} y"), (2, f"p {prose(1, 49)} q"), (3, f"r s {prose(1, 50)} t")]
-    assert_rows(remove_repeated_passages(documents_of(spark, rows)), "doc_id removed", [(1, []), (2, []), (3, [(2, 52)])])
+    cleaned = remove_repeated_passages(documents_of(spark, rows))
+    assert_rows(cleaned, "doc_id removed", [(1, []), (2, []), (3, [(2, 52)])])
 
 
 def test_the_doubling_ends_when_no_candidate_survives(spark, monkeypatch):

@@ -65,7 +65,8 @@ def test_stripped_documents_stay_valid_text(spark):
     documents = documents_of(spark, rows)
     stripped = strip_repeated_bytes(documents)
     assert stripped.dtypes == documents.dtypes
-    assert_rows(stripped, "doc_id text n_chars", [(1, "a one", 5), (2, "b two", 5), (4, None, None), (5, "untouched", 9)])
+    expected = [(1, "a one", 5), (2, "b two", 5), (4, None, None), (5, "untouched", 9)]
+    assert_rows(stripped, "doc_id text n_chars", expected)
 
 
 @settings(max_examples=200, deadline=None)
