@@ -35,7 +35,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids and its place in a sequence of 2048. An empty text is one token."""
+    """One row per piece: its token ids and its place in a sequence of 2048 tokens. An empty text is one token."""
     return packing.pack_pieces(packing.with_checksums(packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER))))
 
 
