@@ -54,7 +54,7 @@ class Classes:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``counts`` has the number ``n`` of rows per ``vector`` and ``class_no``; ``values`` lists each feature's values."""
+    """``counts`` has ``n`` rows per ``vector`` and ``class_no``, and ``values`` lists each feature's values."""
 
     counts: DataFrame
     features: Sequence[str]

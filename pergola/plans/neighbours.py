@@ -43,7 +43,8 @@ def flower_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     flower_features.add_arrivals(store, read_table(spark, data_dir, "flower_arrivals"))
     held_out = flower_model.train(store).drop("prediction")
     for version, name in ((1, "old_prediction"), (2, "new_prediction")):
-        held_out = store.models.load(FLOWER_MODEL, version).model.predict(held_out).withColumnRenamed("prediction", name)
+        model = store.models.load(FLOWER_MODEL, version).model
+        held_out = model.predict(held_out).withColumnRenamed("prediction", name)
     return held_out.select(*ORIGIN, flowers.LABEL, "old_prediction", "new_prediction")
 
 

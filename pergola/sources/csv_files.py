@@ -45,7 +45,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     is_whole = F.expr("line_no = line_id AND NOT goes_on")
     parts = F.sort_array(F.collect_list(F.expr("struct(line_no, text || IF(goes_on, ending, '') AS part)")))
     joined = placed.where(~is_whole).groupBy("line_id", "file_id").agg(F.array_join(parts["part"], ""))
-    return placed.where(is_whole & (F.col("text") != "")).selectExpr("line_id", "file_id", "text AS line_text").union(joined)
+    whole = placed.where(is_whole & (F.col("text") != ""))
+    return whole.selectExpr("line_id", "file_id", "text AS line_text").union(joined)
 
 
 def number_records(records: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     last_ending = F.when(F.col("value").endswith("\r"), "\r\n").otherwise("\n")
     return (
         spark.read.text(path, lineSep="\n")
-        .select(F.col("_metadata.file_path").alias("file_id"), F.col("_metadata.file_block_start").alias("block"), "value")
+        .selectExpr("_metadata.file_path AS file_id", "_metadata.file_block_start AS block", "value")
         .select(*_BLOCK, F.size(parts).alias("n_parts"), last_ending.alias("ending"), parts.alias("parts"))
         .select(*_BLOCK, "n_parts", "ending", F.posexplode("parts").alias("place", "text"))
         .select(
@@ -92,7 +93,7 @@ def _chained(order: WindowSpec) -> dict[str, Column]:
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
-    """Per block: whether it ``starts_inside`` quotes, the ``shift`` of its line numbers, and the record it continues."""
+    """Per block: whether it ``starts_inside`` quotes, its lines' ``shift``, and the record it continues."""
     summaries = lines.groupBy(*_BLOCK).agg(
         F.min("serial").alias("first"),
         F.count("*").alias("n"),

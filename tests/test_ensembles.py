@@ -123,8 +123,10 @@ def test_a_rare_value_that_alone_decides_the_label_is_learnt(spark, learner):
 
 @learners
 def test_many_features_and_classes_are_accepted(spark, learner):
-    table = spark.range(1010).selectExpr("id % 101 AS label", *(f"id % 101 * {no + 1} % 101 AS f{no}" for no in range(63)))
-    model = TreeEnsemble.fit(TrainingSet.from_rows(table, table.columns[1:], "label"), replace(learner, size=5, max_depth=30))
+    features = (f"id * {no + 1} % 101 AS f{no}" for no in range(63))
+    table = spark.range(1010).selectExpr("id % 101 AS label", *features)
+    training = TrainingSet.from_rows(table, table.columns[1:], "label")
+    model = TreeEnsemble.fit(training, replace(learner, size=5, max_depth=30))
     assert model.predict(table).agg(F.expr("avg(int(prediction = label))")).first()[0] > 0.5
 
 

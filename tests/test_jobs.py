@@ -101,7 +101,8 @@ class TestWines:
         assert not table.read().where("quality IS NULL").isEmpty()
 
         wine_daily.run(store, arrivals, NOON)
-        assert rows_of(table.read().dropna(subset=["quality", "label_source"]), "wine_key", "origin", "origin_id") == keys
+        labelled = table.read().dropna(subset=["quality", "label_source"])
+        assert rows_of(labelled, "wine_key", "origin", "origin_id") == keys
 
     def test_a_later_training_takes_and_records_the_saved_best_setting(self, store):
         store.save_value("wine_labeller_best", {"size": 25, "max_depth": 3})
