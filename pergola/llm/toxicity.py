@@ -73,13 +73,14 @@ class ClassifierChain:
 
         Whole texts are read. A null or empty text has no terms and is judged by the intercepts.
         """
-        links = documents.sparkSession.sparkContext.broadcast(self.links)
+        saved = documents.sparkSession.sparkContext.broadcast(self.to_json())
         names = [f"{link.category}_probability" for link in self.links]
 
         def score_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            links = [Link(**link) for link in json.loads(saved.value)]
             for block in blocks(batches):
                 bag, earlier = _Bag(block["text"]), []
-                for link in links.value:
+                for link in links:
                     earlier.append(link.probabilities(bag, earlier))
                 yield pa.record_batch([block["doc_id"], *earlier], ["doc_id", *names])
 

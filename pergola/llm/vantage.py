@@ -8,7 +8,6 @@ points up to ``reach`` beyond the radius; then no close pair needs both sides, a
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 
@@ -17,15 +16,15 @@ from pergola.llm.blocks import mix
 _LEAF_POINTS = 512
 _PAIRS_AT_ONCE = 2**20
 
+# A vantage point and a radius.
+Split = tuple[np.uint64, int]
 
-@dataclass(frozen=True)
-class Split:
-    vantage: np.uint64
-    radius: int
 
-    def sides(self, points: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-        distances = np.bitwise_count(points ^ self.vantage)
-        return points[distances <= self.radius + reach], points[distances > self.radius]
+def sides_of(split: Split, points: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """The inner and the outer side, which overlap."""
+    vantage, radius = split
+    distances = np.bitwise_count(points ^ vantage)
+    return points[distances <= radius + reach], points[distances > radius]
 
 
 def choose_split(points: np.ndarray, reach: int) -> Split | None:
@@ -40,7 +39,7 @@ def choose_split(points: np.ndarray, reach: int) -> Split | None:
     within = np.bincount(distances.ravel(), minlength=65 * len(candidates)).reshape(-1, 65).cumsum(axis=1) / len(probe)
     pairs_left = within[:, np.minimum(np.arange(65) + reach, 64)] ** 2 + (1 - within) ** 2
     best, radius = np.unravel_index(pairs_left.argmin(), pairs_left.shape)
-    return Split(candidates[best], int(radius)) if pairs_left[best, radius] < 0.97 else None
+    return (candidates[best], int(radius)) if pairs_left[best, radius] < 0.97 else None
 
 
 def fit_shards(sample: np.ndarray, reach: int, leaf_points: int, max_splits: int) -> dict[int, Split]:
@@ -51,7 +50,7 @@ def fit_shards(sample: np.ndarray, reach: int, leaf_points: int, max_splits: int
         for node, points in level.items():
             if len(points) > leaf_points and node < 2**62 and (split := choose_split(points, reach)):
                 splits[node] = split
-                below[2 * node], below[2 * node + 1] = split.sides(points, reach)
+                below[2 * node], below[2 * node + 1] = sides_of(split, points, reach)
         level = below
     return splits
 
@@ -64,7 +63,7 @@ def route(points: np.ndarray, splits: dict[int, Split], reach: int) -> Iterator[
         if node not in splits:
             yield node, own
         else:
-            sides = enumerate(splits[node].sides(own, reach), start=2 * node)
+            sides = enumerate(sides_of(splits[node], own, reach), start=2 * node)
             waiting.extend((child, side) for child, side in sides if len(side))
 
 
@@ -74,7 +73,7 @@ def close_pairs(points: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np
     while waiting:
         own = waiting.pop()
         if len(own) > _LEAF_POINTS and (split := choose_split(own, reach)):
-            waiting.extend(split.sides(own, reach))
+            waiting.extend(sides_of(split, own, reach))
             continue
         step = _PAIRS_AT_ONCE // (len(own) + 1) + 1
         for first in range(0, len(own), step):

@@ -1,7 +1,11 @@
 """The ready-made corpus queries and the pipeline, on whole tables."""
 
 import hashlib
+import os
+import subprocess
+import sys
 import zlib
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -86,6 +90,20 @@ def test_the_command_line_writes_a_result(spark, small_tables, tmp_path):
     assert pq.read_table(tmp_path / "result").num_rows == len(given_rows())
 
 
+def test_workers_need_no_copy_of_the_package(medium_tables, tmp_path):
+    program = f"""
+import sys
+sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+from pergola.llm.__main__ import QUERIES
+from pergola.runtime import concurrently
+from pergola.session import build_session
+spark = build_session(master="local[4]", settings={{"spark.sql.shuffle.partitions": "4"}})
+concurrently(spark, *(lambda query=query: query(spark, {medium_tables!r}).collect() for query in QUERIES))
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=environment, check=True, timeout=600)
+
+
 @pytest.mark.parametrize("corpus", [[*odd_rows(), *crowded_rows()], []], ids=["odd", "empty"])
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus):
     clean, near_copy = (1000, prose(50, 3000)), (1001, prose(50, 3000).replace("a", "A", 1))
