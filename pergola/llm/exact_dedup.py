@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import count
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pergola.llm.blocks import BLOCK_BYTES, as_bytes, blocks
-from pergola.llm.corpus import ADDRESS, NO_ID, Corpus, materialize, restore, tasks_for
+from pergola.llm.corpus import ADDRESS, Corpus, materialize, restore, tasks_for
 from pergola.llm.patricia import Entry, PatriciaTrie, Terminal
 
 MAX_TRIE_BYTES = 64 * 2**20
@@ -65,7 +66,7 @@ def _judge(corpus: Corpus, max_trie_bytes: int) -> DataFrame:
     # The fixed order gives a retried task the same tickets and the same tries as its first attempt.
     numbered = (
         corpus.rows.select("doc_id", *ADDRESS, "text")
-        .sortWithinPartitions(*ADDRESS)
+        .sortWithinPartitions(F.asc_nulls_last("doc_id"), "variant")
         .withColumn("ticket", F.monotonically_increasing_id())
     )
     schema = from_arrow_schema(_MESSAGES)
@@ -101,7 +102,7 @@ def _claim(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[dict]:
     trie = PatriciaTrie()
     for block in blocks(batches):
         for row, text in zip(block.drop_columns("text").to_pylist(), as_bytes(block["text"])):
-            first = trie.insert(_normalised(text), Entry(row["doc_key"], row["ticket"], 1)).owner
+            first = trie.insert(_normalised(text), _entry_of(row, 1)).owner
             yield {**row, "kind": _MEMBER, "ticket": first.ticket, "leads": first.ticket == row["ticket"]}
             if trie.n_bytes > max_bytes:
                 yield from _merged_claims(trie)
@@ -113,8 +114,16 @@ def _merged_claims(trie: PatriciaTrie) -> Iterator[dict]:
     return (_as_claim(text, terminal.owner._replace(n_rows=terminal.n_rows)) for text, terminal in trie.items())
 
 
+def _entry_of(message: dict, n_rows: int) -> Entry:
+    return Entry(math.inf if message["doc_id"] is None else message["doc_id"], message["ticket"], n_rows)
+
+
+def _id_of(entry: Entry) -> int | None:
+    return None if entry.smallest_id == math.inf else entry.smallest_id
+
+
 def _as_claim(text: bytes, entry: Entry) -> dict:
-    return {"kind": _CLAIM, "text": text, **entry._asdict()}
+    return {"kind": _CLAIM, "text": text, "doc_id": _id_of(entry), "ticket": entry.ticket, "n_rows": entry.n_rows}
 
 
 def _settle(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[dict]:
@@ -122,8 +131,7 @@ def _settle(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[dict]
     trie = PatriciaTrie()
     for block in blocks(batches):
         for row in block.to_pylist():
-            entry = Entry(row["doc_key"], row["ticket"], row["n_rows"])
-            if row["kind"] != _CLAIM or trie.insert(row["text"], entry) is None:
+            if row["kind"] != _CLAIM or trie.insert(row["text"], _entry_of(row, row["n_rows"])) is None:
                 yield row
             elif trie.n_bytes > max_bytes:
                 yield from (_as_claim(text, own) for text, terminal in trie.spill() for own in terminal.entries)
@@ -132,7 +140,7 @@ def _settle(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[dict]
 
 
 def _verdicts(text: bytes, terminal: Terminal) -> Iterator[dict]:
-    keep_id = None if terminal.owner.doc_key == NO_ID else terminal.owner.doc_key
+    keep_id = _id_of(terminal.owner)
     shared = {"kind": _VERDICT, "doc_id": keep_id, "n_rows": terminal.n_rows, "sha256": hashlib.sha256(text).digest()}
     return ({**shared, "ticket": entry.ticket, "leads": entry == terminal.owner} for entry in terminal.entries)
 

@@ -10,9 +10,9 @@ _NODE_BYTES = 500
 
 
 class Entry(NamedTuple):
-    """``n_rows`` equal strings, of which ``doc_key`` is the smallest id and ``ticket`` names that row."""
+    """``n_rows`` equal strings, their ``smallest_id`` and the ``ticket`` of the row that has it."""
 
-    doc_key: int
+    smallest_id: int | float
     ticket: int
     n_rows: int
 

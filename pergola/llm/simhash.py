@@ -24,6 +24,8 @@ from pergola.runtime import spread
 HASH_SEED = 42
 SHARD_POINTS = 50_000
 
+_VOTES_AT_ONCE = 2**16 - 1
+
 # The sample that shapes the top of the tree, and the top itself, which is broadcast, have these bounds.
 # They decide how even the shards are, never which pairs are found.
 _SAMPLE_PER_SHARD, _MAX_SAMPLE_SHARE, _MAX_SAMPLE, _MAX_SPLITS = 128, 0.1, 1_000_000, 200_000
@@ -114,7 +116,10 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[place:] for place in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.int64)
+    for first in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[first : first + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return np.packbits(votes > len(hashes) // 2).tobytes()
 
 

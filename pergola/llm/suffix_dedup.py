@@ -30,7 +30,7 @@ MAX_REPEAT_BYTES = 2**16
 # A trigger with more different surroundings than this in one block of text is ordered in parts.
 _CROWD = 4
 
-_CORPUS_BYTES_PER_TASK = 32 * 2**20
+_CORPUS_BYTES_PER_TASK, _EXCERPT_BYTES_AT_ONCE = 32 * 2**20, 12 * 2**20
 
 # An excerpt stands for the n_suffixes suffixes from byte `start` of a document. Its text is null if an
 # equal excerpt, which is then marked `copied`, speaks for it. `parted` marks the excerpts of crowded triggers.
@@ -113,36 +113,43 @@ def _sight_triggers(batches: Iterable[pa.RecordBatch], parser: Parser) -> Iterat
 
 def _cut_excerpts(batches: Iterable[pa.RecordBatch], parser: Parser) -> Iterator[pa.RecordBatch]:
     """For each shared trigger, the text from the start of its phrase to ``depth`` bytes after its own start."""
+    # In periodic text every byte can be a trigger.
+    at_once = _EXCERPT_BYTES_AT_ONCE // parser.depth
     for block in blocks(batches):
         phrases = _Phrases(block, parser)
         rows, starts, ends = flattened(block["starts"], block["ends"])
         edges = np.column_stack([starts, ends]) + phrases.bounds[rows, None]
         shared = np.flatnonzero(np.searchsorted(edges.ravel(), phrases.triggers, "right") % 2)
-        triggers, spans = phrases.triggers[shared], phrases.spans.take(shared)
-        ends = np.minimum(triggers + parser.depth, phrases.bounds[phrases.rows[shared] + 1])
-        texts = substrings(phrases.data, phrases.firsts[shared], ends).dictionary_encode()
-
-        codes = texts.indices.to_numpy()
-        _, speakers, n_copies = np.unique(codes, return_index=True, return_counts=True)
-        homes = _digests(phrases.data, triggers[speakers], parser.trigger_bytes)[0]
-        _, first_of_trigger, trigger, n_surroundings = np.unique(homes, True, True, True)
-        crowded = n_surroundings[trigger] > _CROWD
-        # One excerpt of a crowded trigger still goes to the trigger's own bucket, to tell it of the other parts.
-        goes_home = ~crowded
-        goes_home[first_of_trigger] = True
-        buckets = mix(mix((spans["doc_key"] ^ spans["variant"]).view(np.uint64)) + triggers.astype(np.uint64))
-        buckets[speakers[goes_home]] = homes[goes_home]
-
-        yield pa.record_batch(
-            {
-                "bucket": buckets.view(np.int64),
-                **{name: spans[name] for name in (*ADDRESS, "start")},
-                "n_suffixes": spans["length"],
-                "text": texts.dictionary.take(pa.array(codes, mask=speakers[codes] != np.arange(len(codes)))),
-                "copied": n_copies[codes] > 1,
-                "parted": crowded[codes],
-            }
-        )
+        for first in range(0, len(shared), at_once):
+            yield _excerpts_of(phrases, shared[first : first + at_once], parser)
+
+
+def _excerpts_of(phrases: _Phrases, chosen: np.ndarray, parser: Parser) -> pa.RecordBatch:
+    triggers, spans = phrases.triggers[chosen], phrases.spans.take(chosen)
+    ends = np.minimum(triggers + parser.depth, phrases.bounds[phrases.rows[chosen] + 1])
+    texts = substrings(phrases.data, phrases.firsts[chosen], ends).dictionary_encode()
+
+    codes = texts.indices.to_numpy()
+    _, speakers, n_copies = np.unique(codes, return_index=True, return_counts=True)
+    homes = _digests(phrases.data, triggers[speakers], parser.trigger_bytes)[0]
+    by_trigger = np.unique_all(homes)
+    crowded = by_trigger.counts[by_trigger.inverse_indices] > _CROWD
+    # One excerpt of a crowded trigger still goes to the trigger's own bucket, to tell it of the other parts.
+    goes_home = ~crowded
+    goes_home[by_trigger.indices] = True
+    buckets = mix(mix((spans["doc_key"] ^ spans["variant"]).view(np.uint64)) + triggers.astype(np.uint64))
+    buckets[speakers[goes_home]] = homes[goes_home]
+
+    return pa.record_batch(
+        {
+            "bucket": buckets.view(np.int64),
+            **{name: spans[name] for name in (*ADDRESS, "start")},
+            "n_suffixes": spans["length"],
+            "text": texts.dictionary.take(pa.array(codes, mask=speakers[codes] != np.arange(len(codes)))),
+            "copied": n_copies[codes] > 1,
+            "parted": crowded[codes],
+        }
+    )
 
 
 def _order_excerpts(batches: Iterable[pa.RecordBatch], parser: Parser) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -48,6 +48,8 @@ def odd_rows() -> Rows:
         (None, prose(7, 75)),
         (None, prose(5, 90)),
         (None, None),
+        (2**63 - 1, "the greatest id"),
+        (-(2**63), "the least id"),
         (11, "a" * 700),
         (12, "ha ho " * 150),
         (13, "日本語のテキスト、😀 naïve ÉTÉ  x\x00y\x1c z\u0085 it's  we'll\n\n 12,345.6!? " * 9),

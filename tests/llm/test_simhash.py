@@ -6,9 +6,9 @@ import pytest
 import xxhash
 
 from pergola.llm.components import connected_components
-from pergola.llm.simhash import drop_near_duplicates, find_near_duplicates, link_fingerprints
+from pergola.llm.simhash import drop_near_duplicates, find_near_duplicates, fingerprint, link_fingerprints
 from pergola.llm.vantage import close_pairs, component_roots, fit_shards, route
-from tests.llm.corpora import assert_rows, documents_of, every_corpus, words_of
+from tests.llm.corpora import CLASHING, assert_rows, documents_of, every_corpus, words_of
 
 
 def simhash(text):
@@ -60,6 +60,11 @@ def test_components_equal_brute_force(spark, rows):
     assert_rows(drop_near_duplicates(documents), "doc_id", [(doc_id,) for doc_id in smallest.values()])
 
 
+def test_votes_of_a_very_long_text_do_not_overflow(spark):
+    found = documents_of(spark, [(1, "a " * 140_000), (2, "a a a")]).toDF("doc_id", "body", "n_chars", *CLASHING)
+    assert found.select(fingerprint("body")).distinct().count() == 1
+
+
 @pytest.mark.parametrize("reach", [0, 1, 2, 3])
 def test_the_tree_finds_exactly_the_close_pairs(reach):
     points = clustered_points()

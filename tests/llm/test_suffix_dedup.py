@@ -59,6 +59,11 @@ def test_a_repeat_one_byte_too_short_stays(spark):
     assert_rows(remove_repeated_bytes(documents_of(spark, rows)), "doc_id n_removed", expected)
 
 
+def test_a_very_long_run_of_one_byte_goes(spark):
+    cleaned = remove_repeated_bytes(documents_of(spark, [(1, f"<{'a' * 300_000}>")]))
+    assert_rows(cleaned, "removed text", [([(1, 300_001)], "<>")])
+
+
 def test_stripped_documents_stay_valid_text(spark):
     shared = prose(1, 60)
     rows = [(1, f"a {shared}é one"), (2, f"b {shared}è two"), (3, shared), (4, None), (5, "untouched")]
