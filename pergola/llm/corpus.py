@@ -89,10 +89,14 @@ class Corpus:
         return cls(rows.withColumn("variant", variant), n_bytes or 0, unique_ids)
 
     def joined(self, findings: DataFrame, how: str = "left") -> DataFrame:
-        """The rows joined to a table that has at most one row per address."""
+        """The rows joined to a table that has at most one row per address.
+
+        Findings grow with the corpus and are many times larger in memory than in their compressed files, by
+        which Spark would size a broadcast. They are therefore never broadcast.
+        """
         if self.unique_ids:
-            return self.rows.join(findings.drop("variant"), "doc_key", how)
-        return self.rows.join(findings, ADDRESS, how)
+            return self.rows.join(findings.drop("variant").hint("merge"), "doc_key", how)
+        return self.rows.join(findings.hint("merge"), ADDRESS, how)
 
     def one_row_each(self, addresses: DataFrame) -> DataFrame:
         """One row for each of the ``addresses``."""
