@@ -131,7 +131,7 @@ def _surviving(stretches: DataFrame, starts: DataFrame, length: int, window: int
 
     runs = F.filter(F.arrays_zip("starts", "ends"), lambda run: run.ends - run.starts > window - length)
     long_runs = starts.withColumn("runs", runs).where(F.size("runs") > 0).select(*ADDRESS, "runs.starts", "runs.ends")
-    return stretches.join(long_runs, ADDRESS).mapInArrow(narrow, _STRETCHES)
+    return stretches.join(long_runs.hint("merge"), ADDRESS).mapInArrow(narrow, _STRETCHES)
 
 
 def _remove(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
