@@ -1,29 +1,27 @@
 """A census of digests: which of very many places in the corpus hold something that stands elsewhere too.
 
 A sighting is a digest with the span of a document that it stands for. There can be one per word, too
-many for a Spark row each, so tasks send them in compressed parcels: first to the task that owns the
-digest, then, if it repeats, to the task that owns the document. Each block of text settles its own
+many for a Spark row each, so they are shuffled in parcels: first to the owner of the digest,
+then, if it repeats, to the owner of the document. Each block of text settles its own
 repeats first and sends one witness per digest, so even the most common digest is no hot key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from pergola.llm.blocks import bounds_of, lists, mix, run_starts
-from pergola.llm.corpus import materialize, tasks_for
-
-SIGHTINGS_PER_TASK = 1_000_000
+from pergola.llm.blocks import lists, run_starts
+from pergola.llm.corpus import materialize
+from pergola.llm.parcels import PARCELS, ParcelShuffle
 
 SPAN = np.dtype([("doc_key", "i8"), ("variant", "i8"), ("start", "i4"), ("length", "i4")])
 SIGHTING = np.dtype([("span", SPAN), ("digest", "u8"), ("check", "u8")])
 
-_PARCELS = "task int, parcel binary"
 _FINDINGS = "doc_key long, variant long, starts array<int>, ends array<int>"
 
 # From a task's batches to pairs of sightings and of spans that are already known to repeat.
@@ -50,30 +48,32 @@ def repeated_spans(
 ) -> DataFrame:
     """Per address, the ``starts`` and ``ends`` of the merged spans whose digest was sighted twice.
 
-    ``n_sightings`` is an estimate that sizes the tasks. A ``screening`` sends half of each digest: it may
+    ``n_sightings`` is an estimate that sizes the tasks. A ``screening`` sends shortened digests: it may
     report a few spans too many, but misses none. With ``later_only`` a span counts only if its digest was
     also sighted under a smaller ``doc_key``. The partitions of ``rows`` must be in a fixed order, so that a
     retried task sends the same parcels.
     """
-    n_tasks = tasks_for(rows.sparkSession, n_sightings, SIGHTINGS_PER_TASK)
+    shuffle = ParcelShuffle.sized(rows.sparkSession, n_sightings, (SIGHTING, SPAN), _owner_key)
+    # Within one owner 32 bits still tell the digests of a screening apart.
+    unsent_bits = 32 - shuffle.n_owners.bit_length() if screening else 0
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sightings, known in survey(batches):
+        for sender, (sightings, known) in enumerate(survey(batches), start=TaskContext.get().partitionId() * 101):
+            sightings["digest"] >>= unsent_bits
             repeats, witnesses = _compare(sightings, later_only)
-            tasks = _task_of(witnesses["digest"], n_tasks)
-            if screening:
-                witnesses["digest"] >>= np.uint64(32)
-            yield _parcels(witnesses, tasks)
-            settled = merge_spans(np.concatenate([known, repeats]))
-            yield _parcels(settled, _home_of(settled, n_tasks))
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sightings, settled = _opened(batches)
-        spans = merge_spans(np.concatenate([settled, _compare(sightings, later_only)[0]]))
-        yield _parcels(spans, _home_of(spans, n_tasks))
-
-    def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spans = merge_spans(_opened(batches)[1])
+            yield shuffle.pack(witnesses, sender)
+            yield shuffle.pack(merge_spans(_joined(known, repeats)), sender)
+
+    def count(owner: int, portions: Iterable[Sequence[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        witnesses = np.empty(0, SIGHTING)
+        for sightings, known in portions:
+            repeats, witnesses = _compare(_joined(witnesses, sightings), later_only)
+            yield shuffle.pack(merge_spans(_joined(known, repeats)), owner)
+
+    def report(owner: int, portions: Iterable[Sequence[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        spans = np.empty(0, SPAN)
+        for _, found in portions:
+            spans = merge_spans(_joined(spans, found))
         firsts = np.flatnonzero(run_starts(spans["doc_key"], spans["variant"]))
         bounds = np.append(firsts, len(spans))
         yield pa.record_batch(
@@ -85,8 +85,8 @@ def repeated_spans(
             }
         )
 
-    counted = rows.mapInArrow(send, _PARCELS).repartitionById(n_tasks, "task").mapInArrow(count, _PARCELS)
-    return materialize(counted.repartitionById(n_tasks, "task").mapInArrow(report, _FINDINGS), "repeats")
+    counted = shuffle.deliver(rows.mapInArrow(send, PARCELS), count, PARCELS)
+    return materialize(shuffle.deliver(counted, report, _FINDINGS), "repeats")
 
 
 def merge_spans(spans: np.ndarray) -> np.ndarray:
@@ -132,29 +132,12 @@ def _compare(sightings: np.ndarray, later_only: bool) -> tuple[np.ndarray, np.nd
     return sightings.take(np.flatnonzero(repeats))["span"], sightings.take(np.flatnonzero(goes_on))
 
 
-def _task_of(keys: np.ndarray, n_tasks: int) -> np.ndarray:
-    return (mix(keys) % np.uint64(n_tasks)).astype(np.min_scalar_type(n_tasks))
-
-
-def _home_of(spans: np.ndarray, n_tasks: int) -> np.ndarray:
-    return _task_of((spans["doc_key"] ^ spans["variant"]).view(np.uint64), n_tasks)
-
-
-def _parcels(records: np.ndarray, tasks: np.ndarray) -> pa.RecordBatch:
-    """One parcel per task: the record size, then the records byte plane by byte plane, which compresses well."""
-    size = records.dtype.itemsize
-    targets, counts = np.unique(tasks, return_counts=True)
-    table = records.take(np.argsort(tasks, kind="stable")).view(np.uint8).reshape(-1, size)
-    bounds, compress = bounds_of(counts), zstandard.ZstdCompressor(level=1).compress
-    parcels = [bytes([size]) + compress(table[first:end].T.tobytes()) for first, end in zip(bounds, bounds[1:])]
-    return pa.record_batch({"task": targets.astype(np.int32), "parcel": pa.array(parcels, pa.binary())})
+def _owner_key(records: np.ndarray) -> np.ndarray:
+    """Sightings meet by their digest, spans by their document."""
+    return records["digest"] if records.dtype == SIGHTING else (records["doc_key"] ^ records["variant"]).view(np.uint64)
 
 
-def _opened(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    """The sightings and the spans in all parcels of a task."""
-    received = {SIGHTING.itemsize: bytearray(), SPAN.itemsize: bytearray()}
-    decompress = zstandard.ZstdDecompressor().decompress
-    for batch in batches:
-        for parcel in batch["parcel"].to_pylist():
-            received[parcel[0]] += np.frombuffer(decompress(parcel[1:]), np.uint8).reshape(parcel[0], -1).T.tobytes()
-    return np.frombuffer(received[SIGHTING.itemsize], SIGHTING), np.frombuffer(received[SPAN.itemsize], SPAN)
+def _joined(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Concatenation as raw bytes, which is many times faster than field by field."""
+    raw = f"V{one.dtype.itemsize}"
+    return np.concatenate([one.view(raw), other.view(raw)]).view(one.dtype)

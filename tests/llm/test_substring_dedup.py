@@ -2,9 +2,9 @@ import random
 
 import pytest
 
-from pergola.llm import substring_dedup
+from pergola.llm import parcels, substring_dedup
 from pergola.llm.substring_dedup import remove_repeated_passages
-from tests.llm.corpora import assert_rows, documents_of, every_corpus, prose, words_of
+from tests.llm.corpora import assert_rows, crowded_rows, documents_of, every_corpus, prose, words_of
 
 COLUMNS = "doc_id n_words n_removed text"
 
@@ -50,3 +50,11 @@ def test_the_doubling_ends_when_no_candidate_survives(spark, monkeypatch):
     cleaned = remove_repeated_passages(documents_of(spark, [(1, prose(1, 200)), (2, prose(2, 200))]))
     assert_rows(cleaned, "n_removed", [(0,), (0,)])
     assert len(censuses) == 1
+
+
+def test_parcels_that_travel_in_several_hops_and_portions_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "RECORDS_PER_OWNER", 200)
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 2)
+    monkeypatch.setattr(substring_dedup, "_BYTES_PER_WORD", 60)
+    rows = crowded_rows()
+    assert_rows(remove_repeated_passages(documents_of(spark, rows), first_length=25), COLUMNS, brute_force(rows, 50))
