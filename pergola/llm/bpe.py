@@ -94,6 +94,8 @@ def encode_documents(documents: DataFrame, model: BpeModel, with_decoded: bool =
 
     ``with_decoded`` adds the bytes ``decoded`` from these ids in the same task, as a check of the round trip.
     A null or empty text has no ids, and broken UTF-8 is read as U+FFFD. The model, about a megabyte, is broadcast.
+    Repeated rows and rows without an id each get their result.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     proto = documents.sparkSession.sparkContext.broadcast(model.proto)
 

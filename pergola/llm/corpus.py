@@ -50,10 +50,11 @@ def with_source(documents: DataFrame) -> DataFrame:
 
 def restore(rows: DataFrame, documents: DataFrame, **changed: Column) -> DataFrame:
     """Undo :func:`with_source`: the columns of ``documents``, with the ``changed`` values where they are not null."""
-    columns = {f"source.c{place}": name for place, name in enumerate(documents.columns)}
-    return rows.select(
-        *((F.coalesce(changed[name], old) if name in changed else F.col(old)).alias(name) for old, name in columns.items())
-    )
+    columns = []
+    for place, name in enumerate(documents.columns):
+        old = F.col(f"source.c{place}")
+        columns.append((F.coalesce(changed[name], old) if name in changed else old).alias(name))
+    return rows.select(*columns)
 
 
 def texts_of(documents: DataFrame) -> DataFrame:

@@ -51,6 +51,7 @@ def find_exact_duplicates(documents: DataFrame, max_trie_bytes: int = MAX_TRIE_B
     Texts are equal when they are identical after each run of ASCII white space became one space; null
     equals empty. Exactly one row of each group is ``kept``: the one with the smallest ``doc_id``, and
     only one of them if that row is repeated. A null id counts as the largest.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return _judge(Corpus.of(documents), max_trie_bytes).drop(*ADDRESS)
 

@@ -24,6 +24,7 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 10, min_chars:
 
     A null or empty text is one empty line. Rows with the same ``doc_id`` count as one document, and so do
     all rows without one; each of them still loses its own common lines.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     corpus = Corpus.of(documents)
     key = F.translate(F.btrim("line", F.lit(WHITE_SPACE)), ascii_uppercase, ascii_lowercase)

@@ -32,6 +32,7 @@ def cut_pieces(
     The tokenizer is a byte-level BPE file of the tokenizers library. A document is its ids and then
     ``end_id``, so a null or empty text is one token. Only a document longer than ``capacity`` is cut, into full
     pieces after a first one that may be shorter. Repeated rows and rows without an id are cut like any other.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     tokenizer = Tokenizer.from_file(str(tokenizer_path))
     if tokenizer.normalizer or getattr(tokenizer.pre_tokenizer, "add_prefix_space", True):
@@ -60,6 +61,7 @@ def pack_pieces(
     Sequences count from 0 and are filled without gaps. Only the histogram of lengths is collected. The plan
     made from it (see :func:`plan_packing`) is broadcast, and each piece finds its place there by its rank.
     Pieces of equal length are ranked by a hash of their other columns, which move only once, in the last join.
+    Input columns named ``sequence_id`` or ``offset`` are replaced, and no pieces give no sequences.
     """
     columns = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
     # The serial number spreads even identical pieces over the ranges in which they are ranked.

@@ -84,7 +84,9 @@ def build_ledger(documents: DataFrame) -> DataFrame:
 
     Words are separated by ASCII white space. ``n_lines`` counts lines with a word and ``n_dup_lines``
     those equal to an earlier one; ``n_repeat_words`` counts words inside three-word windows that the
-    text has twice. A null or empty text measures 0 throughout and fails only ``too_short``.
+    text has twice. A null or empty text measures 0 throughout and fails only ``too_short``. A share right
+    on a rule's limit passes. Repeated rows and rows without an id each get their entry.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return _judged(spread(texts_of(documents))).drop("text")
 

@@ -50,7 +50,8 @@ def assign_shards(documents: DataFrame, shards: Sequence[int], size: int = TABLE
     """Every row with its ``slot`` and ``shard``, which replace input columns of these names. Nothing is shuffled.
 
     The slot is a hash of ``doc_id``, so rows with the same id stay together while copies of a text and the
-    rows of one source spread out. Rows without an id are placed by their text.
+    rows of one source spread out. Rows without an id are placed by their whole text, null counting as empty.
+    Repeated rows all stay, other columns come along unchanged, and an empty table gives no rows.
     """
     by_id, by_text = (F.xxhash64(F.lit(seed), column) for column in ("doc_id", "text"))
     slot = F.pmod(F.when(F.col("doc_id").isNull(), by_text).otherwise(by_id), F.lit(size)).cast("int")

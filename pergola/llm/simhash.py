@@ -82,7 +82,8 @@ def find_near_duplicates(
 
     Fingerprints link when they differ in at most ``max_distance`` bits. Null and wordless texts have the
     fingerprint 0 and link like any other. Rows without an id link too; ``component_id`` is null only if no
-    row of the component has one. Repeated rows each get their result.
+    row of the component has one. Repeated rows each get their result, and a tied vote gives the bit 0.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     fingerprints = spread(texts_of(documents)).select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     return _with_smallest(fingerprints, "doc_id", max_distance, shard_points).selectExpr(

@@ -50,6 +50,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, first_lengt
 
     A null text has no words. A passage repeated only within one document stays. Rows with the same id take
     nothing from each other, and rows without an id neither lose words nor cause any loss.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if min(first_length, window) < 1:
         raise ValueError("Windows need at least one word.")

@@ -48,6 +48,7 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 200) -> DataFra
     ``text`` is ``kept_bytes`` without the remains of characters that a run cut through.
 
     A null text is empty. Ids play no part: repeated rows repeat each other, like any other copies.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return _cleaned(Corpus.of(documents), min_bytes).select("doc_id", "result.*")
 

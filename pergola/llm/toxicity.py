@@ -71,7 +71,9 @@ class ClassifierChain:
     def score(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """``doc_id`` and, per category, ``<category>_probability`` and the verdict ``<category>``, for every row.
 
-        Whole texts are read. A null or empty text has no terms and is judged by the intercepts.
+        A null or empty text has no terms and is judged by the intercepts. A probability right on the threshold
+        gives false. Repeated rows and rows without an id each get their result. Texts of any length
+        are read whole, other columns are ignored, and an empty table gives no rows.
         """
         saved = documents.sparkSession.sparkContext.broadcast(self.to_json())
         names = [f"{link.category}_probability" for link in self.links]
