@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage is written as Parquet to the shared folder and read back as the next one's documents, so a
-lost executor costs at most the stage at hand. All stages but the last return the columns they were given.
+lost executor costs at most the stage at hand. All stages but the last return the columns they were given,
+whatever their names and nulls. A null text counts as empty, a null id as the greatest, and a repeated row as a
+copy. Texts of any length are read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
