@@ -152,12 +152,12 @@ class _Fit:
                 {
                     "stage": stage,
                     "depths": [depth for depth in self._depths if min(depth, MAX_DEPTH) == limit],
-                    "first_class": root % self._n_classes,
                     "feature": self.nodes.feature[own],
                     "threshold": self._values[cut],
                     "left": left,
                     "right": left + 1,
-                    "scores": self.nodes.score[own] + (self.prior[root] if stage == 1 else 0),
+                    "target": np.full(len(own), root % self._n_classes),
+                    "score": self.nodes.score[own] + (self.prior[root] if stage == 1 else 0),
                 }
             )
 

@@ -24,10 +24,10 @@ from pergola.sources.literal import literal_table
 Learner = Forest | Boosting
 
 # A tree belongs to the training set `cell`, to all sizes from `stage` on and to the listed `depths`. Values up
-# to a node's threshold go left; a leaf has the feature -1. Each node scores the classes from `first_class` on.
+# to a node's threshold go left; a leaf has the feature -1. A row's last node adds its score to the class `target`.
 _TREE_COLUMNS = (
-    "cell int, stage int, depths array<int>, first_class int, feature array<int>, threshold array<double>,"
-    " left array<int>, right array<int>, scores array<float>"
+    "cell int, stage int, depths array<int>, feature array<int>, threshold array<double>,"
+    " left array<int>, right array<int>, target array<int>, score array<float>"
 )
 
 
@@ -52,8 +52,8 @@ def staged_scores(trees: pa.Table, vectors: pa.ChunkedArray, depth: int, n_class
         if tree["stage"].as_py() > done:
             yield totals
             done += 1
-        feature, threshold, left, right, scores = (
-            tree[name].values.to_numpy() for name in ("feature", "threshold", "left", "right", "scores")
+        feature, threshold, left, right, target, score = (
+            tree[name].values.to_numpy() for name in ("feature", "threshold", "left", "right", "target", "score")
         )
         at, moving = np.zeros(len(matrix), np.int32), np.arange(len(matrix))
         for _ in range(depth):
@@ -61,8 +61,7 @@ def staged_scores(trees: pa.Table, vectors: pa.ChunkedArray, depth: int, n_class
                 break
             here = at[moving]
             at[moving] = np.where(matrix[moving, feature[here]] <= threshold[here], left[here], right[here])
-        first, scores = tree["first_class"].as_py(), scores.reshape(len(feature), -1)
-        totals[:, first : first + scores.shape[1]] += scores[at]
+        totals[np.arange(len(at)), target[at]] += score[at]
     yield totals
 
 

@@ -82,16 +82,12 @@ def _tree_rows(spark: SparkSession, model: RandomForestClassificationModel) -> D
         coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0) AS threshold,
         nodeData.leftChild AS left,
         nodeData.rightChild AS right,
-        transform(nodeData.impurityStats, (n, class_no) -> float(class_no = nodeData.prediction)) AS scores
+        nodeData.prediction AS target,
+        1F AS score
     )"""
     return (
         spark.read.parquet(f"{path}/data")
         .groupBy("treeID")
         .agg(F.expr(f"sort_array(collect_list({node})) AS nodes"))
-        .selectExpr(
-            "treeID",
-            "0 AS first_class",
-            *(f"nodes.{name}" for name in ("feature", "threshold", "left", "right")),
-            "flatten(nodes.scores) AS scores",
-        )
+        .select("treeID", *(f"nodes.{name}" for name in ("feature", "threshold", "left", "right", "target", "score")))
     )

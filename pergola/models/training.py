@@ -20,7 +20,7 @@ from pergola.operators.cleaning import is_complete
 from pergola.runtime import checkpoint
 
 # A model is fitted on about this many labelled rows at most. That also bounds its size.
-MAX_TRAINING_ROWS = 500_000
+MAX_TRAINING_ROWS = 200_000
 
 
 def feature_vector(features: Sequence[str]) -> Column:

@@ -160,10 +160,10 @@ def test_one_training_row_is_enough_and_none_predicts_null(rows, learner):
 def test_a_boosted_stump_takes_the_best_split_and_a_newton_step(spark):
     table = spark.range(40).selectExpr("id % 2 AS noise", "id div 20 AS signal", "id div 20 AS label")
     training = TrainingSet.from_rows(table, ["noise", "signal"], "label")
-    tree = TreeEnsemble.fit(training, Boosting(size=1, max_depth=1, seed=0)).trees.where("first_class = 0").first()
+    tree = TreeEnsemble.fit(training, Boosting(size=1, max_depth=1, seed=0)).trees.where("target[0] = 0").first()
     step = 0.1 * (20 * 0.5) / (20 * 0.25 + 1)
     assert (tree.feature, tree.threshold[0]) == ([1, -1, -1], 0)
-    assert tree.scores[1:] == pytest.approx(np.log(20.5) + np.array([step, -step]))
+    assert tree.score[1:] == pytest.approx(np.log(20.5) + np.array([step, -step]))
 
 
 def test_boosted_trees_are_the_same_from_one_block_and_from_many(training, monkeypatch):
