@@ -88,7 +88,7 @@ def _judge(corpus: Corpus, max_trie_bytes: int) -> DataFrame:
     verdicts = reduce(DataFrame.union, rounds).where(F.col("kind") == _VERDICT)
     members = rounds[0].where(F.col("kind") == _MEMBER).select("ticket", "doc_id", *ADDRESS, "leads")
     answers = verdicts.selectExpr("ticket", "doc_id AS keep_id", "n_rows AS group_size", "leads AS owns", "sha256")
-    return members.join(answers, "ticket").selectExpr(
+    return members.join(answers.hint("merge"), "ticket").selectExpr(
         "doc_id", "keep_id", "group_size", "leads AND owns AS kept", "lower(hex(sha256)) AS text_sha256", *ADDRESS
     )
 
