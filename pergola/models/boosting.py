@@ -85,7 +85,7 @@ class Boosting:
             for fit in fits:
                 fit.plant()
             while growing := {cell: (fit.nodes, fit.is_open) for cell, fit in enumerate(fits) if fit.is_open.any()}:
-                for cell, sums in blocks.map(partial(_sum_block, growing)).treeReduce(_add_sums).items():
+                for cell, sums in blocks.map(partial(_sum_block, growing)).reduce(_add_sums).items():
                     fits[cell].split(*sums)
             for fit in fits:
                 fit.harvest(stage)
@@ -185,58 +185,67 @@ def _blocks_of(trainings: Sequence[TrainingSet], priors: Sequence[np.ndarray]) -
         if columns := list(zip(*rows)):
             vectors, class_nos, ns, (cell, *_), _ = columns
             distinct, place = np.unique(vectors, axis=0, return_inverse=True)
-            counts = np.zeros((n_classes[cell], len(distinct)))
+            counts = np.zeros((n_classes[cell], len(distinct)), np.int32)
             counts[class_nos, place.ravel()] = ns
             offsets = accumulate(map(len, values[cell]), initial=0)
             bins = [first + np.searchsorted(known, own) for first, known, own in zip(offsets, values[cell], distinct.T)]
-            yield _Block(cell, np.array(bins), counts, np.repeat(priors[cell][:, None], len(distinct), axis=1))
+            bins = np.array(bins, np.min_scalar_type(np.max(bins)))
+            yield _Block(cell, bins, counts, np.repeat(priors[cell][:, None], len(distinct), axis=1))
 
     return reduce(DataFrame.union, tables).repartitionById(bounds[-1], "block").rdd.mapPartitions(pack)
 
 
-def _leaves_reached(nodes: _Nodes, block: _Block) -> np.ndarray:
-    """The leaf of each tree and vector, in the layout of the flattened scores."""
-    n_trees, n_vectors = block.scores.shape
-    at = np.repeat(np.arange(n_trees), n_vectors)
-    moving = np.flatnonzero(nodes.feature[at] >= 0)
+def _leaves_reached(nodes: _Nodes, root: int, bins: np.ndarray) -> np.ndarray:
+    """The leaf of one tree for each vector."""
+    n_vectors = bins.shape[1]
+    at, moving = np.full(n_vectors, root), np.arange(n_vectors if nodes.feature[root] >= 0 else 0)
     while len(moving):
         here = at[moving]
-        at[moving] = here = nodes.left[here] + (block.bins[nodes.feature[here], moving % n_vectors] > nodes.cut[here])
+        at[moving] = here = nodes.left[here] + (bins.take(nodes.feature[here] * n_vectors + moving) > nodes.cut[here])
         moving = moving[nodes.feature[here] >= 0]
     return at
 
 
 def _rescored(finished: Sequence[_Nodes], block: _Block) -> _Block:
     nodes = finished[block.cell]
-    return block._replace(scores=block.scores + nodes.score[_leaves_reached(nodes, block)].reshape(block.scores.shape))
+    steps = [nodes.score[_leaves_reached(nodes, root, block.bins)] for root in range(len(block.scores))]
+    return block._replace(scores=block.scores + steps)
 
 
 def _sum_block(growing: dict[int, tuple[_Nodes, np.ndarray]], block: _Block) -> _Sums:
     if block.cell not in growing:
         return {}
-    nodes, is_open = growing[block.cell]
-    scores, sizes = block.scores.reshape(-1, *block.counts.shape), block.counts.sum(axis=0)
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-    shares = odds / odds.sum(axis=1, keepdims=True)
+    (nodes, is_open), sizes, parts = growing[block.cell], block.counts.sum(axis=0), []
+    scores = block.scores.reshape(-1, *block.counts.shape)
+    shares = np.exp(scores - scores.max(axis=1, keepdims=True))
+    shares /= shares.sum(axis=1, keepdims=True)
 
-    at = _leaves_reached(nodes, block)
-    live = np.flatnonzero(is_open[at])
-    slopes = (block.counts - sizes * shares).ravel()[live] + 1j * (sizes * shares * (1 - shares)).ravel()[live]
-    slopes, vectors = np.round(slopes / _GRID) * _GRID, live % len(sizes)
-    by_feature = [_summed(at[live], bins[vectors], slopes) for bins in block.bins if len(live)]
-    return {block.cell: _merged(by_feature)} if by_feature else {}
+    for root in np.unique(nodes.root[is_open]):
+        at = _leaves_reached(nodes, root, block.bins)
+        if len(live := np.flatnonzero(is_open[at])):
+            depth_no, class_no = divmod(root, len(block.counts))
+            share = shares[depth_no, class_no, live]
+            expected = sizes[live] * share
+            slopes = _on_grid(block.counts[class_no, live] - expected) + 1j * _on_grid(expected * (1 - share))
+            parts.append(_summed(at[live], block.bins.take(live, axis=1), slopes))
+    return {block.cell: _merged(parts)} if parts else {}
+
+
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    return np.round(values / _GRID) * _GRID
 
 
 def _summed(nodes: np.ndarray, bins: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums per node and bin of one feature. Where few rows would share a sum they are passed on singly."""
-    first_node, first_bin = nodes.min(), bins.min()
-    width = bins.max() - first_bin + 1
-    if (nodes.max() - first_node + 1) * width > 4 * len(nodes):
-        return nodes << 32 | bins, slopes
-    cells = (nodes - first_node) * width + (bins - first_bin)
-    sums = np.bincount(cells, slopes.real) + 1j * np.bincount(cells, slopes.imag)
+    """Sums per node and bin of one tree. If few vectors would share a sum they are passed on singly."""
+    first, width = nodes.min(), int(bins.max()) + 1
+    n_cells = (nodes.max() - first + 1) * width
+    if n_cells > 4 * bins.size:
+        return (nodes << 32 | bins).ravel(), np.tile(slopes, len(bins))
+    sums, offsets = np.zeros(n_cells, complex), (nodes - first) * width
+    for of_feature in bins:
+        np.add.at(sums, offsets + of_feature, slopes)
     filled = np.flatnonzero(sums)
-    return (filled // width + first_node) << 32 | (filled % width + first_bin), sums[filled]
+    return (filled // width + first) << 32 | filled % width, sums[filled]
 
 
 def _merged(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

@@ -57,6 +57,8 @@ class Forest:
             maxDepth=min(depth, MAX_DEPTH),
             maxBins=n_bins,
             featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
+            checkpointInterval=-1,
             seed=self.seed + (first_tree << 32),
         )
 
