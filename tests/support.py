@@ -6,7 +6,7 @@ import math
 import os
 import shutil
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 from typing import Any
@@ -115,11 +115,9 @@ class Results:
     """Query results, computed ahead on several threads: on small tables Spark mostly waits."""
 
     def __init__(self, spark: SparkSession, runs: Iterable[tuple[Query, str]]):
-        self._pool = ThreadPoolExecutor(os.cpu_count())
-        self._running = {
-            (query, data_dir): self._pool.submit(lambda q, d: q(spark, d).toArrow(), query, data_dir)
-            for query, data_dir in dict.fromkeys(runs)
-        }
+        self._spark, self._pool, self._running = spark, ThreadPoolExecutor(os.cpu_count()), {}
+        for query, data_dir in runs:
+            self._started(query, data_dir)
 
     def __enter__(self) -> Results:
         return self
@@ -128,4 +126,9 @@ class Results:
         self._pool.shutdown(cancel_futures=True)
 
     def of(self, query: Query, data_dir: str) -> pa.Table:
-        return self._running[query, data_dir].result()
+        return self._started(query, data_dir).result()
+
+    def _started(self, query: Query, data_dir: str) -> Future:
+        if (query, data_dir) not in self._running:
+            self._running[query, data_dir] = self._pool.submit(lambda: query(self._spark, data_dir).toArrow())
+        return self._running[query, data_dir]
