@@ -16,9 +16,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from pergola.llm.blocks import blocks, lists
 from pergola.llm.chunks import ENCODING_BLOCK_BYTES, ChunkCache
@@ -73,13 +74,14 @@ class BpeModel:
 
     def encoder(self) -> Callable[[list[str]], list[list[int]]]:
         """A function from texts to their ids."""
-        processor, split = self._load(), regex.compile(SPLIT_PATTERN).findall
+        # This splitter has the same letters and digits as tiktoken; the regex package knows a later Unicode.
+        processor, split = self._load(), Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         # A pre-token that is a token stays whole, also if no chain of merges leads to it.
         whole = {piece: [rank] for rank, piece in enumerate(_pieces(processor))}
 
         def encode_texts(texts: list[str]) -> list[list[int]]:
             pre_tokens = [split(text) for text in texts]
-            mapped = [_letters(pre_token.encode()) for pre_token in chain.from_iterable(pre_tokens)]
+            mapped = [_letters(pre_token.encode()) for pre_token, _ in chain.from_iterable(pre_tokens)]
             ids = map(whole.get, mapped, processor.encode(mapped, num_threads=1))
             return [list(chain.from_iterable(islice(ids, len(own)))) for own in pre_tokens]
 

@@ -46,6 +46,11 @@ def test_cutting_into_chunks_changes_no_id(cache, expected_ids, texts):
     assert [ids[first:end].tolist() for first, end in zip(bounds, bounds[1:])] == list(map(expected_ids, texts))
 
 
+def test_characters_from_all_of_unicode_are_split_as_by_tiktoken(cache, expected_ids):
+    text = "".join(f"{chr(code)}'s " for code in range(0, 0x40000, 7) if not 0xD800 <= code < 0xE000)
+    assert cache.encode(pa.array([text]))[0].tolist() == expected_ids(text)
+
+
 def test_a_full_cache_starts_afresh(cache, expected_ids, monkeypatch):
     monkeypatch.setattr(chunks, "MAX_CACHE_BYTES", 100)
     for text in (prose(1, 6000), prose(2, 50), prose(1, 60)):
