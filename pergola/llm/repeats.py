@@ -25,7 +25,7 @@ SIGHTING = np.dtype([("span", SPAN), ("digest", "u8"), ("check", "u8")])
 _FINDINGS = "doc_key long, variant long, starts array<int>, ends array<int>"
 
 # From a task's batches to pairs of sightings and of spans that are already known to repeat.
-Survey = Callable[[Iterable[pa.RecordBatch]], Iterable[tuple[np.ndarray, np.ndarray]]]
+Sighter = Callable[[Iterable[pa.RecordBatch]], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 
 def spans_in(block: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int = 1) -> np.ndarray:
@@ -44,7 +44,7 @@ def sightings_of(spans: np.ndarray, digests: np.ndarray, checks: np.ndarray | in
 
 
 def repeated_spans(
-    rows: DataFrame, survey: Survey, n_sightings: float, screening: bool = False, later_only: bool = False
+    rows: DataFrame, sight: Sighter, n_sightings: float, screening: bool = False, later_only: bool = False
 ) -> DataFrame:
     """Per address, the ``starts`` and ``ends`` of the merged spans whose digest was sighted twice.
 
@@ -58,7 +58,8 @@ def repeated_spans(
     unsent_bits = 32 - shuffle.n_owners.bit_length() if screening else 0
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sender, (sightings, known) in enumerate(survey(batches), start=TaskContext.get().partitionId() * 101):
+        # Blocks with different numbers use different relays, which spreads the load.
+        for sender, (sightings, known) in enumerate(sight(batches), start=TaskContext.get().partitionId() * 101):
             sightings["digest"] >>= unsent_bits
             repeats, witnesses = _compare(sightings, later_only)
             yield shuffle.pack(witnesses, sender)
