@@ -57,6 +57,7 @@ class Forest:
             maxDepth=min(depth, MAX_DEPTH),
             maxBins=n_bins,
             featureSubsetStrategy="sqrt",
+            # Remembering each row's node saves a walk from the root, and thirty levels need no checkpoint.
             cacheNodeIds=True,
             checkpointInterval=-1,
             seed=self.seed + (first_tree << 32),
