@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pergola.llm.corpus import ADDRESS, Corpus, materialize
+from pergola.operators.joins import lookup
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -37,9 +38,10 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 10, min_chars:
     )
     # The distinct count shuffles by hash and document first, which spreads the most common line too.
     counts = lines.groupBy(*_HASH).agg(F.count_distinct("doc_key").alias("n_documents"))
-    # Spark knows the size of a written table: it broadcasts a small one and splits hot keys otherwise.
-    common = materialize(counts.where(F.col("n_documents") >= min_documents), "common-lines")
-    dropped = lines.join(common, _HASH, "left_semi").groupBy(*ADDRESS).agg(F.collect_set("position").alias("dropped"))
+    common = materialize(counts.where(F.col("n_documents") >= min_documents).select(*_HASH), "common-lines")
+    # The commonest lines are salted by their place, so that many tasks share them.
+    uses = lookup(lines, common, on=_HASH, spread_by=[*ADDRESS, "position"], how="inner")
+    dropped = uses.groupBy(*ADDRESS).agg(F.collect_set("position").alias("dropped"))
 
     marked = corpus.joined(materialize(dropped, "dropped-lines")).select(
         "doc_id",

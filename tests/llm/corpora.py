@@ -6,12 +6,15 @@ import random
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from types import ModuleType
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pergola.operators.joins import lookup
 from tests.support import tables_at
 
 Rows = Sequence[tuple[int | None, str | None]]
@@ -98,6 +101,20 @@ def assert_rows(result: DataFrame, columns: str, expected: Iterable[tuple]) -> N
     assert Counter(map(_frozen, found)) == Counter(map(_frozen, expected))
 
 
+def watch_lookups(monkeypatch: pytest.MonkeyPatch, module: ModuleType) -> list[float]:
+    """Let 200 rows make a key hot in the module's lookups. The list gets the busiest task's share of each."""
+    shares = []
+
+    def watched(*arguments, **options) -> DataFrame:
+        joined = lookup(*arguments, **options, hot_key_rows=200)
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        shares.append(max(sizes) / sum(sizes))
+        return joined
+
+    monkeypatch.setattr(module, "lookup", watched)
+    return shares
+
+
 def _frozen(value: object) -> object:
     if isinstance(value, list | tuple):
         return tuple(map(_frozen, value))

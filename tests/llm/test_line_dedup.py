@@ -2,8 +2,9 @@ from collections import defaultdict
 
 import pytest
 
+from pergola.llm import line_dedup
 from pergola.llm.line_dedup import drop_common_lines
-from tests.llm.corpora import assert_rows, documents_of, every_corpus
+from tests.llm.corpora import assert_rows, documents_of, every_corpus, watch_lookups
 
 
 def brute_force(rows, min_documents):
@@ -31,6 +32,13 @@ def test_only_ascii_case_and_white_space_are_ignored(spark, many_partitions):
     assert_rows(cleaned, "text", [("\nÉté\nown\nown",), ("\nété\n menu",)])
 
 
+def test_a_line_in_every_document_is_shared_between_tasks(spark, many_partitions, monkeypatch):
+    shares = watch_lookups(monkeypatch, line_dedup)
+    cleaned = drop_common_lines(documents_of(spark, [(n, f"menu\n{n}") for n in range(6000)]))
+    assert_rows(cleaned, "doc_id text", [(n, str(n)) for n in range(6000)])
+    assert max(shares) < 0.4
+
+
 def test_a_document_of_very_many_lines(spark):
     rows = [(1, "\n".join(f"menu\n{n}" for n in range(100_000))), (2, "menu")]
     cleaned = drop_common_lines(documents_of(spark, rows), min_documents=2)
