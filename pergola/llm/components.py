@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pergola.llm.corpus import materialize
+from pergola.operators.joins import lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,18 +14,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of nodes. In each round a node takes its smallest neighbour as its parent, moves
     on to its grandparent and hands its other links to its parent, so the rounds grow with the logarithm of a
-    component's size (Liu and Tarjan, 2019). Both sides of every join are written tables, which lets Spark
-    split the partitions of a node with very many links.
+    component's size (Liu and Tarjan, 2019). The links of a large component all end at its root, so those
+    are salted. Nothing is broadcast.
     """
     one, other = links.columns
     links = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     links = materialize(links.where("node <> root").distinct(), "links")
     while True:
         parents = materialize(links.groupBy("node").agg(F.min("root").alias("parent")), "parents")
-        roots_parents = parents.selectExpr("node AS root", "parent AS roots_parent")
+        roots_parents = parents.selectExpr("node AS root", "parent AS roots_parent").hint("merge")
         moved = (
-            links.join(parents, "node")
-            .join(roots_parents, "root", "left")
+            lookup(links, roots_parents, on=["root"], spread_by=["node"])
+            .join(parents.hint("merge"), "node")
             .selectExpr(
                 "IF(root = parent, node, parent) AS one",
                 "coalesce(roots_parent, root) AS other",

@@ -19,6 +19,7 @@ from pergola.llm.blocks import as_bytes, blocks
 from pergola.llm.components import connected_components
 from pergola.llm.corpus import ADDRESS, Corpus, materialize, restore, tasks_for, texts_of
 from pergola.llm.vantage import component_roots, fit_shards, route
+from pergola.operators.joins import lookup
 from pergola.runtime import spread
 
 HASH_SEED = 42
@@ -103,14 +104,17 @@ def drop_near_duplicates(
 
 
 def _with_smallest(fingerprints: DataFrame, identifier: str, max_distance: int, shard_points: int) -> DataFrame:
-    """Add the ``smallest`` identifier of each row's component."""
-    fingerprints = materialize(fingerprints, "fingerprints")
+    """Add the ``smallest`` identifier of each row's component. Large components and groups of copies are salted."""
+    # The serial number spreads even rows that share their identifier, or have none.
+    fingerprints = materialize(fingerprints.withColumn("serial", F.monotonically_increasing_id()), "fingerprints")
     distinct = materialize(fingerprints.groupBy("fingerprint").agg(F.min(identifier).alias("smallest")), "distinct")
     roots = connected_components(link_fingerprints(distinct, max_distance, shard_points))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    leaders = materialize(rooted.groupBy("root").agg(F.min("smallest").alias("smallest")), "leaders")
-    return fingerprints.join(rooted.drop("smallest").join(leaders, "root").drop("root"), "fingerprint")
+    # These tables grow with the corpus, so none of them is broadcast, however small it is.
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "rooted")
+    leaders = materialize(rooted.groupBy("root").agg(F.min("smallest").alias("smallest")), "leaders").hint("merge")
+    led = lookup(rooted.drop("smallest"), leaders, on=["root"], spread_by=["fingerprint"], how="inner").drop("root")
+    return lookup(fingerprints, led.hint("merge"), on=["fingerprint"], spread_by=["serial"], how="inner").drop("serial")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

@@ -5,10 +5,12 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from pergola.llm import components
+from pergola.llm import simhash as near_dedup
 from pergola.llm.components import connected_components
 from pergola.llm.simhash import drop_near_duplicates, find_near_duplicates, fingerprint, link_fingerprints
 from pergola.llm.vantage import close_pairs, component_roots, fit_shards, route
-from tests.llm.corpora import CLASHING, assert_rows, documents_of, every_corpus, words_of
+from tests.llm.corpora import CLASHING, assert_rows, documents_of, every_corpus, watch_lookups, words_of
 
 
 def simhash(text):
@@ -60,6 +62,20 @@ def test_components_equal_brute_force(spark, rows):
     assert_rows(drop_near_duplicates(documents), "doc_id", [(doc_id,) for doc_id in smallest.values()])
 
 
+def test_a_large_group_of_copies_is_shared_between_tasks(spark, many_partitions, monkeypatch):
+    shares = watch_lookups(monkeypatch, near_dedup)
+    rows = [(n if n % 2 else None, "one and the same text") for n in range(6000)]
+    assert_rows(find_near_duplicates(documents_of(spark, rows)), "doc_id component_id", [(n, 1) for n, _ in rows])
+    assert shares[-1] < 0.4
+
+
+def test_fingerprints_are_never_broadcast(spark, capsys):
+    found = find_near_duplicates(documents_of(spark, [(1, "a b c"), (2, "a b c"), (3, "d e f")]))
+    found.collect()
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_votes_of_a_very_long_text_do_not_overflow(spark):
     found = documents_of(spark, [(1, "a " * 140_000), (2, "a a a")]).toDF("doc_id", "body", "n_chars", *CLASHING)
     assert found.select(fingerprint("body")).distinct().count() == 1
@@ -94,3 +110,10 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1200)), (5000, 5000)]
     expected = [(node, 0) for node in range(1, 300)] + [(node, 1000) for node in (*range(1001, 1200), 2000)]
     assert_rows(connected_components(spark.createDataFrame(links, "a long, b long")), "node root", expected)
+
+
+def test_the_links_to_one_root_are_shared_between_tasks(spark, many_partitions, monkeypatch):
+    shares = watch_lookups(monkeypatch, components)
+    roots = connected_components(spark.range(6000).selectExpr("id", "1L AS hub"))
+    assert_rows(roots, "node root", [(node, 0) for node in range(1, 6000)])
+    assert max(shares) < 0.4
