@@ -8,6 +8,7 @@ which makes their sums exact, so the trees do not depend on how the rows are div
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -30,6 +31,9 @@ ROWS_PER_BLOCK = 16_000
 _GRID = 2.0**-20
 _CHECKPOINT_ROUNDS = 10
 
+# More objects than a task of this module makes, and fewer than a worker's imports do.
+_MANY_OBJECTS = 20_000
+
 
 class _Block(NamedTuple):
     """Distinct vectors of one training set: ``bins`` by feature, ``counts`` by class, ``scores`` by depth and class."""
@@ -85,7 +89,8 @@ class Boosting:
             for fit in fits:
                 fit.plant()
             while growing := {cell: (fit.nodes, fit.is_open) for cell, fit in enumerate(fits) if fit.is_open.any()}:
-                for cell, sums in blocks.map(partial(_sum_block, growing)).reduce(_add_sums).items():
+                per_block = blocks.mapPartitionsWithIndex(partial(_sum_partition, growing)).collect()
+                for cell, sums in _add_sums(per_block).items():
                     fits[cell].split(*sums)
             for fit in fits:
                 fit.harvest(stage)
@@ -212,6 +217,15 @@ def _rescored(finished: Sequence[_Nodes], block: _Block) -> _Block:
     return block._replace(scores=block.scores + steps)
 
 
+def _sum_partition(growing: dict[int, tuple[_Nodes, np.ndarray]], _: int, blocks: Iterable[_Block]) -> list[_Sums]:
+    # After each task a worker searches all its objects for garbage, which takes longer than the task itself.
+    # Its imported modules never become garbage, so they are taken out of that search.
+    if len(gc.get_objects()) > _MANY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+    return [_sum_block(growing, block) for block in blocks]
+
+
 def _sum_block(growing: dict[int, tuple[_Nodes, np.ndarray]], block: _Block) -> _Sums:
     if block.cell not in growing:
         return {}
@@ -255,5 +269,5 @@ def _merged(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     return keys[order[firsts]], np.add.reduceat(sums[order], firsts)
 
 
-def _add_sums(one: _Sums, other: _Sums) -> _Sums:
-    return one | other | {cell: _merged([one[cell], other[cell]]) for cell in one.keys() & other.keys()}
+def _add_sums(per_block: Sequence[_Sums]) -> _Sums:
+    return {cell: _merged(sums[cell] for sums in per_block if cell in sums) for cell in set().union(*per_block)}
