@@ -45,7 +45,10 @@ class Forest:
 
         firsts = range(0, self.size, GROVE_TREES)
         fits = (partial(grow_grove, cell, first) for cell in range(len(trainings)) for first in firsts)
-        trees = reduce(DataFrame.union, concurrently(spark, *fits, at_once=_GROVES_AT_ONCE))
+        # A grove's tasks run long. On all cores they would hold up the many short jobs of a model boosted beside it.
+        half_the_cores = math.ceil(spark.sparkContext.defaultParallelism / 2)
+        at_once = min(half_the_cores * len(trainings), _GROVES_AT_ONCE)
+        trees = reduce(DataFrame.union, concurrently(spark, *fits, at_once=at_once))
         return trees.where(F.col("stage") <= self.size).withColumn("depths", F.lit(list(depths)))
 
     def classifier(self, training: TrainingSet, depth: int, first_tree: int) -> RandomForestClassifier:

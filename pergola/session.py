@@ -36,4 +36,6 @@ def build_session(
         # Over TCP each Python task waits about 40 ms for a delayed acknowledgement. A cluster can set this
         # too, together with a spark.python.unix.domain.socket.dir whose path is short.
         builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
+        # Batch jobs gain more from the collector's throughput than they lose by its longer pauses.
+        builder = builder.config("spark.driver.defaultJavaOptions", "-XX:+UseParallelGC")
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
