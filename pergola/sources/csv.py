@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from pergola.functions.numeric import quoted
 from pergola.operators.joins import lookup_summary
+from pergola.runtime import checkpoint
 
 OK, BAD_SHAPE, BAD_NUMBER = "ok", "bad_shape", "bad_number"
 
@@ -39,6 +40,13 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(~leaves_quote_open(line), F.transform(fields, _unquote))
 
 
+def count_fields(line: Column) -> Column:
+    """The number of a line's :func:`split_fields`, without building them."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    matches = F.regexp_count(F.concat(line, F.lit(",")), F.lit(rf"\G(?:{_FIELD}),"))
+    return F.when(~line.contains('"'), commas + 1).when(~leaves_quote_open(line), matches)
+
+
 def leaves_quote_open(text: Column) -> Column:
     """Whether a text that starts with a field ends inside a quoted one."""
     return text.contains('"') & ~F.concat(text, F.lit(",")).rlike(rf"\A(?:(?:{_FIELD}),)++\z")
@@ -55,7 +63,12 @@ def _headers(lines: DataFrame) -> DataFrame:
     return first_lines.withColumn("names", split_fields(F.col("header")))
 
 
-def with_fields(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def numbered_headers(lines: DataFrame) -> DataFrame:
+    """Each file's ``header`` and its ``names``, with a ``file_no`` that can stand in for a long ``file_id``."""
+    return checkpoint(_headers(lines).withColumn("file_no", F.monotonically_increasing_id()))
+
+
+def with_fields(lines: DataFrame, headers: DataFrame | None = None, file_key: str = "file_id") -> DataFrame:
     """Lines that are neither empty nor their header, with its ``names`` and their ``field_values``.
 
     The values are null for a line of a bad shape: one with an open quote or another number of fields.
@@ -63,7 +76,7 @@ def with_fields(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
     text, fields = F.col("line_text"), F.col("field_values")
     headers = _headers(lines) if headers is None else headers
     return (
-        lookup_summary(lines, headers, on=["file_id"], spread_by=["line_id"], how="inner")
+        lookup_summary(lines, headers, on=[file_key], spread_by=["line_id"], how="inner")
         .where((text != "") & (text != F.col("header")))
         .withColumn("field_values", split_fields(text))
         .withColumn("field_values", F.when(F.array_size(fields) == F.array_size("names"), fields))

@@ -14,8 +14,10 @@ from pergola.domain import wines
 from pergola.jobs import wine_backfill
 from pergola.plans import preparation
 from pergola.runtime import session_settings
-from pergola.sources.csv import split_fields
+from pergola.sources import csv_files
+from pergola.sources.csv import count_fields, split_fields
 from pergola.sources.csv_files import number_records, read_records
+from pergola.sources.literal import literal_table
 from tests.support import assert_same_table, column_of, rows_of, run_sql, runs
 
 INTEGER = re.compile(r"[+-]?\d{1,18}", re.ASCII)
@@ -75,6 +77,8 @@ def test_all_short_lines_of_quotes_and_commas_split_as_in_python(spark):
     lines = ["".join('",a'[number // 3**place % 3] for place in range(n)) for n in range(7) for number in range(3**n)]
     found = column_of(spark, lines, "string").select("v", split_fields(F.col("v"))).collect()
     assert dict(found) == {line: python_fields(line) for line in lines}
+    counted = column_of(spark, lines, "string").select("v", count_fields(F.col("v"))).collect()
+    assert dict(counted) == {line: fields and len(fields) for line, fields in found}
 
 
 def test_files_are_read_in_order_each_with_its_own_header(spark, store, tmp_path):
@@ -114,3 +118,63 @@ def test_records_that_span_lines_and_blocks_are_found_as_in_python(spark, tmp_pa
         found = number_records(read_records(spark, str(tmp_path)))
     expected = [(number, *own) for number, text in enumerate(texts) for own in enumerate(python_records(text), start=1)]
     assert rows_of(found.selectExpr("int(substr(file_id, -6, 2)) AS file", "record_no", "field_values")) == expected
+
+
+def test_odd_records_are_numbered_or_skipped(spark):
+    # Made-up files with repeated, requoted, unclosed and missing headers, and with missing texts and names.
+    texts = {
+        "plain": ["x,y", "1,2", "", None, "x,y", '"x",""y', '"x,y"', 'x",y', '"x,y'],
+        "quoted": ['"x","y"', "x,y", ","],
+        "unclosed": ['x,"y', 'x,"y', '"x,y', "x,y"],
+        "unheaded": [None, "1,2"],
+        None: ["x,y", "1,2"],
+    }
+    lines = [(no, file, text) for file, own in texts.items() for no, text in enumerate(own)]
+    records = literal_table(spark, [*lines, (1, "plain", "1,2")], "line_id bigint, file_id string, line_text string")
+    assert rows_of(number_records(records), "file_id", "record_no", "line_id", "status", "field_values") == [
+        ("plain", 1, 1, "ok", ["1", "2"]),
+        ("plain", 2, 1, "ok", ["1", "2"]),
+        ("plain", 3, 6, "bad_shape", None),
+        ("plain", 4, 7, "ok", ['x"', "y"]),
+        ("plain", 5, 8, "bad_shape", None),
+        ("quoted", 1, 2, "ok", ["", ""]),
+        ("unclosed", 1, 2, "bad_shape", None),
+        ("unclosed", 2, 3, "bad_shape", None),
+    ]
+
+
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark, tmp_path):
+    # A made-up file in the wrong encoding.
+    (tmp_path / "a.csv").write_bytes("x\nrosé\nrosé\r\n".encode("latin-1"))
+    assert rows_of(read_records(spark, str(tmp_path)), "line_text") == [("ros\ufffd",), ("ros\ufffd",), ("x",)]
+
+
+def test_records_are_numbered_without_their_fields_or_path(spark, tmp_path, monkeypatch):
+    number_within_groups, sorted_columns = csv_files.number_within_groups, []
+
+    def noting_columns(rows, *arguments):
+        sorted_columns.extend(rows.columns)
+        return number_within_groups(rows, *arguments)
+
+    monkeypatch.setattr(csv_files, "number_within_groups", noting_columns)
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    found = number_records(read_records(spark, str(tmp_path)))
+    assert rows_of(found, "names", "field_values") == [(["x", "y"], ["1", "2"])]
+    assert sorted(sorted_columns) == ["file_no", "line_id", "line_text"]
+
+
+def test_small_files_share_their_tasks(spark, tmp_path):
+    n_files, context = 20 * spark.sparkContext.defaultParallelism, spark.sparkContext
+    for number in range(n_files):
+        (tmp_path / f"delivery={number}").mkdir()
+        (tmp_path / f"delivery={number}" / "a.csv").write_text("x,y\n1,2\n")
+    settings_before, tracker = spark.conf.getAll, context.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "small files")
+    try:
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+            assert read_records(spark, str(tmp_path)).count() == 2 * n_files
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in tracker.getJobIdsForGroup("small files") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) <= n_files / 2
+    assert spark.conf.getAll == settings_before
