wine_knn_k_sweep: stop shuffling neighbours that cannot change a vote

Symptom: The sweep over k wrote and read 301 MB of shuffle for 12 MB of input.
Evidence: Every further cell that a query visited sent back all twelve neighbours, useful or not (85 MB), and equal feature vectors were searched again for each quality and side (446,424 searches for 298,424 vectors).
Fix: A further cell is told the query's last neighbour, searches only that far and answers only with better ones. The sweep searches and votes once per vector. Neighbours and accuracies are unchanged, and nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2092 -> 1220 s, shuffle 2.04 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 378 -> 168 MB; at 6 GB of input CPU 4187 -> 2267 s, shuffle 6.41 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1999 -> 1222 s, shuffle 2.06 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 378 -> 168 MB.

@@ -2,8 +2,8 @@
 
 The known points are cut into cells of bounded size. A query is first answered by the cell it
 falls into. The distance of its k-th neighbour there bounds the search, so it is then sent only
-to those other cells whose bounding box lies within that distance, and the answers are merged.
-No query meets every point, however far away its neighbours are.
+to those other cells whose bounding box lies within that distance. They answer only with points
+that rank before that neighbour. No query meets every point, however far away its neighbours are.
 """
 
 from __future__ import annotations
@@ -120,16 +120,23 @@ class NeighbourModel:
             found = search_cell(own, cell)
             return found.append_column("_near", _cells_within(tree, found, slack))
 
+        def search_elsewhere(own: pa.Table, cell: pa.Table) -> pa.Table:
+            return search_cell(own, cell, reach=pc.struct_field(own["_last"], "rank").to_numpy())
+
         near = StructField("_near", ArrayType(LongType()))
         at_home = checkpoint(ask(queries.withColumn("cell", _home_cell(tree)), search_home, near))
         near_border = at_home.where("size(_near) > 0")
+        probes = near_border.selectExpr("_query", "point", "array_max(neighbours) AS _last", "explode(_near) AS cell")
+        nearer = F.filter("neighbours", lambda found: found < F.col("_last"))
         elsewhere = (
-            ask(near_border.select("_query", "point", F.explode("_near").alias("cell")))
+            ask(probes, search_elsewhere)
+            .where("array_min(neighbours) < _last")
+            .select("_query", nearer.alias("neighbours"))
             .groupBy("_query")
             .agg(F.flatten(F.collect_list("neighbours")).alias("_more"))
         )
-        merged = near_border.join(elsewhere, "_query").withColumn(
-            "neighbours", F.slice(F.sort_array(F.concat("neighbours", "_more")), 1, self.k)
+        merged = near_border.join(elsewhere, "_query", "left").withColumn(
+            "neighbours", F.slice(F.sort_array(F.concat("neighbours", F.coalesce("_more", F.array()))), 1, self.k)
         )
         result = [*rows.columns, "neighbours"]
         return at_home.where("size(_near) = 0").select(*result).union(merged.select(*result))
@@ -208,17 +215,19 @@ def _cells_within(tree: SpaceTree, found: pa.Table, slack: float) -> pa.ChunkedA
     return pa.chunked_array(lists, pa.list_(pa.int32()))
 
 
-def _search_cell(queries: pa.Table, cell: pa.Table, k: int, slack: float) -> pa.Table:
-    """``queries`` with their ``neighbours`` among the points of one cell."""
+def _search_cell(
+    queries: pa.Table, cell: pa.Table, k: int, slack: float, reach: np.ndarray | float = np.inf
+) -> pa.Table:
+    """``queries`` with their ``neighbours`` among the points of one cell, sought within a squared ``reach``."""
     order = cell.select(["id", "label"]).flatten()
     cell = cell.take(pc.sort_indices(order, [(place, "ascending") for place in range(order.num_columns)]))
     points, asked = _matrix(cell["point"]), _matrix(queries["point"])
-    answers = []
+    reach, answers = np.broadcast_to(reach, len(asked)), []
     with np.errstate(over="ignore", invalid="ignore"):
         known = PointSet(points, k)
         for start in range(0, len(asked), _QUERIES_AT_ONCE):
             part = asked[start : start + _QUERIES_AT_ONCE]
-            best, ranks = known.nearest(part, slack)
+            best, ranks = known.nearest(part, slack, reach[start : start + _QUERIES_AT_ONCE])
             distances = np.sqrt(squared_distances(part[:, None], points[best]))
             ids, labels = (cell[name].take(best.ravel()).combine_chunks() for name in ("id", "label"))
             found = pa.StructArray.from_arrays(

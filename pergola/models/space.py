@@ -89,14 +89,19 @@ class PointSet:
         boxes = np.array([(points[own].min(0), points[own].max(0)) for own in self.blocks.values()])
         self.tree.enclose(np.array(list(self.blocks)), boxes[:, 0], boxes[:, 1])
 
-    def nearest(self, queries: np.ndarray, slack: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
-        """Each query's k nearest points, nearest first: their indices and rounded squared distances."""
+    def nearest(
+        self, queries: np.ndarray, slack: float = 1.0, reach: np.ndarray | float = np.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's k nearest points, nearest first: their indices and rounded squared distances.
+
+        Those beyond a query's squared ``reach`` need not be the nearest.
+        """
         best = np.full((len(queries), self.k), len(self.points))
-        ranks = np.full(best.shape, np.inf)
+        ranks, reach = np.full(best.shape, np.inf), np.broadcast_to(reach, len(queries))
         for part in _slices(len(queries), _LEAF_PAIRS_AT_ONCE // len(self.blocks)):
             own, results = queries[part], (best[part], ranks[part])
             self._visit(own, np.arange(len(own)), self.tree.home(own), *results)
-            self._visit(own, *self.tree.within(own, ranks[part, -1] / slack**2), *results)
+            self._visit(own, *self.tree.within(own, np.minimum(ranks[part, -1] / slack**2, reach[part])), *results)
         return best, ranks
 
     def _visit(

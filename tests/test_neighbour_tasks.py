@@ -1,8 +1,35 @@
-"""What one task of the neighbour search holds is bounded."""
+"""What one task of the neighbour search holds is bounded, and little travels between tasks."""
+
+from collections import Counter
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from pergola.models import neighbours
 from pergola.models.neighbours import NeighbourModel
+from pergola.models.tuning import neighbour_sweep
 from pergola.operators import cells
+from pergola.runtime import session_settings
+from pergola.sources.literal import literal_table
+from tests.support import NAN, rows_of
+
+
+def shuffled_rows(frame, column):
+    """Run ``frame`` and count the rows that its shuffles with a ``column`` of this name write."""
+
+    def below(node):
+        children = node.children()
+        own = node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
+        written = node.metrics().apply("shuffleRecordsWritten").value() if own else 0
+        return written + sum(below(children.apply(place)) for place in range(children.size()))
+
+    # A frame that has run before would reuse its shuffles and count nothing.
+    frame = frame.select("*")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(frame.sparkSession, settings):
+        frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
 
 
 def test_many_queries_of_one_cell_are_answered_in_bounded_shares(spark, monkeypatch):
@@ -20,3 +47,50 @@ def test_many_queries_of_one_cell_are_answered_in_bounded_shares(spark, monkeypa
     model = NeighbourModel.fit(known, ["x"], "label", "id", k=1)
     scored = model.predict(spark.range(120_000).selectExpr("double(id) AS x"))
     assert dict(scored.groupBy("prediction").count().collect()) == {0: 60_000, 1: 60_000}
+
+
+def test_other_cells_answer_only_with_better_neighbours(spark):
+    # Each query lies midway between two points, so one at a border asks the lower cell, whose point loses by its id.
+    known = spark.range(200).selectExpr("-id AS id", "id AS label", "double(id) AS x")
+    model = NeighbourModel.fit(known, ["x"], "label", "id", k=1, cell_points=20)
+    found = model.search(spark.range(199).selectExpr("id + 0.5D AS x"))
+    assert shuffled_rows(found, "neighbours") > 0
+    assert shuffled_rows(found, "buf") == 0
+    assert rows_of(found, "x", "neighbours.id") == [(no + 0.5, [-no - 1]) for no in range(199)]
+
+
+def test_ties_and_repeated_ids_are_merged_across_cells(spark):
+    rng = np.random.default_rng(7)
+    points = [(no % 40, no % 3, *point) for no, point in enumerate(rng.integers(0, 12, (150, 2)).tolist())] * 2
+    unusable = [(0, None, 1, 1), (1, 1, None, 1)]
+    known = literal_table(spark, points + unusable, "id bigint, label int, x bigint, y bigint")
+    model = NeighbourModel.fit(known, ["x", "y"], "label", "id", k=5, cell_points=30)
+    found = rows_of(model.search(known.select("x", "y")), "x", "y", "neighbours.id", "neighbours.label")
+    assert len(found) == len(points) + 1
+    for x, y, ids, labels in found:
+        ranking = sorted(((x - own_x) ** 2 + (y - own_y) ** 2, no, label) for no, label, own_x, own_y in points)
+        assert list(zip(ids, labels)) == [neighbour[1:] for neighbour in ranking[:5]]
+
+
+def test_the_sweep_searches_once_for_equal_features(spark, monkeypatch):
+    search, n_searched = NeighbourModel.search, []
+
+    def counting_search(model, rows):
+        n_searched.append(rows.count())
+        return search(model, rows)
+
+    monkeypatch.setattr(NeighbourModel, "search", counting_search)
+    usable = [(no, float(no % 7), no % 11 % 3, no % 5 == 0) for no in [*range(100), 1, 5]]
+    unusable = [(100, None, 1, False), (101, NAN, 1, True), (102, 1.0, None, False)]
+    rows = literal_table(spark, usable + unusable, "key bigint, x double, class int, is_held boolean")
+
+    def accuracy(k, side):
+        def predicted(x):
+            voters = sorted((abs(x - own_x), key, label) for key, own_x, label, held in usable if not held)[:k]
+            return Counter(sorted(label for *_, label in voters)).most_common(1)[0][0]
+
+        return pytest.approx(np.mean([predicted(x) == label for _, x, label, held in usable if held == side]))
+
+    sweep = neighbour_sweep(rows, ["x"], "class", "key", F.col("is_held"), [2, 15])
+    assert rows_of(sweep) == [(k, accuracy(k, False), accuracy(k, True)) for k in (2, 15)]
+    assert n_searched == [7]
