stream_flower_scores: keep the neighbour model in place between batches

Symptom: Scoring the stream of flowers wrote and read 118 MB of shuffle for 13 MB of input.
Evidence: Every micro-batch shuffled the whole model twice (75 MB over four batches), fitting shuffled it once more to drop copies that the table's key rules out (8 MB), and queries carried their measures twice.
Fix: The model is stored once with a partition per cell and only the queries travel, with each needed column once. A cell is copied only for rows that one task cannot hold, and fitting from the keyed table needs no shuffle. Predictions are unchanged, and nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1214 -> 1206 s, shuffle 1.12 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 77 -> 75 MB; at 6 GB of input CPU 4016 -> 3886 s, shuffle 5.88 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.84 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1350 -> 1144 s, shuffle 1.08 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 78 -> 75 MB.

@@ -34,20 +34,24 @@ def train(store: FeatureStore) -> DataFrame:
     return scored
 
 
-def fit(known: DataFrame) -> NeighbourModel:
+def fit(known: DataFrame, distinct_points: bool = False) -> NeighbourModel:
     """The classifier over flowers in the layout of the stored table.
 
     Of equally near flowers those of the history come first, then those with a smaller id.
     """
     flower = F.struct((F.col("origin") != HISTORY).alias("is_added"), "origin_id", "origin")
     named = known.withColumn("flower", flower)
-    return NeighbourModel.fit(named, flowers.MEASURES, flowers.LABEL, "flower", FLOWER_NEIGHBOURS)
+    return NeighbourModel.fit(
+        named, flowers.MEASURES, flowers.LABEL, "flower", FLOWER_NEIGHBOURS, distinct_points=distinct_points
+    )
 
 
 def load_or_build(store: FeatureStore, version: int | None = None) -> RegisteredModel:
     """A registered version, by default the highest. A store without any builds one from all its flowers first."""
     if not store.models.versions(FLOWER_MODEL):
-        _register(store, fit(store.get_or_create_view(FLOWERS_VIEW).read()), Evaluation(None, {}), version)
+        # The measures are the table's key, so no point comes twice.
+        model = fit(store.get_or_create_view(FLOWERS_VIEW).read(), distinct_points=True)
+        _register(store, model, Evaluation(None, {}), version)
     return store.models.load(FLOWER_MODEL, version)
 
 

@@ -4,6 +4,8 @@ The known points are cut into cells of bounded size. A query is first answered b
 falls into. The distance of its k-th neighbour there bounds the search, so it is then sent only
 to those other cells whose bounding box lies within that distance. They answer only with points
 that rank before that neighbour. No query meets every point, however far away its neighbours are.
+
+Points that fill several cells are shuffled into them once, however many searches follow.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from pergola.functions.numeric import all_finite
 from pergola.models.space import PointSet, SpaceTree, squared_distances
-from pergola.operators.cells import apply_by_cell
+from pergola.operators.cells import PlacedModel, apply_by_cell
 from pergola.runtime import checkpoint
 
 CELL_POINTS = 100_000
@@ -60,19 +62,19 @@ class NeighbourModel:
         identifier: str,
         k: int,
         cell_points: int = CELL_POINTS,
+        distinct_points: bool = False,
     ) -> NeighbourModel:
         """Remember the labelled rows with finite features.
 
         Of equal points only the k with the smallest ids can ever be neighbours. Spark applies
-        that limit before the shuffle, so a point repeated a billion times costs k rows.
+        that limit before the shuffle, so a point repeated a billion times costs k rows. A caller
+        who knows that ``rows`` are ``distinct_points`` saves that shuffle.
         """
-        same_point = Window.partitionBy(*features).orderBy(identifier)
-        points = (
-            rows.where(all_finite(features) & F.col(label).isNotNull())
-            .withColumn("_copy", F.row_number().over(same_point))
-            .where(F.col("_copy") <= k)
-            .select(F.col(identifier).alias("id"), F.col(label).alias("label"), _point(features))
-        )
+        known = rows.where(all_finite(features) & F.col(label).isNotNull())
+        if not distinct_points:
+            same_point = Window.partitionBy(*features).orderBy(identifier)
+            known = known.withColumn("_copy", F.row_number().over(same_point)).where(F.col("_copy") <= k)
+        points = known.select(F.col(identifier).alias("id"), F.col(label).alias("label"), _point(features))
         return cls(checkpoint(points), features, k, cell_points)
 
     def to_saved(self) -> tuple[DataFrame, dict[str, Any]]:
@@ -95,11 +97,11 @@ class NeighbourModel:
         Each neighbour has an ``id``, a ``label`` and a ``distance``. A ``slack`` above 1 prunes
         harder: a neighbour may then be that many times as far as the true one at its place.
         """
-        queries = rows.where(all_finite(self.features)).select("*", _point(self.features))
+        queries, point = rows.where(all_finite(self.features)), _point(self.features)
         neighbour = F.expr("struct(0D AS rank, id, label, 0D AS distance)")
         shape = self.points.select(F.array(neighbour).alias("neighbours")).schema.toNullable()[0]
         if self._n_points == 0:
-            return queries.drop("point").withColumn("neighbours", F.array().cast(shape.dataType))
+            return queries.withColumn("neighbours", F.array().cast(shape.dataType))
 
         tree, cells = self._cells
         search_cell = partial(_search_cell, k=self.k, slack=slack)
@@ -108,25 +110,27 @@ class NeighbourModel:
 
         def ask(probes: DataFrame, search: Callable = search_cell, *further: StructField) -> DataFrame:
             schema = StructType([*probes.drop("cell").schema.toNullable(), shape, *further])
-            return apply_by_cell(probes, cells, search, schema, task_rows)
+            return apply_by_cell(probes, cells, search, schema, task_rows, derived=[point])
 
         # The checkpoint in apply_by_cell fixes these numbers before anything depends on them.
         queries = queries.withColumn("_query", F.monotonically_increasing_id())
         if tree is None:
-            return ask(queries.withColumn("cell", F.lit(0))).drop("point", "_query")
+            return ask(queries.withColumn("cell", F.lit(0))).drop("_query")
 
         # One function for both steps, since each function of a stage takes a Python worker of its own per core.
         def search_home(own: pa.Table, cell: pa.Table) -> pa.Table:
             found = search_cell(own, cell)
-            return found.append_column("_near", _cells_within(tree, found, slack))
+            return found.append_column("_near", _cells_within(tree, found.append_column("point", own["point"]), slack))
 
         def search_elsewhere(own: pa.Table, cell: pa.Table) -> pa.Table:
             return search_cell(own, cell, reach=pc.struct_field(own["_last"], "rank").to_numpy())
 
         near = StructField("_near", ArrayType(LongType()))
-        at_home = checkpoint(ask(queries.withColumn("cell", _home_cell(tree)), search_home, near))
+        at_home = checkpoint(ask(queries.withColumn("cell", _home_cell(tree, point)), search_home, near))
         near_border = at_home.where("size(_near) > 0")
-        probes = near_border.selectExpr("_query", "point", "array_max(neighbours) AS _last", "explode(_near) AS cell")
+        probes = near_border.select(
+            "_query", *self.features, F.array_max("neighbours").alias("_last"), F.explode("_near").alias("cell")
+        )
         nearer = F.filter("neighbours", lambda found: found < F.col("_last"))
         elsewhere = (
             ask(probes, search_elsewhere)
@@ -155,7 +159,7 @@ class NeighbourModel:
         return max(self.cell_points, self._n_points * self._sampled_per_cell // _MAX_SAMPLE)
 
     @cached_property
-    def _cells(self) -> tuple[SpaceTree | None, DataFrame]:
+    def _cells(self) -> tuple[None, DataFrame] | tuple[SpaceTree, PlacedModel]:
         """The tree of cells, None for a single one, and the points with their ``cell``."""
         if self._n_points <= self.cell_points:
             return None, self.points.withColumn("cell", F.lit(0))
@@ -164,10 +168,11 @@ class NeighbourModel:
         sample = self.points.select("point").sample(share, seed=0).toArrow()
         tree = SpaceTree.split(_matrix(sample["point"]), self._sampled_per_cell, self.k)
 
-        cells = checkpoint(self.points.withColumn("cell", _home_cell(tree)))
+        leaves = np.flatnonzero(tree.left < 0).tolist()
+        cells = PlacedModel.of(self.points.withColumn("cell", _home_cell(tree, F.col("point"))), leaves)
         axes = [F.col("point")[axis] for axis in range(len(self.features))]
         boxes = (
-            cells.groupBy("cell")
+            cells.table.groupBy("cell")
             .agg(F.array(*map(F.min, axes)).alias("low"), F.array(*map(F.max, axes)).alias("high"))
             .toArrow()
         )
@@ -194,13 +199,13 @@ def _matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.flatten().to_numpy().reshape(len(values), -1 if len(values) else 0)
 
 
-def _home_cell(tree: SpaceTree) -> Column:
+def _home_cell(tree: SpaceTree, point: Column) -> Column:
     @F.arrow_udf("bigint")
     def home(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for points in batches:
             yield pa.array(tree.home(_matrix(points)))
 
-    return home("point")
+    return home(point)
 
 
 def _cells_within(tree: SpaceTree, found: pa.Table, slack: float) -> pa.ChunkedArray:
@@ -235,4 +240,4 @@ def _search_cell(
                 names=["rank", "id", "label", "distance"],
             )
             answers.append(pa.ListArray.from_arrays(np.arange(len(part) + 1) * known.k, found))
-    return queries.drop_columns("cell").append_column("neighbours", pa.chunked_array(answers))
+    return queries.drop_columns(["cell", "point"]).append_column("neighbours", pa.chunked_array(answers))

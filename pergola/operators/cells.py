@@ -7,18 +7,19 @@ into, so a model never has to fit in one process.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate, chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pergola.functions.numeric import bigints, quoted
-from pergola.runtime import checkpoint
+from pergola.runtime import checkpoint, session_settings
 from pergola.sources.literal import literal_table
 
 MIN_TASK_ROWS = 2_000
@@ -28,31 +29,65 @@ MAX_TASK_ROWS = 200_000
 _PARTITIONS_PER_CORE = 16
 
 
+@dataclass(frozen=True)
+class PlacedModel:
+    """A model whose ``table`` has a partition for each of its ``cells``, so that rows can be sent to it."""
+
+    table: DataFrame
+    cells: Sequence[int]
+
+    @classmethod
+    def of(cls, model: DataFrame, cells: Sequence[int]) -> PlacedModel:
+        """Shuffle a model once, for all its later uses."""
+        table = _to_own_partitions(model, cells).sortWithinPartitions("task")
+        # A checkpoint remembers partitioning and order only if it was planned without adaptive execution.
+        with session_settings(model.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            return cls(checkpoint(table), cells)
+
+
 def apply_by_cell(
     rows: DataFrame,
-    model: DataFrame,
+    model: DataFrame | PlacedModel,
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
     max_task_rows: int = MAX_TASK_ROWS,
+    derived: Sequence[Column] = (),
 ) -> DataFrame:
     """Call ``function(some rows of a cell, that cell's model rows)`` until all rows are done.
 
     Both sides have a column ``cell``, a small number from 0 that the model bounds. The distinct
-    ``rows`` of a busy cell are shared out over several tasks, each with a copy of the cell.
+    ``rows`` of a busy cell are shared out over several tasks, each with a copy of the cell. A cell
+    of a :class:`PlacedModel` stays where it is, and is copied only for the rows that one task cannot
+    hold. The rows get their ``derived`` columns after the shuffle.
     """
-    if not (shares := _share_out(rows, model, max_task_rows)):
+    is_placed = isinstance(model, PlacedModel)
+    if not (shares := _share_out(rows, model.table if is_placed else model, max_task_rows)):
         return literal_table(rows.sparkSession, [], schema)
     shared_out, copied, n_partitions = shares
     arrow_schema = to_arrow_schema(schema)
 
-    def by_task(side: DataFrame) -> GroupedData:
-        return side.repartitionById(n_partitions, "task").groupBy("task")
+    def by_task(side: DataFrame) -> DataFrame:
+        return side.repartitionById(n_partitions, "task")
 
     def run_task(own: pa.Table, cell: pa.Table) -> pa.Table:
         # Timestamps arrive in the session's time zone, but Spark wants them back in UTC.
         return function(own.drop_columns("task"), cell).cast(arrow_schema)
 
-    return by_task(shared_out).cogroup(by_task(copied)).applyInArrow(run_task, schema)
+    def run_tasks(own: DataFrame, cells: DataFrame) -> DataFrame:
+        return own.select("*", *derived).groupBy("task").cogroup(cells.groupBy("task")).applyInArrow(run_task, schema)
+
+    if not is_placed:
+        return run_tasks(by_task(shared_out), by_task(copied))
+
+    # A cell's own partition takes as many of its shares as one task may hold.
+    loads = shared_out.groupBy("cell").agg(F.min("task"), F.max("task") + 1, F.count("*")).collect()
+    first_copy = _per_cell({cell: first + (beyond - first) * max_task_rows // n for cell, first, beyond, n in loads})
+    needs_copy = F.col("task") >= first_copy
+    staying = _to_own_partitions(shared_out.where(~needs_copy), model.cells)
+    in_place = run_tasks(staying, model.table.where(first_copy >= 0))
+    if all(n <= max_task_rows for *_, n in loads):
+        return in_place
+    return in_place.union(run_tasks(by_task(shared_out.where(needs_copy)), by_task(copied.where(needs_copy))))
 
 
 def stream_model_by_cell(
@@ -110,6 +145,18 @@ def _share_out(rows: DataFrame, model: DataFrame, max_task_rows: int) -> tuple[D
     )
 
 
+def _to_own_partitions(rows: DataFrame, cells: Sequence[int]) -> DataFrame:
+    """A partition for each of the ``cells``, whose number is the rows' ``task``."""
+    task = _per_cell({cell: place for place, cell in enumerate(cells)}).cast("int")
+    return rows.withColumn("task", task).repartitionById(len(cells), "task")
+
+
+def _per_cell(numbers: Mapping[int, int]) -> Column:
+    """The number of a row's ``cell``; negative or null for a cell without one."""
+    listed = bigints(numbers.get(cell, -1) for cell in range(max(numbers) + 1))
+    return F.get(listed, F.col("cell").cast("int"))
+
+
 def _by_turn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         _, starts, lengths = np.unique(batch["turn"].to_numpy(), return_index=True, return_counts=True)

@@ -6,12 +6,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pergola.jobs import flower_features, flower_model
 from pergola.models import neighbours
 from pergola.models.neighbours import NeighbourModel
 from pergola.models.tuning import neighbour_sweep
 from pergola.operators import cells
 from pergola.runtime import session_settings
 from pergola.sources.literal import literal_table
+from pergola.sources.tables import SCHEMAS
+from pergola.streaming.feeds import Feed
+from pergola.streaming.scoring import score_flower_arrivals
 from tests.support import NAN, rows_of
 
 
@@ -94,3 +98,42 @@ def test_the_sweep_searches_once_for_equal_features(spark, monkeypatch):
     sweep = neighbour_sweep(rows, ["x"], "class", "key", F.col("is_held"), [2, 15])
     assert rows_of(sweep) == [(k, accuracy(k, False), accuracy(k, True)) for k in (2, 15)]
     assert n_searched == [7]
+
+
+def test_a_search_across_cells_shuffles_its_queries_but_no_points(spark):
+    known = spark.range(200).selectExpr("id", "id AS label", "double(id) AS x")
+    model = NeighbourModel.fit(known, ["x"], "label", "id", k=1, cell_points=20)
+    for batch in (range(199), range(190, 10_000), range(0)):
+        scored = model.predict(spark.range(batch.start, batch.stop).selectExpr("id + 0.5D AS x"))
+        assert shuffled_rows(scored, "point") == 0
+        assert rows_of(scored) == [(no + 0.5, min(no, 199)) for no in batch]
+
+
+def test_only_a_busy_cell_of_a_placed_model_is_copied(spark):
+    # Cell 3 has nearly all rows, and cell 4 has none.
+    rows = spark.range(6000).selectExpr("id", "CASE id % 100 WHEN 0 THEN 1 WHEN 1 THEN 6 ELSE 3 END AS cell")
+    table = literal_table(spark, [(cell, -cell) for cell in (1, 3, 4, 6)], "cell int, answer int")
+
+    def answer(own, cell):
+        return cell.select(["answer"]).add_column(0, "cell", own["cell"].unique()).append_column("n", [[len(own)]])
+
+    shape = literal_table(spark, [], "cell int, answer int, n bigint").schema
+    calls = cells.apply_by_cell(rows, cells.PlacedModel.of(table, [1, 3, 4, 6]), answer, shape, max_task_rows=1000)
+    assert shuffled_rows(calls, "answer") == 5
+    assert max(n for *_, n in rows_of(calls)) < 1200
+    assert rows_of(calls.groupBy("cell", "answer").sum("n")) == [(1, -1, 60), (3, -3, 5880), (6, -6, 60)]
+
+
+def test_odd_flowers_are_scored_by_a_model_built_without_a_window(spark, store, tmp_path, monkeypatch):
+    monkeypatch.delattr(neighbours, "Window")
+    history = [(1.0, "a"), (1.0, "a"), (1.0, "c"), (2.0, "d"), (3.0, "a"), (3.0, None), (None, "a"), (9.0, "b")]
+    known = [(no, length, 1.0, 1.0, 1.0, variety) for no, (length, variety) in enumerate(history)]
+    flower_features.backfill(store, literal_table(spark, known, SCHEMAS["flower_history"]))
+    assert rows_of(flower_model.load_or_build(store).model.points, "id.origin_id") == [(2,), (3,), (7,)]
+
+    feed = Feed(str(tmp_path / "feed"), SCHEMAS["flower_arrivals"], state_partitions=2)
+    for delivery in ([(1, 1.0), (1, 1.0), (2, None), (3, NAN)], [(1, 1.0)], [(4, 8.0)]):
+        arrivals = [(no, 1, None, length, 1.0, 1.0, 1.0, None) for no, length in delivery]
+        literal_table(spark, arrivals, feed.schema).write.mode("append").parquet(feed.path)
+        log = score_flower_arrivals(store, feed)
+    assert rows_of(log.read()) == [(1, None, None, "c"), (4, None, None, "b")]
